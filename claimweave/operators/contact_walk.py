@@ -19,7 +19,7 @@ from claimweave.operators.ranking import top_per_group
 from claimweave.operators.stages import Stage, stage, union_all
 
 _BEST_FIRST = "claim_amount DESC, claim_id"
-_HOLDERS_PER_START = 100
+_HOLDERS_PER_START = 50
 
 
 def best_paths(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimweave import limits
 from claimweave.functions.sql import named
-from claimweave.operators.stages import Stage, stage
+from claimweave.operators.stages import Stage, stage, stage_table
 from claimweave.session import core_count
 
 _MAX_TASKS = 1 << 20
@@ -68,7 +68,7 @@ def fan_out(left: Stage, right: Stage, keys: list[str]) -> DataFrame:
 def _tiled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Each row takes one tile of its own side and is copied to every tile of the other side."""
     spark = left.sparkSession
-    crowded = stage(
+    crowded = stage_table(
         left.selectExpr(*keys, "true AS is_left")
         .union(right.selectExpr(*keys, "false"))
         .groupBy(keys)

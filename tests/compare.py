@@ -3,16 +3,44 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections import namedtuple
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from claimweave.sources.schemas import SCHEMAS
 
 
+@dataclass(frozen=True)
+class Outcome:
+    """What a job returned for the tables in a folder."""
+
+    folder: str
+    columns: list[str]
+    rows: list[tuple]
+
+    @classmethod
+    def of(cls, job: Callable[..., DataFrame], spark: SparkSession, folder: str) -> Outcome:
+        frame = job(spark, folder)
+        record = namedtuple("Record", frame.columns)
+        return cls(folder, frame.columns, [record(*row) for row in rows_of(frame)])
+
+    def input(self, statement: str) -> list[tuple]:
+        """The rows of a DuckDB statement over the same tables."""
+        return query(self.folder, statement)[1]
+
+
+def runs(jobs: Callable | Iterable[Callable], *scenarios: str):
+    """Mark a test to receive the ``outcome`` of each job in each scenario."""
+    cases = [(scenario, job) for scenario in scenarios for job in ([jobs] if callable(jobs) else jobs)]
+    return pytest.mark.parametrize(("scenario", "job"), cases, ids=lambda value: getattr(value, "__name__", value))
+
+
 def query(folder: str | Path, statement: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect(config={"memory_limit": "6GB"}) as database:
