@@ -7,6 +7,10 @@ FRAUD_RATE = f"100 * {FRAUD_SHARE}"
 TOTAL_AMOUNT = "coalesce(sum(claim_amount), 0)"
 FRAUD_AMOUNT = "coalesce(sum(IF(is_fraud, claim_amount, NULL)), 0)"
 
+# Sets of figures by column name.
+FRAUD_FIGURES = {"total_claims": CLAIM_COUNT, "fraud_count": FRAUD_COUNT, "fraud_rate": FRAUD_RATE}
+CASELOAD = {"total_claims": CLAIM_COUNT, "fraud_count": FRAUD_COUNT, "fraud_amount": FRAUD_AMOUNT}
+
 # A network is escalated when more than half of it is fraud.
 MOSTLY_FRAUD = f"{FRAUD_SHARE} > 0.5"
 

@@ -41,13 +41,15 @@ def same_adjuster(a: str, b: str) -> str:
     return f"({a}.adjuster_id = {b}.adjuster_id AND {_filed_within(a, b, PROVIDER_DAYS)})"
 
 
+def same_type_nearby(a: str, b: str) -> str:
+    """The temporal pattern without its test of the amounts."""
+    return f"({a}.claim_type = {b}.claim_type AND {_filed_within(a, b, TEMPORAL_DAYS)})"
+
+
 def temporal_pattern(a: str, b: str, either_way: bool = False) -> str:
     """``b`` resembles ``a``. The tolerance is a share of a's amount, or of the larger one."""
     base = f"greatest({a}.claim_amount, {b}.claim_amount)" if either_way else f"{a}.claim_amount"
-    return (
-        f"({a}.claim_type = {b}.claim_type AND {_filed_within(a, b, TEMPORAL_DAYS)} "
-        f"AND abs({a}.claim_amount - {b}.claim_amount) < {base} * {AMOUNT_TOLERANCE}D)"
-    )
+    return f"({same_type_nearby(a, b)} AND abs({a}.claim_amount - {b}.claim_amount) < {base} * {AMOUNT_TOLERANCE}D)"
 
 
 def mutual_rules(a: str, b: str) -> dict[str, str]:

@@ -33,6 +33,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
 
 
+def rows_before(keys: str, order: str) -> str:
+    """An OVER clause spanning the rows of a group that sort before the current one."""
+    return f"OVER (PARTITION BY {keys} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+
 def day_window(keys: Iterable[str], before: int, after: int) -> str:
     """An OVER clause spanning calendar days around ``claim_date``.
 

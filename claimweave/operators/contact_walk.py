@@ -13,10 +13,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from claimweave import limits
+from claimweave.functions.sql import named, rows_before
 from claimweave.operators.contacts import FIRST_MEETING, by_contact
 from claimweave.operators.joins import fan_out, keep_matching, lookup
 from claimweave.operators.ranking import top_per_group
-from claimweave.operators.stages import Stage, stage, union_all
+from claimweave.operators.stages import Stage, measure, stage, union_all
 
 _BEST_FIRST = "claim_amount DESC, claim_id"
 _HOLDERS_PER_START = 50
@@ -30,18 +31,27 @@ def best_paths(
     Paths rank by their end claim's amount, then its id, then their ids; only kept paths go on.
     """
     roots, offers = _prepare(starts, candidates, holders, max_depth)
-    shortlist = stage(_shortlist(offers, level_limit + max_depth))
+    offered = stage(shortlist(offers, level_limit + max_depth))
 
     def step(level: Stage, depth: int) -> DataFrame:
-        many = level.rows > level_limit
-        askers = _with_quotas(by_contact(level.frame), level_limit, depth) if many else by_contact(level.frame)
-        met = lookup(askers.alias("l"), replace(shortlist, frame=shortlist.frame.alias("r")), "contact")
-        if many:
-            met = met.where("r.rivals < l.rival_quota AND r.place <= l.holder_quota")
-        longer = _extended(met.where("l.policyholder_id != r.policyholder_id"), offers.columns)
+        askers = _keyed(level)
+        allowed = "l.policyholder_id != r.policyholder_id"
+        if level.rows > level_limit:
+            askers = replace(askers, frame=_with_quotas(askers.frame, level_limit, depth))
+            allowed += " AND r.rivals < l.rival_quota AND r.place <= l.holder_quota"
+        longer = _extended(fan_out(askers, offered, ["contact"]).where(allowed), offers.columns)
         return top_per_group(longer, "root", f"{_BEST_FIRST}, path", level_limit)
 
-    return _walk(roots, step, max_depth)
+    if starts.rows <= 1:
+        return _walk(roots, step, max_depth)
+
+    roots = stage(roots).frame
+    twins = _twins(roots, offered.frame)
+    walked = _walk(lookup(roots, twins.where("twin = root").select("root"), "root", "left_semi"), step, max_depth)
+    handed_on = fan_out(twins, measure(walked.where("depth > 0")), ["root"]).selectExpr(
+        *starts.frame.columns, "twin AS root", "depth", "concat(array(twin), slice(path, 2, depth)) AS path"
+    )
+    return roots.drop("address", "phone").unionByName(handed_on)
 
 
 def all_paths(starts: Stage, candidates: DataFrame, holders: DataFrame, max_depth: int) -> DataFrame:
@@ -98,7 +108,7 @@ def _keyed(rows: Stage) -> Stage:
     return Stage(by_contact(rows.frame), 2 * rows.rows, 3 * rows.size)
 
 
-def _shortlist(offers: DataFrame, need: int) -> DataFrame:
+def shortlist(offers: DataFrame, need: int) -> DataFrame:
     """Per contact, the claims that can be among the best ``need`` once any one policyholder is barred.
 
     Nothing else can end a kept path, so even a placeholder address shared by millions offers only
@@ -107,14 +117,34 @@ def _shortlist(offers: DataFrame, need: int) -> DataFrame:
     """
     per_holder = top_per_group(offers, "policyholder_id", _BEST_FIRST, need, rank="place")
     per_contact = top_per_group(by_contact(per_holder), "contact", _BEST_FIRST, 2 * need, rank="overall")
-    better = f"PARTITION BY contact ORDER BY {_BEST_FIRST} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    better = rows_before("contact", _BEST_FIRST)
     return (
-        per_contact.selectExpr("*", f"overall - 1 - coalesce(max(place) OVER ({better}), 0) AS rivals")
+        per_contact.selectExpr("*", f"overall - 1 - coalesce(max(place) {better}, 0) AS rivals")
         .where(f"rivals < {need}")
         .drop("overall")
     )
 
 
+def _twins(roots: DataFrame, offered: DataFrame) -> Stage:
+    """Each start that leads anywhere, as ``twin``, with one ``root`` whose walk it can share.
+
+    A walk depends on its start only through the contacts at which others offer claims, and through
+    whether its policyholder or the claim itself is on the shortlist there. So the countless starts at
+    one hot address or policyholder need just a few walks between them.
+    """
+    filers = offered.groupBy("contact").agg(*named(lowest="min(policyholder_id)", highest="max(policyholder_id)"))
+    own = offered.groupBy("contact", "policyholder_id").agg(*named(listed="collect_list(claim_id)"))
+    live = lookup(by_contact(roots), filers, "contact").where("lowest != policyholder_id OR highest != policyholder_id")
+    standing = "array(contact, nvl2(listed, policyholder_id, NULL), IF(array_contains(listed, root), root, NULL))"
+    outlooks = stage(
+        lookup(live, own, ["contact", "policyholder_id"], "left")
+        .groupBy(*named(twin="root"))
+        .agg(*named(outlook=f"to_json(sort_array(collect_list({standing})))"))
+    ).frame
+    walkers = outlooks.groupBy("outlook").agg(*named(root="min(twin)"))
+    return stage(lookup(outlooks, walkers, "outlook").drop("outlook"))
+
+
 def _with_quotas(askers: DataFrame, level_limit: int, depth: int) -> DataFrame:
     """Bound how far down a shortlist each path must look.
 

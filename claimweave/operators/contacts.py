@@ -17,6 +17,9 @@ _BOTH_KEY = "concat('b', length(address), ':', address, phone)"
 # Rows l and r that share both contacts meet under two keys; this keeps one of the meetings.
 FIRST_MEETING = f"(startswith(contact, 'a') OR NOT {holds('l.address = r.address')})"
 
+# After with_sharer_counts: someone else has the same address or phone.
+SHARES_CONTACT = "(address_count > 1 OR phone_count > 1)"
+
 
 def by_contact(rows: DataFrame) -> DataFrame:
     """Each row once for its address and once for its phone, with the key in column ``contact``."""

@@ -85,8 +85,8 @@ def entity_nodes(paths: DataFrame, adjusters: DataFrame) -> DataFrame:
 
 
 def _nodes(claims: DataFrame, kind: str, label: str, shape: str, color: str, size: str) -> DataFrame:
-    style = named(kind=f"'{kind}'", node_id=f"{kind}_id", label=label, shape=f"'{shape}'", color=color, size=f"double({size})")
-    return claims.dropna(subset=f"{kind}_id").select(*style).distinct()
+    style = named(label=label, shape=f"'{shape}'", color=color, size=f"double({size})")
+    return claims.select(*named(kind=f"'{kind}'", node_id=f"{kind}_id"), *style).dropna(subset="node_id").distinct()
 
 
 def distances(paths: DataFrame, max_depth: int) -> DataFrame:

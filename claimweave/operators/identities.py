@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from claimweave.functions.sql import named
-from claimweave.operators.contacts import ADDRESS_KEY, PHONE_KEY, with_sharer_counts
+from claimweave.operators.contacts import ADDRESS_KEY, PHONE_KEY, SHARES_CONTACT, with_sharer_counts
 from claimweave.operators.graph import Graph, with_component_sizes
 from claimweave.operators.joins import lookup
 from claimweave.operators.stages import stage
@@ -25,7 +25,7 @@ class IdentityRings:
         # A policyholder with one shared contact has it at both ends.
         self._sharers = stage(
             with_sharer_counts(holders)
-            .where("address_count > 1 OR phone_count > 1")
+            .where(SHARES_CONTACT)
             .selectExpr(
                 *holders.columns,
                 f"IF(address_count > 1, {ADDRESS_KEY}, {PHONE_KEY}) AS src",

@@ -26,8 +26,8 @@ def fit_logistic(examples: DataFrame, width: int) -> GeneralizedLinearRegression
     Reweighted least squares needs under ten passes over the data. One blank example of each class
     keeps the fit defined when the data has a single class, or no rows at all.
     """
-    blanks = examples.sparkSession.range(2, numPartitions=1).selectExpr(f"array_repeat(0D, {width})", "id = 1")
-    rows = _vectorised(examples.select("inputs", "label").union(blanks)).selectExpr("features", "double(label) AS label")
+    blanks = examples.sparkSession.range(2, numPartitions=1).selectExpr(f"array_repeat(0D, {width})", "double(id)")
+    rows = _vectorised(examples.selectExpr("inputs", "double(label) AS label").union(blanks))
     return GeneralizedLinearRegression(family="binomial", regParam=1e-4, maxIter=12, tol=1e-3).fit(rows)
 
 
@@ -59,6 +59,7 @@ def with_segments(rows: DataFrame, features: Sequence[str], segments: int) -> Da
     """Add ``segment`` by k-means over the features, each scaled to unit variance.
 
     Equal rows are fitted as one weighted point, so the starting centres are always different ones.
+    A fit that leaves a segment empty is tried again from other centres.
     """
     stored = stage(rows, **{feature: f"stddev_pop({feature})" for feature in features})
     varying = [f"{name} / {stored.metrics[name]}D" for name in features if (stored.metrics[name] or 0) > 1e-12]
@@ -66,11 +67,12 @@ def with_segments(rows: DataFrame, features: Sequence[str], segments: int) -> Da
         return stored.frame.selectExpr("*", "0 AS segment")
     scaled = stored.frame.selectExpr("*", feature_array(varying))
     points = stage(scaled.groupBy("inputs").count())
-    for seed in range(_SEGMENT_ATTEMPTS):
-        start = "random" if seed else "k-means||"
-        learner = KMeans(k=segments, seed=seed, initMode=start, tol=1e-2, maxIter=40, weightCol="count", predictionCol="segment")
-        segmented = stage(learner.fit(_vectorised(points.frame)).transform(_vectorised(scaled)).select(*rows.columns, "segment"),
-            used="size(collect_set(segment))")
+    learner = KMeans(k=segments, tol=1e-2, maxIter=40, weightCol="count", predictionCol="segment")
+    for attempt in range(_SEGMENT_ATTEMPTS):
+        learner.setSeed(attempt).setInitMode("random" if attempt else "k-means||")
+        model = learner.fit(_vectorised(points.frame))
+        assigned = model.transform(_vectorised(scaled)).select(*rows.columns, "segment")
+        segmented = stage(assigned, used="size(collect_set(segment))")
         if segmented.metrics["used"] == min(segments, points.rows):
             break
     return segmented.frame

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from claimweave.functions.cleaning import normal_name
 from claimweave.operators.contacts import FIRST_MEETING, by_contact
-from claimweave.operators.joins import fan_out, split_by_group_size
+from claimweave.operators.joins import fan_out, split_by_group_size, spread
 from claimweave.operators.stages import stage
 
 MAX_EDITS = 2
@@ -20,16 +20,15 @@ def similar_names(holders: DataFrame) -> DataFrame:
 
     Households are compared directly. At a crowded contact, only names with a common index key are.
     """
-    rows = by_contact(
-        holders.selectExpr("policyholder_id", "address", "phone", f"{normal_name('name')} AS name").dropna(subset="name")
-    )
-    small, crowded = split_by_group_size(rows, ["contact"])
+    spelled = holders.selectExpr("policyholder_id", "address", "phone", f"{normal_name('name')} AS name")
+    small, crowded = split_by_group_size(by_contact(spelled.dropna(subset="name")), ["contact"])
     pairs = _close_pairs(small.alias("l").join(small.alias("r"), "contact"))
     if crowded is None:
         return pairs
 
     people = stage(crowded)
-    index = stage(people.frame.select("contact", "name").distinct().selectExpr("*", f"explode({_index_keys()}) AS key"))
+    names = spread(stage(people.frame.select("contact", "name").distinct()).frame)
+    index = stage(names.selectExpr("*", f"explode({_index_keys()}) AS key"))
     spellings = stage(
         fan_out(index, index, ["contact", "key"])
         .where(f"l.name = r.name OR levenshtein(l.name, r.name, {MAX_EDITS}) >= 0")

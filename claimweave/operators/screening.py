@@ -73,10 +73,12 @@ def _running_latest(entries: DataFrame) -> DataFrame:
     Both are structs that sort the best first: the latest day, then the lowest claim id.
     """
     best_last = "OVER (PARTITION BY circle ORDER BY day, place DESC)"
+    filer_changed = f"lag(latest_filer) {best_last} != latest_filer"
+    entry = named(latest_filer="policyholder_id", latest="struct(-unix_date(day) AS age, fraud_id)")
     return (
         top_per_group(entries, "circle, day", "fraud_id", 2, rank="place")
-        .selectExpr("circle", "day", "place", "policyholder_id AS latest_filer", "struct(-unix_date(day) AS age, fraud_id) AS latest")
-        .selectExpr("*", f"IF(lag(latest_filer) {best_last} != latest_filer, lag(latest) {best_last}, NULL) AS displaced")
+        .select("circle", "day", "place", *entry)
+        .selectExpr("*", f"IF({filer_changed}, lag(latest) {best_last}, NULL) AS displaced")
         .selectExpr("*", f"last(displaced, true) {best_last} AS runner_up")
         .where("place = 1")
         .drop("place", "displaced")

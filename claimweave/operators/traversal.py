@@ -104,10 +104,11 @@ def totals_by_depth(roots: DataFrame, graph: Graph, values: DataFrame, max_depth
         return lookup(shortest_depths(roots, graph.arcs, max_depth), values, "node").groupBy("root", "depth").agg(*sums)
 
     roots = stage(roots.toDF("root")).frame
-    around = stage(shortest_depths(graph.hubs.frame.select("node"), graph.arcs, max_depth).toDF("hub", "node", "onward"))
+    hubs = graph.hubs.select("node AS hub", "degree")
+    around = stage(shortest_depths(hubs.frame.select("hub"), graph.arcs, max_depth).toDF("hub", "node", "onward"))
     gateways = stage(
         lookup(around.frame.toDF("hub", "root", "gap"), roots, "root", "left_semi")
-        .transform(lookup, graph.hubs.select("node AS hub", "degree"), "hub")
+        .transform(lookup, hubs, "hub")
         .groupBy("root")
         .agg(*named(best="max(struct(degree, hub, gap))"))
         .select("root", "best.hub", "best.gap")
@@ -128,4 +129,5 @@ def totals_by_depth(roots: DataFrame, graph: Graph, values: DataFrame, max_depth
     )
     shells = lookup(around.frame, values, "node").groupBy("hub", "onward").agg(*sums)
     shared = lookup(gateways.frame, shells, "hub").selectExpr("root", "gap + onward AS depth", *columns)
-    return shared.union(corrections).where(f"depth <= {max_depth}").groupBy("root", "depth").agg(*sums).where("members > 0")
+    in_reach = shared.union(corrections).where(f"depth <= {max_depth}")
+    return in_reach.groupBy("root", "depth").agg(*sums).where("members > 0")

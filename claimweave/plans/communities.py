@@ -9,7 +9,7 @@ from claimweave.functions import measures
 from claimweave.functions.sql import named
 from claimweave.operators.contacts import by_contact
 from claimweave.operators.joins import lookup
-from claimweave.operators.propagation import communities
+from claimweave.operators.modularity import communities
 from claimweave.operators.ranking import numbered
 from claimweave.operators.stages import Stage, stage, union_all
 from claimweave.plans.link_networks import link_graph
@@ -17,18 +17,18 @@ from claimweave.sources.dataset import Dataset, Source, open_dataset
 from claimweave.sources.warehouse import Warehouse
 
 # How much each kind of tie says. Adjusters are assigned rather than chosen, so they say least.
-LINK_WEIGHT = 2.0
-CONTACT_WEIGHT = 4.0
-FILING_WEIGHT = 1.0
-PROVIDER_WEIGHT = 1.0
-ADJUSTER_WEIGHT = 0.25
+LINK_WEIGHT = 200
+CONTACT_WEIGHT = 400
+FILING_WEIGHT = 100
+PROVIDER_WEIGHT = 100
+ADJUSTER_WEIGHT = 25
 
 # A contact with more users than this, a large building or a placeholder, weighs less in proportion.
 HOUSEHOLD_SIZE = 8
 
 
 def entity_communities(
-    spark: SparkSession, source: Source, sweeps: int = 6, output: Warehouse | None = None
+    spark: SparkSession, source: Source, sweeps: int = 3, output: Warehouse | None = None
 ) -> DataFrame:
     """Every claim, policyholder, adjuster and provider with its community, ranked by fraud.
 
@@ -43,19 +43,13 @@ def entity_communities(
             "*", "coalesce('policyholder:' || policyholder_id, 'claim:' || claim_id) AS node"
         )
     )
-    placed = communities(_ties(data, claims), sweeps)
-    others = (
-        placed.select("node")
-        .union(data.holders().selectExpr("'policyholder:' || policyholder_id"))
-        .where("NOT startswith(node, 'claim:') AND NOT startswith(node, 'contact:')")
-        .distinct()
-        .selectExpr("node", "node AS entity")
-    )
+    services = data.table("claim_services").select("claim_id", "provider_id").dropna().distinct()
+    services = stage(lookup(services, claims, "claim_id").select("node", "provider_id")).frame
+    placed = communities(_ties(data, claims, services), sweeps).toDF("key", "community")
     entities = stage(
-        claims.frame.selectExpr("node", "'claim:' || claim_id AS entity", "claim_id", "claim_amount", "is_fraud")
-        .unionByName(others, allowMissingColumns=True)
-        .join(placed, "node", "left")
-        .withColumn("community", F.coalesce("community", "node"))
+        lookup(_entities(data, claims.frame, services).selectExpr("*", "xxhash64(node) AS key"), placed, "key", "left")
+        .withColumn("community", F.coalesce("community", "key"))
+        .drop("node", "key")
     ).frame
     profiles = (
         entities.groupBy("community")
@@ -76,18 +70,32 @@ def entity_communities(
     )
     ranked = numbered(profiles, [F.desc("fraud_concentration"), "community_id"], "community_rank")
     summary = (output or Warehouse(spark)).replace("communities", ranked.frame.drop("community"))
-    return lookup(entities, ranked, "community").selectExpr(
-        "substring_index(entity, ':', 1) AS kind", "substr(entity, instr(entity, ':') + 1) AS entity_id", *summary.columns
-    )
+    name_parts = named(kind="substring_index(entity, ':', 1)", entity_id="substr(entity, instr(entity, ':') + 1)")
+    return lookup(entities, ranked, "community").select(*name_parts, *summary.columns)
+
+
+def _entities(data: Dataset, claims: DataFrame, services: DataFrame) -> DataFrame:
+    """Every ``entity`` that is stored or named on a claim, with the ``node`` that stands for it."""
+    mentions = [
+        (data.holders(), "policyholder"),
+        (claims, "policyholder"),
+        (claims, "adjuster"),
+        (services, "provider"),
+    ]
+    people = union_all(rows.selectExpr(f"'{kind}:' || {kind}_id AS node") for rows, kind in mentions).dropna()
+    filed = claims.selectExpr("node", "'claim:' || claim_id AS entity", "claim_id", "claim_amount", "is_fraud")
+    return filed.unionByName(people.distinct().selectExpr("node", "node AS entity"), allowMissingColumns=True)
+
 
+def _ties(data: Dataset, claims: Stage, services: DataFrame) -> DataFrame:
+    """The weighted ties between nodes, which go by the 64-bit hashes of their names."""
 
-def _ties(data: Dataset, claims: Stage) -> DataFrame:
-    def tie(rows: DataFrame, src: str, dst: str, weight: float | str) -> DataFrame:
-        return rows.selectExpr(f"{src} AS src", f"{dst} AS dst", f"double({weight}) AS weight").dropna()
+    def tie(rows: DataFrame, src: str, dst: str, weight: int | str) -> DataFrame:
+        ends = named(src=f"xxhash64({src})", dst=f"xxhash64({dst})", weight=f"bigint(ceil({weight}))")
+        return rows.where(f"({dst}) IS NOT NULL").select(*ends)
 
     links = lookup(link_graph(data).edges.frame, claims.select("claim_id AS src", "node AS a"), "src")
     links = lookup(links, claims.select("claim_id AS dst", "node AS b"), "dst")
-    services = lookup(data.table("claim_services").select("claim_id", "provider_id").distinct(), claims, "claim_id")
     contacts = by_contact(data.holders("address", "phone"))
     sharers = lookup(contacts, contacts.groupBy("contact").count().where("count > 1"), "contact")
     diluted = f"{CONTACT_WEIGHT} * least(1, {HOUSEHOLD_SIZE} / count)"

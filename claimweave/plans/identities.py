@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimweave.functions import measures
 from claimweave.functions.cleaning import normal_address, normal_phone
 from claimweave.functions.sql import holds, named
-from claimweave.operators.contacts import by_circle, by_contact, with_sharer_counts
+from claimweave.operators.contacts import SHARES_CONTACT, by_circle, by_contact, with_sharer_counts
 from claimweave.operators.graph import Graph, checked_edges
 from claimweave.operators.identities import IdentityRings
 from claimweave.operators.joins import lookup
@@ -20,7 +20,7 @@ from claimweave.sources.warehouse import Warehouse
 def shared_attribute_counts(spark: SparkSession, source: Source) -> DataFrame:
     """For every policyholder, how many policyholders use their address and their phone."""
     return with_sharer_counts(open_dataset(spark, source).holders("address", "phone")).selectExpr(
-        "policyholder_id", "address_count", "phone_count", "address_count > 1 OR phone_count > 1 AS has_shared_attributes"
+        "policyholder_id", "address_count", "phone_count", f"{SHARES_CONTACT} AS has_shared_attributes"
     )
 
 
@@ -95,9 +95,8 @@ def ring_adjuster_overlap(spark: SparkSession, source: Source) -> DataFrame:
 def ring_brokers(spark: SparkSession, source: Source) -> DataFrame:
     """The policyholders who hold an identity ring together: without them it falls in two."""
     brokers = IdentityRings(open_dataset(spark, source).holders("address", "phone")).brokers()
-    return brokers.selectExpr(
-        "policyholder_id", "ring_id", "ring_size", "2L AS piece_count", "greatest(side, ring_size - 1 - side) AS largest_piece"
-    )
+    pieces = named(piece_count="2L", largest_piece="greatest(side, ring_size - 1 - side)")
+    return brokers.select("policyholder_id", "ring_id", "ring_size", *pieces)
 
 
 def extended_holder_groups(spark: SparkSession, source: Source) -> DataFrame:
@@ -111,10 +110,11 @@ def extended_holder_groups(spark: SparkSession, source: Source) -> DataFrame:
     anchors = contacts.groupBy("contact").agg(*named(dst="min(src)", users="count(*)")).where("users > 1")
     ties = data.table("holder_ties").selectExpr("policyholder_id_1 AS src", "policyholder_id_2 AS dst")
     graph = Graph(lookup(contacts, anchors, "contact").select("src", "dst").union(checked_edges(ties, data.holders())))
+    group = named(group_id="coalesce(component, policyholder_id)", group_size="coalesce(size, 1)")
     return (
         data.holders()
         .join(graph.components().withColumnRenamed("node", "policyholder_id"), "policyholder_id", "left")
-        .selectExpr("policyholder_id", "coalesce(component, policyholder_id) AS group_id", "coalesce(size, 1) AS group_size")
+        .select("policyholder_id", *group)
     )
 
 

@@ -7,13 +7,15 @@ member AS (SELECT *, lowest AS ring_id FROM policyholders JOIN component ON node
 
 SHARED_ATTRIBUTE_COUNTS = """
 SELECT policyholder_id, count(address) OVER (PARTITION BY address) AS address_count,
-       count(phone) OVER (PARTITION BY phone) AS phone_count, address_count > 1 OR phone_count > 1 AS has_shared_attributes
+       count(phone) OVER (PARTITION BY phone) AS phone_count,
+       address_count > 1 OR phone_count > 1 AS has_shared_attributes
 FROM policyholders"""
 
 RING_MEMBERS = f"""WITH {CLAIM}, {NEIGHBOURS}
 SELECT policyholder_id, count(DISTINCT claim_id) AS fraud_count, count(DISTINCT dst) AS linked_policyholders,
        is_fraud_ring_member IS TRUE AS already_flagged
-FROM policyholders JOIN claim USING (policyholder_id) JOIN neighbour ON src = policyholder_id WHERE fraud GROUP BY ALL"""
+FROM policyholders JOIN claim USING (policyholder_id) JOIN neighbour ON src = policyholder_id
+WHERE fraud GROUP BY ALL"""
 
 IDENTITY_RING_EXPOSURE = f"""{_RINGS}
 SELECT ring_id, count(DISTINCT policyholder_id) AS identity_count, count(DISTINCT member.address) AS address_count,

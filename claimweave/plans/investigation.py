@@ -15,7 +15,7 @@ from claimweave.functions.sql import named, text
 from claimweave.operators import drawing
 from claimweave.operators.contact_walk import all_paths, best_paths
 from claimweave.operators.joins import lookup
-from claimweave.operators.stages import Stage, stage, union_all
+from claimweave.operators.stages import Stage, stage
 from claimweave.sources.dataset import Dataset, Source, open_dataset
 from claimweave.sources.warehouse import Warehouse
 
@@ -74,8 +74,7 @@ class Case:
         The one target row is put into the plan as constants, so the filters reach the scans and no
         table is shuffled whole. A target whose policyholder is unknown matches nothing.
         """
-        start = F.broadcast(self.start.frame)
-        subject = self.holders.join(start, "policyholder_id")
+        subject = lookup(self.holders, self.start, "policyholder_id")
         row = subject.first()
         target = F.struct(*(F.lit(row and row[c.name]).cast(c.dataType).alias(c.name) for c in subject.schema))
         neighbours = stage(
@@ -84,15 +83,15 @@ class Case:
             .where(rules.same_contact("t", "c"))
             .selectExpr("policyholder_id", "t.address = address AS by_address", "t.phone = phone AS by_phone")
         )
-        others = self.data.table("claims").alias("c").withColumn("t", target).where("t.claim_id != claim_id")
-        by_contact = lookup(others, neighbours, "policyholder_id").select("claim_id", *_COLUMNS, "by_address", "by_phone")
-        by_claim = others.selectExpr(
-            "claim_id",
-            *_COLUMNS,
-            f"{rules.temporal_pattern('t', 'c')} AS by_pattern",
-            f"{rules.same_adjuster('t', 'c')} AS by_adjuster",
-        ).where("by_pattern OR by_adjuster")
-        return by_contact.unionByName(by_claim, allowMissingColumns=True)
+        claims = self.data.table("claims").select("claim_id", *_COLUMNS)
+        others = claims.alias("c").withColumn("t", target).where("t.claim_id != claim_id")
+        tests = named(by_pattern=rules.temporal_pattern("t", "c"), by_adjuster=rules.same_adjuster("t", "c"))
+        by_claim = (
+            others.where(f"{rules.same_type_nearby('t', 'c')} OR {rules.same_adjuster('t', 'c')}")
+            .select(*claims.columns, *tests)
+            .where("by_pattern OR by_adjuster")
+        )
+        return lookup(others.drop("t"), neighbours, "policyholder_id").unionByName(by_claim, allowMissingColumns=True)
 
     @cached_property
     def _labelled(self) -> Stage:
@@ -106,7 +105,12 @@ class Case:
         return stage(known.groupBy(*claim).agg(*named(relationship_type=label)))
 
     def typed_relationships(self) -> DataFrame:
-        tests = {rules.HOLDER_RULE: "by_address OR by_phone", rules.PROVIDER_RULE: "by_adjuster", rules.TEMPORAL_RULE: "by_pattern"}
+        """One row per related claim and rule."""
+        tests = {
+            rules.HOLDER_RULE: "by_address OR by_phone",
+            rules.PROVIDER_RULE: "by_adjuster",
+            rules.TEMPORAL_RULE: "by_pattern",
+        }
         rows = ", ".join(f"{test}, {text(rule)}, {rules.STRENGTHS[rule]}D" for rule, test in tests.items())
         typed = self._matches.selectExpr(
             "claim_id AS related_claim_id", f"stack({len(tests)}, {rows}) AS (holds, relationship_type, strength)"
@@ -114,9 +118,11 @@ class Case:
         return typed.where("holds").drop("holds").distinct()
 
     def listed_relationships(self) -> DataFrame:
+        """The related claims that an investigator is shown, by label and id."""
         return self._labelled.frame.orderBy("relationship_type", "related_claim_id").limit(LISTED_RELATIONSHIPS)
 
     def relationship_summary(self) -> DataFrame:
+        """Per label, how many related claims are shown and how many there are."""
         return (
             self._labelled.frame.selectExpr("relationship_type", "false AS listed")
             .union(self.listed_relationships().selectExpr("relationship_type", "true"))
@@ -126,11 +132,13 @@ class Case:
         )
 
     def network(self) -> DataFrame:
+        """The paths as an investigator reads them."""
         return self.paths.selectExpr(
             "claim_id", "policyholder_id", "claim_amount", "is_fraud", "claim_type", "claim_date", "depth", PATH_TEXT
         )
 
     def stats_by_depth(self) -> DataFrame:
+        """Paths, money and fraud per depth."""
         figures = named(
             claim_count="count(*)",
             total_amount="sum(claim_amount)",
@@ -140,6 +148,7 @@ class Case:
         return self.paths.groupBy("depth").agg(*figures).orderBy("depth")
 
     def verdict(self) -> DataFrame:
+        """The network's totals, counted per path, its distinct entities and the decision to escalate."""
         known = self.data.table("adjusters").selectExpr("adjuster_id", "adjuster_id AS known_adjuster")
         figures = named(
             path_count="count(*)",
@@ -215,6 +224,13 @@ def network_stats_by_depth(
     return Case(open_dataset(spark, source), start_claim_id, max_depth).stats_by_depth()
 
 
+def network_totals(
+    spark: SparkSession, source: Source, start_claim_id: str | None = None, max_depth: int = DEFAULT_DEPTH
+) -> DataFrame:
+    """One row on any claim's network: money, fraud share, entities involved and whether to escalate."""
+    return Case(open_dataset(spark, source), start_claim_id, max_depth).verdict()
+
+
 def graph_nodes(
     spark: SparkSession, source: Source, start_claim_id: str | None = None, max_depth: int = DEFAULT_DEPTH
 ) -> DataFrame:

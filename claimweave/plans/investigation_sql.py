@@ -122,13 +122,15 @@ SELECT root AS root_claim_id, count(*) AS node_count, (SELECT count(*) // 2 FROM
        sum(claim_amount) AS total_amount, {FRAUDS} AS fraud_count
 FROM node GROUP BY root"""
 
-INVESTIGATE_TOP_CLAIM = f"""{_NETWORK}
+NETWORK_TOTALS = f"""{_NETWORK}
 SELECT root AS target_claim_id, count(*) AS path_count, sum(claim_amount) AS total_amount, {FRAUDS} AS fraud_count,
        {RATE} AS fraud_pct, fraud_pct > 50 AS escalate, count(DISTINCT claim_id) AS claim_count,
        count(DISTINCT policyholder_id) AS policyholder_count, count(DISTINCT adjusters.adjuster_id) AS adjuster_count,
        claim_count + policyholder_count + adjuster_count AS entity_count
 FROM network LEFT JOIN adjusters USING (adjuster_id) GROUP BY root"""
 
+INVESTIGATE_TOP_CLAIM = NETWORK_TOTALS
+
 TRIAGE_ALERTS = f"""{_network("claim SEMI JOIN claim_alerts USING (claim_id)")}
 SELECT root AS claim_id, (SELECT count(DISTINCT alert_id) FROM claim_alerts a WHERE a.claim_id = root) AS alert_count,
        count(*) AS path_count, {FRAUDS} AS fraud_count, {AMOUNT} AS total_amount,

@@ -16,7 +16,7 @@ from claimweave.operators.graph import Graph, both_ways
 from claimweave.operators.joins import lookup
 from claimweave.operators.propagation import reach_estimates
 from claimweave.operators.ranking import numbered
-from claimweave.operators.stages import measure, stage
+from claimweave.operators.stages import Stage, measure, stage
 from claimweave.operators.traversal import path_totals, shortest_depths, simple_paths, surroundings, totals_by_depth
 from claimweave.plans.investigation import PATH_TEXT, chosen_claim
 from claimweave.sources.dataset import Dataset, Source, open_dataset
@@ -46,7 +46,8 @@ def fraud_network_bfs(
         links = stage(lookup(links, near.select("node AS claim_id_1"), "claim_id_1", "left_semi")).frame
         claims = stage(lookup(claims, near.select("node AS claim_id"), "claim_id", "left_semi")).frame
     paths = simple_paths(start, Graph.of_links(links, claims).arcs, max_depth).withColumnRenamed("node", "claim_id")
-    return paths.join(claims.distinct(), "claim_id").selectExpr(*claims.columns, "depth", PATH_TEXT, "root AS root_claim_id")
+    routes = lookup(paths, claims.distinct(), "claim_id")
+    return routes.selectExpr(*claims.columns, "depth", PATH_TEXT, "root AS root_claim_id")
 
 
 def discover_fraud_networks(
@@ -87,8 +88,9 @@ def suspicious_chains(
     """
     data = open_dataset(spark, source)
     graph = link_graph(data)
+    degrees = graph.degrees.toDF("claim_id", "degree")
     claims = stage(
-        lookup(data.claims("claim_amount", "claim_date", "is_fraud"), graph.degrees.toDF("claim_id", "degree"), "claim_id", "left")
+        lookup(data.claims("claim_amount", "claim_date", "is_fraud"), degrees, "claim_id", "left")
         .selectExpr("*", f"claim_amount > {float(start_amount)}D OR degree > {start_links} AS is_start")
         .where("is_start OR degree > 0")
     )
@@ -150,9 +152,10 @@ def fraud_network_nodes(
     second run on that folder keeps the finished depths, whether it resumes or searches deeper.
     """
     data = open_dataset(spark, source)
-    table = AppendTable(spark, table_dir or new_folder(spark, "members"), "root_claim_id STRING, claim_id STRING, depth INT")
+    folder = table_dir or new_folder(spark, "members")
+    table = AppendTable(spark, folder, "root_claim_id STRING, claim_id STRING, depth INT")
 
-    def keep(depth: int, level: DataFrame):
+    def keep(depth: int, level: DataFrame) -> Stage:
         return measure(table.add(depth, level.toDF("root_claim_id", "claim_id", "depth")).toDF(*level.columns))
 
     shortest_depths(fraud_ids(data), link_graph(data).arcs, max_depth, keep=keep)
@@ -189,7 +192,7 @@ def investigation_queue(spark: SparkSession, source: Source, max_distance: int =
         .groupBy(*named(claim_id="root"))
         .agg(*named(fraud_distance="min(depth)", nearby_fraud="sum(members)"))
     )
-    queue = lookup(near_fraud, candidates, "claim_id").select("claim_id", "claim_amount", "fraud_distance", "nearby_fraud")
+    queue = candidates.frame.join(near_fraud, "claim_id")
     return numbered(queue, ["fraud_distance", F.desc("claim_amount"), "claim_id"], "queue_position").frame
 
 

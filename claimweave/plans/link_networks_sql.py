@@ -76,7 +76,8 @@ _OPEN_CLAIMS = "claim WHERE NOT fraud AND claim_status IN ('Pending', 'Under Rev
 
 INVESTIGATION_QUEUE = f"""{members_within(_OPEN_CLAIMS, 3)},
 near AS (
-    SELECT root AS claim_id, min(depth) AS fraud_distance, count(*) AS nearby_fraud FROM member WHERE fraud GROUP BY root
+    SELECT root AS claim_id, min(depth) AS fraud_distance, count(*) AS nearby_fraud
+    FROM member WHERE fraud GROUP BY root
 )
 SELECT claim_id, claim_amount, fraud_distance, nearby_fraud,
        row_number() OVER (ORDER BY fraud_distance, claim_amount DESC, claim_id) AS queue_position

@@ -11,12 +11,6 @@ from claimweave.operators.ranking import top_per_group
 from claimweave.operators.stages import stage
 from claimweave.sources.dataset import Source, open_dataset
 
-_CASELOAD = {
-    "total_claims": measures.CLAIM_COUNT,
-    "fraud_count": measures.FRAUD_COUNT,
-    "fraud_amount": measures.FRAUD_AMOUNT,
-}
-
 # 2**13 HyperLogLog registers give a standard error of 1.2%.
 _SKETCH_BITS = 13
 
@@ -24,7 +18,7 @@ _SKETCH_BITS = 13
 def adjuster_fraud_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Every adjuster's caseload and fraud; ``multiple_fraud`` marks those with several fraud claims."""
     data = open_dataset(spark, source)
-    figures = {**_CASELOAD, "fraud_policyholders": "count(DISTINCT IF(is_fraud, policyholder_id, NULL))"}
+    figures = {**measures.CASELOAD, "fraud_policyholders": "count(DISTINCT IF(is_fraud, policyholder_id, NULL))"}
     caseloads = (
         data.claims("adjuster_id", "policyholder_id", "claim_amount", "is_fraud")
         .groupBy("adjuster_id")
@@ -52,7 +46,7 @@ def adjuster_fraud_peaks(spark: SparkSession, source: Source, days: int = rules.
         .claims("adjuster_id", "claim_date", "claim_amount", "is_fraud")
         .where("adjuster_id IS NOT NULL")
         .groupBy("adjuster_id", "claim_date")
-        .agg(*named(**_CASELOAD))
+        .agg(*named(**measures.CASELOAD))
         .selectExpr(
             "adjuster_id",
             "claim_date AS peak_start",

@@ -38,5 +38,5 @@ meeting AS (
 ),
 pair AS (SELECT adjuster_id, provider_id, count(*) AS claim_count, {FRAUDS} AS fraud_count FROM meeting GROUP BY ALL)
 SELECT *, claim_count * sum(claim_count) OVER ()
-          / (sum(claim_count) OVER (PARTITION BY adjuster_id) * sum(claim_count) OVER (PARTITION BY provider_id)) AS lift
+          / sum(claim_count) OVER (PARTITION BY adjuster_id) / sum(claim_count) OVER (PARTITION BY provider_id) AS lift
 FROM pair QUALIFY fraud_count >= 2"""

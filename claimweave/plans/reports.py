@@ -11,12 +11,6 @@ from claimweave.operators.contacts import with_sharer_counts
 from claimweave.operators.joins import lookup
 from claimweave.sources.dataset import Source, open_dataset
 
-_FRAUD_FIGURES = {
-    "total_claims": measures.CLAIM_COUNT,
-    "fraud_count": measures.FRAUD_COUNT,
-    "fraud_rate": measures.FRAUD_RATE,
-}
-
 
 def dataset_summary(spark: SparkSession, source: Source) -> DataFrame:
     """One row with the size of the data set and its share of fraud. Every stored row counts."""
@@ -52,7 +46,7 @@ def fraud_by_type(spark: SparkSession, source: Source) -> DataFrame:
         open_dataset(spark, source)
         .table("claims")
         .groupBy("claim_type")
-        .agg(*named(**{**_FRAUD_FIGURES, "fraud_rate": rate}))
+        .agg(*named(**{**measures.FRAUD_FIGURES, "fraud_rate": rate}))
         .orderBy(F.desc("fraud_rate"), "claim_type")
     )
 
@@ -65,11 +59,11 @@ def fraud_by_location(spark: SparkSession, source: Source) -> DataFrame:
         data.claims("policyholder_id", "claim_amount", "is_fraud")
         .join(data.holders("state", "city"), "policyholder_id", "left")
         .groupBy("state", "city")
-        .agg(*named(**_FRAUD_FIGURES, fraud_amount=measures.FRAUD_AMOUNT))
+        .agg(*named(**measures.FRAUD_FIGURES, fraud_amount=measures.FRAUD_AMOUNT))
         .selectExpr(
             "state",
             "city",
-            *_FRAUD_FIGURES,
+            *measures.FRAUD_FIGURES,
             f"100 * sum(fraud_count) {in_state} / sum(total_claims) {in_state} AS state_fraud_rate",
             "fraud_amount",
         )
@@ -83,7 +77,7 @@ def fraud_trend(spark: SparkSession, source: Source) -> DataFrame:
         open_dataset(spark, source)
         .claims("claim_date", "claim_amount", "is_fraud")
         .groupBy(*named(claim_month="trunc(claim_date, 'month')"))
-        .agg(*named(**_FRAUD_FIGURES, fraud_amount=measures.FRAUD_AMOUNT))
+        .agg(*named(**measures.FRAUD_FIGURES, fraud_amount=measures.FRAUD_AMOUNT))
         .selectExpr(
             "*",
             f"IF(lag(claim_month) {in_time} = add_months(claim_month, -1), lag(fraud_rate) {in_time}, NULL)"
@@ -103,7 +97,7 @@ def fraud_by_timing(spark: SparkSession, source: Source) -> DataFrame:
         data.claims("policyholder_id", "claim_date", "incident_date", "is_fraud")
         .join(data.holders("policy_start_date"), "policyholder_id", "left")
         .groupBy(*bands)
-        .agg(*named(**_FRAUD_FIGURES))
+        .agg(*named(**measures.FRAUD_FIGURES))
     )
 
 
@@ -121,7 +115,7 @@ def shared_contact_fraud_lift(spark: SparkSession, source: Source) -> DataFrame:
     return (
         lookup(data.claims("policyholder_id", "is_fraud"), sharing, "policyholder_id")
         .groupBy("sharing")
-        .agg(*named(**_FRAUD_FIGURES))
+        .agg(*named(**measures.FRAUD_FIGURES))
         .selectExpr("*", "try_divide(fraud_rate, max(IF(sharing = 'none', fraud_rate, NULL)) OVER ()) AS lift")
     )
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimweave.functions import measures, rules
 from claimweave.functions.sql import day_window, named, text
-from claimweave.operators.contacts import by_circle, with_sharer_counts
+from claimweave.operators.contacts import SHARES_CONTACT, by_circle, with_sharer_counts
 from claimweave.operators.joins import lookup
 from claimweave.operators.learning import feature_array, fit_logistic, quality_report, with_probability
+from claimweave.operators.rarity import Signal, surprises
 from claimweave.operators.stages import stage, union_all
 from claimweave.plans.link_networks import link_graph
 from claimweave.sources.dataset import Dataset, Source, open_dataset
@@ -41,6 +42,7 @@ _CLAIM_FEATURES = [
     "policy_age < 0",
     "policy_age < 90",
     "policy_age < 365",
+    *(f"quarter(claim_date) = {season}" for season in (2, 3, 4)),
     *(f"claim_type = {text(claim_type)}" for claim_type in CLAIM_TYPES[1:]),
     *_CONTACT_FEATURES,
 ]
@@ -60,14 +62,14 @@ _HOLDER_FEATURES = [
     *_CONTACT_FEATURES,
 ]
 
-# Per signal: the peers a claim is compared with, its binned value, and whether low is unusual too.
+# All values are on a logarithmic scale. An early claim is one filed soon after, or before, the policy began.
 _ANOMALY_SIGNALS = {
-    "amount": ("claim_type", "floor(16 * log_amount)", False),
-    "delay": ("''", "floor(16 * asinh(delay))", True),
-    "early_claim": ("''", "-floor(16 * asinh(IF(policy_age < 0, 0, policy_age)))", False),
-    "frequency": ("''", "floor(16 * ln(nearby_claims))", False),
-    "links": ("''", "floor(16 * log1p(coalesce(degree, 0)))", False),
-    "contacts": ("''", "floor(16 * ln(greatest(address_count, phone_count, 1)))", False),
+    "amount": Signal("log_amount", peers="claim_type"),
+    "delay": Signal("asinh(delay)", two_sided=True),
+    "early_claim": Signal("-log1p(IF(policy_age < 0, 0, policy_age))"),
+    "frequency": Signal("ln(nearby_claims)"),
+    "links": Signal("log1p(coalesce(degree, 0))"),
+    "contacts": Signal("ln(greatest(address_count, phone_count, 1))"),
 }
 
 
@@ -83,11 +85,9 @@ def fraud_classifier(
     The model is saved to ``model_dir``, which must be new, and the scores come from the saved copy.
     Table ``fraud_model_quality`` tells how they compare with the verdicts of the scored period.
     """
-    examples = stage(
-        _claim_facts(open_dataset(spark, source), "is_fraud").selectExpr(
-            "claim_id", "is_fraud AS label", f"claim_date < DATE{text(str(cutoff))} AS is_past", feature_array(_CLAIM_FEATURES)
-        )
-    ).frame
+    facts = _claim_facts(open_dataset(spark, source), "is_fraud")
+    is_past = f"claim_date < DATE{text(str(cutoff))} AS is_past"
+    examples = stage(facts.selectExpr("claim_id", "is_fraud AS label", is_past, feature_array(_CLAIM_FEATURES))).frame
     model_dir = model_dir or new_folder(spark, "fraud-model")
     fit_logistic(examples.where("is_past AND label IS NOT NULL"), len(_CLAIM_FEATURES)).save(model_dir)
     scored = with_probability(examples.where("NOT is_past"), GeneralizedLinearRegressionModel.load(model_dir))
@@ -137,25 +137,12 @@ def claim_anomaly_scores(spark: SparkSession, source: Source) -> DataFrame:
     around = day_window(["policyholder_id"], rules.TEMPORAL_DAYS - 1, rules.TEMPORAL_DAYS - 1)
     holder_day = ["policyholder_id", "claim_date"]
     bursts = claims.groupBy(holder_day).count().selectExpr(*holder_day, f"sum(count) {around} AS nearby_claims")
-    facts = lookup(claims, bursts, holder_day, "left").join(link_graph(data).degrees.toDF("claim_id", "degree"), "claim_id", "left")
-
-    rows = ", ".join(f"'{name}', {peers}, {value}, {two_sided}" for name, (peers, value, two_sided) in _ANOMALY_SIGNALS.items())
-    readings = stage(facts).frame.selectExpr("claim_id", f"stack({len(_ANOMALY_SIGNALS)}, {rows}) AS (signal, peers, value, two_sided)")
-    share = "sum(count) OVER (PARTITION BY signal, peers ORDER BY value {}) / sum(count) OVER (PARTITION BY signal, peers)"
-    high, low = share.format("DESC"), share.format("ASC")
-    rarity = stage(
-        readings.where("value IS NOT NULL")
-        .groupBy("signal", "peers", "value", "two_sided")
-        .count()
-        .selectExpr("signal", "peers", "value", f"abs(ln(IF(two_sided, least(1, 2 * least({low}, {high})), {high}))) AS surprise")
-    )
-    parts = {f"{name}_score": f"sum(IF(signal = '{name}', coalesce(surprise, 0), 0))" for name in _ANOMALY_SIGNALS}
+    degrees = link_graph(data).degrees.toDF("claim_id", "degree")
+    facts = lookup(claims, bursts, holder_day, "left").join(degrees, "claim_id", "left")
+    parts = [f"{name}_score" for name in _ANOMALY_SIGNALS]
     reasons = ", ".join(f"struct({name}_score AS score, '{name}' AS reason)" for name in _ANOMALY_SIGNALS)
-    return (
-        lookup(readings, rarity, ["signal", "peers", "value"], "left")
-        .groupBy("claim_id")
-        .agg(*named(**parts))
-        .selectExpr("claim_id", f"{' + '.join(parts)} AS anomaly_score", f"greatest({reasons}).reason AS main_reason", *parts)
+    return surprises(facts, "claim_id", _ANOMALY_SIGNALS).selectExpr(
+        "claim_id", f"{' + '.join(parts)} AS anomaly_score", f"greatest({reasons}).reason AS main_reason", *parts
     )
 
 
@@ -190,7 +177,7 @@ def _holder_facts(data: Dataset) -> DataFrame:
         .selectExpr("*", "1 AS holders")
     ).frame
     counts = [*record, "holders"]
-    circles = by_circle(holders.where("address_count > 1 OR phone_count > 1"))
+    circles = by_circle(holders.where(SHARES_CONTACT))
     totals = circles.groupBy("circle").agg(*named(**{f"all_{name}": f"sum({name})" for name in counts}))
     near = {f"near_{name}": f"sum(sign * (coalesce(all_{name}, 0) - coalesce({name}, 0)))" for name in counts}
     neighbours = lookup(circles, totals, "circle").groupBy("policyholder_id").agg(*named(**near))

@@ -12,8 +12,9 @@ from claimweave.functions.sql import identifier
 from claimweave.session import apply_defaults
 from claimweave.sources.schemas import SCHEMAS
 
-# A backlog is worked off in micro-batches of at most this much input.
-BATCH_BYTES = 64 << 30
+# A backlog is worked off in micro-batches of at most this much input. That also bounds how many
+# copies of one row can reach the task that holds its state.
+BATCH_BYTES = 8 << 30
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -44,6 +45,10 @@ class Dataset:
         catalog = catalog or spark.catalog.currentCatalog()
         return cls(spark, lambda reader, name: reader.table(identifier(catalog, schema, name)))
 
+    def with_table(self, name: str, rows: DataFrame) -> Dataset:
+        """The same dataset for batch jobs, with other rows in place of one table."""
+        return Dataset(self.spark, lambda reader, wanted: rows if wanted == name else self._load(reader, wanted))
+
     def table(self, name: str) -> DataFrame:
         """Every stored row of a table, repeats included."""
         return self._load(self.spark.read, name)

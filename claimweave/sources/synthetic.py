@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from claimweave.functions.draws import Draws
-from claimweave.operators.contacts import with_sharer_counts
+from claimweave.operators.contacts import SHARES_CONTACT, with_sharer_counts
 from claimweave.operators.joins import lookup
 from claimweave.operators.ranking import numbered
 from claimweave.sources.schemas import CLAIM_STATUSES, CLAIM_TYPES, DEPARTMENTS
@@ -79,7 +79,7 @@ def claims(
     if not 0 <= fraud_rate <= 1:
         raise ValueError("fraud_rate must lie between 0 and 1.")
     odds = with_sharer_counts(holders).selectExpr(
-        "policyholder_id", f"{fraud_rate}D * IF(address_count > 1 OR phone_count > 1, 2, 1) AS fraud_chance"
+        "policyholder_id", f"{fraud_rate}D * IF({SHARES_CONTACT}, 2, 1) AS fraud_chance"
     )
     filers = numbered(odds, ["policyholder_id"], "filer")
     desks = numbered(handlers.select("adjuster_id"), ["adjuster_id"], "desk")

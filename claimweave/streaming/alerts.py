@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimweave.functions.sql import named
+from claimweave.functions.sql import named, rows_before
 from claimweave.sources.dataset import Source
 from claimweave.streaming.runner import StreamJob
 
@@ -32,11 +32,11 @@ def stream_alert_cases(
 
 
 def _cases(daily: DataFrame) -> DataFrame:
-    in_time = "PARTITION BY claim_id ORDER BY opener"
-    previous = f"max(last_alert_at) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    so_far = "OVER (PARTITION BY claim_id ORDER BY opener)"
+    previous = f"max(last_alert_at) {rows_before('claim_id', 'opener')}"
     return (
         daily.selectExpr("*", f"unix_micros(opener.raised_at) - unix_micros({previous}) AS silence")
-        .selectExpr("*", f"count_if(silence > {_DAY_SECONDS * 10**6}) OVER ({in_time}) AS case_number")
+        .selectExpr("*", f"count_if(silence > {_DAY_SECONDS * 10**6}) {so_far} AS case_number")
         .groupBy("claim_id", "case_number")
         .agg(
             *named(

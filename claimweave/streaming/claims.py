@@ -21,7 +21,9 @@ def stream_claim_ingest(
     """Append every arriving claim, exactly once, with its policyholder's and adjuster's attributes."""
     job = StreamJob(spark, source, state_dir, files_per_batch)
     holders = job.data.holders("name AS policyholder_name", "city", "state")
-    adjusters = job.data.table("adjusters").selectExpr("adjuster_id", "department AS adjuster_department", "is_siu_member")
+    adjusters = job.data.table("adjusters").selectExpr(
+        "adjuster_id", "department AS adjuster_department", "is_siu_member"
+    )
     facts = ("claim_type", "claim_date", "claim_amount", "is_fraud")
 
     def enriched(claims: DataFrame) -> DataFrame:
@@ -69,16 +71,10 @@ def stream_fraud_trend(
 ) -> DataFrame:
     """Fraud figures per claim type and week, Monday to Sunday; a late claim counts in its own week."""
     job = StreamJob(spark, source, state_dir, files_per_batch)
-    figures = named(
-        total_claims=measures.CLAIM_COUNT,
-        fraud_count=measures.FRAUD_COUNT,
-        fraud_rate=measures.FRAUD_RATE,
-        fraud_amount=measures.FRAUD_AMOUNT,
-    )
     weekly = (
         job.new_claims("claim_type", "claim_date", "claim_amount", "is_fraud")
         .groupBy(*named(week_start="trunc(claim_date, 'week')"), "claim_type")
-        .agg(*figures)
+        .agg(*named(**measures.FRAUD_FIGURES, fraud_amount=measures.FRAUD_AMOUNT))
     )
     return job.keep_current("weekly_fraud", weekly, ["week_start", "claim_type"])
 
@@ -90,12 +86,11 @@ def stream_adjuster_watch(
     job = StreamJob(spark, source, state_dir, files_per_batch)
     newest = f"date_sub(claim_date, pmod(unix_date(claim_date), {WATCH_STEP_DAYS}))"
     starts = ", ".join(f"date_sub({newest}, {back})" for back in range(0, rules.PROVIDER_DAYS, WATCH_STEP_DAYS))
-    figures = named(total_claims=measures.CLAIM_COUNT, fraud_count=measures.FRAUD_COUNT, fraud_amount=measures.FRAUD_AMOUNT)
     watched = (
         job.new_claims("adjuster_id", "claim_date", "claim_amount", "is_fraud", where="adjuster_id IS NOT NULL")
         .selectExpr("*", f"explode(array({starts})) AS period_start")
         .groupBy("adjuster_id", "period_start")
-        .agg(*figures)
+        .agg(*named(**measures.CASELOAD))
         .where("fraud_count >= 2")
     )
     return job.keep_current("adjuster_watch", watched, ["adjuster_id", "period_start"])
@@ -120,8 +115,9 @@ def stream_holder_velocity(
 
 def _peaks(daily: DataFrame) -> DataFrame:
     recent = day_window(["policyholder_id"], VELOCITY_DAYS - 1, 0)
+    running = named(claims=f"sum(claims) {recent}", amount=f"sum(amount) {recent}")
     return (
-        daily.selectExpr("policyholder_id", "claim_date", f"sum(claims) {recent} AS claims", f"sum(amount) {recent} AS amount")
+        daily.select("policyholder_id", "claim_date", *running)
         .where(f"claims >= {VELOCITY_CLAIMS}")
         .groupBy("policyholder_id")
         .agg(*named(peak="min(struct(-claims, claim_date, claims, amount))", first_flag_date="min(claim_date)"))

@@ -25,7 +25,8 @@ def stream_ring_upkeep(
         links = stage(checked_edges(batch, job.data.claims())).frame
         clusters.upsert(number, _merged_clusters(clusters.read(), links))
 
-    job.drain(job.arriving("claim_relationships").selectExpr("claim_id_1 AS src", "claim_id_2 AS dst", "recorded_at"), merge)
+    recorded = job.arriving("claim_relationships").selectExpr("claim_id_1 AS src", "claim_id_2 AS dst", "recorded_at")
+    job.drain(recorded, merge)
     return clusters.read()
 
 
@@ -38,8 +39,9 @@ def _merged_clusters(clusters: DataFrame, links: DataFrame) -> DataFrame:
     ends = both_ways(links).selectExpr("src AS claim_id", "src AS cluster_id", "recorded_at AS first_linked_at")
     memberships = lookup(clusters, ends.select("claim_id").distinct(), "claim_id", "left_semi")
     graph = Graph(links.select("src", "dst").union(memberships.select("claim_id", "cluster_id")))
+    leaders = graph.leaders.select("node AS cluster_id", "leader")
     members = stage(
-        lookup(ends.union(clusters.select(ends.columns)), graph.leaders.select("node AS cluster_id", "leader"), "cluster_id")
+        lookup(ends.union(clusters.select(ends.columns)), leaders, "cluster_id")
         .groupBy(*named(node="claim_id"), "leader")
         .agg(*named(first_linked_at="min(first_linked_at)"))
     )

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from claimweave import Warehouse
+from claimweave import Dataset, Warehouse
 from claimweave.operators.contact_walk import best_paths
 from claimweave.operators.stages import stage
 from claimweave.plans import investigation, investigation_sql
@@ -71,6 +71,12 @@ def test_link_table_can_be_built_from_one_rule_and_replaces_the_last_build(spark
     assert_same_rows(built, [("C1", "C2", ["temporal_pattern"], 0.6), ("C2", "C7", ["temporal_pattern"], 0.6)])
 
 
+def test_link_jobs_can_search_a_built_link_table(spark, example):
+    built = build_claim_relationships(spark, example, rule_names=["temporal_pattern"])
+    data = Dataset.from_folder(spark, example).with_table("claim_relationships", built)
+    assert sorted(paths(fraud_network_bfs(spark, data, "C1"))) == ["C1", "C1>C2", "C1>C2>C7"]
+
+
 def test_equal_amounts_at_the_limit_keep_the_lowest_ids(spark, tmp_path):
     claim = {"claim_type": "Auto", "claim_date": samples.FIRST_DAY, "claim_amount": 20000.0}
     tables = {
