@@ -3,6 +3,9 @@
 # A measured intermediate result up to this size is broadcast; a larger one is shuffled.
 BROADCAST_BYTES = 16 << 20
 
+# The same for the arcs of a walk, where one broadcast serves every depth.
+WALK_BROADCAST_BYTES = 64 << 20
+
 # A many-to-many join meets at most about this many rows of each side under one shuffle key.
 TILE_ROWS = 1_000
 

@@ -8,9 +8,9 @@ its end claim, ``root``, ``depth`` and ``path``, the array of its claim ids. No
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimweave import limits
 from claimweave.functions.sql import named, rows_before
@@ -20,6 +20,10 @@ from claimweave.operators.ranking import top_per_group
 from claimweave.operators.stages import Stage, measure, stage, union_all
 
 _BEST_FIRST = "claim_amount DESC, claim_id"
+_OTHER_HOLDER = "l.policyholder_id != r.policyholder_id"
+_LEVELS_PER_PLAN = 4
+
+# Narrowing the policyholders to the starts' surroundings pays only while the starts are this rare.
 _HOLDERS_PER_START = 50
 
 
@@ -32,26 +36,8 @@ def best_paths(
     """
     roots, offers = _prepare(starts, candidates, holders, max_depth)
     offered = stage(shortlist(offers, level_limit + max_depth))
-
-    def step(level: Stage, depth: int) -> DataFrame:
-        askers = _keyed(level)
-        allowed = "l.policyholder_id != r.policyholder_id"
-        if level.rows > level_limit:
-            askers = replace(askers, frame=_with_quotas(askers.frame, level_limit, depth))
-            allowed += " AND r.rivals < l.rival_quota AND r.place <= l.holder_quota"
-        longer = _extended(fan_out(askers, offered, ["contact"]).where(allowed), offers.columns)
-        return top_per_group(longer, "root", f"{_BEST_FIRST}, path", level_limit)
-
-    if starts.rows <= 1:
-        return _walk(roots, step, max_depth)
-
-    roots = stage(roots).frame
-    twins = _twins(roots, offered.frame)
-    walked = _walk(lookup(roots, twins.where("twin = root").select("root"), "root", "left_semi"), step, max_depth)
-    handed_on = fan_out(twins, measure(walked.where("depth > 0")), ["root"]).selectExpr(
-        *starts.frame.columns, "twin AS root", "depth", "concat(array(twin), slice(path, 2, depth)) AS path"
-    )
-    return roots.drop("address", "phone").unionByName(handed_on)
+    search = _best_from_one if starts.rows <= 1 else _best_from_many
+    return search(roots, offered, max_depth, level_limit).drop("address", "phone")
 
 
 def all_paths(starts: Stage, candidates: DataFrame, holders: DataFrame, max_depth: int) -> DataFrame:
@@ -60,9 +46,41 @@ def all_paths(starts: Stage, candidates: DataFrame, holders: DataFrame, max_dept
     offered = stage(by_contact(offers))
 
     def step(level: Stage, _depth: int) -> DataFrame:
-        return _extended(fan_out(_keyed(level), offered, ["contact"]), offers.columns)
+        return _extended(fan_out(_keyed(level), offered, ["contact"]), roots.columns)
+
+    return _walk(roots, step, max_depth).drop("address", "phone")
+
 
-    return _walk(roots, step, max_depth)
+def _best_from_one(roots: DataFrame, offered: Stage, max_depth: int, level_limit: int) -> DataFrame:
+    """The limit bounds every level, so the levels can be broadcast and chained in one plan."""
+    order = [F.desc("claim_amount"), "claim_id", "path"]
+    levels = [roots]
+    for depth in range(max_depth):
+        if depth and depth % _LEVELS_PER_PLAN == 0:
+            levels[-1] = stage(levels[-1]).frame
+        askers, offers = by_contact(levels[-1]).alias("l"), offered.frame.alias("r")
+        askers, offers = (askers, F.broadcast(offers)) if offered.is_small else (F.broadcast(askers), offers)
+        longer = _extended(askers.join(offers, "contact").where(_OTHER_HOLDER), roots.columns)
+        levels.append(longer.orderBy(*order).limit(level_limit))
+    return stage(union_all(levels)).frame
+
+
+def _best_from_many(roots: DataFrame, offered: Stage, max_depth: int, level_limit: int) -> DataFrame:
+    """Walk from one of each set of like starts, and hand its paths on to the others."""
+
+    def step(level: Stage, depth: int) -> DataFrame:
+        askers = _keyed(level).multiplied(lambda keyed: _with_quotas(keyed, level_limit, depth), 1)
+        allowed = f"{_OTHER_HOLDER} AND r.rivals < l.rival_quota AND r.place <= l.holder_quota"
+        longer = _extended(fan_out(askers, offered, ["contact"]).where(allowed), roots.columns)
+        return top_per_group(longer, "root", f"{_BEST_FIRST}, path", level_limit)
+
+    stored = stage(roots).frame
+    twins = _twins(stored, offered.frame)
+    walked = _walk(lookup(stored, twins.where("twin = root").select("root"), "root", "left_semi"), step, max_depth)
+    handed_on = fan_out(twins, measure(walked.where("depth > 0")), ["root"]).selectExpr(
+        *_claim_columns(roots.columns), "twin AS root", "depth", "concat(array(twin), slice(path, 2, depth)) AS path"
+    )
+    return stored.unionByName(handed_on)
 
 
 def _walk(roots: DataFrame, step: Callable[[Stage, int], DataFrame], max_depth: int) -> DataFrame:
@@ -71,18 +89,23 @@ def _walk(roots: DataFrame, step: Callable[[Stage, int], DataFrame], max_depth:
         if not levels[-1].rows:
             break
         levels.append(stage(step(levels[-1], depth)))
-    return union_all(level.frame for level in levels).drop("address", "phone")
+    return union_all(level.frame for level in levels)
 
 
 def _extended(met: DataFrame, columns: list[str]) -> DataFrame:
+    """The paths ``l`` made longer by the claims ``r`` that they met at a contact."""
     return met.where(f"{FIRST_MEETING} AND NOT array_contains(l.path, r.claim_id)").selectExpr(
-        *(f"r.{column}" for column in columns),
+        *(f"r.{column}" for column in _claim_columns(columns)),
         "l.root",
         "l.depth + 1 AS depth",
         "concat(l.path, array(r.claim_id)) AS path",
     )
 
 
+def _claim_columns(columns: list[str]) -> list[str]:
+    return [column for column in columns if column not in ("root", "depth", "path")]
+
+
 def _prepare(
     starts: Stage, candidates: DataFrame, holders: DataFrame, max_depth: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -105,7 +128,7 @@ def _holders_within(starts: Stage, holders: DataFrame, hops: int) -> Stage:
 
 
 def _keyed(rows: Stage) -> Stage:
-    return Stage(by_contact(rows.frame), 2 * rows.rows, 3 * rows.size)
+    return rows.multiplied(by_contact, 3)
 
 
 def shortlist(offers: DataFrame, need: int) -> DataFrame:

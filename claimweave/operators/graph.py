@@ -51,7 +51,7 @@ class Graph:
 
     @cached_property
     def arcs(self) -> Stage:
-        return Stage(both_ways(self.edges.frame), 2 * self.edges.rows, 2 * self.edges.size)
+        return self.edges.multiplied(both_ways, 2)
 
     @cached_property
     def degrees(self) -> DataFrame:
@@ -111,7 +111,8 @@ def _leaders(edges: Stage, level: int) -> Stage:
 
     Every node joins whichever of itself and its neighbours hashes lowest. That shrinks any graph,
     long chains included, by a constant factor, so the passes are logarithmic in number and their
-    work falls geometrically. A hub is a plain aggregate that is combined before the shuffle.
+    work falls geometrically. A hub is a plain aggregate that is combined before the shuffle. Once
+    what remains is within the bound of a task, a task finishes it.
     """
     pick = f"IF(xxhash64({level}, src) < xxhash64({level}, dst), src, dst)"
     picks = stage(
@@ -127,6 +128,10 @@ def _leaders(edges: Stage, level: int) -> Stage:
     if remainder.rows > limits.TASK_EDGES:
         above = _leaders(remainder, level + 1)
     else:
-        above = stage(remainder.frame.groupBy().applyInPandas(kernels.leaders, "node STRING, leader STRING"))
+        above = remainder.multiplied(_finish_in_task, 2)
     joined = lookup(picks.frame, above.select("node AS leader", "leader AS top"), "leader", "left")
     return stage(joined.selectExpr("node", "coalesce(top, leader) AS leader"))
+
+
+def _finish_in_task(edges: DataFrame) -> DataFrame:
+    return edges.coalesce(1).groupBy().applyInPandas(kernels.leaders, "node STRING, leader STRING")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimweave import limits
 from claimweave.functions.sql import named
 from claimweave.operators.stages import Stage, stage, stage_table
-from claimweave.session import core_count
+from claimweave.session import task_count
 
 _MAX_TASKS = 1 << 20
 _TILES_PER_TASK = 32
@@ -41,12 +41,6 @@ def split_by_group_size(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, Da
     return lookup(rows, crowded, keys, "left_anti"), lookup(rows, crowded, keys, "left_semi")
 
 
-def spread(stored: DataFrame) -> DataFrame:
-    """Stored rows in at least as many partitions as there are cores, ahead of heavy work per row."""
-    cores = core_count(stored.sparkSession)
-    return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores)
-
-
 def fan_out(left: Stage, right: Stage, keys: list[str]) -> DataFrame:
     """A many-to-many equi-join whose output is spread evenly; the sides are aliased ``l`` and ``r``.
 
@@ -57,9 +51,8 @@ def fan_out(left: Stage, right: Stage, keys: list[str]) -> DataFrame:
     if not (left.is_small or right.is_small):
         return _tiled_join(left.frame, right.frame, keys)
     sent = min(left, right, key=lambda side: side.size)
-    streamed = (right if sent is left else left).frame
-    if left.rows * right.rows > limits.TILE_ROWS**2:
-        streamed = spread(streamed)
+    other = right if sent is left else left
+    streamed = other.spread() if left.rows * right.rows > limits.TILE_ROWS**2 else other.frame
     if sent is left:
         return F.broadcast(sent.frame).alias("l").join(streamed.alias("r"), keys)
     return streamed.alias("l").join(F.broadcast(sent.frame).alias("r"), keys)
@@ -67,7 +60,6 @@ def fan_out(left: Stage, right: Stage, keys: list[str]) -> DataFrame:
 
 def _tiled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Each row takes one tile of its own side and is copied to every tile of the other side."""
-    spark = left.sparkSession
     crowded = stage_table(
         left.selectExpr(*keys, "true AS is_left")
         .union(right.selectExpr(*keys, "false"))
@@ -81,10 +73,7 @@ def _tiled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame
         .where("left_tiles > 1 OR right_tiles > 1"),
         tiles="coalesce(sum(left_tiles * right_tiles), 0)",
     )
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        min(crowded.metrics["tiles"] // _TILES_PER_TASK, _MAX_TASKS),
-    )
+    tasks = max(task_count(left.sparkSession), min(crowded.metrics["tiles"] // _TILES_PER_TASK, _MAX_TASKS))
     tile_keys = [*keys, "left_tile", "right_tile"]
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from claimweave.functions.cleaning import normal_name
 from claimweave.operators.contacts import FIRST_MEETING, by_contact
-from claimweave.operators.joins import fan_out, split_by_group_size, spread
+from claimweave.operators.joins import fan_out, split_by_group_size
 from claimweave.operators.stages import stage
 
 MAX_EDITS = 2
@@ -27,7 +27,7 @@ def similar_names(holders: DataFrame) -> DataFrame:
         return pairs
 
     people = stage(crowded)
-    names = spread(stage(people.frame.select("contact", "name").distinct()).frame)
+    names = stage(people.frame.select("contact", "name").distinct()).spread()
     index = stage(names.selectExpr("*", f"explode({_index_keys()}) AS key"))
     spellings = stage(
         fan_out(index, index, ["contact", "key"])

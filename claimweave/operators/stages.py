@@ -6,7 +6,7 @@ costs no second pass, and lets the next step choose its join or stop a loop on f
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import Any
@@ -16,18 +16,21 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from claimweave import limits
 from claimweave.functions.sql import identifier, named
+from claimweave.session import core_count
 from claimweave.sources.workspace import new_folder, shared_folder
 
 _VALUE_OVERHEAD = 16
+_PARTITION = "spark_partition_id()"
 
 
 @dataclass(frozen=True)
 class Stage:
-    """Stored rows with their count and their size in bytes."""
+    """Stored rows with their count, their size in bytes and the number of partitions they came from."""
 
     frame: DataFrame
     rows: int
     size: int
+    partitions: int
     metrics: Mapping[str, Any] = field(default_factory=dict)
 
     @property
@@ -43,6 +46,15 @@ class Stage:
         """Filter rows; the measurements carry over as upper bounds."""
         return replace(self, frame=self.frame.where(condition))
 
+    def multiplied(self, expand: Callable[[DataFrame], DataFrame], factor: int) -> Stage:
+        """Apply a transformation that makes at most ``factor`` times the rows and bytes."""
+        return replace(self, frame=expand(self.frame), rows=factor * self.rows, size=factor * self.size)
+
+    def spread(self) -> DataFrame:
+        """The rows in at least as many partitions as there are cores, ahead of heavy work per row."""
+        cores = core_count(self.frame.sparkSession)
+        return self.frame if self.partitions >= cores else self.frame.repartition(cores)
+
 
 def stage(frame: DataFrame, **metrics: str) -> Stage:
     """Checkpoint a frame. Keywords name further aggregates to observe into ``Stage.metrics``."""
@@ -67,16 +79,22 @@ def stage_table(frame: DataFrame, **metrics: str) -> Stage:
 
 def measure(stored: DataFrame) -> Stage:
     """Measure rows that are stored already."""
-    return _as_stage(stored, stored.agg(*_measurements(stored, {})).first().asDict())
+    placed = stored.selectExpr("*", f"{_PARTITION} AS stage_partition")
+    return _as_stage(stored, placed.agg(*_measurements(stored, {}, "stage_partition")).first().asDict())
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _measurements(frame: DataFrame, metrics: Mapping[str, str]) -> list[Column]:
+def _measurements(frame: DataFrame, metrics: Mapping[str, str], partition: str = _PARTITION) -> list[Column]:
     row_size = " + ".join(_value_size(identifier(column.name), column.dataType) for column in frame.schema)
-    return named(stage_rows="count(*)", stage_size=f"coalesce(sum({row_size}), 0)", **metrics)
+    return named(
+        stage_rows="count(*)",
+        stage_size=f"coalesce(sum({row_size}), 0)",
+        last_partition=f"max({partition})",
+        **metrics,
+    )
 
 
 def _value_size(value: str, kind: DataType) -> str:
@@ -91,4 +109,4 @@ def _value_size(value: str, kind: DataType) -> str:
 
 
 def _as_stage(stored: DataFrame, seen: Mapping[str, Any]) -> Stage:
-    return Stage(stored, seen["stage_rows"], seen["stage_size"], seen)
+    return Stage(stored, seen["stage_rows"], seen["stage_size"], (seen["last_partition"] or 0) + 1, seen)

@@ -1,6 +1,8 @@
 """Walks of bounded depth over arcs (``src``, ``dst``), from many roots at once.
 
-``roots`` is a DataFrame with one column of distinct node ids. Each depth is one balanced join.
+``roots`` is a DataFrame with one column of distinct node ids. Arcs that were measured as small are
+broadcast once, and the whole walk is a single plan. Otherwise each depth is one balanced join whose
+result is checkpointed.
 """
 
 from __future__ import annotations
@@ -8,33 +10,47 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from claimweave import limits
 from claimweave.functions.sql import named
 from claimweave.operators.graph import Graph
 from claimweave.operators.joins import fan_out, keep_matching, lookup
 from claimweave.operators.stages import Stage, stage, union_all
+from claimweave.session import task_count
 
 # Given a depth and the rows found at it, stores those that the walk should go on from.
 KeepLevel = Callable[[int, DataFrame], Stage]
 
+_AFTER_STEP = ("coalesce(dst, node) AS node", "nvl2(dst, depth + 1, depth) AS depth")
+
 
 def simple_paths(roots: DataFrame, arcs: Stage, max_depth: int) -> DataFrame:
     """Every path that holds no node twice: ``root``, its end ``node``, ``depth`` and ``path``."""
-    levels = []
-    level = roots.toDF("root").selectExpr("root", "root AS src", "array(root) AS path")
+    level = _at_roots(roots).selectExpr("*", "array(root) AS path")
+    if arcs.size <= limits.WALK_BROADCAST_BYTES:
+        tasks = task_count(roots.sparkSession)
+        for depth in range(max_depth):
+            level = (
+                _stay_or_step(level.repartition(tasks, "path"), arcs, depth)
+                .where("dst IS NULL OR NOT array_contains(path, dst)")
+                .selectExpr("root", *_AFTER_STEP, "nvl2(dst, concat(path, array(dst)), path) AS path")
+            )
+        return level
+
+    finished = []
     for _ in range(max_depth):
         stored = stage(level)
         if not stored.rows:
-            level = stored.frame
-            break
-        levels.append(stored.frame)
+            return union_all([*finished, stored.frame])
+        finished.append(stored.frame)
         level = (
-            fan_out(stored, arcs, ["src"])
+            fan_out(stored, arcs.select("src AS node", "dst"), ["node"])
             .where("NOT array_contains(path, dst)")
-            .selectExpr("root", "dst AS src", "concat(path, array(dst)) AS path")
+            .selectExpr("root", "dst AS node", "depth + 1 AS depth", "concat(path, array(dst)) AS path")
         )
     # The deepest level is the largest; it flows into its consumer without being stored.
-    return union_all([*levels, level]).selectExpr("root", "src AS node", "size(path) - 1 AS depth", "path")
+    return union_all([*finished, level])
 
 
 def path_totals(paths: DataFrame, claims: DataFrame) -> DataFrame:
@@ -63,12 +79,22 @@ def shortest_depths(
     Where arcs come in both directions, a neighbour of the frontier is new or in one of the last two
     levels, so older levels are never read again.
     """
+    if keep is None and arcs.size <= limits.WALK_BROADCAST_BYTES:
+        # A root's rows, at most one per node, stay in one partition, so no depth needs a shuffle.
+        # The tasks are more than usual because few roots grow into many rows.
+        known = _at_roots(roots).repartition(2 * task_count(roots.sparkSession), "root")
+        nearest = named(depth="min(depth)")
+        for depth in range(max_depth):
+            stepped = _stay_or_step(known, arcs, depth).selectExpr("root", *_AFTER_STEP)
+            known = stepped.groupBy("root", "node").agg(*nearest)
+        return known
+
     keep = keep or (lambda _depth, rows: stage(rows))
-    levels = [keep(0, roots.toDF("root").selectExpr("root", "root AS node", "0 AS depth"))]
+    levels = [keep(0, _at_roots(roots))]
     for depth in range(1, max_depth + 1):
         if not levels[-1].rows:
             break
-        stepped = fan_out(levels[-1].select("root", "node AS src", "depth"), arcs, ["src"])
+        stepped = fan_out(levels[-1], arcs.select("src AS node", "dst"), ["node"])
         seen = union_all(level.frame for level in (levels if directed else levels[-2:]))
         fresh = (
             stepped.selectExpr("root", "dst AS node", "depth + 1 AS depth")
@@ -81,6 +107,16 @@ def shortest_depths(
     return union_all(level.frame for level in levels)
 
 
+def _at_roots(roots: DataFrame) -> DataFrame:
+    return roots.toDF("root").selectExpr("root", "root AS node", "0 AS depth")
+
+
+def _stay_or_step(rows: DataFrame, arcs: Stage, depth: int) -> DataFrame:
+    """Every row once with a null ``dst``, and those at the given depth again for each arc onward."""
+    asking = rows.selectExpr("*", f"explode(IF(depth = {depth}, array(NULL, node), array(NULL))) AS src")
+    return asking.join(F.broadcast(arcs.frame), "src", "left").where("src IS NULL OR dst IS NOT NULL")
+
+
 def surroundings(roots: DataFrame, arcs: DataFrame, max_depth: int) -> Stage:
     """Every ``node`` within ``max_depth`` of any root. While few, they are found by scans alone."""
     near = stage(roots.toDF("src"))

@@ -33,9 +33,11 @@ _COLUMNS = (*rules.RULE_COLUMNS, "is_fraud")
 
 def leads(data: Dataset, columns: tuple[str, ...], count: int = LEADS) -> DataFrame:
     """The largest fraud claims above the suspicious amount; ties go to the lowest id."""
-    suspicious = data.claims(*dict.fromkeys((*columns, "claim_amount", "is_fraud")))
-    suspicious = suspicious.where(f"is_fraud AND claim_amount > {rules.SUSPICIOUS_AMOUNT}")
-    return suspicious.orderBy(F.desc("claim_amount"), "claim_id").limit(count).select("claim_id", *columns)
+    suspicious = data.table("claims").where(f"is_fraud AND claim_amount > {rules.SUSPICIOUS_AMOUNT}")
+    suspicious = suspicious.select(*dict.fromkeys(("claim_id", "claim_amount", *columns)))
+    # Copies cannot change which claim comes first, so a single lead needs no shuffle.
+    unique = suspicious.distinct() if count > 1 else suspicious
+    return unique.orderBy(F.desc("claim_amount"), "claim_id").limit(count).select("claim_id", *columns)
 
 
 def chosen_claim(data: Dataset, claim_id: str | None, columns: tuple[str, ...] = ()) -> DataFrame:
@@ -85,13 +87,11 @@ class Case:
         )
         claims = self.data.table("claims").select("claim_id", *_COLUMNS)
         others = claims.alias("c").withColumn("t", target).where("t.claim_id != claim_id")
-        tests = named(by_pattern=rules.temporal_pattern("t", "c"), by_adjuster=rules.same_adjuster("t", "c"))
-        by_claim = (
-            others.where(f"{rules.same_type_nearby('t', 'c')} OR {rules.same_adjuster('t', 'c')}")
-            .select(*claims.columns, *tests)
-            .where("by_pattern OR by_adjuster")
-        )
-        return lookup(others.drop("t"), neighbours, "policyholder_id").unionByName(by_claim, allowMissingColumns=True)
+        found = lookup(others.drop("t"), neighbours, "policyholder_id")
+        for flag, test in (("by_pattern", rules.temporal_pattern), ("by_adjuster", rules.same_adjuster)):
+            matched = others.where(test("t", "c")).selectExpr(*claims.columns, f"true AS {flag}")
+            found = found.unionByName(matched, allowMissingColumns=True)
+        return found
 
     @cached_property
     def _labelled(self) -> Stage:

@@ -134,13 +134,13 @@ def policyholder_network(spark: SparkSession, source: Source, max_depth: int = 3
     data = open_dataset(spark, source)
     arcs = stage(policyholder_connections(spark, data).selectExpr("ph1 AS src", "ph2 AS dst"))
     flagged = data.table("policyholders").where("is_fraud_ring_member").select("policyholder_id")
-    return (
+    networks = stage(
         shortest_depths(flagged, arcs, max_depth, directed=True)
         .groupBy(*named(root_policyholder="root"))
         .agg(*named(network_size="count(*)", network_members="sort_array(collect_list(node))"))
         .where("network_size > 1")
-        .orderBy(F.desc("network_size"), "root_policyholder")
     )
+    return networks.frame.orderBy(F.desc("network_size"), "root_policyholder")
 
 
 def fraud_network_nodes(
@@ -168,13 +168,13 @@ def fraud_network_exposure(
     """The true exposure around every fraud claim: a deep search that counts each member once."""
     data = open_dataset(spark, source)
     values = data.claims("claim_amount", "is_fraud").select(*named(node="claim_id", **measures.EXPOSURE))
-    return (
+    networks = stage(
         totals_by_depth(fraud_ids(data), link_graph(data), values, max_depth)
         .groupBy(*named(root_claim_id="root"))
         .agg(*named(**measures.EXPOSURE_TOTALS, max_depth="max(depth)"))
         .where(f"network_size >= {min_network_size}")
-        .orderBy(F.desc("network_size"), F.desc("total_network_amount"), "root_claim_id")
     )
+    return networks.frame.orderBy(F.desc("network_size"), F.desc("total_network_amount"), "root_claim_id")
 
 
 def investigation_queue(spark: SparkSession, source: Source, max_distance: int = 3) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimweave.functions import measures
 from claimweave.functions.sql import named
 from claimweave.operators.stages import union_all
+from claimweave.session import core_count
 from claimweave.sources import synthetic
 from claimweave.sources.batches import load_in_batches
 from claimweave.sources.dataset import Dataset, Source, open_dataset
@@ -79,9 +80,16 @@ def _define_views(warehouse: Warehouse) -> None:
 
 
 def append_claim_batches(
-    spark: SparkSession, source: Source, batch_rows: int = 1_000_000, output: Warehouse | None = None
+    spark: SparkSession,
+    source: Source,
+    batch_rows: int = 1_000_000,
+    batches_at_once: int | None = None,
+    output: Warehouse | None = None,
 ) -> DataFrame:
-    """Load the claims into table ``claims`` in resumable batches, and reconcile it month by month."""
+    """Load the claims into table ``claims`` in resumable batches, and reconcile it month by month.
+
+    By default, as many batches are appended side by side as the cluster has cores.
+    """
     claims = open_dataset(spark, source).table("claims")
     figures = named(
         row_count="count(*)",
@@ -89,7 +97,8 @@ def append_claim_batches(
         fraud_rows=measures.FRAUD_COUNT,
         total_amount=measures.TOTAL_AMOUNT,
     )
-    stored = load_in_batches(claims, output or Warehouse(spark), "claims", batch_rows)
+    at_once = batches_at_once or core_count(spark)
+    stored = load_in_batches(claims, output or Warehouse(spark), "claims", batch_rows, at_once)
     return stored.groupBy(*named(claim_month="trunc(claim_date, 'month')")).agg(*figures)
 
 

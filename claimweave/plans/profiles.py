@@ -11,7 +11,7 @@ from claimweave.operators.ranking import top_per_group
 from claimweave.operators.stages import stage
 from claimweave.sources.dataset import Source, open_dataset
 
-# 2**13 HyperLogLog registers give a standard error of 1.2%.
+# A theta sketch of 2**13 hashes is exact up to that many, and has a standard error of 1.1% beyond.
 _SKETCH_BITS = 13
 
 
@@ -62,11 +62,12 @@ def adjuster_fraud_peaks(spark: SparkSession, source: Source, days: int = rules.
 def approx_adjuster_reach(spark: SparkSession, source: Source) -> DataFrame:
     """About how many policyholders each adjuster dealt with, per quarter and over 'all' time.
 
-    The claims are read once; the overall figure merges the quarters' sketches.
+    The claims are read once; the overall figure merges the quarters' sketches. Neither repeated rows
+    nor their order change an estimate.
     """
     counted = {"policyholder_count": "policyholder_id", "fraud_policyholders": "IF(is_fraud, policyholder_id, NULL)"}
     # The sketch skips empty text, so every id gets a letter in front.
-    sketches = {name: f"hll_sketch_agg('p' || {holder}, {_SKETCH_BITS})" for name, holder in counted.items()}
+    sketches = {name: f"theta_sketch_agg('p' || {holder}, {_SKETCH_BITS})" for name, holder in counted.items()}
     return (
         open_dataset(spark, source)
         .table("claims")
@@ -75,7 +76,7 @@ def approx_adjuster_reach(spark: SparkSession, source: Source) -> DataFrame:
         .agg(*named(**sketches))
         .selectExpr("*", "explode(array(concat(year(quarter), '-Q', quarter(quarter)), 'all')) AS period_label")
         .groupBy("adjuster_id", "period_label")
-        .agg(*named(**{name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in counted}))
+        .agg(*named(**{name: f"theta_sketch_estimate(theta_union_agg({name}, {_SKETCH_BITS}))" for name in counted}))
     )
 
 

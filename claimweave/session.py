@@ -50,6 +50,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a shuffle is cut into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def core_count(spark: SparkSession) -> int:
     """How many tasks can run at once."""
     return spark.sparkContext.defaultParallelism

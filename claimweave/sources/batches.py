@@ -6,6 +6,7 @@ import hashlib
 from bisect import bisect_left, bisect_right
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,49 +16,60 @@ BATCH_COLUMN = "load_batch"
 PROGRESS_PROPERTY = "claimweave.load_progress"
 
 
-def load_in_batches(rows: DataFrame, warehouse: Warehouse, table: str, batch_rows: int) -> DataFrame:
-    """Replace a table with the rows of a Parquet scan, at most ``batch_rows`` at a time.
+def load_in_batches(
+    rows: DataFrame, warehouse: Warehouse, table: str, batch_rows: int, batches_at_once: int
+) -> DataFrame:
+    """Replace a table with the rows of a Parquet scan, in batches of at most ``batch_rows``.
 
-    A batch is a run of consecutive rows of the input files, so it reads only its own files and
-    shuffles nothing. It fills one partition of the table, which makes repeating it harmless. The
-    table records how far the load has come: a call with the same files and batch size carries on
+    A batch is a run of consecutive rows of the input files and fills one partition of the table.
+    One Spark job appends ``batches_at_once`` of them; it reads only their files and shuffles nothing.
+    The table records how far the load has come: a call with the same files and sizes carries on
     from there, and any other call starts by dropping the old table.
     """
-    if batch_rows < 1:
-        raise ValueError("batch_rows must be at least 1.")
-    files = sorted(
-        rows.groupBy("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-        .count()
-        .collect()
-    )
+    if min(batch_rows, batches_at_once) < 1:
+        raise ValueError("batch_rows and batches_at_once must be at least 1.")
+    file_identity = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = sorted(rows.groupBy(*file_identity).count().collect())
     paths = [file.file_path for file in files]
     offsets = list(accumulate((file["count"] for file in files), initial=0))
-    load_id = hashlib.sha256(repr((files, batch_rows)).encode()).hexdigest()
+    batch_count = -(-offsets[-1] // batch_rows)
+    load_id = hashlib.sha256(repr((files, batch_rows, batches_at_once)).encode()).hexdigest()
 
-    loaded = _loaded_rows(warehouse, table, load_id)
-    if not loaded:
+    done = _finished_batches(warehouse, table, load_id)
+    if done:
+        _discard_batches(warehouse, table, range(done, done + batches_at_once))
+    else:
         warehouse.replace(table, rows.limit(0).withColumn(BATCH_COLUMN, F.lit(0)), BATCH_COLUMN)
-    for start in range(loaded, offsets[-1], batch_rows):
-        stop = min(start + batch_rows, offsets[-1])
-        _write_batch(warehouse, table, start // batch_rows, _slice(rows, paths, offsets, start, stop))
-        _record_progress(warehouse, table, f"{load_id}:{stop}" if stop < offsets[-1] else "finished")
+    for first in range(done, batch_count, batches_at_once):
+        numbers = range(first, min(first + batches_at_once, batch_count))
+        _write_batches(warehouse, table, _cut_batches(rows, paths, offsets, numbers, batch_rows))
+        _record_progress(warehouse, table, f"{load_id}:{numbers.stop}" if numbers.stop < batch_count else "finished")
     return warehouse.read(table).drop(BATCH_COLUMN)
 
 
-def _slice(rows: DataFrame, paths: list[str], offsets: list[int], start: int, stop: int) -> DataFrame:
-    """Rows ``start`` up to ``stop`` of the files laid end to end; file i begins at ``offsets[i]``."""
-    first, last = bisect_right(offsets, start) - 1, bisect_left(offsets, stop) - 1
-    path, index = F.col("_metadata.file_path"), F.col("_metadata.row_index")
-    return rows.where(
-        path.isin(paths[first : last + 1])
-        & ((path != paths[first]) | (index >= start - offsets[first]))
-        & ((path != paths[last]) | (index < stop - offsets[last]))
+def _cut_batches(rows: DataFrame, paths: list[str], offsets: list[int], numbers: range, batch_rows: int) -> DataFrame:
+    """The given batches of the files laid end to end, where file i begins at row ``offsets[i]``."""
+    first_file = bisect_right(offsets, numbers.start * batch_rows) - 1
+    needed = slice(first_file, min(bisect_left(offsets, numbers.stop * batch_rows), len(paths)))
+    starts = rows.sparkSession.createDataFrame(pa.table({"file_path": paths[needed], "first_row": offsets[needed]}))
+    return (
+        rows.where(F.col("_metadata.file_path").isin(paths[needed]))
+        .select("*", "_metadata.file_path", "_metadata.row_index")
+        .join(starts, "file_path")
+        .selectExpr(*rows.columns, f"int((first_row + row_index) DIV {batch_rows}) AS {BATCH_COLUMN}")
+        .where(f"{BATCH_COLUMN} >= {numbers.start} AND {BATCH_COLUMN} < {numbers.stop}")
     )
 
 
-def _write_batch(warehouse: Warehouse, table: str, number: int, batch: DataFrame) -> None:
-    target = f"{warehouse.name_of(table)} PARTITION ({BATCH_COLUMN} = {number})"
-    warehouse.spark.sql(f"INSERT OVERWRITE {target} SELECT * FROM {{batch}}", batch=batch)
+def _write_batches(warehouse: Warehouse, table: str, batches: DataFrame) -> None:
+    batches.write.insertInto(warehouse.name_of(table))
+
+
+def _discard_batches(warehouse: Warehouse, table: str, numbers: range) -> None:
+    """Drop what this load's stopped job may have written, also where the catalog never heard of it."""
+    partitions = [f"PARTITION ({BATCH_COLUMN} = {number})" for number in numbers]
+    warehouse.spark.sql(f"ALTER TABLE {warehouse.name_of(table)} ADD IF NOT EXISTS {' '.join(partitions)}")
+    warehouse.spark.sql(f"ALTER TABLE {warehouse.name_of(table)} DROP {', '.join(partitions)}")
 
 
 def _record_progress(warehouse: Warehouse, table: str, progress: str) -> None:
@@ -66,10 +78,10 @@ def _record_progress(warehouse: Warehouse, table: str, progress: str) -> None:
     )
 
 
-def _loaded_rows(warehouse: Warehouse, table: str, load_id: str) -> int:
+def _finished_batches(warehouse: Warehouse, table: str, load_id: str) -> int:
     name = warehouse.name_of(table)
     if not warehouse.spark.catalog.tableExists(name):
         return 0
     properties = dict(warehouse.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
-    recorded_id, _, loaded = properties.get(PROGRESS_PROPERTY, "").partition(":")
-    return int(loaded) if recorded_id == load_id else 0
+    recorded_id, _, finished = properties.get(PROGRESS_PROPERTY, "").partition(":")
+    return int(finished) if recorded_id == load_id else 0

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import atexit
+import posixpath
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +18,8 @@ from claimweave.session import is_local
 
 FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SETTING_UP = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's own folder under ``spark.checkpoint.dir``.
@@ -23,16 +28,15 @@ def shared_folder(spark: SparkSession) -> str:
     process. A cluster must name one, since no machine's own disk is visible to the others.
     """
     context = spark.sparkContext
-    current = context.getCheckpointDir()
-    if current:
-        return current
-    folder = spark.conf.get(FOLDER_SETTING, None)
-    if not folder:
-        if not is_local(spark):
+    named = spark.conf.get(FOLDER_SETTING, None)
+    with _SETTING_UP:
+        current = context.getCheckpointDir()
+        if current and (not named or _plain_path(named) in _plain_path(current)):
+            return current
+        if not named and not is_local(spark):
             raise RuntimeError(f"Set {FOLDER_SETTING} to a folder that every executor can reach.")
-        folder = _process_folder()
-    context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+        context.setCheckpointDir(named or _process_folder())
+        return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -57,6 +61,10 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or ())
 
 
+def _plain_path(location: str) -> str:
+    return posixpath.normpath(urlparse(location).path)
+
+
 def _process_folder() -> str:
     made = tempfile.mkdtemp(prefix="claimweave-")
     atexit.register(shutil.rmtree, made, ignore_errors=True)

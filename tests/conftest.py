@@ -17,6 +17,7 @@ from tests.compare import Outcome
 # Bounds so low that a few hundred rows take every route meant for billions.
 TIGHT_LIMITS = {
     "BROADCAST_BYTES": 0,
+    "WALK_BROADCAST_BYTES": 0,
     "TILE_ROWS": 25,
     "SMALL_GROUP": 6,
     "TASK_EDGES": 12,

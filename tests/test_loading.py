@@ -83,8 +83,9 @@ def test_publishing_replaces_other_schemas_and_append_mode_still_replaces_claims
     assert (counts["policyholders"], counts["adjusters"], counts["claims"]) == (14, 4, 10)
 
 
-@pytest.mark.parametrize("failing_step", ["_write_batch", "_record_progress"])
-def test_batched_load_resumes_without_losing_or_doubling_rows(spark, tmp_path, monkeypatch, failing_step):
+@pytest.mark.parametrize("failing_step", ["_write_batches", "_record_progress"])
+@pytest.mark.parametrize(("at_once", "sizes"), [(1, [4, 4, 2]), (2, [2, 2, 2, 2, 2])])
+def test_batched_load_resumes_without_losing_or_doubling(spark, tmp_path, monkeypatch, failing_step, at_once, sizes):
     claims = samples.worked_example()["claims"]
     for rows in (claims[:1], claims[1:8], [], claims[8:]):
         samples.add_file(tmp_path, "claims", rows)
@@ -100,10 +101,10 @@ def test_batched_load_resumes_without_losing_or_doubling_rows(spark, tmp_path, m
 
     monkeypatch.setattr(batches, failing_step, fail_the_second_time)
     with pytest.raises(InterruptedError):
-        loading.append_claim_batches(spark, tmp_path, batch_rows=4, output=output)
-    loading.append_claim_batches(spark, tmp_path, batch_rows=4, output=output)
+        loading.append_claim_batches(spark, tmp_path, sizes[0], at_once, output)
+    loading.append_claim_batches(spark, tmp_path, sizes[0], at_once, output)
     assert len(calls) == 4
-    assert Counter(row.load_batch for row in output.read("claims").collect()) == {0: 4, 1: 4, 2: 2}
+    assert Counter(row.load_batch for row in output.read("claims").collect()) == dict(enumerate(sizes))
     assert_matches_statement(output.read("claims").drop("load_batch"), tmp_path, "FROM claims")
 
 
