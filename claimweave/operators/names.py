@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from claimweave.functions.cleaning import normal_name
 from claimweave.operators.contacts import FIRST_MEETING, by_contact
 from claimweave.operators.joins import fan_out, split_by_group_size
-from claimweave.operators.stages import stage
+from claimweave.operators.stages import Stage, stage
 
 MAX_EDITS = 2
 
@@ -27,14 +27,7 @@ def similar_names(holders: DataFrame) -> DataFrame:
         return pairs
 
     people = stage(crowded)
-    names = stage(people.frame.select("contact", "name").distinct()).spread()
-    index = stage(names.selectExpr("*", f"explode({_index_keys()}) AS key"))
-    spellings = stage(
-        fan_out(index, index, ["contact", "key"])
-        .where(f"l.name = r.name OR levenshtein(l.name, r.name, {MAX_EDITS}) >= 0")
-        .selectExpr("contact", "l.name", "r.name AS wanted")
-        .distinct()
-    )
+    spellings = stage(_close_spellings(stage(people.frame.select("contact", "name").distinct())))
     askers = stage(fan_out(people, spellings, ["contact", "name"]))
     return pairs.union(_close_pairs(fan_out(askers, people.select("*", "name AS wanted"), ["contact", "wanted"])))
 
@@ -51,19 +44,44 @@ def _close_pairs(met: DataFrame) -> DataFrame:
     )
 
 
-def _index_keys() -> str:
-    """Keys of which two names within two edits always have one in common.
+def _close_spellings(names: Stage) -> DataFrame:
+    """Each (``contact``, ``name``) with every name there that is within two edits, as ``wanted``.
 
-    Such names become equal once up to two letters are deleted from each; positions past the end
-    stand for deleting nothing. For long names, only the lengths that this leaves are used.
+    Nearly all index keys belong to a single name. They are weeded out first, on narrow rows.
     """
-    without = "xxhash64(concat(substr(name, 1, i - 1), substr(name, i + 1, j - i - 1), substr(name, j + 1)))"
-    variants = (
-        "array_distinct(flatten(transform(sequence(1, length(name) + 1), "
-        f"i -> transform(sequence(i + 1, length(name) + 2), j -> {without}))))"
+    index = _indexed(names.spread())
+    common = stage(
+        index.groupBy("key")
+        .agg(*named(is_common="min(xxhash64(name)) != max(xxhash64(name))"))
+        .where("is_common")
+        .select("key")
     )
-    lengths = f"sequence(bigint(length(name) - {MAX_EDITS}), length(name))"
+    entries = stage(lookup(index, common, "key", "left_semi").distinct())
     return (
-        f"concat(IF(length(name) <= {_LONGEST_SPELLED + MAX_EDITS}, {variants}, array()), "
-        f"IF(length(name) > {_LONGEST_SPELLED}, {lengths}, array()))"
+        fan_out(entries, entries, ["key", "contact"])
+        .where(f"l.name != r.name AND levenshtein(l.name, r.name, {MAX_EDITS}) >= 0")
+        .selectExpr("contact", "l.name", "r.name AS wanted")
+        .distinct()
+        .union(names.frame.select("contact", "name", "name"))
+    )
+
+
+def _indexed(names: DataFrame) -> DataFrame:
+    """The names with their index keys; two names within two edits always have a ``key`` in common.
+
+    Such names become equal once up to two letters, i and j, are deleted from each; positions past
+    the end stand for deleting nothing. For long names, only the lengths that this leaves are used.
+    """
+    remainder = "concat(substr(name, 1, i - 1), substr(name, i + 1, j - i - 1), substr(name, j + 1))"
+    by_spelling = (
+        names.where(f"length(name) <= {_LONGEST_SPELLED + MAX_EDITS}")
+        .selectExpr("*", "explode(sequence(1, length(name) + 1)) AS i")
+        .selectExpr("*", "explode(sequence(i + 1, length(name) + 2)) AS j")
+        .selectExpr("contact", "name", f"xxhash64(contact, {remainder}) AS key")
+    )
+    by_length = (
+        names.where(f"length(name) > {_LONGEST_SPELLED}")
+        .selectExpr("*", f"explode(sequence(0, {MAX_EDITS})) AS deleted")
+        .selectExpr("contact", "name", "xxhash64(contact, length(name) - deleted)")
     )
+    return by_spelling.union(by_length)

@@ -13,6 +13,7 @@ RUNTIME_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # The recursive SQL functions are bounded by depth, not by rows.
     "spark.sql.cteRecursionRowLimit": "-1",
 }
