@@ -11,6 +11,7 @@ from claimweave.operators.stages import Stage, stage, stage_table
 from claimweave.session import task_count
 
 _MAX_TASKS = 1 << 20
+_MAX_TILES_PER_SIDE = 1 << 16
 _TILES_PER_TASK = 32
 
 
@@ -66,8 +67,8 @@ def _tiled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame
         .groupBy(keys)
         .agg(
             *named(
-                left_tiles=f"count_if(is_left) DIV {limits.TILE_ROWS} + 1",
-                right_tiles=f"count_if(NOT is_left) DIV {limits.TILE_ROWS} + 1",
+                left_tiles=f"least(count_if(is_left) DIV {limits.TILE_ROWS} + 1, {_MAX_TILES_PER_SIDE})",
+                right_tiles=f"least(count_if(NOT is_left) DIV {limits.TILE_ROWS} + 1, {_MAX_TILES_PER_SIDE})",
             )
         )
         .where("left_tiles > 1 OR right_tiles > 1"),

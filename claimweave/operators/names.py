@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from claimweave.functions.cleaning import normal_name
+from claimweave.functions.sql import named
 from claimweave.operators.contacts import FIRST_MEETING, by_contact
-from claimweave.operators.joins import fan_out, split_by_group_size
+from claimweave.operators.joins import fan_out, lookup, split_by_group_size
 from claimweave.operators.stages import Stage, stage
 
 MAX_EDITS = 2

@@ -22,6 +22,7 @@ from claimweave.session import task_count
 # Given a depth and the rows found at it, stores those that the walk should go on from.
 KeepLevel = Callable[[int, DataFrame], Stage]
 
+_DEPTHS_PER_TASK = 3
 _AFTER_STEP = ("coalesce(dst, node) AS node", "nvl2(dst, depth + 1, depth) AS depth")
 
 
@@ -80,14 +81,7 @@ def shortest_depths(
     levels, so older levels are never read again.
     """
     if keep is None and arcs.size <= limits.WALK_BROADCAST_BYTES:
-        # A root's rows, at most one per node, stay in one partition, so no depth needs a shuffle.
-        # The tasks are more than usual because few roots grow into many rows.
-        known = _at_roots(roots).repartition(2 * task_count(roots.sparkSession), "root")
-        nearest = named(depth="min(depth)")
-        for depth in range(max_depth):
-            stepped = _stay_or_step(known, arcs, depth).selectExpr("root", *_AFTER_STEP)
-            known = stepped.groupBy("root", "node").agg(*nearest)
-        return known
+        return _depths_by_broadcast(roots, arcs, max_depth)
 
     keep = keep or (lambda _depth, rows: stage(rows))
     levels = [keep(0, _at_roots(roots))]
@@ -107,6 +101,23 @@ def shortest_depths(
     return union_all(level.frame for level in levels)
 
 
+def _depths_by_broadcast(roots: DataFrame, arcs: Stage, max_depth: int) -> DataFrame:
+    """A root's rows, at most one per node, stay in one partition, so a depth needs no shuffle.
+
+    Each depth does hold on to memory until its task ends, so the rows are dealt out anew every few
+    depths. The number of tasks differs each time, or Spark would drop that shuffle as redundant.
+    """
+    tasks = task_count(roots.sparkSession)
+    nearest = named(depth="min(depth)")
+    known = _at_roots(roots)
+    for depth in range(max_depth):
+        if depth % _DEPTHS_PER_TASK == 0:
+            known = known.repartition(tasks * (2 - depth // _DEPTHS_PER_TASK % 2), "root")
+        stepped = _stay_or_step(known, arcs, depth).selectExpr("root", *_AFTER_STEP)
+        known = stepped.groupBy("root", "node").agg(*nearest)
+    return known
+
+
 def _at_roots(roots: DataFrame) -> DataFrame:
     return roots.toDF("root").selectExpr("root", "root AS node", "0 AS depth")
 

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from claimweave.functions.sql import identifier
-from claimweave.session import apply_defaults
+from claimweave.session import apply_defaults, core_count
 from claimweave.sources.schemas import SCHEMAS
 
-# A backlog is worked off in micro-batches of at most this much input. That also bounds how many
-# copies of one row can reach the task that holds its state.
-BATCH_BYTES = 8 << 30
+# A backlog is worked off in micro-batches of at most this much input per core.
+BATCH_BYTES_PER_CORE = 1 << 30
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -56,8 +55,10 @@ class Dataset:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its arriving files."""
         if files_per_batch:
-            return self._load(self.spark.readStream.option("maxFilesPerTrigger", files_per_batch), name)
-        return self._load(self.spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES), name)
+            bound = {"maxFilesPerTrigger": files_per_batch}
+        else:
+            bound = {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * core_count(self.spark)}
+        return self._load(self.spark.readStream.options(**bound), name)
 
     def claims(self, *columns: str) -> DataFrame:
         """One row per claim, with ``claim_id`` and the given columns.

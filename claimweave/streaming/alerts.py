@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimweave.functions.sql import named, rows_before
 from claimweave.sources.dataset import Source
-from claimweave.streaming.runner import StreamJob
+from claimweave.streaming.runner import StreamJob, first_arrivals
 
 PROMPT_ALERT_DAYS = 30
 
@@ -54,25 +54,37 @@ def _cases(daily: DataFrame) -> DataFrame:
 def stream_alert_claim_match(
     spark: SparkSession, source: Source, state_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Match alerts raised within 30 days of filing with their claims, whichever of the two arrives first."""
+    """Match alerts raised within 30 days of filing with their claims, whichever of the two arrives first.
+
+    A stream-stream join would keep all alerts of one claim in one task's state. Here the claims seen
+    and the alerts that came too early are tables, and the joins with them can split a hot claim.
+    """
     job = StreamJob(spark, source, state_dir, files_per_batch)
-    matches = (
-        _new_alerts(job)
-        .join(job.new_claims("policyholder_id", "claim_date", "claim_amount"), "claim_id")
-        .selectExpr(
-            "alert_id",
-            "claim_id",
-            "alert_source",
-            "policyholder_id",
-            "claim_amount",
-            f"int({_UTC_DAY} - unix_date(claim_date)) AS days_after_filing",
-        )
+    alerts, claims = _new_alerts(job), job.new_claims("policyholder_id", "claim_date", "claim_amount")
+    seen_claims = job.append_table("seen_claims", claims.schema.toDDL())
+    early_alerts = job.append_table("early_alerts", alerts.schema.toDDL())
+    matches = job.append_table("prompt_alerts", _prompt_alerts(alerts, claims).schema.toDDL())
+
+    def match(number: int, batch: DataFrame) -> None:
+        new_alerts = batch.where("alert_id IS NOT NULL").select(alerts.columns)
+        new_claims = seen_claims.add(number, batch.where("alert_id IS NULL").select(claims.columns))
+        all_claims = seen_claims.read()
+        early_alerts.add(number, new_alerts.join(all_claims, "claim_id", "left_anti"))
+        caught_up = _prompt_alerts(early_alerts.read(range(number)), new_claims)
+        matches.add(number, _prompt_alerts(new_alerts, all_claims).union(caught_up))
+
+    job.drain(alerts.unionByName(claims, allowMissingColumns=True), match)
+    return matches.read()
+
+
+def _prompt_alerts(alerts: DataFrame, claims: DataFrame) -> DataFrame:
+    days = f"int({_UTC_DAY} - unix_date(claim_date)) AS days_after_filing"
+    return (
+        alerts.join(claims, "claim_id")
+        .selectExpr("alert_id", "claim_id", "alert_source", "policyholder_id", "claim_amount", days)
         .where(f"days_after_filing >= 0 AND days_after_filing < {PROMPT_ALERT_DAYS}")
     )
-    table = job.append_table("prompt_alerts", matches.schema.toDDL())
-    job.drain(matches, table.add, mode="append")
-    return table.read()
 
 
 def _new_alerts(job: StreamJob) -> DataFrame:
-    return job.arriving("claim_alerts").where("claim_id IS NOT NULL").drop("received_at").dropDuplicates(["alert_id"])
+    return first_arrivals(job.arriving("claim_alerts").where("claim_id IS NOT NULL").drop("received_at"), "alert_id")

@@ -8,7 +8,7 @@ from claimweave.functions import measures, rules
 from claimweave.functions.sql import day_window, holds, named
 from claimweave.operators.screening import FraudHistory
 from claimweave.sources.dataset import Source
-from claimweave.streaming.runner import StreamJob
+from claimweave.streaming.runner import StreamJob, first_arrivals
 
 WATCH_STEP_DAYS = 30
 VELOCITY_DAYS = 30
@@ -46,7 +46,7 @@ def stream_claim_status(
         job.arriving("claim_updates")
         .selectExpr("trim(claim_id) AS claim_id", "update_id", "sent_at", *current)
         .where("claim_id != ''")
-        .dropDuplicates(["update_id"])
+        .transform(first_arrivals, "update_id")
         .groupBy("claim_id")
         .agg(
             *named(

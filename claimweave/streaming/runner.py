@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from claimweave.sources.dataset import Source, open_dataset
@@ -13,6 +15,21 @@ from claimweave.sources.workspace import new_folder, scratch_folder
 BatchHandler = Callable[[int, DataFrame], object]
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each row once, however much later a copy with the same non-null key comes.
+
+    Streaming deduplication has no step before its shuffle, so a row that is sent over and over would
+    flood one task. Thinning out each Arrow batch first supplies that step.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch.column(key).dictionary_encode(null_encoding="encode").indices.to_numpy()
+            yield batch.take(np.unique(codes, return_index=True)[1])
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 class StreamJob:
     """One run of a streaming job whose offsets, state and tables live under ``state_dir``."""
 
@@ -27,7 +44,7 @@ class StreamJob:
 
     def new_claims(self, *columns: str, where: str = "true") -> DataFrame:
         """Each claim once, when it first arrives; the state holds only the ids."""
-        return self.arriving("claims").where(where).select("claim_id", *columns).dropDuplicates(["claim_id"])
+        return first_arrivals(self.arriving("claims").where(where).select("claim_id", *columns), "claim_id")
 
     def append_table(self, name: str, schema: str) -> AppendTable:
         return AppendTable(self.spark, f"{self._folder}/{name}", schema)
@@ -59,7 +76,7 @@ class StreamJob:
         self.drain(aggregates, refresh)
         return table.read()
 
-    def drain(self, stream: DataFrame, handle: BatchHandler, mode: str = "update") -> None:
+    def drain(self, stream: DataFrame, handle: BatchHandler) -> None:
         """Hand each waiting micro-batch and its number to ``handle``, then stop.
 
         After a failure the last batch comes again under the same number, which the tables ignore if
@@ -72,5 +89,5 @@ class StreamJob:
                 batch.write.parquet(folder)
                 handle(number, self.spark.read.schema(batch.schema).parquet(folder))
 
-        writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(availableNow=True)
+        writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(availableNow=True)
         writer.option("checkpointLocation", f"{self._folder}/progress").start().awaitTermination()

@@ -80,7 +80,10 @@ def awkward(seed: int = 7) -> Tables:
         "claims": claims + [claims[5]] * 150,
         "claim_relationships": _awkward_links(rng, ids),
         "holder_ties": [
-            {"policyholder_id_1": rng.choice(holder_ids[40:]), "policyholder_id_2": rng.choice([*holder_ids[60:], "gone"])}
+            {
+                "policyholder_id_1": rng.choice(holder_ids[40:]),
+                "policyholder_id_2": rng.choice([*holder_ids[60:], "gone"]),
+            }
             for _ in range(12)
         ],
         "claim_services": [
@@ -98,7 +101,8 @@ def awkward(seed: int = 7) -> Tables:
                 "alert_id": number,
                 "claim_id": _skewed(rng, [*ids[:60], "gone", None]),
                 "alert_source": rng.choice(["model", "rule", "", None]),
-                "raised_at": FIRST_MOMENT + timedelta(hours=12 * rng.randrange(150), microseconds=rng.choice([0, 0, 0, -1])),
+                "raised_at": FIRST_MOMENT
+                + timedelta(hours=12 * rng.randrange(150), microseconds=rng.choice([0, 0, 0, -1])),
                 "received_at": FIRST_MOMENT,
             }
             for number in range(200)
@@ -128,9 +132,13 @@ def _awkward_holders(rng: random.Random) -> list[dict]:
 
     placeholder = [("UNKNOWN", rng.choice(["000-000", "000-000", "555-1", None, f"7{n}"])) for n in range(30)]
     chain = [(f"{n // 2} Chain Rd", f"8{(n + 1) // 2}") for n in range(14)]
-    loop = [(f"{n // 2} Loop Rd", f"9{(n + 1) // 2 % 3}") for n in range(6)] + [("0 Loop Rd", "83"), ("5 Chain Rd", "85")]
-    loose = [("", None), ("", ""), (None, ""), (None, None), (None, None), ("1 ELM  St", "(555) 1"), ("1 elm\tst ", None)]
-    mixed = [(f"{rng.randrange(22)} Oak St", rng.choice([f"6{rng.randrange(22)}"] * 9 + ["000-000"])) for _ in range(36)]
+    loop = [(f"{n // 2} Loop Rd", f"9{(n + 1) // 2 % 3}") for n in range(6)]
+    loop += [("0 Loop Rd", "83"), ("5 Chain Rd", "85")]
+    loose = [("", None), ("", ""), (None, ""), (None, None), (None, None)]
+    loose += [("1 ELM  St", "(555) 1"), ("1 elm\tst ", None)]
+    mixed = [
+        (f"{rng.randrange(22)} Oak St", rng.choice([f"6{rng.randrange(22)}"] * 9 + ["000-000"])) for _ in range(36)
+    ]
     names = ["Ana Bell", " ana bell ", "Jo", "Wilhelmina Farrow", "Long " * 13]
     return [
         {
@@ -161,7 +169,9 @@ def _awkward_claims(rng: random.Random, holder_ids: list[str]) -> list[dict]:
                 "claim_type": rng.choice(["Auto", "Auto", "Auto", "Home", "auto "]),
                 "claim_date": filed,
                 "incident_date": _sometimes(rng, filed - timedelta(rng.choice([-1, 0, 29, 30, 59, 60]))),
-                "claim_amount": rng.choice([rng.choice(on_the_line), rng.choice(notable), round(rng.lognormvariate(7, 1), 2)]),
+                "claim_amount": rng.choice(
+                    [rng.choice(on_the_line), rng.choice(notable), round(rng.lognormvariate(7, 1), 2)]
+                ),
                 "claim_status": rng.choice(["Pending", "Under Review", "pending", "Denied", None]),
                 "description": _sometimes(rng, 'A "made-up"\nlöss'),
                 "is_fraud": _sometimes(rng, rng.random() < 0.3),

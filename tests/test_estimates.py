@@ -36,8 +36,8 @@ def exact_rule_networks(folder: str, max_depth: int) -> dict[str, tuple]:
             depth += len(wider) > len(reached)
             reached = wider
         if depth:
-            amounts = money[reached]
-            networks[members[root][0]] = (len(reached), float(amounts.sum()), int(fraud[reached].sum()), depth, abs(amounts).sum())
+            amounts, frauds = money[reached], int(fraud[reached].sum())
+            networks[members[root][0]] = (len(reached), float(amounts.sum()), frauds, depth, abs(amounts).sum())
     return networks
 
 
@@ -111,7 +111,8 @@ def test_network_reach_is_within_a_tenth_and_grows_with_depth(outcome):
     for claim_id, *reach in outcome.rows:
         distances = brute.distances(graph, claim_id).values()
         assert reach == sorted(reach)
-        assert reach == pytest.approx([sum(distance <= depth for distance in distances) for depth in (3, 5, 10)], rel=0.1)
+        exact = [sum(distance <= depth for distance in distances) for depth in (3, 5, 10)]
+        assert reach == pytest.approx(exact, rel=0.1)
 
 
 @runs(approx_ring_diameters, "awkward", "medium")

@@ -36,7 +36,8 @@ def test_similar_names_are_all_sharers_within_two_edits(outcome):
         holder: (name or "").strip(" ").lower()
         for holder, name in outcome.input("SELECT policyholder_id, name FROM policyholders")
     }
-    pairs = [(a, b, brute.edit_distance(names[a], names[b])) for a, b in outcome.input(SHARERS) if names[a] and names[b]]
+    sharers = [(a, b) for a, b in outcome.input(SHARERS) if names[a] and names[b]]
+    pairs = [(a, b, brute.edit_distance(names[a], names[b])) for a, b in sharers]
     expected = [pair for pair in pairs if pair[2] <= 2]
     assert {1, 2} <= {distance for _, _, distance in expected}
     assert_same_rows(outcome.rows, expected)

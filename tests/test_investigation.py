@@ -46,15 +46,21 @@ def test_isolated_claim_is_a_network_of_one(spark, example):
 
 @pytest.mark.parametrize(
     "job",
-    [investigation.discover_fraud_network, investigation.claim_relationships_typed, fraud_network_bfs, ondemand_network_of_claim],
+    [
+        investigation.discover_fraud_network,
+        investigation.claim_relationships_typed,
+        fraud_network_bfs,
+        ondemand_network_of_claim,
+    ],
 )
 def test_unknown_claim_gives_no_rows(spark, example, job):
     assert job(spark, example, "C1' OR true --").collect() == []
 
 
 def test_relationships_stop_exactly_at_the_boundaries(spark, example):
-    labelled = investigation.claim_relationships_labelled(spark, example, "C1").select("related_claim_id", "relationship_type")
-    assert rows_of(labelled) == [("C2", "Same Address"), ("C3", "Same Address"), ("C9", "Same Address"), ("C7", "Same Adjuster")]
+    labelled = investigation.claim_relationships_labelled(spark, example, "C1")
+    labels = rows_of(labelled.select("related_claim_id", "relationship_type"))
+    assert labels == [("C2", "Same Address"), ("C3", "Same Address"), ("C9", "Same Address"), ("C7", "Same Adjuster")]
 
 
 def test_link_table_without_value_filter_has_every_related_pair(spark, example):
@@ -110,7 +116,10 @@ def test_shortlists_and_quotas_lose_no_path(spark, limit):
             level = sorted(longer, key=lambda path: (-path[-1][2], path[-1][0], path))[:limit]
 
     rows = spark.createDataFrame(claims, "claim_id STRING, policyholder_id STRING, claim_amount DOUBLE")
-    contacts = spark.createDataFrame([(k, *v) for k, v in holders.items()], "policyholder_id STRING, address STRING, phone STRING")
+    contacts = spark.createDataFrame(
+        [(holder, *shared) for holder, shared in holders.items()],
+        "policyholder_id STRING, address STRING, phone STRING",
+    )
     assert_same_rows(best_paths(stage(rows), rows, contacts, 3, limit).select("path"), expected)
 
 

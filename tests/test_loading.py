@@ -29,7 +29,8 @@ def test_generated_policyholders_have_the_stated_shapes(outcome):
         assert (row.policyholder_id, row.name) == (f"PH{number:06d}", f"Policyholder_{number}")
         assert row.email == f"policyholder{number}@example.com"
         assert synthetic.CITY_STATES[row.city] == row.state
-        assert re.fullmatch(r"[1-9]\d{2,3} Main St,[1-9]\d{4},\d{3}-\d{3}-\d{4}", f"{row.address},{row.zip_code},{row.phone}")
+        assert re.fullmatch(r"[1-9]\d{2,3} Main St", row.address)
+        assert re.fullmatch(r"[1-9]\d{4}", row.zip_code) and re.fullmatch(r"\d{3}-\d{3}-\d{4}", row.phone)
         assert 30 <= (AS_OF - row.policy_start_date).days <= 1824
     assert {row.age for row in outcome.rows} == set(range(25, 75))
     for city in synthetic.CITY_STATES:
@@ -39,7 +40,8 @@ def test_generated_policyholders_have_the_stated_shapes(outcome):
 @runs(loading.generate_claims, "medium")
 def test_generated_fraud_doubles_where_a_contact_is_shared(outcome):
     shares = dict(outcome.input("""
-        SELECT policyholder_id, count(address) OVER (PARTITION BY address) > 1 OR count(phone) OVER (PARTITION BY phone) > 1
+        SELECT policyholder_id,
+               count(address) OVER (PARTITION BY address) > 1 OR count(phone) OVER (PARTITION BY phone) > 1
         FROM policyholders"""))
     assert sorted(row.claim_id for row in outcome.rows) == [f"CLM{n + 1:08d}" for n in range(5 * len(shares))]
     assert all(None not in row and 1 <= (AS_OF - row.claim_date).days <= 729 for row in outcome.rows)

@@ -72,7 +72,8 @@ def test_member_model_beats_the_fraud_count_alone_and_is_calibrated(outcome):
     scores = dict(outcome.rows)
     flagged = outcome.input(f"""WITH {CLAIM}
         SELECT policyholder_id, count(*) FILTER (fraud), is_fraud_ring_member
-        FROM policyholders LEFT JOIN claim USING (policyholder_id) WHERE is_fraud_ring_member IS NOT NULL GROUP BY ALL""")
+        FROM policyholders LEFT JOIN claim USING (policyholder_id)
+        WHERE is_fraud_ring_member IS NOT NULL GROUP BY ALL""")
     by_model = brute.area_under_roc((scores[holder], flag) for holder, _, flag in flagged)
     assert by_model > brute.area_under_roc((frauds, flag) for _, frauds, flag in flagged)
     assert fmean(scores[holder] - flag for holder, _, flag in flagged) == pytest.approx(0, abs=0.01)
@@ -83,7 +84,8 @@ def test_own_flag_does_not_move_own_member_score(outcome, spark, tmp_path):
     tables = tables_in(outcome.folder, "claims", "policyholders")
     changed = next(holder for holder in tables["policyholders"] if holder["is_fraud_ring_member"])
     changed["is_fraud_ring_member"] = False
-    before, after = dict(outcome.rows), dict(rows_of(ring_member_classifier(spark, samples.write_tables(tmp_path, tables))))
+    before = dict(outcome.rows)
+    after = dict(rows_of(ring_member_classifier(spark, samples.write_tables(tmp_path, tables))))
     assert after[changed["policyholder_id"]] == before[changed["policyholder_id"]]
     assert after != before
 
@@ -124,7 +126,8 @@ def test_anomaly_scores_find_fraud_without_seeing_verdicts(outcome, spark, tmp_p
 def test_every_entity_is_in_one_ranked_community(outcome):
     entities = outcome.input("""
         FROM (SELECT 'claim', claim_id AS id FROM claims UNION SELECT 'policyholder', policyholder_id FROM claims
-              UNION SELECT 'policyholder', policyholder_id FROM policyholders UNION SELECT 'adjuster', adjuster_id FROM claims
+              UNION SELECT 'policyholder', policyholder_id FROM policyholders
+              UNION SELECT 'adjuster', adjuster_id FROM claims
               UNION SELECT 'provider', provider_id FROM claim_services SEMI JOIN claims USING (claim_id))
         WHERE id IS NOT NULL""")
     assert_same_rows([row[:2] for row in outcome.rows], entities)
@@ -139,7 +142,8 @@ def test_every_entity_is_in_one_ranked_community(outcome):
 def test_communities_are_closer_knit_than_households_alone(outcome):
     edges = outcome.input("""
         FROM (SELECT claim_id, policyholder_id AS other FROM claims UNION SELECT claim_id, adjuster_id FROM claims
-              UNION SELECT claim_id, provider_id FROM claim_services UNION SELECT claim_id_1, claim_id_2 FROM claim_relationships)""")
+              UNION SELECT claim_id, provider_id FROM claim_services
+              UNION SELECT claim_id_1, claim_id_2 FROM claim_relationships)""")
     found = {row.entity_id: row.community_id for row in outcome.rows}
     edges = [(a, b) for a, b in edges if a in found and b in found]
     filers = dict(outcome.input("SELECT claim_id, policyholder_id FROM claims"))
@@ -162,9 +166,8 @@ def test_planted_rings_are_found_although_one_adjuster_touches_everything(spark,
             tables["policyholders"].append({"policyholder_id": holder, "address": f"{ring} Made-up Rd"})
             for claim in (f"C{ring}-{member}-{number}" for number in range(3)):
                 filed = samples.FIRST_DAY + timedelta(rng.randrange(300))
-                tables["claims"].append(
-                    {"claim_id": claim, "policyholder_id": holder, "claim_date": filed, "adjuster_id": "J", "is_fraud": ring == 6}
-                )
+                facts = {"policyholder_id": holder, "claim_date": filed, "adjuster_id": "J", "is_fraud": ring == 6}
+                tables["claims"].append({"claim_id": claim, **facts})
                 tables["claim_services"].append({"claim_id": claim, "provider_id": f"P{ring}"})
     rows = Outcome.of(entity_communities, spark, samples.write_tables(tmp_path, tables)).rows
     placed = {(row.entity_id[1], row.community_rank) for row in rows if row.kind != "adjuster"}

@@ -60,7 +60,8 @@ def test_a_tick_shares_one_span_with_a_range_exactly_if_it_lies_in_it(spark, wid
 
 def test_percentages_go_half_up_on_the_exact_quotient(spark):
     shares = spark.createDataFrame([(201, 20000), (1, 32), (1, 3), (0, 5)], "part BIGINT, whole BIGINT")
-    assert rows_of(shares.selectExpr(measures.percentage_to_hundredths("part", "whole"))) == [(1.01,), (3.13,), (33.33,), (0.0,)]
+    percentages = shares.selectExpr(measures.percentage_to_hundredths("part", "whole"))
+    assert rows_of(percentages) == [(1.01,), (3.13,), (33.33,), (0.0,)]
 
 
 def test_stage_counts_rows_and_is_broadcast_only_while_small(spark, monkeypatch, plan_of):
@@ -121,7 +122,8 @@ def test_filters_of_a_single_claim_lookup_reach_the_scan(spark, folders, plan_of
 
 def test_a_failed_part_is_invisible_and_a_finished_one_is_never_written_twice(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id BIGINT")
-    spark.range(90, 99).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{tmp_path}/0-cut")
+    unmarked = spark.range(90, 99).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.parquet(f"{tmp_path}/0-cut")
     assert table.read().collect() == []
     table.add(0, spark.range(2))
     table.add(0, spark.range(5))
@@ -133,7 +135,8 @@ def test_upserts_replace_all_rows_of_a_key_across_snapshots(spark, tmp_path, mon
     table = UpsertTable(spark, str(tmp_path), "version INT, key INT", ["key"])
     current = {}
     for version, keys in enumerate([(1, 1, 2, 3), (1, 4), (4, 4), (2,), (1, 5)]):
-        table.upsert(version, spark.sql(f"SELECT {version} AS version, explode(array({', '.join(map(str, keys))})) AS key"))
+        changes = spark.sql(f"SELECT {version} AS version, explode(array({', '.join(map(str, keys))})) AS key")
+        table.upsert(version, changes)
         current |= {key: [(version, key)] * keys.count(key) for key in keys}
         assert_same_rows(table.read(), [row for rows in current.values() for row in rows])
     with pytest.raises(ValueError, match="missing"):

@@ -45,8 +45,9 @@ def run_stop_and_resume(spark, job, folder):
 @pytest.fixture(scope="module")
 def resumed(request, spark, tmp_path_factory):
     selected = [item.callspec.params["job"] for item in request.session.items if "resumed" in item.fixturenames]
-    with ThreadPoolExecutor(len(selected)) as pool:
-        return {job: pool.submit(run_stop_and_resume, spark, job, tmp_path_factory.mktemp("stream")) for job in selected}
+    homes = {job: tmp_path_factory.mktemp("stream") for job in selected}
+    with ThreadPoolExecutor(len(homes)) as pool:
+        return {job: pool.submit(run_stop_and_resume, spark, job, home) for job, home in homes.items()}
 
 
 @pytest.mark.parametrize("job", STREAMS)
