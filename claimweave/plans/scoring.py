@@ -13,6 +13,7 @@ from claimweave.operators.learning import feature_array, fit_logistic, quality_r
 from claimweave.operators.rarity import Signal, surprises
 from claimweave.operators.stages import stage, union_all
 from claimweave.plans.link_networks import link_graph
+from claimweave.session import side_by_side
 from claimweave.sources.dataset import Dataset, Source, open_dataset
 from claimweave.sources.schemas import CLAIM_TYPES
 from claimweave.sources.warehouse import Warehouse
@@ -113,13 +114,12 @@ def ring_member_classifier(
             feature_array(_HOLDER_FEATURES),
         )
     ).frame
-    scored = union_all(
-        with_probability(
-            examples.where(f"fold = {fold}"),
-            fit_logistic(examples.where(f"fold != {fold} AND label IS NOT NULL"), len(_HOLDER_FEATURES)),
-        )
-        for fold in range(folds)
-    )
+
+    def score_fold(fold: int) -> DataFrame:
+        model = fit_logistic(examples.where(f"fold != {fold} AND label IS NOT NULL"), len(_HOLDER_FEATURES))
+        return with_probability(examples.where(f"fold = {fold}"), model)
+
+    scored = union_all(side_by_side(spark, score_fold, range(folds)))
     (output or Warehouse(spark)).replace("ring_model_quality", quality_report(scored))
     return scored.selectExpr("policyholder_id", "probability AS member_probability")
 

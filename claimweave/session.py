@@ -1,7 +1,11 @@
-"""Spark session settings that the jobs count on."""
+"""The Spark session: the settings that the jobs count on, and the capacity it offers."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RUNTIME_DEFAULTS = {
@@ -59,3 +63,10 @@ def task_count(spark: SparkSession) -> int:
 def core_count(spark: SparkSession) -> int:
     """How many tasks can run at once."""
     return spark.sparkContext.defaultParallelism
+
+
+def side_by_side[T, R](spark: SparkSession, action: Callable[[T], R], items: Collection[T]) -> list[R]:
+    """Run a few independent Spark actions at once, so that small ones do not idle the cluster."""
+    in_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(items)) as pool:
+        return [run.result() for run in [pool.submit(in_session(action), item) for item in items]]

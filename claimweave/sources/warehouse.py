@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from claimweave.functions.sql import identifier, text
+from claimweave.session import side_by_side
 from claimweave.sources.workspace import new_folder
 
 
@@ -48,11 +47,8 @@ class Warehouse:
         return self.read(table)
 
     def replace_all(self, **tables: DataFrame) -> None:
-        """Replace several independent tables side by side, so that small ones do not idle the cluster."""
-        with ThreadPoolExecutor(len(tables)) as pool:
-            in_session = inheritable_thread_target(self.spark)
-            for write in [pool.submit(in_session(self.replace), *table) for table in tables.items()]:
-                write.result()
+        """Replace several independent tables side by side."""
+        side_by_side(self.spark, lambda table: self.replace(table, tables[table]), tables)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to the table, creating it if need be, and read it back."""

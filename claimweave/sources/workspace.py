@@ -62,7 +62,7 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def _plain_path(location: str) -> str:
-    return posixpath.normpath(urlparse(location).path)
+    return posixpath.normpath(urlparse(location).path or "/")
 
 
 def _process_folder() -> str:

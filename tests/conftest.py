@@ -37,6 +37,7 @@ def spark(tmp_path_factory):
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "3",
         "spark.default.parallelism": "3",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.maxMetadataStringLength": "1000",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
