@@ -41,10 +41,9 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the runtime defaults, leaving alone whatever the session's owner has set."""
-    defaults = dict(RUNTIME_DEFAULTS)
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(core_count(spark))
-    for key, value in defaults.items():
+    cores = core_count(spark)
+    tasks = cores if is_local(spark) else max(200, 4 * cores)
+    for key, value in {**RUNTIME_DEFAULTS, "spark.sql.shuffle.partitions": str(tasks)}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import json
+import uuid
 from bisect import bisect_left, bisect_right
 from itertools import accumulate
 
@@ -10,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimweave.functions.sql import text
 from claimweave.sources.warehouse import Warehouse
 
 BATCH_COLUMN = "load_batch"
@@ -23,7 +26,7 @@ def load_in_batches(
 
     A batch is a run of consecutive rows of the input files and fills one partition of the table.
     One Spark job appends ``batches_at_once`` of them; it reads only their files and shuffles nothing.
-    The table records how far the load has come: a call with the same files and sizes carries on
+    The table records how far the load has come: a call with the same files and batch size carries on
     from there, and any other call starts by dropping the old table.
     """
     if min(batch_rows, batches_at_once) < 1:
@@ -33,16 +36,14 @@ def load_in_batches(
     paths = [file.file_path for file in files]
     offsets = list(accumulate((file["count"] for file in files), initial=0))
     batch_count = -(-offsets[-1] // batch_rows)
-    load_id = hashlib.sha256(repr((files, batch_rows, batches_at_once)).encode()).hexdigest()
+    load_id = hashlib.sha256(repr((files, batch_rows)).encode()).hexdigest()
 
     done = _finished_batches(warehouse, table, load_id)
-    if done:
-        _discard_batches(warehouse, table, range(done, done + batches_at_once))
-    else:
+    if not done:
         warehouse.replace(table, rows.limit(0).withColumn(BATCH_COLUMN, F.lit(0)), BATCH_COLUMN)
     for first in range(done, batch_count, batches_at_once):
         numbers = range(first, min(first + batches_at_once, batch_count))
-        _write_batches(warehouse, table, _cut_batches(rows, paths, offsets, numbers, batch_rows))
+        _write_batches(warehouse, table, _cut_batches(rows, paths, offsets, numbers, batch_rows), numbers)
         _record_progress(warehouse, table, f"{load_id}:{numbers.stop}" if numbers.stop < batch_count else "finished")
     return warehouse.read(table).drop(BATCH_COLUMN)
 
@@ -61,15 +62,15 @@ def _cut_batches(rows: DataFrame, paths: list[str], offsets: list[int], numbers:
     )
 
 
-def _write_batches(warehouse: Warehouse, table: str, batches: DataFrame) -> None:
-    batches.write.insertInto(warehouse.name_of(table))
-
-
-def _discard_batches(warehouse: Warehouse, table: str, numbers: range) -> None:
-    """Drop what this load's stopped job may have written, also where the catalog never heard of it."""
-    partitions = [f"PARTITION ({BATCH_COLUMN} = {number})" for number in numbers]
-    warehouse.spark.sql(f"ALTER TABLE {warehouse.name_of(table)} ADD IF NOT EXISTS {' '.join(partitions)}")
-    warehouse.spark.sql(f"ALTER TABLE {warehouse.name_of(table)} DROP {', '.join(partitions)}")
+def _write_batches(warehouse: Warehouse, table: str, batches: DataFrame, numbers: range) -> None:
+    """Write to a fresh folder, then attach it: a half-written or repeated batch never becomes visible."""
+    spark, name = warehouse.spark, warehouse.name_of(table)
+    location = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])["location"]
+    folder = f"{location}/load-{uuid.uuid4().hex}"
+    batches.write.partitionBy(BATCH_COLUMN).parquet(folder)
+    specs = (f"{BATCH_COLUMN}={number}" for number in numbers)
+    partitions = " ".join(f"PARTITION ({spec}) LOCATION {text(f'{folder}/{spec}')}" for spec in specs)
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
 
 
 def _record_progress(warehouse: Warehouse, table: str, progress: str) -> None:

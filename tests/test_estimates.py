@@ -48,6 +48,12 @@ def test_rule_networks_of_a_small_table_are_exact(outcome):
     assert_same_rows(outcome.rows, [(root, *figures[:4]) for root, figures in exact.items()])
 
 
+@runs(discover_fraud_networks_ondemand, "awkward")
+def test_rule_networks_go_five_steps_by_default(outcome):
+    exact = exact_rule_networks(outcome.folder, 5)
+    assert_same_rows(outcome.rows, [(root, *figures[:4]) for root, figures in exact.items()])
+
+
 def test_rule_networks_respect_depth_and_minimum_size(spark, folders):
     exact = exact_rule_networks(folders["example"], 3)
     found = discover_fraud_networks_ondemand(spark, folders["example"], max_depth=3, min_network_size=8)
