@@ -134,4 +134,5 @@ def _leaders(edges: Stage, level: int) -> Stage:
 
 
 def _finish_in_task(edges: DataFrame) -> DataFrame:
-    return edges.coalesce(1).groupBy().applyInPandas(kernels.leaders, "node STRING, leader STRING")
+    kind = edges.schema["src"].dataType.simpleString()
+    return edges.coalesce(1).groupBy().applyInPandas(kernels.leaders, f"node {kind}, leader {kind}")
