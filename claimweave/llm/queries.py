@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimweave.llm import context_tree
+from claimweave.llm import context_tree, language, toxicity
 from claimweave.llm.decontamination import find_contamination
+from claimweave.llm.near_duplicates import ChosenPathJoin
 from claimweave.llm.packing import pack_documents
 from claimweave.llm.repeats import remove_repeats
+from claimweave.llm.style_tree import extract_main_text
 from claimweave.llm.tables import Folder, held_out, read_table
 from claimweave.llm.tokens import Vocabulary
 from claimweave.llm.training_order import write_shards
@@ -34,6 +36,25 @@ def describe_pieces(sequences: DataFrame) -> DataFrame:
     )
 
 
+def toxicity_model(spark: SparkSession, folder: Folder) -> toxicity.ToxicityModel:
+    """The classifier learned from four fifths of the documents and their labels."""
+    docs = read_table(spark, folder, "documents").where(~held_out(CLASSIFIER_FOLDS))
+    return toxicity.train_from_labels(docs, read_table(spark, folder, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, folder: Folder) -> DataFrame:
+    """How toxic each document is, from 0 to 1, and whether it was held out from learning."""
+    scored = toxicity_model(spark, folder).score(read_table(spark, folder, "documents"))
+    return scored.select("doc_id", held_out(CLASSIFIER_FOLDS).alias("held_out"), "score", "predicted")
+
+
+def document_languages(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The language of each document, by a network learned from four fifths of them."""
+    docs = read_table(spark, folder, "documents")
+    model = language.train(docs.where(~held_out(CLASSIFIER_FOLDS)).select("doc_id", "text", "lang"))
+    return model.identify(docs).select("doc_id", held_out(CLASSIFIER_FOLDS).alias("held_out"), "lang_pred", "score")
+
+
 def training_shards(spark: SparkSession, folder: Folder, output: str | None = None, key: int = 0) -> DataFrame:
     """Write all documents as token shards in training order, and return where each piece of them lies.
 
@@ -60,6 +81,11 @@ def language_model_scores(spark: SparkSession, folder: Folder) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Each document's group under links of 75% shared five-word shingles, and whether it is the one to keep."""
+    return ChosenPathJoin().groups(read_table(spark, folder, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: Folder) -> DataFrame:
     """How many words of each document lie in 13-word runs of benchmark items, and of which items."""
     found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
@@ -79,3 +105,8 @@ def repeated_passages(spark: SparkSession, folder: Folder) -> DataFrame:
     cut = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
     single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The article of each web page, without what its site puts around it."""
+    return extract_main_text(read_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
