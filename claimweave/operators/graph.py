@@ -26,7 +26,7 @@ def checked_edges(pairs: DataFrame, known: DataFrame) -> DataFrame:
     """The rows (``src``, ``dst``) that name two different ids from the one column of ``known``."""
     edges = pairs.where("src != dst")
     for end in ("src", "dst"):
-        edges = lookup(edges, known.toDF(end), end, "left_semi")
+        edges = edges.join(known.toDF(end), end, "left_semi")
     return edges.select(pairs.columns)
 
 
@@ -47,7 +47,7 @@ class Graph:
     def of_links(cls, relationships: DataFrame, claims: DataFrame) -> Graph:
         """The recorded links that name two different stored claims."""
         pairs = relationships.selectExpr("claim_id_1 AS src", "claim_id_2 AS dst")
-        return cls(checked_edges(pairs, claims.select("claim_id").distinct()))
+        return cls(checked_edges(pairs, claims.select("claim_id")))
 
     @cached_property
     def arcs(self) -> Stage:
@@ -124,13 +124,16 @@ def _leaders(edges: Stage, level: int) -> Stage:
     ends = lookup(ends, picks.select("node AS dst", "leader AS b"), "dst")
     remainder = stage_table(ends.where("a != b").selectExpr("least(a, b) AS src", "greatest(a, b) AS dst").distinct())
     if not remainder.rows:
+        remainder.release()
         return picks
     if remainder.rows > limits.TASK_EDGES:
         above = _leaders(remainder, level + 1)
     else:
         above = remainder.multiplied(_finish_in_task, 2)
     joined = lookup(picks.frame, above.select("node AS leader", "leader AS top"), "leader", "left")
-    return stage(joined.selectExpr("node", "coalesce(top, leader) AS leader"))
+    leaders = stage(joined.selectExpr("node", "coalesce(top, leader) AS leader"))
+    remainder.release()
+    return leaders
 
 
 def _finish_in_task(edges: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,12 @@ def keep_matching(rows: DataFrame, wanted: Stage, key: str) -> DataFrame:
     return lookup(rows, keys if keys.is_small else keys.frame.distinct(), key, "left_semi")
 
 
+def narrowing(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps the rows whose key occurs in ``wanted``. While the keys are few, it shuffles nothing."""
+    keys = stage(wanted.select(key).distinct())
+    return lambda rows: lookup(rows, keys, key, "left_semi").select(rows.columns)
+
+
 def split_by_group_size(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows in small groups, and those in crowded groups (None if no group is crowded)."""
     crowded = stage(rows.groupBy(keys).count().where(f"count > {limits.SMALL_GROUP}").select(keys))

@@ -16,8 +16,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from claimweave import limits
 from claimweave.functions.sql import identifier, named
-from claimweave.session import core_count
-from claimweave.sources.workspace import new_folder, shared_folder
+from claimweave.session import core_count, job_settings
+from claimweave.sources.workspace import ScratchFolder, shared_folder
 
 _VALUE_OVERHEAD = 16
 _PARTITION = "spark_partition_id()"
@@ -32,6 +32,7 @@ class Stage:
     size: int
     partitions: int
     metrics: Mapping[str, Any] = field(default_factory=dict)
+    folder: ScratchFolder | None = None
 
     @property
     def is_small(self) -> bool:
@@ -50,6 +51,11 @@ class Stage:
         """Apply a transformation that makes at most ``factor`` times the rows and bytes."""
         return replace(self, frame=expand(self.frame), rows=factor * self.rows, size=factor * self.size)
 
+    def release(self) -> None:
+        """Remove the files of a table that nothing will read again. Spark removes checkpoints by itself."""
+        if self.folder:
+            self.folder.remove()
+
     def spread(self) -> DataFrame:
         """The rows in at least as many partitions as there are cores, ahead of heavy work per row."""
         cores = core_count(self.frame.sparkSession)
@@ -60,21 +66,26 @@ def stage(frame: DataFrame, **metrics: str) -> Stage:
     """Checkpoint a frame. Keywords name further aggregates to observe into ``Stage.metrics``."""
     shared_folder(frame.sparkSession)
     observation = Observation()
-    stored = frame.observe(observation, *_measurements(frame, metrics)).checkpoint()
+    with job_settings(frame.sparkSession):
+        stored = frame.observe(observation, *_measurements(frame, metrics)).checkpoint()
     return _as_stage(stored, observation.get)
 
 
-def stage_table(frame: DataFrame, **metrics: str) -> Stage:
+def stage_table(frame: DataFrame, replaces: Iterable[Stage] = (), **metrics: str) -> Stage:
     """Like :func:`stage`, through a Parquet table.
 
     A checkpoint keeps the size estimate of the plan that made it, and in a loop of self-joins that
-    estimate gains digits exponentially. A table starts from its real size.
+    estimate gains digits exponentially. A table starts from its real size. The stages that it
+    ``replaces`` are released once it is written.
     """
     spark = frame.sparkSession
-    folder = new_folder(spark, "stage")
+    folder = ScratchFolder(spark)
     observation = Observation()
-    frame.observe(observation, *_measurements(frame, metrics)).write.parquet(folder)
-    return _as_stage(spark.read.schema(frame.schema).parquet(folder), observation.get)
+    with job_settings(spark):
+        frame.observe(observation, *_measurements(frame, metrics)).write.parquet(folder.path)
+    for spent in replaces:
+        spent.release()
+    return replace(_as_stage(spark.read.schema(frame.schema).parquet(folder.path), observation.get), folder=folder)
 
 
 def measure(stored: DataFrame) -> Stage:
@@ -102,7 +113,8 @@ def _value_size(value: str, kind: DataType) -> str:
         return " + ".join(_value_size(f"{value}.{identifier(part.name)}", part.dataType) for part in kind)
     if isinstance(kind, ArrayType):
         content = f" + octet_length(concat_ws('', {value}))" if isinstance(kind.elementType, StringType) else ""
-        return f"coalesce({_VALUE_OVERHEAD} * array_size({value}){content}, 0)"
+        fields = len(kind.elementType) if isinstance(kind.elementType, StructType) else 1
+        return f"coalesce({_VALUE_OVERHEAD * fields}L * array_size({value}){content}, 0)"
     if isinstance(kind, (StringType, BinaryType)):
         return f"{_VALUE_OVERHEAD} + coalesce(octet_length({value}), 0)"
     return str(_VALUE_OVERHEAD)

@@ -71,7 +71,9 @@ def _cores_with_joins(edges: DataFrame) -> DataFrame:
         told = lookup(arcs.frame.where("bound > 1"), bounds.where("core > 1"), "src")
         lowered = stage_table(told.selectExpr("dst AS src", "src AS dst", "core AS bound"), total="sum(bound)")
         if lowered.metrics["total"] == arcs.metrics["total"]:
+            lowered.release()
             return bounds.toDF("node", "core")
+        arcs.release()
         arcs = lowered
     return arcs.frame.where("src < dst").groupBy().applyInPandas(kernels.core_numbers, _CORES)
 
@@ -103,8 +105,10 @@ def subtree_totals(tree: DataFrame, height: int, aggregates: Mapping[str, str])
     """
     merged = named(**{column: f"{function}({column})" for column, function in aggregates.items()})
     totals = tree.select("node", "parent", *aggregates)
+    spent = []
     for _ in range(height.bit_length()):
-        stored = stage_table(totals)
+        stored = stage_table(totals, replaces=spent)
+        spent = [stored]
         handed_up = stored.frame.where("parent IS NOT NULL").selectExpr("parent AS node", "NULL", *aggregates)
         jumped = lookup(stored.frame, stored.select("node AS parent", "parent AS ancestor"), "parent", "left")
         totals = (

@@ -9,6 +9,8 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_TASKS = "spark.sql.shuffle.partitions"
+
 RUNTIME_DEFAULTS = {
     # Split a hot join key even where that costs the next operator another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -19,8 +21,6 @@ RUNTIME_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # The recursive SQL functions are bounded by depth, not by rows.
-    "spark.sql.cteRecursionRowLimit": "-1",
 }
 
 
@@ -42,24 +42,23 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the runtime defaults, leaving alone whatever the session's owner has set."""
-    cores = core_count(spark)
-    tasks = cores if is_local(spark) else max(200, 4 * cores)
-    for key, value in {**RUNTIME_DEFAULTS, "spark.sql.shuffle.partitions": str(tasks)}.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _fill_in(spark, _defaults(spark))
     return spark
 
 
+def job_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block with the runtime defaults in force, for work in a session that somebody else built."""
+    return temporary_settings(spark, _defaults(spark))
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in settings for the length of a block, leaving alone whatever the session's owner has set."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    filled = _fill_in(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in filled:
             spark.conf.unset(key)
 
 
@@ -75,7 +74,8 @@ def is_local(spark: SparkSession) -> bool:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle is cut into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = core_count(spark)
+    return int(spark.conf.get(_TASKS, None) or (cores if is_local(spark) else max(200, 4 * cores)))
 
 
 def core_count(spark: SparkSession) -> int:
@@ -88,3 +88,14 @@ def side_by_side[T, R](spark: SparkSession, action: Callable[[T], R], items: Col
     in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(items)) as pool:
         return [run.result() for run in [pool.submit(in_session(action), item) for item in items]]
+
+
+def _defaults(spark: SparkSession) -> dict[str, str]:
+    return RUNTIME_DEFAULTS | {_TASKS: str(task_count(spark))}
+
+
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

@@ -70,13 +70,11 @@ def _write_batches(warehouse: Warehouse, table: str, batches: DataFrame, numbers
     batches.write.partitionBy(BATCH_COLUMN).parquet(folder)
     specs = (f"{BATCH_COLUMN}={number}" for number in numbers)
     partitions = " ".join(f"PARTITION ({spec}) LOCATION {text(f'{folder}/{spec}')}" for spec in specs)
-    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+    warehouse.alter(table, f"ADD IF NOT EXISTS {partitions}")
 
 
 def _record_progress(warehouse: Warehouse, table: str, progress: str) -> None:
-    warehouse.spark.sql(
-        f"ALTER TABLE {warehouse.name_of(table)} SET TBLPROPERTIES ('{PROGRESS_PROPERTY}' = '{progress}')"
-    )
+    warehouse.alter(table, f"SET TBLPROPERTIES ('{PROGRESS_PROPERTY}' = '{progress}')")
 
 
 def _finished_batches(warehouse: Warehouse, table: str, load_id: str) -> int:

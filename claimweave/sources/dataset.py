@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from claimweave.functions.sql import identifier
-from claimweave.session import apply_defaults, core_count
+from claimweave.session import core_count
+from claimweave.sources.journal import Journal, is_forgetful
 from claimweave.sources.schemas import SCHEMAS
 
 # A backlog is worked off in micro-batches of at most this much input per core.
@@ -21,32 +23,45 @@ Reader = DataFrameReader | DataStreamReader
 class Dataset:
     """Hands out the tables named in :data:`~claimweave.sources.schemas.SCHEMAS`."""
 
-    def __init__(self, spark: SparkSession, load: Callable[[Reader, str], DataFrame]):
-        self.spark = apply_defaults(spark)
+    def __init__(self, spark: SparkSession, load: Callable[[Reader, str], DataFrame], sql_names: dict[str, str]):
+        self.spark = spark
         self._load = load
+        self._sql_names = sql_names
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str | os.PathLike) -> Dataset:
         """Each table is ``<folder>/<name>.parquet``, a file or a folder of files."""
+        root = os.fspath(folder).rstrip("/")
 
         def load(reader: Reader, name: str) -> DataFrame:
             entry = f"{name}.parquet"
             if isinstance(reader, DataStreamReader):
                 # A file stream refuses the path of a single file but accepts a glob that matches it.
                 entry = f"{{{entry}}}"
-            return reader.schema(SCHEMAS[name]).parquet(f"{os.fspath(folder).rstrip('/')}/{entry}")
+            return reader.schema(SCHEMAS[name]).parquet(f"{root}/{entry}")
 
-        return cls(spark, load)
+        return cls(spark, load, {name: identifier("parquet", f"{root}/{name}.parquet") for name in SCHEMAS})
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, schema: str, catalog: str | None = None) -> Dataset:
         """Each table is ``<catalog>.<schema>.<name>``; the current catalog by default."""
         catalog = catalog or spark.catalog.currentCatalog()
-        return cls(spark, lambda reader, name: reader.table(identifier(catalog, schema, name)))
+        if is_forgetful(spark, catalog):
+            Journal(spark, schema).restore()
+        names = {name: identifier(catalog, schema, name) for name in SCHEMAS}
+        return cls(spark, lambda reader, name: reader.table(names[name]), names)
 
     def with_table(self, name: str, rows: DataFrame) -> Dataset:
         """The same dataset for batch jobs, with other rows in place of one table."""
-        return Dataset(self.spark, lambda reader, wanted: rows if wanted == name else self._load(reader, wanted))
+        others = {table: sql_name for table, sql_name in self._sql_names.items() if table != name}
+        return Dataset(self.spark, lambda reader, table: rows if table == name else self._load(reader, table), others)
+
+    def sql_name(self, name: str) -> str:
+        """How SQL text refers to a table. Rows given to :meth:`with_table` get a temporary view."""
+        if name not in self._sql_names:
+            self._sql_names[name] = f"claimweave_{uuid.uuid4().hex}"
+            self.table(name).createTempView(self._sql_names[name])
+        return self._sql_names[name]
 
     def table(self, name: str) -> DataFrame:
         """Every stored row of a table, repeats included."""

@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from claimweave.functions.sql import identifier, text
-from claimweave.session import side_by_side
+from claimweave.session import job_settings, side_by_side
+from claimweave.sources.journal import FUNCTION, TABLE, VIEW, Journal, is_forgetful
 from claimweave.sources.workspace import new_folder
 
 
@@ -16,6 +17,10 @@ class Warehouse:
 
     Without a schema name it is a fresh one inside the shared folder, which suits trial runs: they
     can never replace anybody's tables.
+
+    A named schema outlives the process even under Spark's in-memory catalog; see
+    :mod:`claimweave.sources.journal`. There, each version of a table gets a folder of its own, and
+    those of replaced versions are left to a retention rule.
     """
 
     def __init__(
@@ -25,17 +30,19 @@ class Warehouse:
         catalog: str | None = None,
         location: str | None = None,
     ):
-        if schema is None:
-            schema = f"claimweave_{uuid.uuid4().hex}"
-            location = location or new_folder(spark, "warehouse")
         self.spark = spark
-        self.schema = schema
+        self.schema = schema or f"claimweave_{uuid.uuid4().hex}"
         self.catalog = catalog or spark.catalog.currentCatalog()
+        if schema is None:
+            location = location or new_folder(spark, "warehouse")
         placement = f"LOCATION {text(location)}" if location else ""
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(self.catalog, schema)} {placement}")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier(self.catalog, self.schema)} {placement}")
+        self._journal = Journal(spark, schema) if schema and is_forgetful(spark, self.catalog) else None
+        if self._journal:
+            self._journal.restore()
 
     def name_of(self, table: str) -> str:
-        """The quoted, fully qualified name of a table or view."""
+        """The quoted, fully qualified name of a table, view or function."""
         return identifier(self.catalog, self.schema, table)
 
     def read(self, table: str) -> DataFrame:
@@ -43,19 +50,49 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Drop the table, whatever its schema was, write it anew and read it back."""
-        rows.write.saveAsTable(self.name_of(table), mode="overwrite", partitionBy=partition_by)
+        with job_settings(self.spark):
+            if self._journal:
+                self._write_version(table, rows, partition_by)
+            else:
+                rows.write.saveAsTable(self.name_of(table), mode="overwrite", partitionBy=partition_by)
         return self.read(table)
 
     def replace_all(self, **tables: DataFrame) -> None:
         """Replace several independent tables side by side."""
-        side_by_side(self.spark, lambda table: self.replace(table, tables[table]), tables)
+        with job_settings(self.spark):
+            side_by_side(self.spark, lambda table: self.replace(table, tables[table]), tables)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to the table, creating it if need be, and read it back."""
+        if not self.spark.catalog.tableExists(self.name_of(table)):
+            return self.replace(table, rows)
         rows.write.saveAsTable(self.name_of(table), mode="append")
         return self.read(table)
 
-    def define_view(self, view: str, query: str) -> DataFrame:
-        """Create or replace a view and read it."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(view)} AS {query}")
-        return self.read(view)
+    def alter(self, table: str, change: str) -> None:
+        """Run ``ALTER TABLE <table> <change>``."""
+        self._define(TABLE, table, [f"ALTER TABLE {self.name_of(table)} {change}"], amends=True)
+
+    def define_view(self, view: str, query: str) -> None:
+        """Create or replace a view."""
+        self._define(VIEW, view, [f"CREATE OR REPLACE VIEW {self.name_of(view)} AS {query}"])
+
+    def define_function(self, function: str, definition: str) -> None:
+        """Create or replace a SQL function, given all that follows its name."""
+        self._define(FUNCTION, function, [f"CREATE OR REPLACE FUNCTION {self.name_of(function)} {definition}"])
+
+    def _write_version(self, table: str, rows: DataFrame, partition_by: str | None) -> None:
+        """Write to a fresh folder and then point the table at it, so that a stop leaves the old table whole."""
+        name, folder = self.name_of(table), f"{self._journal.location}/{table}-{uuid.uuid4().hex}"
+        rows.write.parquet(folder, partitionBy=partition_by)
+        create = f"CREATE TABLE {name} ({rows.schema.toDDL()}) USING parquet LOCATION {text(folder)}"
+        statements = [create]
+        if partition_by:
+            statements = [f"{create} PARTITIONED BY ({identifier(partition_by)})", f"REPAIR TABLE {name}"]
+        self._define(TABLE, table, [f"DROP TABLE IF EXISTS {name}", *statements])
+
+    def _define(self, kind: str, name: str, statements: list[str], amends: bool = False) -> None:
+        for statement in statements:
+            self.spark.sql(statement)
+        if self._journal:
+            self._journal.record(kind, name, statements, amends)

@@ -9,7 +9,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
@@ -44,15 +44,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+class ScratchFolder:
+    """A fresh ``path`` inside the shared folder, and the only kind of folder that this library removes."""
+
+    def __init__(self, spark: SparkSession):
+        self.path = new_folder(spark, "scratch")
+        self._filesystem, self._made = _locate(spark, self.path)
+
+    def remove(self) -> None:
+        self._filesystem.delete(self._made, True)
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A fresh path inside the shared folder, removed again when the block ends."""
-    folder = new_folder(spark, "scratch")
+    folder = ScratchFolder(spark)
     try:
-        yield folder
+        yield folder.path
     finally:
-        filesystem, path = _locate(spark, folder)
-        filesystem.delete(path, True)
+        folder.remove()
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -61,6 +71,22 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or ())
 
 
+def write_text(spark: SparkSession, location: str, content: str) -> None:
+    """Create a small file that appears whole or not at all."""
+    filesystem, path = _locate(spark, location)
+    draft = path.suffix(f".{uuid.uuid4().hex}")
+    with closing(filesystem.create(draft)) as stream:
+        stream.write(content.encode())
+    if filesystem.exists(path) or not filesystem.rename(draft, path):
+        raise FileExistsError(location)
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    filesystem, path = _locate(spark, location)
+    with closing(filesystem.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def _plain_path(location: str) -> str:
     return posixpath.normpath(urlparse(location).path or "/")
 

@@ -2,8 +2,11 @@
 
 import math
 import re
+import subprocess
+import sys
 from collections import Counter
 from datetime import date
+from pathlib import Path
 from statistics import fmean, stdev
 
 import pytest
@@ -17,6 +20,25 @@ from tests.compare import assert_matches_statement, assert_same_rows, rows_of, r
 
 AS_OF = date(2026, 1, 1)
 
+# Publishes a data set, and dies in the middle of a batched load.
+EARLIER_PROCESS = """
+import os, sys
+from claimweave import Warehouse, build_session
+from claimweave.plans import loading
+from claimweave.sources import batches
+
+def record_and_die(*arguments, record=batches._record_progress):
+    record(*arguments)
+    os._exit(0)
+
+source, warehouse = sys.argv[1:]
+spark = build_session("local[1]", {"spark.sql.warehouse.dir": warehouse})
+loading.publish_dataset(spark, source, schema="published")
+Warehouse(spark, "published").define_function("answer", "() RETURNS INT RETURN 42")
+batches._record_progress = record_and_die
+loading.append_claim_batches(spark, source, 4, 1, Warehouse(spark, "loaded"))
+"""
+
 
 def assert_share(flags: list[bool], chance: float) -> None:
     assert fmean(flags) == pytest.approx(chance, abs=4 * math.sqrt(chance * (1 - chance) / len(flags)))
@@ -110,6 +132,26 @@ def test_batched_load_resumes_without_losing_or_doubling(spark, tmp_path, monkey
     assert_matches_statement(output.read("claims").drop("load_batch"), tmp_path, "FROM claims")
 
 
+def test_schemas_outlive_their_process(spark, folders, monkeypatch, capsys):
+    source = folders["example"]
+    command = [sys.executable, "-c", EARLIER_PROCESS, source, spark.conf.get("spark.sql.warehouse.dir")]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=600)
+
+    cli.main(["suspicious_claims", "--schema", "published", "count=1"])
+    assert "C6" in capsys.readouterr().out
+    assert spark.sql("SELECT published.answer() + count(*) FROM published.claims_enriched").first()[0] == 52
+    published = loading.publish_dataset(spark, source, schema="published")
+    assert_matches_statement(published, source, loading_sql.PUBLISH_DATASET)
+    appended = loading.publish_dataset(spark, source, schema="published", overwrite=False)
+    assert appended.where("object_name = 'policyholders'").first().row_count == 14
+
+    write, written = batches._write_batches, []
+    monkeypatch.setattr(batches, "_write_batches", lambda *arguments: written.extend(arguments[-1]) or write(*arguments))
+    loading.append_claim_batches(spark, source, 4, 1, output := Warehouse(spark, "loaded"))
+    assert written == [1, 2]
+    assert_matches_statement(output.read("claims").drop("load_batch"), source, "FROM claims")
+
+
 def test_bad_updates_are_quarantined_raw(spark, folders):
     output = Warehouse(spark)
     quality.validate_claim_updates(spark, folders["awkward"], output)
