@@ -14,17 +14,29 @@ CASELOAD = {"total_claims": CLAIM_COUNT, "fraud_count": FRAUD_COUNT, "fraud_amou
 # A network is escalated when more than half of it is fraud.
 MOSTLY_FRAUD = f"{FRAUD_SHARE} > 0.5"
 
-# What one claim adds to a network. All four add and subtract freely; ``priced`` counts the claims
-# that have an amount, so that a total over no amounts can be told from a total of zero.
+# What one claim adds to a network. All of it adds and subtracts freely. ``priced`` counts the claims that
+# have an amount, so that a total over no amounts can be told from a total of zero. Infinite amounts are
+# counted apart from the money, and NaN as one of either sign.
 EXPOSURE = {
     "members": "1L",
     "frauds": "IF(is_fraud, 1L, 0L)",
     "priced": "IF(claim_amount IS NULL, 0L, 1L)",
-    "money": "coalesce(claim_amount, 0D)",
+    "money": "IF(abs(claim_amount) < double('inf'), claim_amount, 0D)",
+    "endless_gains": "IF(claim_amount >= double('inf'), 1L, 0L)",
+    "endless_losses": "IF(-claim_amount >= double('inf'), 1L, 0L)",
 }
+
+
+def plain_sum(money: str, endless_gains: str, endless_losses: str) -> str:
+    """What adding up the amounts one by one would give."""
+    return f"{money} + IF({endless_gains} > 0, double('inf'), 0) - IF({endless_losses} > 0, double('inf'), 0)"
+
+
 EXPOSURE_TOTALS = {
     "network_size": "sum(members)",
-    "total_network_amount": "IF(sum(priced) > 0, sum(money), NULL)",
+    "total_network_amount": (
+        f"IF(sum(priced) > 0, {plain_sum('sum(money)', 'sum(endless_gains)', 'sum(endless_losses)')}, NULL)"
+    ),
     "fraud_count": "sum(frauds)",
 }
 

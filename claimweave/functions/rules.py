@@ -11,6 +11,13 @@ import sys
 SUSPICIOUS_AMOUNT = 10_000
 HIGH_VALUE_AMOUNT = 15_000
 
+# What an investigator is shown: leads, direct relationships, paths per depth and paths in all.
+LEADS = 5
+LISTED_RELATIONSHIPS = 100
+PATHS_PER_DEPTH = 200
+PATHS_IN_ALL = 800
+PATH_TEXT = "array_join(path, ' -> ') AS path"
+
 # Temporal pattern: same type, under 30 days apart, amounts less than 30% apart.
 TEMPORAL_DAYS = 30
 AMOUNT_TOLERANCE = 0.3

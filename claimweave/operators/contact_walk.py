@@ -1,8 +1,9 @@
 """Follow shared addresses and phones from claims to other claims.
 
-Both walks take ``starts`` and ``candidates`` with the same columns, one row per claim, among them
-``claim_id``, ``policyholder_id`` and ``claim_amount``. They return one row per path: the columns of
-its end claim, ``root``, ``depth`` and ``path``, the array of its claim ids. No path holds a claim twice.
+Both walks take ``starts`` and ``candidates`` with the same columns, among them ``claim_id``,
+``policyholder_id`` and ``claim_amount``. Candidates may repeat; their copies are removed only once they
+are narrowed to the starts' surroundings. The walks return one row per path: the columns of its end
+claim, ``root``, ``depth`` and ``path``, the array of its claim ids. No path holds a claim twice.
 """
 
 from __future__ import annotations
@@ -116,7 +117,7 @@ def _prepare(
     roots = lookup(starts.frame, reachable, "policyholder_id", "left").selectExpr(
         "*", "claim_id AS root", "0 AS depth", "array(claim_id) AS path"
     )
-    return roots, lookup(candidates, reachable, "policyholder_id")
+    return roots, lookup(candidates, reachable, "policyholder_id").distinct()
 
 
 def _holders_within(starts: Stage, holders: DataFrame, hops: int) -> Stage:

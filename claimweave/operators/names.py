@@ -12,7 +12,7 @@ from claimweave.operators.stages import Stage, stage
 
 MAX_EDITS = 2
 
-# A longer name has too many deletion variants and is indexed by its length instead.
+# A longer name has so many deletion variants that it is first indexed by its segments.
 _LONGEST_SPELLED = 64
 
 
@@ -70,19 +70,39 @@ def _close_spellings(names: Stage) -> DataFrame:
 def _indexed(names: DataFrame) -> DataFrame:
     """The names with their index keys; two names within two edits always have a ``key`` in common.
 
-    Such names become equal once up to two letters, i and j, are deleted from each; positions past
-    the end stand for deleting nothing. For long names, only the lengths that this leaves are used.
+    A segment that many long names share tells nothing, so those names get deletion variants after all.
+    """
+    segments = stage(_by_segments(names.where(f"length(name) > {_LONGEST_SPELLED}"))).frame
+    telling, crowded = split_by_group_size(segments, ["key"])
+    spelled = names.where(f"length(name) <= {_LONGEST_SPELLED + MAX_EDITS}")
+    if crowded is not None:
+        spelled = spelled.union(stage(crowded.select("contact", "name").distinct()).spread())
+    return _by_deletions(spelled).unionByName(telling)
+
+
+def _by_deletions(names: DataFrame) -> DataFrame:
+    """Close names become equal once up to two letters, i and j, are deleted from each.
+
+    Positions past the end stand for deleting nothing.
     """
     remainder = "concat(substr(name, 1, i - 1), substr(name, i + 1, j - i - 1), substr(name, j + 1))"
-    by_spelling = (
-        names.where(f"length(name) <= {_LONGEST_SPELLED + MAX_EDITS}")
-        .selectExpr("*", "explode(sequence(1, length(name) + 1)) AS i")
+    return (
+        names.selectExpr("*", "explode(sequence(1, length(name) + 1)) AS i")
         .selectExpr("*", "explode(sequence(i + 1, length(name) + 2)) AS j")
         .selectExpr("contact", "name", f"xxhash64(contact, {remainder}) AS key")
     )
-    by_length = (
-        names.where(f"length(name) > {_LONGEST_SPELLED}")
-        .selectExpr("*", f"explode(sequence(0, {MAX_EDITS})) AS deleted")
-        .selectExpr("contact", "name", "xxhash64(contact, length(name) - deleted)")
+
+
+def _by_segments(names: DataFrame) -> DataFrame:
+    """Two edits leave one of a name's three segments whole, and move it by at most two places.
+
+    So each name also takes the keys of what could be a segment of a name as long as it, or a little longer.
+    """
+    segment = f"substr(name, cut + shift + 1, (part + 1) * full DIV {MAX_EDITS + 1} - cut)"
+    return (
+        names.selectExpr("*", f"explode(sequence(length(name), length(name) + {MAX_EDITS})) AS full")
+        .selectExpr("*", f"explode(sequence(0, {MAX_EDITS})) AS part")
+        .selectExpr("*", f"part * full DIV {MAX_EDITS + 1} AS cut", f"explode(sequence(-{MAX_EDITS}, {MAX_EDITS})) AS shift")
+        .where("cut + shift >= 0")
+        .selectExpr("contact", "name", f"xxhash64(contact, full, part, {segment}) AS key")
     )
-    return by_spelling.union(by_length)

@@ -54,9 +54,51 @@ def simple_paths(roots: DataFrame, arcs: Stage, max_depth: int) -> DataFrame:
     return union_all([*finished, level])
 
 
-def path_totals(paths: DataFrame, claims: DataFrame) -> DataFrame:
+def path_counts(roots: DataFrame, arcs: Stage, max_depth: int) -> DataFrame:
+    """How many paths without a repeated node, ``routes``, lead from each ``root`` to a ``node`` in ``depth`` steps.
+
+    No path is listed. Those that can go on to a node are all that end beside it, less those that passed
+    through it. So the paths are also counted by sets of nodes that they pass, ``via``, but only by sets
+    no larger than the steps that are left. Five steps in a clique of n then take n**4 rows, not n**6.
+    """
+    level = _at_roots(roots).selectExpr("*", "slice(array(root), 1, 0) AS via", "1L AS routes")
+    if arcs.size <= limits.WALK_BROADCAST_BYTES:
+        for depth in range(max_depth):
+            level = _counted_step(_stay_or_step(_by_root(level, depth), arcs, depth), max_depth - depth - 1)
+        return level.drop("via")
+
+    finished = []
+    for depth in range(max_depth):
+        stored = stage(level)
+        finished.append(stored.frame.where("size(via) = 0"))
+        level = _counted_step(fan_out(stored, arcs.select("src AS node", "dst"), ["node"]), max_depth - depth - 1)
+        if not stored.rows:
+            break
+    return union_all([*finished, level]).drop("via")
+
+
+def _counted_step(met: DataFrame, steps_left: int) -> DataFrame:
+    """The counts after each row has gone on to its ``dst``, or has stayed if that is null."""
+    rest = "coalesce(array_remove(via, dst), via)"
+    may_note_node = f"dst IS NOT NULL AND node != root AND size(rest) < {steps_left}"
+    return (
+        met.where(f"IF(dst IS NULL, size(via) = 0, dst != root AND (size(via) <= {steps_left} OR array_contains(via, dst)))")
+        .selectExpr("*", f"{rest} AS rest")
+        .selectExpr(
+            "root",
+            *_AFTER_STEP,
+            "IF(size(rest) < size(via), -routes, routes) AS routes",
+            f"explode(IF({may_note_node}, array(rest, sort_array(array_append(rest, node))), array(rest))) AS via",
+        )
+        .groupBy("root", "node", "depth", "via")
+        .agg(*named(routes="sum(routes)"))
+        .where("routes > 0")
+    )
+
+
+def path_totals(counts: DataFrame, claims: DataFrame) -> DataFrame:
     """Per ``root``: ``size`` and ``members`` count a claim once, ``amount`` and ``frauds`` once per path."""
-    ends = paths.groupBy("root", *named(claim_id="node")).agg(*named(routes="count(*)", depth="max(depth)"))
+    ends = counts.groupBy("root", *named(claim_id="node")).agg(*named(routes="sum(routes)", depth="max(depth)"))
     return (
         lookup(ends, claims, "claim_id")
         .groupBy("root")
@@ -102,22 +144,25 @@ def shortest_depths(
 
 
 def _depths_by_broadcast(roots: DataFrame, arcs: Stage, max_depth: int) -> DataFrame:
-    """A root's rows, at most one per node, stay in one partition, so a depth needs no shuffle.
-
-    Each depth does hold on to memory until its task ends, so the rows are dealt out anew every few
-    depths. The number of tasks differs each time, or Spark would drop that shuffle as redundant.
-    """
-    tasks = task_count(roots.sparkSession)
     nearest = named(depth="min(depth)")
     known = _at_roots(roots)
     for depth in range(max_depth):
-        if depth % _DEPTHS_PER_TASK == 0:
-            known = known.repartition(tasks * (2 - depth // _DEPTHS_PER_TASK % 2), "root")
-        stepped = _stay_or_step(known, arcs, depth).selectExpr("root", *_AFTER_STEP)
+        stepped = _stay_or_step(_by_root(known, depth), arcs, depth).selectExpr("root", *_AFTER_STEP)
         known = stepped.groupBy("root", "node").agg(*nearest)
     return known
 
 
+def _by_root(rows: DataFrame, depth: int) -> DataFrame:
+    """Keep a root's rows in one partition, so that merging them at a depth needs no shuffle.
+
+    Each depth does hold on to memory until its task ends, so the rows are dealt out anew every few
+    depths. The number of tasks differs each time, or Spark would drop that shuffle as redundant.
+    """
+    if depth % _DEPTHS_PER_TASK:
+        return rows
+    return rows.repartition(task_count(rows.sparkSession) * (2 - depth // _DEPTHS_PER_TASK % 2), "root")
+
+
 def _at_roots(roots: DataFrame) -> DataFrame:
     return roots.toDF("root").selectExpr("root", "root AS node", "0 AS depth")
 
@@ -141,40 +186,39 @@ def totals_by_depth(roots: DataFrame, graph: Graph, values: DataFrame, max_depth
 
     ``values`` has ``node``, ``members`` (1 for each node) and any further additive columns.
 
-    Listing what every root reaches is quadratic around a hub. Instead, a hub's surroundings are
-    totalled once and shared by the roots near it. Each such root walks only to the nodes that it
-    reaches sooner than through the hub, and takes those out of the shared totals again.
+    Listing what every root reaches is quadratic around a hub. Instead, a root walks only as far as the
+    hubs. Roots that meet the same hubs at the same distances have the same ``outlook``, and what lies
+    beyond is totalled once for all of them. A root then corrects those totals for the nodes that it
+    reaches sooner by itself.
     """
     columns = [column for column in values.columns if column != "node"]
     sums = named(**{column: f"sum({column})" for column in columns})
     if not graph.hubs.rows:
         return lookup(shortest_depths(roots, graph.arcs, max_depth), values, "node").groupBy("root", "depth").agg(*sums)
 
-    roots = stage(roots.toDF("root")).frame
-    hubs = graph.hubs.select("node AS hub", "degree")
-    around = stage(shortest_depths(hubs.frame.select("hub"), graph.arcs, max_depth).toDF("hub", "node", "onward"))
-    gateways = stage(
-        lookup(around.frame.toDF("hub", "root", "gap"), roots, "root", "left_semi")
-        .transform(lookup, hubs, "hub")
+    up_to_hubs = stage(lookup(graph.arcs.frame, graph.hubs.select("node AS src"), "src", "left_anti"))
+    own = stage(shortest_depths(roots, up_to_hubs, max_depth, directed=True)).frame
+    outlooks = stage(
+        lookup(own, graph.hubs, "node", "left_semi")
         .groupBy("root")
-        .agg(*named(best="max(struct(degree, hub, gap))"))
-        .select("root", "best.hub", "best.gap")
+        .agg(*named(gates="sort_array(collect_list(struct(node AS hub, depth AS gap)))"))
+        .selectExpr("*", "unhex(md5(to_json(gates))) AS outlook")
     )
-
-    def with_detour(pairs: DataFrame) -> DataFrame:
-        routed = lookup(lookup(pairs, gateways, "root", "left"), around, ["hub", "node"], "left")
-        return routed.selectExpr("root", "node", "depth", "gap + onward AS detour")
-
-    def keep_shortcuts(_depth: int, level: DataFrame) -> Stage:
-        return stage(with_detour(level).where("detour IS NULL OR depth < detour").drop("detour"))
-
-    own = with_detour(shortest_depths(roots, graph.arcs, max_depth, keep=keep_shortcuts))
+    gates = stage(outlooks.frame.selectExpr("outlook", "inline(gates)").distinct())
+    around = shortest_depths(gates.frame.select("hub").distinct(), graph.arcs, max_depth)
+    beyond = stage(
+        fan_out(gates, stage(around.toDF("hub", "node", "onward")), ["hub"])
+        .where(f"gap + onward <= {max_depth}")
+        .groupBy("outlook", "node")
+        .agg(*named(detour="min(gap + onward)"))
+    )
+    routed = lookup(lookup(own, outlooks.select("root", "outlook"), "root", "left"), beyond, ["outlook", "node"], "left")
     corrections = (
-        lookup(own, values, "node")
+        lookup(routed.where("detour IS NULL OR depth < detour"), values, "node")
         .selectExpr("root", "stack(2, depth, 1, detour, -1) AS (depth, sign)", *columns)
         .selectExpr("root", "depth", *(f"sign * {column} AS {column}" for column in columns))
+        .where("depth IS NOT NULL")
     )
-    shells = lookup(around.frame, values, "node").groupBy("hub", "onward").agg(*sums)
-    shared = lookup(gateways.frame, shells, "hub").selectExpr("root", "gap + onward AS depth", *columns)
-    in_reach = shared.union(corrections).where(f"depth <= {max_depth}")
-    return in_reach.groupBy("root", "depth").agg(*sums).where("members > 0")
+    shells = lookup(beyond.frame, values, "node").groupBy("outlook", "detour").agg(*sums)
+    shared = lookup(outlooks.frame.drop("gates"), shells, "outlook").selectExpr("root", "detour AS depth", *columns)
+    return shared.union(corrections).groupBy("root", "depth").agg(*sums).where("members > 0")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimweave.functions import measures, rules
+from claimweave.functions.rules import LEADS, LISTED_RELATIONSHIPS, PATH_TEXT, PATHS_IN_ALL, PATHS_PER_DEPTH
 from claimweave.functions.sql import named, text
 from claimweave.operators import drawing
 from claimweave.operators.contact_walk import all_paths, best_paths
@@ -19,15 +20,8 @@ from claimweave.operators.stages import Stage, stage
 from claimweave.sources.dataset import Dataset, Source, open_dataset
 from claimweave.sources.warehouse import Warehouse
 
-# What an investigator is shown: leads, direct relationships, paths per depth and paths in all.
-LEADS = 5
-LISTED_RELATIONSHIPS = 100
-PATHS_PER_DEPTH = 200
-PATHS_IN_ALL = 800
 DEFAULT_DEPTH = 3
 
-PATH_TEXT = "array_join(path, ' -> ') AS path"
-
 _COLUMNS = (*rules.RULE_COLUMNS, "is_fraud")
 
 
@@ -60,7 +54,7 @@ class Case:
         self.data = data
         self.max_depth = max_depth
         self.start = stage(chosen_claim(data, claim_id, _COLUMNS))
-        self.high_value = data.claims(*_COLUMNS).where(f"claim_amount > {float(min_amount)}D")
+        self.high_value = data.table("claims").select("claim_id", *_COLUMNS).where(F.col("claim_amount") > min_amount)
         self.holders = data.holders("address", "phone")
 
     @cached_property

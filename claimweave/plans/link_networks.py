@@ -17,8 +17,15 @@ from claimweave.operators.joins import lookup
 from claimweave.operators.propagation import reach_estimates
 from claimweave.operators.ranking import numbered
 from claimweave.operators.stages import Stage, measure, stage
-from claimweave.operators.traversal import path_totals, shortest_depths, simple_paths, surroundings, totals_by_depth
-from claimweave.plans.investigation import PATH_TEXT, chosen_claim
+from claimweave.operators.traversal import (
+    path_counts,
+    path_totals,
+    shortest_depths,
+    simple_paths,
+    surroundings,
+    totals_by_depth,
+)
+from claimweave.plans.investigation import chosen_claim
 from claimweave.sources.dataset import Dataset, Source, open_dataset
 from claimweave.sources.parts import AppendTable
 from claimweave.sources.schemas import OPEN_STATUSES
@@ -47,7 +54,7 @@ def fraud_network_bfs(
         claims = stage(lookup(claims, near.select("node AS claim_id"), "claim_id", "left_semi")).frame
     paths = simple_paths(start, Graph.of_links(links, claims).arcs, max_depth).withColumnRenamed("node", "claim_id")
     routes = lookup(paths, claims.distinct(), "claim_id")
-    return routes.selectExpr(*claims.columns, "depth", PATH_TEXT, "root AS root_claim_id")
+    return routes.selectExpr(*claims.columns, "depth", rules.PATH_TEXT, "root AS root_claim_id")
 
 
 def discover_fraud_networks(
@@ -55,7 +62,7 @@ def discover_fraud_networks(
 ) -> DataFrame:
     """The network around every fraud claim: its members, and its money and fraud counted per path."""
     data = open_dataset(spark, source)
-    paths = simple_paths(fraud_ids(data), link_graph(data).arcs, max_depth)
+    paths = path_counts(fraud_ids(data), link_graph(data).arcs, max_depth)
     return (
         path_totals(paths, data.claims("claim_amount", "is_fraud"))
         .where(f"size >= {min_network_size}")
@@ -100,7 +107,7 @@ def suspicious_chains(
         .where(f"claim_amount > {float(step_amount)}D OR abs(datediff(claim_date, previous_date)) < {step_days}")
         .select("src", "dst")
     )
-    paths = simple_paths(claims.frame.where("is_start").select("claim_id"), steps, max_length)
+    paths = path_counts(claims.frame.where("is_start").select("claim_id"), steps, max_length)
     return (
         path_totals(paths, claims)
         .where(f"size >= {min_size}")

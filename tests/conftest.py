@@ -47,19 +47,21 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class Folders(dict):
+    """The input folder of each scenario. Tests on the larger data are skipped where it is not given."""
+
+    def __missing__(self, scenario: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR is not set")
+        return str(Path(os.environ["TEST_DATA_DIR"], {"small": "sf0.001", "medium": "sf0.01"}[scenario]))
+
+
 @pytest.fixture(scope="session")
-def folders(tmp_path_factory) -> dict[str, str]:
-    """The input folder of each scenario. "tight" is the awkward data under :data:`TIGHT_LIMITS`."""
-    given = Path(os.environ["TEST_DATA_DIR"])
-    awkward = samples.write_tables(tmp_path_factory.mktemp("awkward"), samples.awkward())
-    return {
-        "small": str(given / "sf0.001"),
-        "medium": str(given / "sf0.01"),
-        "awkward": awkward,
-        "tight": awkward,
-        "example": samples.write_tables(tmp_path_factory.mktemp("example"), samples.worked_example()),
-        "empty": samples.write_tables(tmp_path_factory.mktemp("empty"), {}),
-    }
+def folders(tmp_path_factory) -> Folders:
+    """Scenario "tight" is the awkward data under :data:`TIGHT_LIMITS`, and "tight endless" likewise."""
+    built = {"awkward": samples.awkward(), "endless": samples.endless(), "example": samples.worked_example(), "empty": {}}
+    written = {name: samples.write_tables(tmp_path_factory.mktemp(name), tables) for name, tables in built.items()}
+    return Folders(written | {"tight": written["awkward"], "tight endless": written["endless"]})
 
 
 def _tighten(patch: pytest.MonkeyPatch) -> None:
@@ -83,7 +85,7 @@ def scenario_runs(request, spark, folders):
     @cache
     def run(scenario: str) -> dict:
         with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(8) as pool:
-            if scenario == "tight":
+            if scenario.startswith("tight"):
                 _tighten(patch)
             return {job: pool.submit(Outcome.of, job, spark, folders[scenario]) for job in needed[scenario]}
 

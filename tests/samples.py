@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 from itertools import combinations, pairwise
 from pathlib import Path
@@ -122,6 +123,33 @@ def awkward(seed: int = 7) -> Tables:
     }
 
 
+def endless() -> Tables:
+    """Four pairs of linked stars, in which fraud reaches amounts that are infinite, NaN, or infinite either way."""
+    claims, links = [], []
+    for group, odd_amounts in enumerate(([math.inf], [-math.inf], [math.nan], [math.inf, -math.inf])):
+        ids = [f"C{group}-{number}" for number in range(14)]
+        amounts = [100.0, 200.0, *odd_amounts, *[50.0] * 11]
+        claims += [
+            linked_claim(claim_id, amount, number % 2 == 0) | {"policyholder_id": f"H{group}", "claim_type": f"T{group}"}
+            for number, (claim_id, amount) in enumerate(zip(ids, amounts))
+        ]
+        links += [(hub, leaf) for hub in ids[:2] for leaf in ids[2:]]
+    # The same kind of claim, but out of reach of the odd amounts.
+    claims += [linked_claim(f"far-{number}", 900.0, True) | {"policyholder_id": "H9", "claim_type": "T0"} for number in (1, 2)]
+    holders = [{"policyholder_id": f"H{number}", "address": f"{number} Far Rd"} for number in range(10)]
+    return {"claims": claims, "policyholders": holders, "claim_relationships": links_between(links)}
+
+
+def linked_claim(claim_id: str, amount: float, is_fraud: bool) -> dict:
+    """A claim with just the columns that searches over stored links read."""
+    facts = {"claim_type": "Auto", "claim_date": FIRST_DAY, "claim_status": "Pending"}
+    return facts | {"claim_id": claim_id, "claim_amount": amount, "is_fraud": is_fraud}
+
+
+def links_between(pairs: Iterable[tuple[str, str]]) -> list[dict]:
+    return [_link(a, b, 0) for a, b in pairs]
+
+
 def _awkward_holders(rng: random.Random) -> list[dict]:
     def misspelled(name: str) -> str:
         letters = list(name)
@@ -203,7 +231,8 @@ def _awkward_updates(rng: random.Random, ids: list[str]) -> list[dict]:
     # The bad dates and amounts are corrupted on purpose.
     days = ["2025-03-14", " 2024-02-29 ", "0001-01-01"] * 5 + [None, "", "2025-02-30", "03/14/2025", "20250314"]
     days += ["2025-3-4", "2025-03-14\n", "0000-01-01"]
-    amounts = ["12", " -3.50 ", "007"] * 5 + [None, " ", "1,200.50", "$80.00", "NaN", "1e3", "1.", ".5", "١٢", "5\n"]
+    amounts = ["12", " -3.50 ", "007", "20000", "26000.00"] * 3
+    amounts += [None, " ", "1,200.50", "$80.00", "NaN", "1e3", "1.", ".5", "١٢", "5\n"]
     return [
         {
             "update_id": number,
