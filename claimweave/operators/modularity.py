@@ -6,6 +6,9 @@ weights are integers: the rows stay narrow, and no result depends on the order i
 
 from __future__ import annotations
 
+import math
+from itertools import count
+
 from pyspark.sql import DataFrame
 
 from claimweave.functions.sql import named
@@ -17,24 +20,26 @@ from claimweave.operators.stages import Stage, stage, stage_table
 _SHIFTS = 3
 
 
-def communities(ties: DataFrame, sweeps: int) -> DataFrame:
+def communities(ties: DataFrame, min_gain: float) -> DataFrame:
     """Each ``node`` of weighted ties (``src``, ``dst``, ``weight``) with its ``community``.
 
-    First single nodes move, then the groups they formed move as wholes, then single nodes again.
+    First single nodes move, then the groups they formed move as wholes, then the groups of groups, and
+    so on; at the end, single nodes move again. Every loop runs for as long as it raises modularity by
+    more than ``min_gain``.
     """
     arcs = stage(_summed(both_ways(ties)), total="coalesce(sum(weight), 1)")
     total = arcs.metrics["total"]
     nodes, outward = _level(arcs.frame)
-    groups = _move(outward, nodes, total, sweeps)
-
-    between = lookup(arcs.frame, groups.select("node AS src", "community AS a"), "src")
-    between = lookup(between, groups.select("node AS dst", "community AS b"), "dst")
-    wholes, outward_of_wholes = _level(stage(_summed(between.selectExpr("a AS src", "b AS dst", "weight"))).frame)
-    merged = _move(outward_of_wholes, wholes, total, sweeps)
-
-    placed = lookup(groups.frame, merged.select("node AS community", "community AS merged"), "community")
-    members = stage_table(placed.selectExpr("node", "volume", "merged AS community"))
-    return _move(outward, members, total, sweeps).frame.select("node", "community")
+    members, quality = _move(outward, nodes, total, min_gain)
+    before = -math.inf
+    while quality - before > min_gain:
+        between = lookup(arcs.frame, members.select("node AS src", "community AS a"), "src")
+        between = lookup(between, members.select("node AS dst", "community AS b"), "dst")
+        wholes, outward_of_wholes = _level(stage(_summed(between.selectExpr("a AS src", "b AS dst", "weight"))).frame)
+        before, (merged, quality) = quality, _move(outward_of_wholes, wholes, total, min_gain)
+        placed = lookup(members.frame, merged.select("node AS community", "community AS merged"), "community")
+        members = stage_table(placed.selectExpr("node", "volume", "merged AS community"), replaces=[members, merged])
+    return _move(outward, members, total, min_gain)[0].frame.select("node", "community")
 
 
 def _summed(arcs: DataFrame) -> DataFrame:
@@ -42,32 +47,49 @@ def _summed(arcs: DataFrame) -> DataFrame:
 
 
 def _level(arcs: DataFrame) -> tuple[Stage, DataFrame]:
-    """Every node alone in a community, with its ``volume`` of weight, and the arcs that leave it."""
+    """Every node alone in a community, with its ``volume`` of weight, and its arcs."""
     volumes = arcs.groupBy(*named(node="src")).agg(*named(volume="sum(weight)"))
     nodes = stage_table(volumes.selectExpr("*", "node AS community"))
-    leaving = arcs.where("src != dst").withColumnRenamed("src", "node")
-    return nodes, stage(lookup(leaving, nodes.select("node", "volume"), "node")).frame
+    return nodes, stage(lookup(arcs.withColumnRenamed("src", "node"), nodes.select("node", "volume"), "node")).frame
 
 
-def _move(outward: DataFrame, members: Stage, total: int, sweeps: int) -> Stage:
-    """Let the nodes go to the neighbouring community that raises modularity most."""
+def _move(outward: DataFrame, members: Stage, total: int, min_gain: float) -> tuple[Stage, float]:
+    """Sweep until modularity stops rising; returns the members and that modularity.
+
+    A sweep measures the modularity that it starts from, so the last one's moves are not used.
+    """
+    quality = -math.inf
+    for sweep in count():
+        choices = stage_table(_choices(outward, members, total, sweep), replaces=[members], standing="sum(standing)")
+        before, quality = quality, (choices.metrics["standing"] or 0) / total
+        if quality - before <= min_gain:
+            return choices.select("node", "volume", "current AS community"), quality
+        members = choices.select("node", "volume", "best AS community")
+
+
+def _choices(outward: DataFrame, members: Stage, total: int, sweep: int) -> DataFrame:
+    """Each node's ``current`` community, its ``standing`` there, and the one that raises modularity most."""
+    moves = f"pmod(xxhash64({sweep // _SHIFTS}, {{}}), {_SHIFTS}) != {sweep % _SHIFTS}".format
     gain = f"weight - volume * ((community_volume - IF(is_own, volume, 0)) / {total})"
     tie_break = "IF(is_own, 1, pmod(xxhash64(node, community), 1000003) / 1000003) / 1000"
-    for sweep in range(sweeps):
-        moves = f"pmod(xxhash64({sweep // _SHIFTS}, {{}}), {_SHIFTS}) != {sweep % _SHIFTS}".format
-        pulls = (
-            lookup(outward.where(moves("node")), members.select("node AS dst", "community"), "dst")
-            .selectExpr("node", "volume", "community", "weight", "false AS is_own")
-            .union(members.frame.selectExpr("node", "volume", "community", "0L", "true"))
-            .groupBy("node", "volume", "community")
-            .agg(*named(weight="sum(weight)", is_own="bool_or(is_own)"))
-        )
-        volumes = members.frame.groupBy("community").agg(*named(community_volume="sum(volume)"))
-        members = stage_table(
-            lookup(pulls, volumes, "community")
-            # Of two nodes that would move to each other, only the smaller one does.
-            .where(f"is_own OR NOT {moves('community')} OR (community_volume, community) > (volume, node)")
-            .groupBy("node", "volume")
-            .agg(*named(community=f"max_by(community, {gain} + {tie_break})"))
+    # Of two nodes that would move to each other, only the smaller one does.
+    allowed = f"is_own OR {moves('node')} AND (NOT {moves('community')} OR (community_volume, community) > (volume, node))"
+    pulls = (
+        lookup(outward, members.select("node AS dst", "community"), "dst")
+        .selectExpr("node", "volume", "community", "weight", "node = dst AS is_own")
+        .union(members.frame.selectExpr("node", "volume", "community", "0L", "true"))
+        .groupBy("node", "volume", "community")
+        .agg(*named(inside="sum(weight)", weight="sum(IF(is_own, 0, weight))", is_own="bool_or(is_own)"))
+    )
+    volumes = members.frame.groupBy("community").agg(*named(community_volume="sum(volume)"))
+    return (
+        lookup(pulls, volumes, "community")
+        .groupBy("node", "volume")
+        .agg(
+            *named(
+                current="max(IF(is_own, community, NULL))",
+                standing=f"max(IF(is_own, bigint(rint(inside - volume * (community_volume / {total}))), NULL))",
+                best=f"max_by(community, IF({allowed}, {gain} + {tie_break}, NULL))",
+            )
         )
-    return members
+    )

@@ -28,13 +28,14 @@ HOUSEHOLD_SIZE = 8
 
 
 def entity_communities(
-    spark: SparkSession, source: Source, sweeps: int = 3, output: Warehouse | None = None
+    spark: SparkSession, source: Source, min_gain: float = 0.005, output: Warehouse | None = None
 ) -> DataFrame:
     """Every claim, policyholder, adjuster and provider with its community, ranked by fraud.
 
-    Communities are found without looking at verdicts. ``fraud_concentration`` is the lower confidence
-    bound of a community's fraud share, so that a lone fraud claim does not outrank a ring. Table
-    ``communities`` gets one row per community.
+    Communities are found without looking at verdicts, and improved for as long as a step raises their
+    modularity by more than ``min_gain``. ``fraud_concentration`` is the lower confidence bound of a
+    community's fraud share, so that a lone fraud claim does not outrank a ring. Table ``communities``
+    gets one row per community.
     """
     data = open_dataset(spark, source)
     # A claim always stays with its policyholder, so the two move as one node of a smaller graph.
@@ -45,11 +46,11 @@ def entity_communities(
     )
     services = data.table("claim_services").select("claim_id", "provider_id").dropna().distinct()
     services = stage(lookup(services, claims, "claim_id").select("node", "provider_id")).frame
-    placed = communities(_ties(data, claims, services), sweeps).toDF("key", "community")
+    placed = _named_communities(_ties(data, claims, services), min_gain)
     entities = stage(
-        lookup(_entities(data, claims.frame, services).selectExpr("*", "xxhash64(node) AS key"), placed, "key", "left")
-        .withColumn("community", F.coalesce("community", "key"))
-        .drop("node", "key")
+        lookup(_entities(data, claims.frame, services), placed, "node", "left")
+        .withColumn("community", F.expr("coalesce(string(community), node)"))
+        .drop("node")
     ).frame
     profiles = (
         entities.groupBy("community")
@@ -74,6 +75,16 @@ def entity_communities(
     return lookup(entities, ranked, "community").select(*name_parts, *summary.columns)
 
 
+def _named_communities(ties: DataFrame, min_gain: float) -> DataFrame:
+    """Each named ``node`` with its ``community``. The search itself works on serial numbers."""
+    ties = stage(ties).frame
+    serials = numbered(ties.selectExpr("explode(array(src, dst)) AS name").distinct(), ["name"], "serial")
+    for end in ("src", "dst"):
+        ties = lookup(ties, serials.select(f"name AS {end}", "serial"), end).drop(end).withColumnRenamed("serial", end)
+    found = communities(ties.select("src", "dst", "weight"), min_gain).toDF("serial", "community")
+    return lookup(found, serials, "serial").selectExpr("name AS node", "community")
+
+
 def _entities(data: Dataset, claims: DataFrame, services: DataFrame) -> DataFrame:
     """Every ``entity`` that is stored or named on a claim, with the ``node`` that stands for it."""
     mentions = [
@@ -88,10 +99,10 @@ def _entities(data: Dataset, claims: DataFrame, services: DataFrame) -> DataFram
 
 
 def _ties(data: Dataset, claims: Stage, services: DataFrame) -> DataFrame:
-    """The weighted ties between nodes, which go by the 64-bit hashes of their names."""
+    """The weighted ties between nodes."""
 
     def tie(rows: DataFrame, src: str, dst: str, weight: int | str) -> DataFrame:
-        ends = named(src=f"xxhash64({src})", dst=f"xxhash64({dst})", weight=f"bigint(ceil({weight}))")
+        ends = named(src=src, dst=dst, weight=f"bigint(ceil({weight}))")
         return rows.where(f"({dst}) IS NOT NULL").select(*ends)
 
     links = lookup(link_graph(data).edges.frame, claims.select("claim_id AS src", "node AS a"), "src")
