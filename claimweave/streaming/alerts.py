@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimweave.functions.sql import named, rows_before
+from claimweave.operators.joins import narrowing
 from claimweave.sources.dataset import Source
 from claimweave.streaming.runner import StreamJob, first_arrivals
 
@@ -58,6 +59,7 @@ def stream_alert_claim_match(
 
     A stream-stream join would keep all alerts of one claim in one task's state. Here the claims seen
     and the alerts that came too early are tables, and the joins with them can split a hot claim.
+    Both tables are narrowed to the claims of a batch before they are joined.
     """
     job = StreamJob(spark, source, state_dir, files_per_batch)
     alerts, claims = _new_alerts(job), job.new_claims("policyholder_id", "claim_date", "claim_amount")
@@ -68,10 +70,10 @@ def stream_alert_claim_match(
     def match(number: int, batch: DataFrame) -> None:
         new_alerts = batch.where("alert_id IS NOT NULL").select(alerts.columns)
         new_claims = seen_claims.add(number, batch.where("alert_id IS NULL").select(claims.columns))
-        all_claims = seen_claims.read()
-        early_alerts.add(number, new_alerts.join(all_claims, "claim_id", "left_anti"))
-        caught_up = _prompt_alerts(early_alerts.read(range(number)), new_claims)
-        matches.add(number, _prompt_alerts(new_alerts, all_claims).union(caught_up))
+        alerted = narrowing(new_alerts, "claim_id")(seen_claims.read())
+        early_alerts.add(number, new_alerts.join(alerted, "claim_id", "left_anti"))
+        caught_up = _prompt_alerts(narrowing(new_claims, "claim_id")(early_alerts.read(range(number))), new_claims)
+        matches.add(number, _prompt_alerts(new_alerts, alerted).union(caught_up))
 
     job.drain(alerts.unionByName(claims, allowMissingColumns=True), match)
     return matches.read()

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimweave.functions import measures, rules
 from claimweave.functions.sql import day_window, holds, named
+from claimweave.operators.contacts import by_contact
+from claimweave.operators.joins import narrowing
 from claimweave.operators.screening import FraudHistory
 from claimweave.sources.dataset import Source
 from claimweave.streaming.runner import StreamJob, first_arrivals
@@ -14,6 +18,8 @@ WATCH_STEP_DAYS = 30
 VELOCITY_DAYS = 30
 VELOCITY_CLAIMS = 3
 
+_FLAGS = "claim_id STRING, fraud_matches BIGINT, linked_policyholders BIGINT, latest_fraud_id STRING"
+
 
 def stream_claim_ingest(
     spark: SparkSession, source: Source, state_dir: str | None = None, files_per_batch: int | None = None
@@ -136,14 +142,28 @@ def stream_claim_screening(
 ) -> DataFrame:
     """Flag each arriving high-value claim whose policyholder shares a contact with earlier fraud.
 
-    Claims are checked against all fraud that is stored when the run begins.
+    Claims are checked against all stored fraud. When fraud arrives late, the claims seen before at its
+    contacts are screened again, and their flags are added or replaced.
     """
     job = StreamJob(spark, source, state_dir, files_per_batch)
-    frauds = job.data.claims("policyholder_id", "claim_date", "is_fraud").where("is_fraud")
-    history = FraudHistory(frauds, job.data.holders("address", "phone"))
-    flags = job.append_table(
-        "screening_flags", "claim_id STRING, fraud_matches BIGINT, linked_policyholders BIGINT, latest_fraud_id STRING"
-    )
-    arriving = job.new_claims("policyholder_id", "claim_date", where=f"claim_amount > {rules.HIGH_VALUE_AMOUNT}")
-    job.drain(arriving, lambda number, batch: flags.add(number, history.screen(batch)))
+    holders = job.data.holders("address", "phone")
+    high_value = f"claim_amount > {rules.HIGH_VALUE_AMOUNT}"
+    screened = job.append_table("screened_claims", "claim_id STRING, policyholder_id STRING, claim_date DATE")
+    flags = job.upsert_table("screening_flags", _FLAGS, ["claim_id"])
+
+    @cache
+    def history() -> FraudHistory:
+        """Built with the first batch, by when the stream has settled which files this run takes."""
+        return FraudHistory(job.data.claims("policyholder_id", "claim_date", "is_fraud").where("is_fraud"), holders)
+
+    def screen(number: int, batch: DataFrame) -> None:
+        due = screened.add(number, batch.where(high_value).select("claim_id", "policyholder_id", "claim_date"))
+        if number:
+            fraudsters = narrowing(batch.where("is_fraud"), "policyholder_id")(holders)
+            neighbours = narrowing(by_contact(fraudsters), "contact")(by_contact(holders))
+            due = due.union(narrowing(neighbours, "policyholder_id")(screened.read(range(number))))
+        flags.upsert(number, history().screen(due))
+
+    columns = ("policyholder_id", "claim_date", "claim_amount", "is_fraud")
+    job.drain(job.new_claims(*columns, where=f"{high_value} OR is_fraud"), screen)
     return flags.read()

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimweave.functions.sql import named
 from claimweave.operators.graph import Graph, both_ways, checked_edges, with_component_sizes
-from claimweave.operators.joins import lookup
+from claimweave.operators.joins import lookup, narrowing
 from claimweave.operators.stages import stage
 from claimweave.sources.dataset import Source
+from claimweave.sources.parts import UpsertTable
 from claimweave.streaming.runner import StreamJob
 
 
@@ -22,26 +23,29 @@ def stream_ring_upkeep(
     )
 
     def merge(number: int, batch: DataFrame) -> None:
-        links = stage(checked_edges(batch, job.data.claims())).frame
-        clusters.upsert(number, _merged_clusters(clusters.read(), links))
+        named_here = narrowing(both_ways(batch).selectExpr("src AS claim_id"), "claim_id")
+        links = stage(checked_edges(batch, named_here(job.data.table("claims").select("claim_id")))).frame
+        clusters.upsert(number, _merged_clusters(clusters, links))
 
     recorded = job.arriving("claim_relationships").selectExpr("claim_id_1 AS src", "claim_id_2 AS dst", "recorded_at")
     job.drain(recorded, merge)
     return clusters.read()
 
 
-def _merged_clusters(clusters: DataFrame, links: DataFrame) -> DataFrame:
+def _merged_clusters(clusters: UpsertTable, links: DataFrame) -> DataFrame:
     """The new rows of all clusters that the links touch.
 
     Old links are not read again: one edge from each end to its cluster's id stands in for them, so
     the graph to solve is as large as the batch.
     """
     ends = both_ways(links).selectExpr("src AS claim_id", "src AS cluster_id", "recorded_at AS first_linked_at")
-    memberships = lookup(clusters, ends.select("claim_id").distinct(), "claim_id", "left_semi")
+    memberships = stage(clusters.read(narrowing(ends, "claim_id"))).frame
+    # Clusters only ever merge, so a claim that was once under a current id is still under it.
+    touched = clusters.read(narrowing(memberships, "cluster_id"))
     graph = Graph(links.select("src", "dst").union(memberships.select("claim_id", "cluster_id")))
     leaders = graph.leaders.select("node AS cluster_id", "leader")
     members = stage(
-        lookup(ends.union(clusters.select(ends.columns)), leaders, "cluster_id")
+        lookup(ends.union(touched.select(ends.columns)), leaders, "cluster_id")
         .groupBy(*named(node="claim_id"), "leader")
         .agg(*named(first_linked_at="min(first_linked_at)"))
     )

@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from claimweave.operators.joins import narrowing
+from claimweave.session import job_settings
 from claimweave.sources.dataset import Source, open_dataset
 from claimweave.sources.parts import AppendTable, UpsertTable
 from claimweave.sources.workspace import new_folder, scratch_folder
@@ -71,7 +73,7 @@ class StreamJob:
 
         def refresh(number: int, changes: DataFrame) -> None:
             totals.upsert(number, changes)
-            table.upsert(number, derive(totals.read().join(changes, subject, "left_semi")))
+            table.upsert(number, derive(totals.read(narrowing(changes, subject))))
 
         self.drain(aggregates, refresh)
         return table.read()
@@ -90,4 +92,5 @@ class StreamJob:
                 handle(number, self.spark.read.schema(batch.schema).parquet(folder))
 
         writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(availableNow=True)
-        writer.option("checkpointLocation", f"{self._folder}/progress").start().awaitTermination()
+        with job_settings(self.spark):
+            writer.option("checkpointLocation", f"{self._folder}/progress").start().awaitTermination()

@@ -1,9 +1,13 @@
 """Streams end with the same tables whatever the batches, the order of arrival and the failures."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from itertools import pairwise
 
 import pytest
 
+from claimweave.operators.joins import narrowing
+from claimweave.sources.parts import UpsertTable
 from claimweave.streaming import alerts, alerts_sql, claims, claims_sql, links, links_sql
 from tests import samples
 from tests.compare import assert_matches_statement
@@ -27,9 +31,6 @@ def run_stop_and_resume(spark, job, folder):
     streamed, statement = STREAMS[job]
     source, state = folder / "input", folder / "state"
     tables = samples.awkward()
-    if job is claims.stream_claim_screening:
-        # A claim is screened once, against the fraud stored by then, so all fraud comes first.
-        tables["claims"].sort(key=lambda claim: (not claim["is_fraud"], claim["claim_id"] == "C5"))
     thirds = {name: len(tables[name]) // 3 for name in streamed}
     samples.write_tables(source, tables | {name: tables[name][:third] for name, third in thirds.items()})
     assert_matches_statement(job(spark, source, str(state), files_per_batch=1), source, statement)
@@ -53,3 +54,16 @@ def resumed(request, spark, tmp_path_factory):
 @pytest.mark.parametrize("job", STREAMS)
 def test_stream_resumes_after_a_crash_without_losing_or_doubling_rows(resumed, job):
     resumed[job].result()
+
+
+def test_a_stored_table_is_narrowed_to_a_batch_before_any_shuffle(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "id BIGINT, value INT", ["id"])
+    for version in range(3):
+        table.upsert(version, spark.range(100 * version, 1_000).selectExpr("id", f"{version} AS value"))
+    narrowed = table.read(narrowing(spark.range(50, 300, 100), "id"))
+    assert sorted(map(tuple, narrowed.collect())) == [(50, 0), (150, 1), (250, 2)]
+
+    plan = narrowed._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[1]
+    steps = re.findall(r"BroadcastHashJoin .*LeftSemi|Exchange hashpartitioning|FileScan", plan)
+    above_scans = [above for above, step in pairwise(steps) if step == "FileScan"]
+    assert above_scans and all(step.endswith("LeftSemi") for step in above_scans)
