@@ -3,7 +3,7 @@
 from claimweave.plans.common_sql import ADJUSTER, AMOUNT, CLAIM, CONTACT, FRAUDS, LEADS, NEIGHBOURS, PATTERN, RATE
 
 
-def _network(starts: str) -> str:
+def networks_from(starts: str, max_depth: int = 3) -> str:
     levels = "".join(
         f""",
 level_{depth} AS (
@@ -12,14 +12,14 @@ level_{depth} AS (
     WHERE b.claim_amount > 15000 AND NOT list_contains(a.ids, b.claim_id)
     QUALIFY row_number() OVER (PARTITION BY a.root ORDER BY b.claim_amount DESC, b.claim_id, a.ids) <= 200
 )"""
-        for depth in (1, 2, 3)
+        for depth in range(1, max_depth + 1)
     )
     return f"""WITH {CLAIM}, {LEADS}, {NEIGHBOURS},
 level_0 AS (SELECT *, claim_id AS root, 0 AS depth, [claim_id] AS ids FROM {starts}){levels},
-network AS (FROM level_0 UNION ALL FROM level_1 UNION ALL FROM level_2 UNION ALL FROM level_3)"""
+network AS ({" UNION ALL ".join(f"FROM level_{depth}" for depth in range(max_depth + 1))})"""
 
 
-_NETWORK = _network("target")
+_NETWORK = networks_from("target")
 _COLOR = "CASE WHEN fraud THEN '#ff4444' ELSE '#4477ff' END"
 
 _LABELLED = f"""WITH {CLAIM}, {LEADS},
@@ -131,7 +131,7 @@ FROM network LEFT JOIN adjusters USING (adjuster_id) GROUP BY root"""
 
 INVESTIGATE_TOP_CLAIM = NETWORK_TOTALS
 
-TRIAGE_ALERTS = f"""{_network("claim SEMI JOIN claim_alerts USING (claim_id)")}
+TRIAGE_ALERTS = f"""{networks_from("claim SEMI JOIN claim_alerts USING (claim_id)")}
 SELECT root AS claim_id, (SELECT count(DISTINCT alert_id) FROM claim_alerts a WHERE a.claim_id = root) AS alert_count,
        count(*) AS path_count, {FRAUDS} AS fraud_count, {AMOUNT} AS total_amount,
        fraud_count / path_count AS fraud_rate, fraud_rate > 0.5 AS escalate

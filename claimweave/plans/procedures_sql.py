@@ -1,6 +1,7 @@
-"""DuckDB statement of the result of :mod:`claimweave.plans.procedures`."""
+"""DuckDB statements of the exact results of :mod:`claimweave.plans.procedures`."""
 
 from claimweave.plans.common_sql import CONTACT
+from claimweave.plans.investigation_sql import networks_from
 from claimweave.plans.link_networks_sql import paths_from
 
 SQL_CHAINED_CALLS = f"""{paths_from("leads", 3)}
@@ -8,3 +9,8 @@ SELECT root AS claim_id, count(*) AS path_count, count(DISTINCT ending.claim_id)
        (SELECT count(*) FROM leads a JOIN claim b ON a.claim_id <> b.claim_id AND {CONTACT} WHERE a.claim_id = root)
            AS policyholder_connections
 FROM ending GROUP BY root"""
+
+DEPLOY_SQL_ROUTINES = f"""{networks_from("leads", 10)}
+SELECT root AS start_claim_id, claim_id, policyholder_id, claim_amount, is_fraud, claim_type, claim_date, depth,
+       array_to_string(ids, ' -> ') AS path
+FROM network QUALIFY row_number() OVER (PARTITION BY root ORDER BY depth, claim_amount DESC, claim_id, ids) <= 800"""

@@ -6,15 +6,17 @@ from bisect import bisect_left, bisect_right
 import numpy as np
 import pytest
 
-from claimweave.operators import landmarks
+from claimweave import Dataset
+from claimweave.operators.landmarks import Accuracy
 from claimweave.plans.common_sql import ADJUSTER, CLAIM, CONTACT, PATTERN
 from claimweave.plans.link_networks import approx_network_reach
+from claimweave.plans.procedures import sql_ondemand_networks
 from claimweave.plans.profiles import approx_adjuster_reach
 from claimweave.plans.relationships import approx_rule_pair_volume
 from claimweave.plans.reports import approx_amount_quantiles
 from claimweave.plans.rings import approx_ring_diameters
 from claimweave.plans.rings_sql import HIGH_RISK_RINGS
-from claimweave.plans.rule_networks import discover_fraud_networks_ondemand, ondemand_two_step_networks
+from claimweave.plans.rule_networks import discover_fraud_networks_ondemand, networks_by_depth, ondemand_two_step_networks
 from claimweave.plans.rule_networks_sql import RULE_STEPS
 from tests import brute
 from tests.compare import assert_same_rows, query, rows_of, runs
@@ -24,7 +26,7 @@ def exact_rule_networks(folder: str, max_depth: int) -> dict[str, tuple]:
     """Per fraud claim that leads somewhere: size, money, frauds, depth and summed absolute amounts."""
     members = query(folder, f"WITH {CLAIM} SELECT claim_id, claim_amount, fraud FROM claim WHERE holder_known")[1]
     place = {claim_id: number for number, (claim_id, _, _) in enumerate(members)}
-    money = np.array([amount if amount and math.isfinite(amount) else 0.0 for _, amount, _ in members])
+    money = np.array([amount or 0.0 for _, amount, _ in members])
     fraud = np.array([is_fraud for _, _, is_fraud in members])
     steps = query(folder, f"WITH {CLAIM}, {RULE_STEPS} SELECT src, list(dst) FROM step GROUP BY src")[1]
     leads_to = {place[src]: np.array([place[dst] for dst in ends]) for src, ends in steps}
@@ -37,18 +39,18 @@ def exact_rule_networks(folder: str, max_depth: int) -> dict[str, tuple]:
             reached = wider
         if depth:
             amounts, frauds = money[reached], int(fraud[reached].sum())
-            networks[members[root][0]] = (len(reached), float(amounts.sum()), frauds, depth, abs(amounts).sum())
+            networks[members[root][0]] = (len(reached), sum(amounts.tolist()), frauds, depth, abs(amounts).sum())
     return networks
 
 
-@runs(ondemand_two_step_networks, "awkward", "tight")
+@runs(ondemand_two_step_networks, "awkward", "tight", "endless", "tight endless")
 def test_rule_networks_of_a_small_table_are_exact(outcome):
     exact = exact_rule_networks(outcome.folder, 2)
     assert "alone" not in exact
     assert_same_rows(outcome.rows, [(root, *figures[:4]) for root, figures in exact.items()])
 
 
-@runs(discover_fraud_networks_ondemand, "awkward")
+@runs([discover_fraud_networks_ondemand, sql_ondemand_networks], "awkward")
 def test_rule_networks_go_five_steps_by_default(outcome):
     exact = exact_rule_networks(outcome.folder, 5)
     assert_same_rows(outcome.rows, [(root, *figures[:4]) for root, figures in exact.items()])
@@ -60,10 +62,17 @@ def test_rule_networks_respect_depth_and_minimum_size(spark, folders):
     assert_same_rows(found, [(root, *figures[:4]) for root, figures in exact.items() if figures[0] >= 8])
 
 
-def test_rule_networks_from_landmarks_are_within_a_tenth(spark, folders, monkeypatch):
-    monkeypatch.setattr(landmarks, "FIRST_LANDMARKS", 2_000)
+def test_networks_with_too_few_landmarks_are_measured_again_at_every_depth(spark, folders):
+    rows = rows_of(networks_by_depth(Dataset.from_folder(spark, folders["example"]), Accuracy(landmarks=3)))
+    for depth in (1, 2, 3, 50):
+        found = [row[:5] for row in rows if row[5] == depth or row[6] and row[5] < depth]
+        exact = exact_rule_networks(folders["example"], depth)
+        assert_same_rows(found, [(root, *figures[:4]) for root, figures in exact.items()])
+
+
+def test_rule_networks_from_landmarks_are_within_a_tenth(spark, folders):
     exact = exact_rule_networks(folders["medium"], 2)
-    found = rows_of(ondemand_two_step_networks(spark, folders["medium"]))
+    found = rows_of(discover_fraud_networks_ondemand(spark, folders["medium"], max_depth=2, landmarks=2_000))
     assert sorted(row[0] for row in found) == sorted(exact)
     assert any(size != exact[root][0] for root, size, *_ in found)
     close = 0
