@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimweave.functions import measures, rules
 from claimweave.functions.sql import named
+from claimweave.operators.evidence import evidence_edges
 from claimweave.operators.graph import Graph
 from claimweave.operators.joins import lookup
 from claimweave.operators.learning import with_segments
@@ -46,6 +47,30 @@ def high_risk_rings(spark: SparkSession, source: Source) -> DataFrame:
     ).drop("leader")
 
 
+def discover_rings_from_evidence(spark: SparkSession, source: Source, output: Warehouse | None = None) -> DataFrame:
+    """Rings for data without recorded links, with their people, money and risk.
+
+    Two claims count as linked if their policyholders are the same, share a contact or have a declared
+    tie, and if they also match by the temporal pattern, or by an adjuster or a provider within 90 days.
+    Table ``evidence_rings`` gets each member claim's ``fraud_ring_id``.
+    """
+    data = open_dataset(spark, source)
+    claims = stage(data.claims(*rules.RULE_COLUMNS, "is_fraud").join(data.holders("address", "phone"), "policyholder_id"))
+    graph = Graph(evidence_edges(claims, data.table("holder_ties"), data.table("claim_services")))
+    rings = stage(
+        _rings(
+            lookup(claims.frame, graph.leaders.select("node AS claim_id", "leader"), "claim_id"),
+            fraud_count=measures.FRAUD_COUNT,
+            policyholder_count="count(DISTINCT policyholder_id)",
+            total_amount=measures.TOTAL_AMOUNT,
+            high_risk=measures.MOSTLY_FRAUD,
+        )
+    )
+    members = lookup(graph.leaders.frame, rings, "leader").selectExpr("node AS claim_id", "fraud_ring_id")
+    (output or Warehouse(spark)).replace("evidence_rings", members)
+    return rings.frame.drop("leader")
+
+
 def approx_ring_diameters(spark: SparkSession, source: Source) -> DataFrame:
     """Every ring's links, average degree and estimated diameter.
 
