@@ -15,6 +15,9 @@ SMALL_GROUP = 500
 # A connected piece of a graph with up to this many edges is worked on inside one task.
 TASK_EDGES = 500_000
 
+# Up to this many bitmaps of claims that may hear each other are merged inside one task.
+TASK_BITMAPS = 50_000
+
 # A node with more neighbours than this is a hub, whose surroundings are explored only once.
 HUB_DEGREE = 1_000
 

@@ -1,6 +1,6 @@
-"""NumPy routines that run inside a task on one bounded bundle of edges (``src``, ``dst``).
+"""NumPy routines that run inside a task on one bounded bundle of rows, mostly edges (``src``, ``dst``).
 
-Each would otherwise cost one Spark job per step of a component's diameter.
+Each would otherwise cost one Spark job per step of a component's diameter, or dozens of shuffled copies.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 # Send this module along with the tasks, so that executors need no copy of the package.
@@ -84,3 +85,51 @@ def core_numbers(edges: pd.DataFrame) -> pd.DataFrame:
             degree[touched] -= losses
             peeled = touched[(core[touched] == 0) & (degree[touched] <= level)]
     return pd.DataFrame({"node": graph.names, "core": core})
+
+
+def unions_in_range(rows: pa.Table, width: int) -> pa.Table:
+    """The rows without ``seen`` that hear anything, each with the union of the bitmaps that it hears.
+
+    A row hears those of its ``lane`` within ``reach`` of its ``day`` whose ``value`` is from its ``low``
+    to its ``high``. Its days are tiled by aligned spans of 1, 2, 4, ... days, as in a segment tree.
+    """
+    sends = rows["seen"].is_valid().to_numpy()
+    senders, listeners = rows.filter(sends), rows.filter(~sends)
+    lanes = np.unique(rows["lane"].to_numpy(), return_inverse=True)[1]
+    days = rows["day"].to_numpy().astype(np.int64)
+    reach = listeners["reach"].to_numpy()
+    days -= days.min() - reach.max(initial=0)
+    lanes *= days.max() + reach.max(initial=0) + 1
+    values, ranks = np.unique(senders["value"].to_numpy(), return_inverse=True)
+    ends = np.searchsorted(values, listeners["low"].to_numpy()), np.searchsorted(values, listeners["high"].to_numpy(), "right")
+    bitmaps = np.frombuffer(b"".join(senders["seen"].to_numpy()), np.uint64).reshape(len(senders), width // 8)
+
+    heard = np.zeros((len(listeners), width // 8), np.uint64)
+    sender_lanes, listener_lanes = lanes[sends], lanes[~sends]
+    spans, first, stop = days[sends], days[~sends] - reach, days[~sends] + reach + 1
+    while (asking := first < stop).any():
+        in_play = np.flatnonzero(np.isin(sender_lanes, listener_lanes[asking]))
+        keys = ((sender_lanes + spans) * len(values) + ranks)[in_play]
+        order = np.argsort(keys)
+        at_first, at_stop = np.flatnonzero(asking & (first % 2 == 1)), np.flatnonzero(asking & (stop % 2 == 1))
+        whose, span = np.append(at_first, at_stop), np.append(first[at_first], stop[at_stop] - 1)
+        runs = (np.searchsorted(keys[order], (listener_lanes[whose] + span) * len(values) + end[whose]) for end in ends)
+        found = _unions_of_runs(bitmaps[in_play[order]], *runs)
+        heard[at_first] |= found[: len(at_first)]
+        heard[at_stop] |= found[len(at_first) :]
+        spans, first, stop = spans // 2, (first + 1) // 2, stop // 2
+    hears = heard.any(axis=1)
+    seen = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), hears.sum(), [None, pa.py_buffer(heard[hears].tobytes())])
+    return listeners.filter(hears).drop_columns("seen").append_column("seen", seen.cast(pa.binary()))
+
+
+def _unions_of_runs(bitmaps: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """Any run of rows is covered by two that overlap and whose length is a power of two."""
+    unions = np.zeros((len(first), bitmaps.shape[1]), np.uint64)
+    for power in range(int((stop - first).max(initial=0)).bit_length()):
+        length = 1 << power
+        if power:
+            bitmaps = bitmaps[: -length // 2] | bitmaps[length // 2 :]
+        fitting = np.flatnonzero((stop - first) >> power == 1)
+        unions[fitting] = bitmaps[first[fitting]] | bitmaps[stop[fitting] - length]
+    return unions

@@ -21,6 +21,7 @@ TIGHT_LIMITS = {
     "TILE_ROWS": 25,
     "SMALL_GROUP": 6,
     "TASK_EDGES": 12,
+    "TASK_BITMAPS": 5,
     "HUB_DEGREE": 8,
     "SLAB_ROWS": 100,
     "LARGE_TABLE_ROWS": 10,
