@@ -28,7 +28,7 @@ from claimweave.llm.words import Words, as_sets
 TOKENS = 128
 
 _PATHS_AT_ONCE = 50_000
-_COLUMNS_AT_ONCE = 4096
+_CELLS_AT_ONCE = 4 << 20
 
 
 def trees_for_recall(recall: float, similarity: float, depth: int) -> int:
@@ -117,9 +117,10 @@ def _intersections(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     common = np.bincount(which) > 1
     rows, columns = owners(sizes)[common[which]], (np.cumsum(common) - 1)[which[common[which]]]
     shared = np.zeros((len(sizes), len(sizes)), np.int64)
-    for first in range(0, total := common.sum(), _COLUMNS_AT_ONCE):
-        inside = columns // _COLUMNS_AT_ONCE == first // _COLUMNS_AT_ONCE
-        incidence = np.zeros((len(sizes), min(total - first, _COLUMNS_AT_ONCE)), np.float32)
+    step = max(_CELLS_AT_ONCE // len(sizes), 1)
+    for first in range(0, total := common.sum(), step):
+        inside = (first <= columns) & (columns < first + step)
+        incidence = np.zeros((len(sizes), min(total - first, step)), np.float32)
         incidence[rows[inside], columns[inside] - first] = 1
         shared += (incidence @ incidence.T).astype(np.int64)
     return shared

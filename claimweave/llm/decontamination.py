@@ -24,6 +24,7 @@ from claimweave.llm.words import ALPHANUMERIC, Words
 from claimweave.operators.joins import lookup
 from claimweave.operators.stages import stage, union_all
 
+WINDOW = 13
 SHARD_BYTES = 4 << 20
 BLOCK_BYTES = 4 << 20
 
@@ -40,7 +41,7 @@ _WORDS_HIT = """aggregate(
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 13, min_percent: int = 5, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_percent: int = 5, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Add to rows with a ``text`` what they share, word for word, with items (``item_id``, ``text``).
 
@@ -143,7 +144,7 @@ def _search_shard(texts: pa.Array, block: _Block, window: int) -> pa.Array:
     needed = block.shortest_matches(window)
     matched = np.zeros(len(symbols), np.int64)
     sightings = [np.empty(0, np.int64)]
-    for found in index.search(block.symbols):
+    for found in index.search(block.symbols, thorough=window):
         found = found.among(needed[found.suffixes] <= found.length)
         different = found.among(np.unique(found.low, return_index=True)[1])
         matched[index.positions(different)] = found.length
@@ -186,7 +187,7 @@ def _longest_in_shards(batches: Iterator[pa.RecordBatch], block: _Block) -> Iter
         symbols, bounds = block.spell(Words.of(shard["text"], ALPHANUMERIC, lower=True))
         index = SuffixArray(symbols)
         length, first = np.zeros((2, len(block.symbols)), np.int64)
-        for found in index.search(block.symbols):
+        for found in index.search(block.symbols, thorough=WINDOW):
             _, examples, kinds = np.unique(found.low, return_index=True, return_inverse=True)
             different = found.among(examples)
             firsts = np.minimum.reduceat(index.positions(different), bounds_of(different.high - different.low)[:-1])

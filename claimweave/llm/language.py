@@ -14,10 +14,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimweave.llm.arrays import bounds_of, owners, ranges, struct_column
 from claimweave.llm.batches import per_text, with_fields
-from claimweave.llm.learning import Adam, softmax
+from claimweave.llm.learning import Adam, draw, softmax
 from claimweave.llm.words import FILLER, text_bytes
 from claimweave.operators.ranking import top_per_group
 
@@ -126,13 +127,13 @@ def train(
     """Learn from rows (``text``, ``lang``); those without a language or without a letter are passed over.
 
     The network is fitted on a bounded sample: for each language, a kilobyte from a random place in
-    each of up to ``excerpts_per_language`` rows, drawn by a hash of the whole row. All languages weigh
+    each of up to ``excerpts_per_language`` rows, drawn at random but reproducibly. All languages weigh
     the same however rare they are. More than ``max_languages`` of them are an error.
     """
     labelled = docs.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
-    drawn = labelled.selectExpr("string(lang) AS lang", "binary(text) AS bytes", f"xxhash64({seed}, *) AS draw")
-    first = f"int(pmod(draw, greatest(length(bytes) - {_EXCERPT_BYTES}, 0) + 1)) + 1"
-    excerpts = drawn.selectExpr("lang", "draw", f"substring(bytes, {first}, {_EXCERPT_BYTES}) AS text")
+    drawn = labelled.select("lang", F.col("text").cast("binary"), draw(docs, seed))
+    first = f"int(pmod(xxhash64(draw), greatest(length(text) - {_EXCERPT_BYTES}, 0) + 1)) + 1"
+    excerpts = drawn.selectExpr("string(lang) AS lang", "draw", f"substring(text, {first}, {_EXCERPT_BYTES}) AS text")
     sample = top_per_group(excerpts, "lang", "draw", excerpts_per_language)
     sample = sample.limit(excerpts_per_language * max_languages + 1).toArrow()
     sample = sample.sort_by([("lang", "ascending"), ("draw", "ascending")])

@@ -5,6 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def draw(rows: DataFrame, seed: int = 0) -> Column:
+    """A reproducible number from 0 to 1 for each row, by its ``text`` and its ``doc_id`` if it has one."""
+    identity = [name for name in ("doc_id", "text") if name in rows.columns]
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / 2**53).alias("draw")
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

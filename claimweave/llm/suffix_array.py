@@ -47,15 +47,22 @@ class SuffixArray:
             self.order[tied], heads = suffixes[by_key], run_heads(keys[by_key])
             compared *= 2
 
-    def search(self, patterns: np.ndarray) -> Iterator[Matches]:
-        """Narrow the ranks of every suffix of ``patterns``, a symbol at a time, for as long as any occurs."""
+    def search(self, patterns: np.ndarray, thorough: int) -> Iterator[Matches]:
+        """Narrow the ranks of every suffix of ``patterns``, a symbol at a time, for as long as any occurs.
+
+        Beyond ``thorough`` symbols, a suffix is given up if it occurs only inside the matches of the one
+        before it. A long quotation is then followed from its start alone.
+        """
         suffixes = np.flatnonzero(patterns != BREAK)
         found = Matches(0, suffixes, np.zeros_like(suffixes), np.full_like(suffixes, len(self.order)))
         while len(found.suffixes):
             wanted = patterns[found.suffixes + found.length]
             low = self._bisect(found.low, found.high, found.length, wanted)
             high = self._bisect(low, found.high, found.length, wanted + 1)
-            found = Matches(found.length + 1, found.suffixes, low, high).among((low < high) & (wanted != BREAK))
+            going_on = (low < high) & (wanted != BREAK)
+            if found.length == thorough:
+                going_on[1:] &= (np.diff(found.suffixes) > 1) | ((high - low)[:-1] < (found.high - found.low)[1:])
+            found = Matches(found.length + 1, found.suffixes, low, high).among(going_on)
             yield found
 
     def positions(self, matches: Matches) -> np.ndarray:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from claimweave.llm.arrays import GOLDEN, distinct, factorize, find, list_column, mix, owners, struct_column
 from claimweave.llm.batches import chunks, per_text
-from claimweave.llm.learning import Adam, sigmoid
+from claimweave.llm.learning import Adam, draw, sigmoid
 from claimweave.llm.words import ALPHANUMERIC, Words, eight_bytes_at
 from claimweave.operators.joins import lookup
 from claimweave.operators.stages import stage
@@ -99,7 +99,7 @@ def train(
 
     The ``max_candidates`` most frequent words and stems of the confirmed rows are counted in all
     unlabelled rows, and the ``max_cues`` most telling become cues. Their weights are fitted on at most
-    ``max_examples`` rows of either kind, drawn by a hash of the whole row. Repeated rows count each
+    ``max_examples`` rows of either kind, drawn at random but reproducibly. Repeated rows count each
     time. If either input is empty, every text scores 0.
     """
     if not 0 <= prior <= 1:
@@ -226,7 +226,7 @@ def _cue_values(texts: pa.Array, cues: np.ndarray) -> pa.Array:
 
 def _sample(rows: DataFrame, size: int, cues: np.ndarray, most: int) -> Examples:
     """The cue values of at most ``most`` of the ``size`` rows."""
-    drawn = rows.select("text", (F.shiftrightunsigned(F.xxhash64("*"), 11) / 2**53).alias("draw"))
+    drawn = rows.select("text", draw(rows))
     values = per_text(partial(_cue_values, cues=cues), "ARRAY<STRUCT<cue: BIGINT, value: DOUBLE>>")
     sample = drawn.where(F.col("draw") < most / size).select("draw", values("text").alias("cells"))
     cells = sample.orderBy("draw").limit(most).toArrow()["cells"].combine_chunks()

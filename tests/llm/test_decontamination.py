@@ -96,6 +96,12 @@ def test_awkward_rows_and_clashing_columns(spark):
     assert bag(remove_contaminated(docs, benchmark).collect()) == bag(clean)
 
 
+def test_a_very_long_item_is_followed_to_its_end(spark):
+    item = " ".join(prose(random.Random(6), 30_000))
+    found = find_contamination(frame(spark, [(1, f"before {item} after")]), spark.createDataFrame([(1, item)], ITEMS))
+    assert [tuple(match) for match in found.first().matches] == [(1, 30_000)]
+
+
 def test_empty_tables(spark):
     assert find_contamination(frame(spark, []), spark.createDataFrame([(1, "a")], ITEMS)).collect() == []
     nothing_to_find = find_contamination(frame(spark, [(1, "a b")]), spark.createDataFrame([], ITEMS))
