@@ -1,4 +1,4 @@
-"""Size bounds that decide how work is cut up. None of them changes an exact result."""
+"""Size bounds that decide how work is cut up. None of them changes a result, save for the rounding of sums."""
 
 # A measured intermediate result up to this size is broadcast; a larger one is shuffled.
 BROADCAST_BYTES = 16 << 20

@@ -101,7 +101,8 @@ def unions_in_range(rows: pa.Table, width: int) -> pa.Table:
     days -= days.min() - reach.max(initial=0)
     lanes *= days.max() + reach.max(initial=0) + 1
     values, ranks = np.unique(senders["value"].to_numpy(), return_inverse=True)
-    ends = np.searchsorted(values, listeners["low"].to_numpy()), np.searchsorted(values, listeners["high"].to_numpy(), "right")
+    low, high = listeners["low"].to_numpy(), listeners["high"].to_numpy()
+    ends = np.searchsorted(values, low), np.searchsorted(values, high, side="right")
     bitmaps = np.frombuffer(b"".join(senders["seen"].to_numpy()), np.uint64).reshape(len(senders), width // 8)
 
     heard = np.zeros((len(listeners), width // 8), np.uint64)
@@ -119,7 +120,7 @@ def unions_in_range(rows: pa.Table, width: int) -> pa.Table:
         heard[at_stop] |= found[len(at_first) :]
         spans, first, stop = spans // 2, (first + 1) // 2, stop // 2
     hears = heard.any(axis=1)
-    seen = pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), hears.sum(), [None, pa.py_buffer(heard[hears].tobytes())])
+    seen = pa.Array.from_buffers(pa.binary(width), hears.sum(), [None, pa.py_buffer(heard[hears].tobytes())])
     return listeners.filter(hears).drop_columns("seen").append_column("seen", seen.cast(pa.binary()))
 
 

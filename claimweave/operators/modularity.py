@@ -73,7 +73,8 @@ def _choices(outward: DataFrame, members: Stage, total: int, sweep: int) -> Data
     gain = f"weight - volume * ((community_volume - IF(is_own, volume, 0)) / {total})"
     tie_break = "IF(is_own, 1, pmod(xxhash64(node, community), 1000003) / 1000003) / 1000"
     # Of two nodes that would move to each other, only the smaller one does.
-    allowed = f"is_own OR {moves('node')} AND (NOT {moves('community')} OR (community_volume, community) > (volume, node))"
+    stays_put = f"NOT {moves('community')} OR (community_volume, community) > (volume, node)"
+    allowed = f"is_own OR {moves('node')} AND ({stays_put})"
     pulls = (
         lookup(outward, members.select("node AS dst", "community"), "dst")
         .selectExpr("node", "volume", "community", "weight", "node = dst AS is_own")

@@ -102,7 +102,8 @@ def _by_segments(names: DataFrame) -> DataFrame:
     return (
         names.selectExpr("*", f"explode(sequence(length(name), length(name) + {MAX_EDITS})) AS full")
         .selectExpr("*", f"explode(sequence(0, {MAX_EDITS})) AS part")
-        .selectExpr("*", f"part * full DIV {MAX_EDITS + 1} AS cut", f"explode(sequence(-{MAX_EDITS}, {MAX_EDITS})) AS shift")
+        .selectExpr("*", f"part * full DIV {MAX_EDITS + 1} AS cut")
+        .selectExpr("*", f"explode(sequence(-{MAX_EDITS}, {MAX_EDITS})) AS shift")
         .where("cut + shift >= 0")
         .selectExpr("contact", "name", f"xxhash64(contact, full, part, {segment}) AS key")
     )

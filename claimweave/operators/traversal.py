@@ -81,8 +81,9 @@ def _counted_step(met: DataFrame, steps_left: int) -> DataFrame:
     """The counts after each row has gone on to its ``dst``, or has stayed if that is null."""
     rest = "coalesce(array_remove(via, dst), via)"
     may_note_node = f"dst IS NOT NULL AND node != root AND size(rest) < {steps_left}"
+    still_needed = f"size(via) <= {steps_left} OR array_contains(via, dst)"
     return (
-        met.where(f"IF(dst IS NULL, size(via) = 0, dst != root AND (size(via) <= {steps_left} OR array_contains(via, dst)))")
+        met.where(f"IF(dst IS NULL, size(via) = 0, dst != root AND ({still_needed}))")
         .selectExpr("*", f"{rest} AS rest")
         .selectExpr(
             "root",
@@ -212,7 +213,8 @@ def totals_by_depth(roots: DataFrame, graph: Graph, values: DataFrame, max_depth
         .groupBy("outlook", "node")
         .agg(*named(detour="min(gap + onward)"))
     )
-    routed = lookup(lookup(own, outlooks.select("root", "outlook"), "root", "left"), beyond, ["outlook", "node"], "left")
+    routed = lookup(own, outlooks.select("root", "outlook"), "root", "left")
+    routed = lookup(routed, beyond, ["outlook", "node"], "left")
     corrections = (
         lookup(routed.where("detour IS NULL OR depth < detour"), values, "node")
         .selectExpr("root", "stack(2, depth, 1, detour, -1) AS (depth, sign)", *columns)

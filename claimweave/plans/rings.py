@@ -55,7 +55,8 @@ def discover_rings_from_evidence(spark: SparkSession, source: Source, output: Wa
     Table ``evidence_rings`` gets each member claim's ``fraud_ring_id``.
     """
     data = open_dataset(spark, source)
-    claims = stage(data.claims(*rules.RULE_COLUMNS, "is_fraud").join(data.holders("address", "phone"), "policyholder_id"))
+    holders = data.holders("address", "phone")
+    claims = stage(data.claims(*rules.RULE_COLUMNS, "is_fraud").join(holders, "policyholder_id"))
     graph = Graph(evidence_edges(claims, data.table("holder_ties"), data.table("claim_services")))
     rings = stage(
         _rings(

@@ -86,7 +86,7 @@ def core_count(spark: SparkSession) -> int:
 def side_by_side[T, R](spark: SparkSession, action: Callable[[T], R], items: Collection[T]) -> list[R]:
     """Run a few independent Spark actions at once, so that small ones do not idle the cluster."""
     in_session = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(items)) as pool:
+    with job_settings(spark), ThreadPoolExecutor(len(items)) as pool:
         return [run.result() for run in [pool.submit(in_session(action), item) for item in items]]
 
 

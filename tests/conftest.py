@@ -60,7 +60,7 @@ class Folders(dict):
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> Folders:
     """Scenario "tight" is the awkward data under :data:`TIGHT_LIMITS`, and "tight endless" likewise."""
-    built = {"awkward": samples.awkward(), "endless": samples.endless(), "example": samples.worked_example(), "empty": {}}
+    built = dict(awkward=samples.awkward(), endless=samples.endless(), example=samples.worked_example(), empty={})
     written = {name: samples.write_tables(tmp_path_factory.mktemp(name), tables) for name, tables in built.items()}
     return Folders(written | {"tight": written["awkward"], "tight endless": written["endless"]})
 

@@ -129,13 +129,15 @@ def endless() -> Tables:
     for group, odd_amounts in enumerate(([math.inf], [-math.inf], [math.nan], [math.inf, -math.inf])):
         ids = [f"C{group}-{number}" for number in range(14)]
         amounts = [100.0, 200.0, *odd_amounts, *[50.0] * 11]
+        shared = {"policyholder_id": f"H{group}", "claim_type": f"T{group}"}
         claims += [
-            linked_claim(claim_id, amount, number % 2 == 0) | {"policyholder_id": f"H{group}", "claim_type": f"T{group}"}
+            linked_claim(claim_id, amount, number % 2 == 0) | shared
             for number, (claim_id, amount) in enumerate(zip(ids, amounts))
         ]
         links += [(hub, leaf) for hub in ids[:2] for leaf in ids[2:]]
     # The same kind of claim, but out of reach of the odd amounts.
-    claims += [linked_claim(f"far-{number}", 900.0, True) | {"policyholder_id": "H9", "claim_type": "T0"} for number in (1, 2)]
+    apart = {"policyholder_id": "H9", "claim_type": "T0"}
+    claims += [linked_claim(f"far-{number}", 900.0, True) | apart for number in (1, 2)]
     holders = [{"policyholder_id": f"H{number}", "address": f"{number} Far Rd"} for number in range(10)]
     return {"claims": claims, "policyholders": holders, "claim_relationships": links_between(links)}
 

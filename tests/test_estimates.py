@@ -16,7 +16,11 @@ from claimweave.plans.relationships import approx_rule_pair_volume
 from claimweave.plans.reports import approx_amount_quantiles
 from claimweave.plans.rings import approx_ring_diameters
 from claimweave.plans.rings_sql import HIGH_RISK_RINGS
-from claimweave.plans.rule_networks import discover_fraud_networks_ondemand, networks_by_depth, ondemand_two_step_networks
+from claimweave.plans.rule_networks import (
+    discover_fraud_networks_ondemand,
+    networks_by_depth,
+    ondemand_two_step_networks,
+)
 from claimweave.plans.rule_networks_sql import RULE_STEPS
 from tests import brute
 from tests.compare import assert_same_rows, query, rows_of, runs

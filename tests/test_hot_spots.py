@@ -16,7 +16,8 @@ from tests.compare import assert_same_rows
 def test_paths_in_a_clique_are_counted_without_listing_them(spark, tmp_path):
     ids = [f"C{number:02d}" for number in range(40)]
     claims = [samples.linked_claim(claim_id, 2.0, claim_id < "C04") for claim_id in ids]
-    folder = samples.write_tables(tmp_path, {"claims": claims, "claim_relationships": samples.links_between(combinations(ids, 2))})
+    links = samples.links_between(combinations(ids, 2))
+    folder = samples.write_tables(tmp_path, {"claims": claims, "claim_relationships": links})
     to_another = sum(perm(38, between) for between in range(5))
     networks = [(root, 40, 2.0 * (1 + 39 * to_another), 1 + 3 * to_another, 5, ids) for root in ids[:4]]
     assert_same_rows(link_networks.discover_fraud_networks(spark, folder), networks)
@@ -25,8 +26,8 @@ def test_paths_in_a_clique_are_counted_without_listing_them(spark, tmp_path):
 
 
 def test_many_roots_between_two_hubs_share_both(spark, tmp_path):
-    count = 10_000
-    claims = [samples.linked_claim(f"{kind}{n}", 1.0, kind == "root") for kind in ("root", "a", "b") for n in range(count)]
+    count, kinds = 10_000, ("root", "a", "b")
+    claims = [samples.linked_claim(f"{kind}{n}", 1.0, kind == "root") for kind in kinds for n in range(count)]
     links = [(f"{hub}0", f"{kind}{n}") for hub in "ab" for kind in ("root", hub) for n in range(count)]
     folder = samples.write_tables(tmp_path, {"claims": claims, "claim_relationships": samples.links_between(links)})
     exposure = link_networks.fraud_network_exposure(spark, folder, max_depth=3)

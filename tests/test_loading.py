@@ -11,8 +11,16 @@ from statistics import fmean, stdev
 
 import pytest
 
-from claimweave import Warehouse, cli
-from claimweave.plans import link_networks_sql, loading, loading_sql, quality, quality_sql
+from claimweave import Dataset, Warehouse, cli
+from claimweave.plans import (
+    link_networks_sql,
+    loading,
+    loading_sql,
+    quality,
+    quality_sql,
+    relationships,
+    relationships_sql,
+)
 from claimweave.plans.link_networks import fraud_network_nodes
 from claimweave.sources import batches, synthetic
 from tests import samples
@@ -146,7 +154,7 @@ def test_schemas_outlive_their_process(spark, folders, monkeypatch, capsys):
     assert appended.where("object_name = 'policyholders'").first().row_count == 14
 
     write, written = batches._write_batches, []
-    monkeypatch.setattr(batches, "_write_batches", lambda *arguments: written.extend(arguments[-1]) or write(*arguments))
+    monkeypatch.setattr(batches, "_write_batches", lambda *given: written.extend(given[-1]) or write(*given))
     loading.append_claim_batches(spark, source, 4, 1, output := Warehouse(spark, "loaded"))
     assert written == [1, 2]
     assert_matches_statement(output.read("claims").drop("load_batch"), source, "FROM claims")
@@ -170,6 +178,17 @@ def test_merging_updates_in_any_order_and_again_gives_the_same_table(spark, fold
     assert_matches_statement(merged, folders["awkward"], quality_sql.MERGE_CLAIM_UPDATES)
 
 
+def test_refreshed_links_equal_a_rebuild_however_the_updates_are_split(spark, folders, tmp_path):
+    tables, table_dir = samples.awkward(), str(tmp_path / "links")
+    early = sorted(tables["claim_updates"], key=lambda update: update["sent_at"])[:60]
+    for source in (samples.write_tables(tmp_path / "early", tables | {"claim_updates": early}), folders["awkward"]):
+        changes = relationships.refresh_claim_relationships(spark, source, table_dir=table_dir)
+    assert_matches_statement(changes, source, relationships_sql.REFRESH_CLAIM_RELATIONSHIPS)
+    merged = Dataset.from_folder(spark, source).with_table("claims", quality.merge_claim_updates(spark, source))
+    rebuilt = relationships.build_claim_relationships(spark, merged)
+    assert_same_rows(relationships.current_rule_links(spark, table_dir), rows_of(rebuilt))
+
+
 def test_membership_table_keeps_finished_depths_when_it_goes_on(spark, folders, tmp_path):
     fraud_network_nodes(spark, folders["awkward"], max_depth=2, table_dir=str(tmp_path))
     finished = set(tmp_path.iterdir())
