@@ -35,7 +35,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: Folder) -> DataFrame:
     """Cut the passages that a lower id has too, and correct ``n_chars``. A document that loses every word goes."""
     others = F.struct(*(identifier(name) for name in docs.columns if name != "text"))
-    cut = remove_repeats(docs.select("doc_id", "text", others.alias("row"))).where("n_removed = 0 OR n_removed < n_words")
+    cut = remove_repeats(docs.select("doc_id", "text", others.alias("row")))
+    cut = cut.where("n_removed = 0 OR n_removed < n_words")
     changed = {"text": F.col("text"), "n_chars": F.expr("IF(n_removed = 0, row.n_chars, char_length(text))")}
     return cut.select(*(changed.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
 
