@@ -79,6 +79,7 @@ def descend(batches: Iterator[pa.RecordBatch], similarity: float, levels: int) -
     child on average, and less similar ones part.
     """
     for batch in batches:
+        others = batch.drop_columns(["tokens", "nodes"])
         tokens = binary_values(batch["tokens"], np.uint16)[0].reshape(-1, TOKENS)
         starts = batch["nodes"].flatten().to_numpy().view(np.uint64)
         start_rows = owners(batch["nodes"].value_lengths().to_numpy())
@@ -89,7 +90,7 @@ def descend(batches: Iterator[pa.RecordBatch], similarity: float, levels: int) -
                 rows = np.repeat(rows, counts)
                 choices = mix(np.repeat(nodes, counts) + ranges(1, counts).view(np.uint64) * GOLDEN)
                 nodes = mix(choices ^ tokens[rows, choices % TOKENS])
-            yield batch.drop_columns(["tokens", "nodes"]).take(rows).append_column("node", pa.array(nodes.view(np.int64)))
+            yield others.take(rows).append_column("node", pa.array(nodes.view(np.int64)))
 
 
 def link_tiles(seats: pa.Table, width: int, percent: int) -> pa.Table:
@@ -97,7 +98,7 @@ def link_tiles(seats: pa.Table, width: int, percent: int) -> pa.Table:
 
     Returns rows (``src``, ``dst``) that connect what is linked: fewer than the tile has members.
     """
-    seats = seats.sort_by("tile")
+    seats = seats.group_by(["tile", "doc_id", "text"], use_threads=False).aggregate([]).sort_by("tile")
     parts = [shingle_sets(seats["text"][rows], width) for rows in chunk_slices(seats["text"])]
     shingles = np.concatenate([values for values, _ in parts])
     sizes = np.concatenate([np.diff(bounds) for _, bounds in parts])

@@ -55,7 +55,8 @@ def find_contamination(
     A null or empty text has no words and is clean, as is everything if the benchmark has no words.
     Repeated documents get equal results. Repeated items count once, and an item without an id hits
     words but is not listed. The benchmark is taken in blocks of about ``block_bytes``, with one pass
-    over the documents for each.
+    over the documents for each. Documents and items of any length are searched whole. Other columns are
+    kept unless they have the names above, and no rows give no rows.
     """
     if window < 1:
         raise ValueError("window must be positive")
@@ -214,6 +215,6 @@ def _with_further_findings(found: DataFrame, further: DataFrame) -> DataFrame:
     merged = joined.withColumns(
         {name: F.expr(f"coalesce(array_union({name}, {more}.{name}), {name})") for name in ("matches", "item_ids")}
     )
-    inside = "other != match AND other.start <= match.start AND other.start + other.length >= match.start + match.length"
-    maximal = F.expr(f"sort_array(filter(matches, match -> NOT exists(matches, other -> {inside})))")
+    inside = "other != own AND other.start <= own.start AND other.start + other.length >= own.start + own.length"
+    maximal = F.expr(f"sort_array(filter(matches, own -> NOT exists(matches, other -> {inside})))")
     return merged.withColumn("matches", maximal).drop(key, more)

@@ -26,13 +26,22 @@ _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 # Siblings of these kinds are one node, since their number varies from page to page.
 _RUNNING_TEXT = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre figcaption caption".split())
 _FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog".split())
-_CONTAINERS = frozenset("div section article main ul ol dl table tr td th figure address details summary center".split())
+_CONTAINERS = frozenset(
+    "div section article main ul ol dl table tr td th figure address details summary center".split()
+)
 _BLOCKS = _RUNNING_TEXT | _FURNITURE_TAGS | _CONTAINERS
 _CONTROLS = frozenset("button select svg object canvas audio video".split())
 _WITHOUT_CONTENT = frozenset("html head body area base col embed img input link meta param source track wbr".split())
 
 # The open elements that the start of a block closes, besides a paragraph.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Words in class names, ids and roles that commonly mark what surrounds an article.
 _FURNITURE_WORDS = frozenset(

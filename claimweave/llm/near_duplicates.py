@@ -71,7 +71,8 @@ class ChosenPathJoin:
 
         The component is the smallest id that links lead to, and the row of that id is kept. Rows that
         share an id are one document with several texts, and so share a component. A row without an id
-        has no component and is kept. Other columns are ignored.
+        has no component and is kept. Texts of any length are compared whole. Other columns are ignored,
+        and no rows give no rows.
         """
         sizes, components = self._search(docs)
         return lookup(sizes, components, "doc_id", "left").selectExpr(

@@ -31,8 +31,8 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, max_length: int = 20
     of the input within a bucket. Tokens are stored once and never shuffled.
 
     Every document ends in the vocabulary's end id, so a null or empty text gives one sequence of
-    length 1. Repeated rows and rows without an id are packed like any other. Other columns are
-    ignored, and no rows give no rows.
+    length 1, and a very long one as many of ``max_length`` as it fills. Repeated rows and rows without
+    an id are packed like any other. Other columns are ignored, and no rows give no rows.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"max_length must be a power of two, not {max_length}")

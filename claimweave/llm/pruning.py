@@ -51,7 +51,8 @@ class _Tree:
             articles > 0 or count > 0 and 2 * chars > self.chars[0]
             for articles, count, chars in zip(self._summed_up(titled), headlines, self.chars)
         ]
-        self.furniture = self._handed_down([node.role == FURNITURE and not held for node, held in zip(nodes, holds_story)])
+        declared = [node.role == FURNITURE and not held for node, held in zip(nodes, holds_story)]
+        self.furniture = self._handed_down(declared)
         self.in_titled_article = self._handed_down(titled)
         # The importance of each node's own text: its content importance, less the share that is links.
         self.own = [
@@ -74,7 +75,8 @@ class _Tree:
         """The node with the most important text; one inside an article with a headline, if there is such."""
         anywhere = not any(self.in_titled_article)
         able = [at for at, own in enumerate(self.own) if own > 0 and (anywhere or self.in_titled_article[at])]
-        return max(able, key=lambda at: (self.nodes[at].role != HEADLINE, self.own[at] * self.nodes[at].chars), default=None)
+        worth = [(node.role != HEADLINE, own * node.chars) for node, own in zip(self.nodes, self.own)]
+        return max(able, key=worth.__getitem__, default=None)
 
     def article_around(self, main: int, floor: float) -> tuple[int, int]:
         """The branch that is the article, and its headline (-1 if it has none).

@@ -31,9 +31,8 @@ def packed_sequences(spark: SparkSession, folder: Folder) -> DataFrame:
 
 def describe_pieces(sequences: DataFrame) -> DataFrame:
     """Packed sequences with a checksum of their ids. A piece is a whole sequence, so its offset there is 0."""
-    return sequences.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "0L AS offset", "bucket", "ids"
-    )
+    in_document = ("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    return sequences.selectExpr(*in_document, "sequence_id", "0L AS offset", "bucket", "ids")
 
 
 def toxicity_model(spark: SparkSession, folder: Folder) -> toxicity.ToxicityModel:

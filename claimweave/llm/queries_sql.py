@@ -8,6 +8,13 @@ _LOWER = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.as
 _SPACED = r"'[^\x20\x09-\x0D]+'"
 _ALPHANUMERIC = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
 
+
+def _runs(width: str) -> str:
+    """A row for each run of ``width`` consecutive ``words``, as one string."""
+    starts = f"generate_series(1, len(words) - {width} + 1)"
+    return f"unnest([array_to_string(words[i:i + {width} - 1], ' ') FOR i IN {starts}])"
+
+
 # DuckDB has no crc32 of its own; register zlib's under that name first.
 UNIGRAM_SCORES = f"""
 WITH tokens AS (
@@ -27,8 +34,7 @@ NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all({_LOWER}, {_SPACED}) AS words FROM documents
 ), shingles AS MATERIALIZED (
-    SELECT DISTINCT doc_id,
-           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
+    SELECT DISTINCT doc_id, {_runs("least(len(words), 5)")} AS shingle
     FROM split WHERE len(words) > 0
 ), sizes AS MATERIALIZED (
     SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
@@ -55,12 +61,10 @@ WITH docs AS MATERIALIZED (
     SELECT DISTINCT item_id, regexp_extract_all({_LOWER}, {_ALPHANUMERIC}) AS words, least(len(words), 13) AS width
     FROM benchmark WHERE len(words) > 0
 ), item_windows AS (
-    SELECT item_id, width, unnest(generate_series(1, len(words) - width + 1)) AS item_start,
-           unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN generate_series(1, len(words) - width + 1)]) AS run
+    SELECT item_id, width, unnest(generate_series(1, len(words) - width + 1)) AS item_start, {_runs("width")} AS run
     FROM items
 ), doc_windows AS (
-    SELECT doc_id, unnest(generate_series(1, len(words) - width + 1)) AS start,
-           unnest([array_to_string(words[i:i + width - 1], ' ') FOR i IN generate_series(1, len(words) - width + 1)]) AS run
+    SELECT doc_id, unnest(generate_series(1, len(words) - width + 1)) AS start, {_runs("width")} AS run
     FROM docs, (SELECT DISTINCT width FROM items)
 ), hits AS MATERIALIZED (
     SELECT *, start - row_number() OVER (PARTITION BY doc_id, item_id, start - item_start ORDER BY start) AS stretch
@@ -70,7 +74,8 @@ WITH docs AS MATERIALIZED (
     FROM (SELECT doc_id, item_id, unnest(range(start, start + width)) AS word FROM hits) GROUP BY doc_id
 ), longest AS (
     SELECT doc_id, max(length) AS length
-    FROM (SELECT doc_id, count(*) + max(width) - 1 AS length FROM hits GROUP BY doc_id, item_id, start - item_start, stretch)
+    FROM (SELECT doc_id, count(*) + max(width) - 1 AS length
+          FROM hits GROUP BY doc_id, item_id, start - item_start, stretch)
     GROUP BY doc_id
 )
 SELECT doc_id, len(words) AS n_words, coalesce(words_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,
@@ -83,8 +88,7 @@ REPEATED_PASSAGES = f"""
 WITH docs AS MATERIALIZED (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), {_SPACED}) AS words FROM documents
 ), windows AS (
-    SELECT doc_id, unnest(generate_series(1, len(words) - 12)) AS start,
-           unnest([array_to_string(words[i:i + 12], ' ') FOR i IN generate_series(1, len(words) - 12)]) AS run
+    SELECT doc_id, unnest(generate_series(1, len(words) - 12)) AS start, {_runs("13")} AS run
     FROM docs
 ), removed AS (
     SELECT doc_id, unnest(range(start, start + 13)) AS place

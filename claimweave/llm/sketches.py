@@ -36,7 +36,11 @@ def sketch(text: Column | str, scale: int = SCALE, width: int = 5) -> Column:
 
 
 def with_sketches(docs: DataFrame, scale: int = SCALE, width: int = 5) -> DataFrame:
-    """Add the :func:`sketch` of each ``text`` as ``sketch``. Equal texts get equal sketches."""
+    """Add the :func:`sketch` of each ``text`` as ``sketch``.
+
+    Equal texts, and so repeated rows, get equal sketches; a sketch grows with its text without any cap.
+    Other columns are kept unless one has that name, and no rows give no rows.
+    """
     return docs.withColumn("sketch", sketch("text", scale, width))
 
 

@@ -51,14 +51,16 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     by line feeds. A branch goes if its importance is below ``threshold`` times that of the main text.
 
     A page that is null, empty or all furniture gets an empty text. A page without a host in its URL is
-    judged by itself. Equal pages of one host count once and get equal texts. Other columns are kept.
+    judged by itself. Equal pages of one host count once and get equal texts. Pages of any length or depth
+    are read whole. Other columns are kept unless they have these two names, and no rows give no rows.
     """
     with freeing_shuffles(pages.sparkSession):
         nodes = _page_nodes(pages)
         rated = lookup(nodes.drop("site", "layout", "blocks"), stage(_rate(nodes).drop("site", "pages")), "node")
         in_order = F.expr(f"sort_array(collect_list(struct(place, {', '.join(RatedNode._fields)})))")
         decide = F.arrow_udf(lambda rated_pages: _decide(rated_pages, threshold), "BINARY")
-        decisions = stage(rated.groupBy("page").agg(in_order.alias("nodes")).select("page", decide("nodes").alias("kept")))
+        by_page = rated.groupBy("page").agg(in_order.alias("nodes"))
+        decisions = stage(by_page.select("page", decide("nodes").alias("kept")))
     page = unused_name(pages)
     keyed = pages.withColumn(page, _page_key())
     decided = lookup(keyed, decisions.select(f"page AS {page}", f"kept AS {page}_kept"), page, "left")
@@ -77,7 +79,8 @@ def _page_key() -> Column:
 
 def _page_nodes(pages: DataFrame) -> DataFrame:
     """The nodes of all different pages, read from stored outlines that hold no text."""
-    outlines = pages.select(_page_key().alias("page"), *named(host=_HOST), per_text(_outlines, _OUTLINE)("html").alias("nodes"))
+    outline = per_text(_outlines, _OUTLINE)("html")
+    outlines = pages.select(_page_key().alias("page"), *named(host=_HOST), outline.alias("nodes"))
     return (
         stage(outlines.dropDuplicates(["page"]))
         .frame.selectExpr("page", "coalesce(nullif(host, ''), hex(page)) AS site", "posexplode(nodes) AS (place, node)")
@@ -89,8 +92,8 @@ def _page_nodes(pages: DataFrame) -> DataFrame:
 def _rate(nodes: DataFrame) -> DataFrame:
     """Count on how many pages each layout and each block of a node occurs, and turn that into entropies."""
     uses = (
-        nodes.selectExpr("site", "node", "place = 0 AS is_root", "posexplode(array_prepend(blocks, layout)) AS (at, value)")
-        .groupBy("site", "node", "is_root", *named(is_layout="at = 0"), "value")
+        nodes.selectExpr("site", "node", "place", "posexplode(array_prepend(blocks, layout)) AS (at, value)")
+        .groupBy("site", "node", *named(is_root="place = 0", is_layout="at = 0"), "value")
         .agg(*named(n="count(*)"))
     )
     length = f"(value & {_LENGTH_MASK})"
@@ -155,6 +158,5 @@ def _render(htmls: pa.Array, decisions: pa.Array) -> pa.Array:
     def text(html: str | None, kept: bytes) -> str:
         return "\n".join(block.text for block in Page(html).blocks if kept[block.node])
 
-    return pa.concat_arrays(
-        [pa.array(map(text, htmls[rows].to_pylist(), decisions[rows].to_pylist()), pa.string()) for rows in chunk_slices(htmls)]
-    )
+    texts = (map(text, htmls[rows].to_pylist(), decisions[rows].to_pylist()) for rows in chunk_slices(htmls))
+    return pa.concat_arrays([pa.array(chunk, pa.string()) for chunk in texts])

@@ -157,6 +157,7 @@ def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
     """How the tokenizer spells each cased letter of one or two bytes that it normalises to one letter."""
     spellings = {}
     for letter in map(chr, range(0x800)):
-        if unicodedata.category(letter) in ("Ll", "Lu") and len(small := tokenizer.normalizer.normalize_str(letter)) == 1:
+        small = tokenizer.normalizer.normalize_str(letter)
+        if unicodedata.category(letter) in ("Ll", "Lu") and len(small) == 1:
             ((spellings[ord(letter)], _),) = tokenizer.pre_tokenizer.pre_tokenize_str(small)
     return spellings

@@ -74,7 +74,8 @@ class ToxicityModel:
         """Add ``score``, from 0 to 1 for how toxic the whole ``text`` is, and ``predicted``: 1 from 0.5 up.
 
         Nothing but the text is read, so equal texts get equal scores. A null or empty text gets the
-        score of a text without cues.
+        score of a text without cues, and length alone changes no score. Other columns are kept unless
+        they have these names, and no rows give no rows.
         """
         scored = docs.withColumn("score", per_text(self.chances, "DOUBLE")("text"))
         return scored.withColumn("predicted", F.expr("int(score >= 0.5)"))
@@ -221,7 +222,8 @@ def _choose_cues(
 
 def _cue_values(texts: pa.Array, cues: np.ndarray) -> pa.Array:
     found = _Vocabulary(texts).examples(cues)
-    return list_column(struct_column(cue=found.cue, value=found.value), np.searchsorted(found.text, range(len(texts) + 1)))
+    bounds = np.searchsorted(found.text, range(len(texts) + 1))
+    return list_column(struct_column(cue=found.cue, value=found.value), bounds)
 
 
 def _sample(rows: DataFrame, size: int, cues: np.ndarray, most: int) -> Examples:

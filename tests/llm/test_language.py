@@ -32,7 +32,8 @@ def test_unseen_texts_of_common_and_rare_languages(spark, model):
     draws = random.Random(2)
     rows = [(speak(draws, lang, count), lang) for lang in SYLLABLES for count in range(3, 100, 4)]
     assert model.languages == sorted(SYLLABLES)
-    assert [row.lang_pred for row in model.identify(spark.createDataFrame(rows, LABELLED)).collect()] == [row[1] for row in rows]
+    found = model.identify(spark.createDataFrame(rows, LABELLED)).collect()
+    assert [row.lang_pred for row in found] == [lang for _, lang in rows]
 
 
 def test_the_whole_text_votes(spark, model):

@@ -53,13 +53,22 @@ def test_awkward_rows_when_nothing_may_be_broadcast(spark, tight_limits):
 
 
 def test_one_row_of_each_group_stays_as_it_was(spark):
-    rows = [(4, "same text"), (4, "same text"), (4, "other"), (6, "SAME\ttext"), (7, None), (8, ""), (None, "same text")]
+    rows = [(4, "same text"), (4, "same text"), (4, "other"), (6, "SAME\ttext"), (7, None), (8, "")]
+    rows.append((None, "same text"))
     docs = frame(spark, rows, clashing=True)
     kept = ChosenPathJoin().deduplicate(docs)
     assert kept.columns == docs.columns
     assert bag(kept.collect()) == bag(docs.collect()[at] for at in (0, 2, 4, 5, 6))
 
 
+def test_a_row_repeated_thousands_of_times_is_compared_once():
+    words = prose(random.Random(1), 50)
+    seats = [{"tile": 1, "doc_id": 7, "text": " ".join(words)}] * 50_000
+    seats.append({"tile": 1, "doc_id": 8, "text": " ".join(words[1:])})
+    (link,) = chosen_paths.link_tiles(pa.Table.from_pylist(seats), width=5, percent=75).to_pylist()
+    assert set(link.values()) == {7, 8}
+
+
 def test_no_documents_give_no_rows(spark):
     assert ChosenPathJoin().groups(frame(spark, [])).collect() == []
 

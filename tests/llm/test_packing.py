@@ -23,7 +23,8 @@ def test_every_id_lies_in_exactly_one_sequence(spark, vocabulary, plain_ids):
             length = min(2 ** ((len(ids) - start).bit_length() - 1), 64)
             expected[doc_id, start, length, len(ids), np.array(ids[start : start + length], "<u4").tobytes()] += 1
             start += length
-    packed = pack_documents(frame(spark, rows, clashing=True), vocabulary, max_length=64).orderBy("sequence_id").collect()
+    packed = pack_documents(frame(spark, rows, clashing=True), vocabulary, max_length=64)
+    packed = packed.orderBy("sequence_id").collect()
     assert Counter((row.doc_id, row.start, row.length, row.doc_tokens, bytes(row.ids)) for row in packed) == expected
     assert [row.sequence_id for row in packed] == list(range(len(packed)))
     assert [2**row.bucket for row in packed] == sorted(row.length for row in packed)

@@ -69,13 +69,15 @@ def test_pieces_have_the_checksums_of_their_ids(spark, corpus_folder, database,
     sequences = list(read_sequences(str(tmp_path / "shards")))
     assert sum(piece.length for piece in index) == total
     for piece in index:
-        assert (sequences[piece.slot][piece.offset :][: piece.length] == ids[piece.doc_id][piece.start :][: piece.length]).all()
+        stored = sequences[piece.slot][piece.offset :][: piece.length]
+        assert (stored == ids[piece.doc_id][piece.start :][: piece.length]).all()
 
 
 def test_page_texts_are_the_blocks_of_the_article_elements(spark, corpus_folder, database):
     expected = []
     for page_id, url, page in database.table("pages").fetchall():
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)))
+        plain = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
+        text = "\n".join(filter(None, plain))
         expected.append((page_id, url, text, len(text)))
     assert bag(queries.page_texts(spark, corpus_folder).collect()) == bag(expected)

@@ -32,7 +32,8 @@ def test_at_full_scale_the_estimates_are_exact(spark, book):
 def test_a_short_text_is_found_in_a_very_long_one(spark, book):
     other = prose(random.Random(4), 2_000)
     pairs = [(" ".join(book[500 : 500 + quoted] + other[quoted:]), " ".join(book)) for quoted in (0, 1_000, 2_000)]
-    rows = sketched(spark, pairs).select(containment(FIRST, SECOND), resemblance(FIRST, SECOND), F.size(SECOND)).collect()
+    figures = containment(FIRST, SECOND), resemblance(FIRST, SECOND), F.size(SECOND)
+    rows = sketched(spark, pairs).select(*figures).collect()
     assert [row[0] for row in rows] == [0, pytest.approx(0.5, abs=0.1), 1]
     assert all(row[1] < 0.03 and row[2] == pytest.approx(len(book) / sketches.SCALE, rel=0.03) for row in rows)
 
@@ -50,7 +51,8 @@ def test_merging_and_coarsening_equal_sketching_anew(spark, book):
 def test_containment_in_a_whole_collection(spark, book):
     chapters = [(at, " ".join(book[at : at + 1_004])) for at in range(0, 3_000, 1_000)]
     parts = [(1, " ".join(book[500:2_500])), (2, " ".join(book[5_000:6_000])), (3, None)]
-    found = sketches.containment_in_collection(*(sketches.with_sketches(frame(spark, rows)) for rows in (parts, chapters)))
+    both = (sketches.with_sketches(frame(spark, rows)) for rows in (parts, chapters))
+    found = sketches.containment_in_collection(*both)
     assert dict(found.collect()) == {1: 1.0, 2: 0.0, 3: None}
 
 

@@ -26,7 +26,8 @@ DECLARED = """<!DOCTYPE html><head><title>{title}</title><script>var p = "</p><p
 TABLE = """<table><tr><td><a href=a>{teaser}</a><td><h1>{title}</h1>{body}<tr><td>{terms}</table>"""
 
 ODD_PAGES = [
-    ("http://lone.example/", "<p>A &amp; B&nbsp;&lt;p&gt; &#x1F600;\n <b>bo</b>ld<br>on<p>1 < 2</i>", "A & B <p> 😀 bold on\n1 < 2"),
+    ("http://coded.example/", "<p>A &amp; B&nbsp;&lt;p&gt;\n &#x1F600;", "A & B <p> 😀"),
+    ("http://sloppy.example/", "<p><b>bo</b>ld<br>on<p>1 < 2</i>", "bold on\n1 < 2"),
     ("http://void.example/1", None, ""),
     ("http://void.example/2", "", ""),
     ("http://void.example/3", "<nav>Home</nav><div>Buy now</div><article><h1></h1></article>", ""),
@@ -34,7 +35,7 @@ ODD_PAGES = [
     ("", "<p>No address</p><p>either</p>", "No address\neither"),
     ("http://deep.example/", "<div>" * 5_000 + "deep down", "deep down"),
     ("http://long.example/", "<p>word " * 100_000, "\n".join(["word"] * 100_000)),
-    *((f"http://mirror.example/{n}", f"<!--{n}--><h1>Same</h1><p>on every page", "Same\non every page") for n in range(20)),
+    *((f"http://mirror.example/{n}", f"<!--{n}--><h1>Same</h1><p>always", "Same\nalways") for n in range(20)),
 ]
 
 
@@ -54,7 +55,8 @@ def site(host, template, count):
 
 def all_pages():
     opaque = list(site("opaque.example", OPAQUE, 12))
-    others = [*site("declared.example", DECLARED, 6), *site("single.example", DECLARED, 1), *site("old.example", TABLE, 3)]
+    others = [*site("declared.example", DECLARED, 6), *site("single.example", DECLARED, 1)]
+    others += site("old.example", TABLE, 3)
     return [*opaque, *[opaque[0]] * 30, *others, *ODD_PAGES]
 
 
@@ -69,11 +71,12 @@ def test_every_page_gives_its_article(request, spark, limits):
 
 
 def test_importances_follow_from_the_entropies(spark):
-    pages = [(f"//Site.example:80/{n}", f"<div>fixed</div><div>{f'<p>text {n}' * (1 + n % 3)}</div>", None) for n in range(3)]
+    pages = [(f"//Site.example:80/{n}", f"<div>fixed</div><div>{f'<p>text {n}' * n}</div>", None) for n in (1, 2, 3)]
     nodes = site_style_trees(spark.createDataFrame(pages, PAGES)).orderBy("content", "presentation").collect()
     spread = pytest.approx(0.7925, abs=1e-4)  # log 3 to base 4
     assert {(node.site, node.pages) for node in nodes} == {("site.example", 3)}
-    assert [(1 - node.content, round(node.presentation, 6)) for node in nodes] == [(spread, 0), (0, 0), (0, 0), (0, spread)]
+    entropies = [(1 - node.content, round(node.presentation, 6)) for node in nodes]
+    assert entropies == [(spread, 0), (0, 0), (0, 0), (0, spread)]
 
 
 def test_no_pages_give_no_rows(spark):

@@ -46,7 +46,9 @@ def test_awkward_rows_are_clean_and_stay_as_they_were(spark, model):
     assert bag(model.remove_toxic(docs).collect()) == bag(docs.collect())
 
 
-@pytest.mark.parametrize("rows, labels", [([], []), ([(1, "a")], [(1, 0)]), ([(1, None), (2, ""), (3, "")], [(1, 1), (2, 0), (3, 0)])])
+@pytest.mark.parametrize(
+    "rows, labels", [([], []), ([(1, "a")], [(1, 0)]), ([(1, None), (2, ""), (3, "")], [(1, 1), (2, 0), (3, 0)])]
+)
 def test_with_nothing_to_learn_nothing_is_toxic(spark, rows, labels):
     model = toxicity.train_from_labels(frame(spark, rows), spark.createDataFrame(labels, LABELS))
     assert [row.predicted for row in model.score(frame(spark, rows)).collect()] == [0] * len(rows)

@@ -75,7 +75,8 @@ def test_reading_resumes_at_any_slot(written, slot):
 
 
 def test_the_bytes_do_not_depend_on_the_input_layout(spark, vocabulary, written, tmp_path):
-    write_shards(frame(spark, awkward()[::-1]).repartition(5), vocabulary, str(tmp_path / "out"), **OPTIONS | {"waves": 1})
+    rearranged = frame(spark, awkward()[::-1]).repartition(5)
+    write_shards(rearranged, vocabulary, str(tmp_path / "out"), **OPTIONS | {"waves": 1})
     assert shard_bytes(tmp_path / "out") == shard_bytes(written[0])
 
 

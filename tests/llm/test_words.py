@@ -14,7 +14,8 @@ from claimweave.llm.words import ALPHANUMERIC, NOT_SPACE, Words, as_sets
 from tests.llm.corpus import lower, shingle_set
 
 PIECES = [*" \t\n\x0b\x00\x1c\x85\xa0 .,'!=<|>aAsJ7éÉßİΣǅµ̸́̌日😀", "'ll", "longerword", "<|endoftext|>"]
-TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PIECES), max_size=40).map("".join) | st.text(), min_size=1, max_size=6)
+TRICKY = st.lists(st.sampled_from(PIECES), max_size=40).map("".join)
+TEXTS = st.lists(st.none() | TRICKY | st.text(), min_size=1, max_size=6)
 THOROUGH = settings(max_examples=300, deadline=None, database=None, derandomize=True)
 
 
@@ -24,14 +25,17 @@ def column(texts):
 
 
 @pytest.mark.parametrize(
-    "byte_class, pattern", [(NOT_SPACE, r"[^\x20\x09-\x0D]+"), (ALPHANUMERIC, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")], ids=len
+    "byte_class, pattern",
+    [(NOT_SPACE, r"[^\x20\x09-\x0D]+"), (ALPHANUMERIC, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")],
+    ids=["spaced", "alphanumeric"],
 )
 @THOROUGH
 @given(texts=TEXTS)
 def test_words_are_the_matches_of_their_pattern(byte_class, pattern, texts):
     words = Words.of(column(texts), byte_class, lower=True)
     found = [words.data[start:stop].decode() for start, stop in zip(words.starts, words.stops)]
-    assert [found[first:stop] for first, stop in pairwise(words.bounds)] == [re.findall(pattern, lower(t)) for t in texts]
+    expected = [re.findall(pattern, lower(text)) for text in texts]
+    assert [found[first:stop] for first, stop in pairwise(words.bounds)] == expected
     assert len(set(found)) == len(set(words.hashes)) == len(set(zip(found, words.hashes)))
 
 
@@ -46,7 +50,8 @@ def test_shingle_sets_have_the_true_sizes_and_overlaps(texts):
 
 def test_words_that_defeat_polynomial_hashes_are_told_apart():
     thue_morse = "".join("ab"[at.bit_count() % 2] for at in range(4096))
-    twins = [thue_morse, thue_morse.translate(str.maketrans("ab", "ba")), "a", "a\x00", "12345678abcdefgh", "abcdefgh12345678"]
+    twins = [thue_morse, thue_morse.translate(str.maketrans("ab", "ba"))]
+    twins += ["a", "a\x00", "12345678abcdefgh", "abcdefgh12345678"]
     assert len(set(Words.of(column(twins)).hashes)) == len(twins)
 
 
