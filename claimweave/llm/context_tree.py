@@ -41,7 +41,7 @@ from claimweave.llm.arrays import (
     segment_sums,
 )
 from claimweave.llm.batches import chunk_slices, chunks
-from claimweave.llm.shards import Shards, bucket_of, group_count, in_buckets, pack, parcel_schema, unpack
+from claimweave.llm.shards import Shards, bucket_of, dealt, group_count, in_buckets, pack, parcel_schema, unpack
 from claimweave.llm.words import FILLER, NOT_SPACE, Words, eight_bytes_at, text_bytes
 from claimweave.operators.stages import stage
 from claimweave.session import freeing_shuffles
@@ -85,10 +85,14 @@ class Totals(NamedTuple):
 
 @dataclass(frozen=True)
 class ContextTreeModel:
-    """Stored ``counts`` (``key``, ``count``) and the nodes of depth 1, at ``decision << 8 | latest byte``."""
+    """Stored ``counts`` (``key``, ``count``), whose subtrees are weighed in ``groups``.
+
+    ``top`` holds the nodes of depth 1, at ``decision << 8 | latest byte``.
+    """
 
     depth: int
     counts: DataFrame
+    groups: int
     top: Nodes
     totals: Totals
 
@@ -106,19 +110,19 @@ class ContextTreeModel:
         """
         depth, top = self.depth, self.top
         shards = Shards(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), shard_bytes)
-        buckets = shards.buckets
+        buckets, entry_schema = shards.count, parcel_schema("key", "value")
         requests = shards.apply(partial(_request_keys, depth=depth, buckets=buckets), parcel_schema("key"))
 
-        wanted = in_buckets(requests, _wanted_grams, "key BIGINT").withColumn("count", F.lit(0))
-        lengths = _subtrees(self.counts.unionByName(wanted), depth, buckets).applyInArrow(
-            lambda grams: _code_lengths(grams, depth, top), "key BIGINT, value DOUBLE"
+        wanted = in_buckets(requests, buckets, _wanted_grams, "key BIGINT").withColumn("count", F.lit(0))
+        lengths = _subtrees(self.counts.unionByName(wanted), depth, max(self.groups, buckets)).applyInArrow(
+            lambda grams: _entries(*_code_lengths(grams, depth, top), buckets), entry_schema
         )
-        values = lengths.unionByName(self.counts.where("key < 0").selectExpr("key", "double(count) AS value"))
-        entries = values.mapInArrow(partial(_pack_entries, buckets=buckets), parcel_schema("key", "value"))
-        answers = requests.groupBy("address").cogroup(entries.groupBy("address"))
+        words = self.counts.where("key < 0").mapInArrow(partial(_word_entries, buckets=buckets), entry_schema)
+        answers = dealt(requests, "address", buckets).cogroup(dealt(lengths.union(words), "address", buckets))
         answers = answers.applyInArrow(_answer_requests, parcel_schema("value"))
 
-        scores = shards.receive(answers, partial(_score_shard, depth=depth, buckets=buckets, totals=self.totals), _SCORES)
+        add_up = partial(_score_shard, depth=depth, buckets=buckets, totals=self.totals)
+        scores = shards.receive(answers, add_up, _SCORES)
         return scores.selectExpr(
             "doc_id", "n_bytes", "bits / n_bytes AS bits_per_byte", "-bits * log10(2) AS score", *scores.columns[3:]
         )
@@ -137,7 +141,7 @@ def train(docs: DataFrame, depth: int = 4, shard_bytes: int = SHARD_BYTES) -> Co
     with freeing_shuffles(docs.sparkSession):
         tallies = texts.mapInArrow(partial(_tally, depth=depth, buckets=buckets), parcel_schema("key", "count"))
         counts = stage(
-            in_buckets(tallies, _add_tallies, "key BIGINT, count BIGINT"),
+            in_buckets(tallies, buckets, _add_tallies, "key BIGINT, count BIGINT"),
             documents=f"coalesce(sum(IF(shiftright(key, {8 * depth}) = {FILLER}, count, 0)), 0)",
             words="coalesce(sum(IF(key < 0, count, 0)), 0)",
             different_words="count_if(key < 0)",
@@ -148,7 +152,8 @@ def train(docs: DataFrame, depth: int = 4, shard_bytes: int = SHARD_BYTES) -> Co
     node, *sums = roots.groupBy("node").sum("zeros", "ones", "weighted").toArrow().columns
     top = Nodes(*(np.bincount(node.to_numpy(), column.to_numpy(), 1 << 16) for column in sums))
     documents, words, different = (counts.metrics[name] for name in ("documents", "words", "different_words"))
-    return ContextTreeModel(depth, counts.frame, top, Totals(documents, words + documents, different + (documents > 0)))
+    totals = Totals(documents, words + documents, different + (documents > 0))
+    return ContextTreeModel(depth, counts.frame, buckets, top, totals)
 
 
 class _Keys:
@@ -201,7 +206,8 @@ def _add_tallies(bucket: int, parcels: pa.Table) -> pa.Table:
 def _subtrees(counts: DataFrame, depth: int, groups: int) -> GroupedData:
     """The grams in groups that hold whole subtrees."""
     latest = f"shiftright(key, {8 * (depth - _SUBTREE_DEPTH)}) & 65535"
-    return counts.where("key >= 0").selectExpr("*", f"pmod(xxhash64({latest}), {groups}) AS trees").groupBy("trees")
+    grams = counts.where("key >= 0").selectExpr("*", f"int(pmod(xxhash64({latest}), {groups})) AS trees")
+    return dealt(grams, "trees", groups)
 
 
 def _log_gamma(values: np.ndarray) -> np.ndarray:
@@ -251,8 +257,8 @@ def _subtree_roots(grams: pa.Table, depth: int) -> pa.Table:
     return pa.concat_tables(parts)
 
 
-def _code_lengths(grams: pa.Table, depth: int, top: Nodes) -> pa.Table:
-    """The bits that each gram's byte costs in its context."""
+def _code_lengths(grams: pa.Table, depth: int, top: Nodes) -> tuple[np.ndarray, np.ndarray]:
+    """The different grams, and the bits that each one's byte costs in its context."""
     keys, counts = _summed(grams["key"].to_numpy(), grams["count"].to_numpy())
     weighted, top_share = top.weigh()
     root = Nodes(*(part.reshape(256, 256).sum(axis=1) for part in (top.zeros, top.ones, weighted)))
@@ -265,7 +271,7 @@ def _code_lengths(grams: pa.Table, depth: int, top: Nodes) -> pa.Table:
             at = decision.keys[decision.at] >> shift
             chances += share[at] * (nodes.estimate(at, decision.bits) - chances)
         lengths -= np.log2(chances)
-    return pa.table({"key": keys, "value": lengths})
+    return keys, lengths
 
 
 def _shard_keys(docs: pa.Table, depth: int) -> tuple[list[_Keys], np.ndarray]:
@@ -284,17 +290,21 @@ def _wanted_grams(bucket: int, requests: pa.Table) -> pa.Table:
     return pa.table({"key": distinct(keys[keys >= 0])})
 
 
-def _pack_entries(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _entries(keys: np.ndarray, values: np.ndarray, buckets: int) -> pa.Table:
+    return pack(_address(keys.view(np.uint64), buckets), 0, key=keys, value=values.astype(np.float64))
+
+
+def _word_entries(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = batch["key"].to_numpy().view(np.uint64)
-        yield from pack(_address(keys, buckets), 0, key=keys, value=batch["value"].to_numpy()).to_batches()
+        yield from _entries(batch["key"].to_numpy(), batch["count"].to_numpy(), buckets).to_batches()
 
 
 def _answer_requests(requests: pa.Table, entries: pa.Table) -> pa.Table:
     """Return each parcel to its sender with values in place of the keys; 0 for an unknown key."""
     keys, bounds = binary_values(requests["key"], np.uint64)
     values = np.append(unpack(entries, "value", np.float64), 0.0)[find(keys, unpack(entries, "key", np.uint64))]
-    return pa.table({"address": requests["sender"], "sender": requests["address"], "value": binary_column(values, bounds)})
+    labels = {"address": requests["sender"], "sender": requests["address"]}
+    return pa.table(labels | {"value": binary_column(values, bounds)})
 
 
 def _score_shard(shard: int, docs: pa.Table, answers: pa.Table, depth: int, buckets: int, totals: Totals) -> pa.Table:

@@ -76,12 +76,12 @@ def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = SHARD_B
         "bigint(doc_id) AS doc_id", "text", *(f"{identifier(name)} AS {alias}" for alias, name in carried.items())
     )
     shards = Shards(rows, shard_bytes)
-    options = {"window": window, "buckets": shards.buckets}
+    options = {"window": window, "buckets": shards.count}
 
     anchors = shards.apply(partial(_anchors, **options), parcel_schema("anchor"))
-    hits = in_buckets(anchors, _probe_blocks, parcel_schema("anchor"))
+    hits = in_buckets(anchors, shards.count, _probe_blocks, parcel_schema("anchor"))
     extensions = shards.receive(hits, partial(_extend_hits, **options), parcel_schema("hash", "doc_id"))
-    confirmed = in_buckets(extensions, _compare_extensions, parcel_schema("hash", "doc_id"))
+    confirmed = in_buckets(extensions, shards.count, _compare_extensions, parcel_schema("hash", "doc_id"))
     schema = StructType([*(rows.schema[alias] for alias in carried), *result])
     cut = shards.receive(confirmed, partial(_cut_repeats, window=window), schema)
 

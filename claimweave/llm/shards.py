@@ -11,33 +11,33 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from claimweave.llm.arrays import binary_column, binary_values, run_heads
-from claimweave.session import core_count
+from claimweave.session import core_count, task_count
 
-# Buckets are hashed onto tasks, which is even only if there are many of them.
-_MIN_BUCKETS = 128
+# The most groups that a task gets, however few shuffle partitions the session asks for.
+_GROUPS_PER_TASK = 64
 
 
 class Shards:
     """Rows with ``doc_id`` and ``text``, hashed into groups of about ``size`` bytes of text.
 
-    All passes over them that end up in one plan read the same shuffle.
+    There are as many buckets as shards. All passes that end up in one plan read the same shuffle.
     """
 
     def __init__(self, docs: DataFrame, size: int):
         self.count = group_count(docs, size)
-        self.buckets = max(self.count, _MIN_BUCKETS)
         self._docs = docs.selectExpr("*", f"int(pmod(xxhash64(doc_id, text), {self.count})) AS shard")
 
     def apply(self, function: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``function(shard, documents)`` for every shard."""
-        return self._docs.groupBy("shard").applyInArrow(lambda key, docs: function(key[0].as_py(), docs), schema)
+        shards = dealt(self._docs, "shard", self.count)
+        return shards.applyInArrow(lambda key, docs: function(key[0].as_py(), docs), schema)
 
     def receive(self, parcels: DataFrame, function: Callable[..., pa.Table], schema: str) -> DataFrame:
         """Call ``function(shard, documents, parcels)`` for every shard, with the parcels addressed to it."""
-        both = self._docs.groupBy("shard").cogroup(parcels.groupBy("address"))
+        both = dealt(self._docs, "shard", self.count).cogroup(dealt(parcels, "address", self.count))
         return both.applyInArrow(lambda key, docs, received: function(key[0].as_py(), docs, received), schema)
 
 
@@ -47,9 +47,16 @@ def group_count(docs: DataFrame, size: int) -> int:
     return max(core_count(docs.sparkSession), -(-total // size))
 
 
-def in_buckets(parcels: DataFrame, function: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Call ``function(bucket, parcels)`` for every bucket that got any."""
-    return parcels.groupBy("address").applyInArrow(lambda key, received: function(key[0].as_py(), received), schema)
+def dealt(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group rows by a ``number`` below ``count``. Tasks get the groups in turn, which is more even than hashing."""
+    tasks = min(count, max(task_count(rows.sparkSession), count // _GROUPS_PER_TASK))
+    return rows.repartitionById(tasks, number).groupBy(number)
+
+
+def in_buckets(parcels: DataFrame, count: int, function: Callable[[int, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Call ``function(bucket, parcels)`` for each of the ``count`` buckets that got any."""
+    buckets = dealt(parcels, "address", count)
+    return buckets.applyInArrow(lambda key, received: function(key[0].as_py(), received), schema)
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
