@@ -16,11 +16,13 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimweave.functions.sql import named
 from claimweave.llm.arrays import bounds_of, owners, ranges, struct_column
 from claimweave.llm.batches import per_text, with_fields
 from claimweave.llm.learning import Adam, draw, softmax
 from claimweave.llm.words import FILLER, text_bytes
-from claimweave.operators.ranking import top_per_group
+from claimweave.operators.joins import lookup
+from claimweave.operators.stages import stage
 
 UNDETERMINED = "und"
 WIDTHS = (2, 3, 5)
@@ -127,19 +129,26 @@ def train(
     """Learn from rows (``text``, ``lang``); those without a language or without a letter are passed over.
 
     The network is fitted on a bounded sample: for each language, a kilobyte from a random place in
-    each of up to ``excerpts_per_language`` rows, drawn at random but reproducibly. All languages weigh
+    each of about ``excerpts_per_language`` rows, drawn at random but reproducibly. All languages weigh
     the same however rare they are. More than ``max_languages`` of them are an error.
     """
-    labelled = docs.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
-    drawn = labelled.select("lang", F.col("text").cast("binary"), draw(docs, seed))
+    labelled = docs.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'").select(
+        F.col("lang").cast("string"), F.col("text").cast("binary"), draw(docs, seed)
+    )
+    sizes = stage(labelled.groupBy("lang").agg(*named(size="count(*)", lowest="min(draw)")))
+    if sizes.rows > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values")
     first = f"int(pmod(xxhash64(draw), greatest(length(text) - {_EXCERPT_BYTES}, 0) + 1)) + 1"
-    excerpts = drawn.selectExpr("string(lang) AS lang", "draw", f"substring(text, {first}, {_EXCERPT_BYTES}) AS text")
-    sample = top_per_group(excerpts, "lang", "draw", excerpts_per_language)
-    sample = sample.limit(excerpts_per_language * max_languages + 1).toArrow()
-    sample = sample.sort_by([("lang", "ascending"), ("draw", "ascending")])
+    sample = (
+        lookup(labelled, sizes, "lang")
+        .selectExpr("lang", "(draw - lowest) * size AS place", f"substring(text, {first}, {_EXCERPT_BYTES}) AS text")
+        .where(f"place < {excerpts_per_language}")
+        .orderBy("place")
+        .limit(excerpts_per_language * sizes.rows)
+        .toArrow()
+        .sort_by([("lang", "ascending"), ("place", "ascending")])
+    )
     languages = sample["lang"].combine_chunks().dictionary_encode()
-    if len(languages.dictionary) > max_languages:
-        raise ValueError(f"lang has more than {max_languages} values")
     network = fit(sample["text"], np.bincount(languages.indices.to_numpy()), steps, seed) if len(sample) else None
     return LanguageModel(languages.dictionary.to_pylist(), network)
 
