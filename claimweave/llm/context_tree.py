@@ -106,7 +106,7 @@ class ContextTreeModel:
           log10 of their probability as unigrams, with 0.1 added to every count
 
         A null or empty text is scored as its end alone. Repeated rows and rows without an id are scored
-        like any other. Other columns are ignored.
+        like any other, and texts of any length whole. Other columns are ignored, and no rows give no rows.
         """
         depth, top = self.depth, self.top
         shards = Shards(docs.selectExpr("bigint(doc_id) AS doc_id", "text"), shard_bytes)

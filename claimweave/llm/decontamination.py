@@ -217,4 +217,4 @@ def _with_further_findings(found: DataFrame, further: DataFrame) -> DataFrame:
     )
     inside = "other != own AND other.start <= own.start AND other.start + other.length >= own.start + own.length"
     maximal = F.expr(f"sort_array(filter(matches, own -> NOT exists(matches, other -> {inside})))")
-    return merged.withColumn("matches", maximal).drop(key, more)
+    return merged.withColumn("matches", F.nvl2(F.col(more), maximal, F.col("matches"))).drop(key, more)

@@ -104,7 +104,8 @@ class LanguageModel:
         """Add ``lang_pred``, the language of the whole ``text``, and ``score``, its share of the vote.
 
         Nothing but the text is read. A text that is null or has no letter gets ``und`` and 0, as does
-        every text if no language was learned. A tie goes to the language that sorts first.
+        every text if no language was learned. A tie goes to the language that sorts first. Repeated rows
+        get equal results, other columns are kept unless they have these names, and no rows give no rows.
         """
         return with_fields(docs, per_text(self.vote, "lang_pred STRING, score DOUBLE")("text"))
 

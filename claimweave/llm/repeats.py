@@ -67,6 +67,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = SHARD_B
 
     A null text stays null and has no words. Rows that share an id do not count against each other,
     so repeated rows get equal results. A row without an id neither loses words nor causes any loss.
+    Texts of any length are searched whole, and no rows give no rows.
     """
     if window < 1:
         raise ValueError("window must be positive")

@@ -3,6 +3,9 @@
 Documents are grouped into *shards* of a few megabytes, and keys into *buckets* by their hash. A shard
 combines its records by key, so that a key which is everywhere still costs one record per shard, and
 sends each bucket one *parcel*: a row of packed arrays. Buckets answer the shards in the same way.
+
+The more shards there are, the fewer records share a parcel; at worst each record is a row, as in a plain
+``groupBy``. Larger shards, where the executors have the memory, keep the parcels fuller.
 """
 
 from __future__ import annotations
