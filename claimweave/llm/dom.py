@@ -121,7 +121,9 @@ class Page:
         self._end_block()
         while self._open[-1][0] == "p" or self._open[-1][0] in _ENDS.get(tag, ()):
             self._close()
-        label, role = _describe("div" if tag == "header" and self._open_tags["article"] else tag, attributes)
+        # Inside the content, a header is that of the story and not that of the site.
+        of_story = tag == "header" and (self._open_tags["article"] or self._open_tags["main"])
+        label, role = _describe("div" if of_story else tag, attributes)
         parent = self._open[-1][1]
         alike = self._siblings[parent, label, role]
         if not (alike and tag in _RUNNING_TEXT):

@@ -31,6 +31,7 @@ ODD_PAGES = [
     ("http://void.example/1", None, ""),
     ("http://void.example/2", "", ""),
     ("http://void.example/3", "<nav>Home</nav><div>Buy now</div><article><h1></h1></article>", ""),
+    ("http://main.example/", "<header>Site</header><main><header><h1>Title</h1></header><p>Text", "Title\nText"),
     (None, "<p>No address</p>", "No address"),
     ("", "<p>No address</p><p>either</p>", "No address\neither"),
     ("http://deep.example/", "<div>" * 5_000 + "deep down", "deep down"),
