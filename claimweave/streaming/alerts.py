@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimweave.functions.sql import named, rows_before
-from claimweave.operators.joins import narrowing
+from claimweave.operators.joins import lookup, narrowing
+from claimweave.operators.stages import stage, union_all
 from claimweave.sources.dataset import Source
 from claimweave.streaming.runner import StreamJob, first_arrivals
 
@@ -58,21 +59,26 @@ def stream_alert_claim_match(
     """Match alerts raised within 30 days of filing with their claims, whichever of the two arrives first.
 
     A stream-stream join would keep all alerts of one claim in one task's state. Here the claims seen
-    and the alerts that came too early are tables, and the joins with them can split a hot claim.
-    Both tables are narrowed to the claims of a batch before they are joined.
+    and the alerts still waiting for theirs are tables, and the joins with them can split a hot claim.
+    Both are narrowed to the claims of a batch before any shuffle, and an alert waits no longer once its
+    claim has come.
     """
     job = StreamJob(spark, source, state_dir, files_per_batch)
     alerts, claims = _new_alerts(job), job.new_claims("policyholder_id", "claim_date", "claim_amount")
     seen_claims = job.append_table("seen_claims", claims.schema.toDDL())
-    early_alerts = job.append_table("early_alerts", alerts.schema.toDDL())
+    waiting_alerts = job.append_table("waiting_alerts", alerts.schema.toDDL())
     matches = job.append_table("prompt_alerts", _prompt_alerts(alerts, claims).schema.toDDL())
 
     def match(number: int, batch: DataFrame) -> None:
         new_alerts = batch.where("alert_id IS NOT NULL").select(alerts.columns)
         new_claims = seen_claims.add(number, batch.where("alert_id IS NULL").select(claims.columns))
         alerted = narrowing(new_alerts, "claim_id")(seen_claims.read())
-        early_alerts.add(number, new_alerts.join(alerted, "claim_id", "left_anti"))
-        caught_up = _prompt_alerts(narrowing(new_claims, "claim_id")(early_alerts.read(range(number))), new_claims)
+        arrived = stage(new_claims.select("claim_id"))
+        # Each part holds all alerts that are waiting after its batch.
+        waiting = waiting_alerts.read(range(number - 1, number))
+        unmatched = lookup(waiting, arrived, "claim_id", "left_anti"), new_alerts.join(alerted, "claim_id", "left_anti")
+        waiting_alerts.add(number, union_all(unmatched))
+        caught_up = _prompt_alerts(lookup(waiting, arrived, "claim_id", "left_semi"), new_claims)
         matches.add(number, _prompt_alerts(new_alerts, alerted).union(caught_up))
 
     job.drain(alerts.unionByName(claims, allowMissingColumns=True), match)
