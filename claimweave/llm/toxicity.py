@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimweave.llm.arrays import GOLDEN, distinct, factorize, find, list_column, mix, owners, struct_column
+from claimweave.llm.arrays import GOLDEN, factorize, find, list_column, mix, owners, struct_column
 from claimweave.llm.batches import chunks, per_text
 from claimweave.llm.learning import Adam, draw, sigmoid
 from claimweave.llm.words import ALPHANUMERIC, Words, eight_bytes_at
@@ -74,8 +74,8 @@ class ToxicityModel:
         """Add ``score``, from 0 to 1 for how toxic the whole ``text`` is, and ``predicted``: 1 from 0.5 up.
 
         Nothing but the text is read, so equal texts get equal scores. A null or empty text gets the
-        score of a text without cues, and length alone changes no score. Other columns are kept unless
-        they have these names, and no rows give no rows.
+        score of a text without cues, and no amount of other words changes a score. Other columns are
+        kept unless they have these names, and no rows give no rows.
         """
         scored = docs.withColumn("score", per_text(self.chances, "DOUBLE")("text"))
         return scored.withColumn("predicted", F.expr("int(score >= 0.5)"))
@@ -155,7 +155,7 @@ class _Vocabulary:
     """The different words of some texts.
 
     ``forms`` holds for each its own hash and those of its stems, with 0 where it is too short.
-    ``text`` and ``word`` list which text uses which word.
+    ``text``, ``word`` and ``times`` list which text uses which word, and how often.
     """
 
     def __init__(self, texts: pa.Array):
@@ -167,7 +167,7 @@ class _Vocabulary:
         unused_bits = (64 - 8 * _STEM_BYTES).astype(np.uint64)
         stems = mix((eight_bytes_at(words.data)[starts, None] << unused_bits) ^ GOLDEN)
         self.forms = np.column_stack([hashes, stems * (lengths[:, None] >= _STEM_BYTES)])
-        uses = distinct(owners(words.counts) << 32 | which)
+        uses, self.times = np.unique(owners(words.counts) << 32 | which, return_counts=True)
         self.count, self.text, self.word = len(texts), uses >> 32, uses & 0xFFFFFFFF
 
     def frequencies(self) -> tuple[np.ndarray, np.ndarray]:
@@ -177,11 +177,13 @@ class _Vocabulary:
         return forms, np.bincount(which, uses[self.forms > 0]).astype(np.int64)
 
     def examples(self, cues: np.ndarray) -> Examples:
-        """A cue's value grows with the log of the number of different words that carry it."""
+        """A cue's value grows with the log of the words that carry it; one used n times counts as sqrt(n)."""
         carried = find(self.forms.ravel(), cues).reshape(self.forms.shape)
         telling = np.flatnonzero((carried >= 0).any(axis=1)[self.word])
         found = carried[self.word[telling]]
-        cells, counts = np.unique((self.text[telling, None] << 32 | found)[found >= 0], return_counts=True)
+        uses = telling[np.nonzero(found >= 0)[0]]
+        cells, which = np.unique(self.text[uses] << 32 | found[found >= 0], return_inverse=True)
+        counts = np.bincount(which, np.sqrt(self.times[uses]))
         return Examples(self.count, cells >> 32, cells & 0xFFFFFFFF, np.log1p(counts))
 
 

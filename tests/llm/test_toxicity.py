@@ -40,6 +40,12 @@ def test_abuse_at_the_end_of_a_very_long_text_counts(spark, model):
     assert [row.doc_id for row in model.remove_toxic(docs).collect()] == [1]
 
 
+def test_repeating_an_insult_counts_but_less_than_varying_it(spark, model):
+    docs = frame(spark, list(enumerate(["grobla", "grobla w1 grobla w2 grobla", "grobla w1 groblo w2 groblu"])))
+    once, repeated, varied = (row.score for row in model.score(docs).collect())
+    assert once < repeated < varied
+
+
 def test_awkward_rows_are_clean_and_stay_as_they_were(spark, model):
     docs = frame(spark, awkward(), clashing=True)
     assert all(0 <= row.score < 0.5 for row in model.score(docs).collect())
