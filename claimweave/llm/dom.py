@@ -8,7 +8,8 @@ from html import unescape
 from typing import NamedTuple
 
 # What an element's own markup says that it is.
-PLAIN, FURNITURE, ARTICLE, HEADLINE = range(4)
+PLAIN, FURNITURE, ARTICLE, HEADLINE, MAIN = range(5)
+_ROLES = {"article": ARTICLE, "h1": HEADLINE, "main": MAIN}
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -21,6 +22,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names such as "has-comments" and "tag-social" tell what an element holds or is about, not what it is.
+_TRAIT = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Siblings of these kinds are one node, since their number varies from page to page.
@@ -151,12 +154,12 @@ class Page:
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, int]:
-    """An element's label and role. Digits are left out of the label, as they often number the page."""
+    """An element's label and role. Digits and traits are left out of the label, as they vary by page."""
     label, furniture = tag, tag in _FURNITURE_TAGS
     if attributes:
         given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         names = " ".join(given.get(name, "") for name in ("id", "class", "role"))
-        words = [word.lower() for word in _NAME_WORD.findall(names)]
+        words = [word.lower() for word in _NAME_WORD.findall(_TRAIT.sub("", names))]
         hidden = "hidden" in given or given.get("aria-hidden") == "true" or _NOT_SHOWN.search(given.get("style", ""))
         label, furniture = ".".join([tag, *words]), furniture or hidden or not _FURNITURE_WORDS.isdisjoint(words)
-    return label, FURNITURE if furniture else ARTICLE if tag == "article" else HEADLINE if tag == "h1" else PLAIN
+    return label, FURNITURE if furniture else _ROLES.get(tag, PLAIN)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from claimweave.llm.dom import ARTICLE, FURNITURE, HEADLINE
+from claimweave.llm.dom import ARTICLE, FURNITURE, HEADLINE, MAIN
 
 
 class RatedNode(NamedTuple):
-    """A node of a page: its own text's size, and its importances and ``damping`` in the style tree."""
+    """A node of a page: its own text's size, and its importances, ``damping`` and usual size in the style tree."""
 
     parent: int
     role: int
@@ -18,6 +18,7 @@ class RatedNode(NamedTuple):
     content: float
     presentation: float
     damping: float
+    usual_chars: float
 
 
 def kept_nodes(nodes: Sequence[RatedNode], threshold: float) -> list[bool]:
@@ -72,17 +73,21 @@ class _Tree:
         return importance
 
     def main_text(self) -> int | None:
-        """The node with the most important text; one inside an article with a headline, if there is such."""
+        """The node with the most important text; one inside an article with a headline, if there is such.
+
+        Nodes are measured by how much they hold across the site, so a brief story is not mistaken for
+        the long comment or teaser beside it.
+        """
         anywhere = not any(self.in_titled_article)
         able = [at for at, own in enumerate(self.own) if own > 0 and (anywhere or self.in_titled_article[at])]
-        worth = [(node.role != HEADLINE, own * node.chars) for node, own in zip(self.nodes, self.own)]
+        worth = [(node.role != HEADLINE, own * node.usual_chars) for node, own in zip(self.nodes, self.own)]
         return max(able, key=worth.__getitem__, default=None)
 
     def article_around(self, main: int, floor: float) -> tuple[int, int]:
         """The branch that is the article, and its headline (-1 if it has none).
 
         That is the ``article`` element around the main text, or else the smallest branch with both the
-        text and the last headline before it, or else the whole page.
+        text and the last headline before it, or else the ``main`` element around the text, or the whole page.
         """
         headlines = (
             at
@@ -91,8 +96,9 @@ class _Tree:
             if self.in_titled_article[at] or self.nodes[at].content >= floor
         )
         headline = next(headlines, -1)
-        articles = [at for at in self.path(main) if self.nodes[at].role == ARTICLE]
-        return max(articles or {0, *{*self.path(main)} & {*self.path(headline)}}), headline
+        around = {*self.path(main)}
+        articles, mains = ({at for at in around if self.nodes[at].role == role} for role in (ARTICLE, MAIN))
+        return max(articles or around.intersection(self.path(headline)) or mains or {0}), headline
 
     def path(self, at: int) -> Iterator[int]:
         """A node and its ancestors."""

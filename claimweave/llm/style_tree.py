@@ -69,7 +69,11 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 
 def site_style_trees(pages: DataFrame) -> DataFrame:
-    """A row per ``site`` and ``node``: its ``pages``, ``presentation`` and ``content`` importance and ``damping``."""
+    """A row per ``site`` and ``node``.
+
+    It has the node's ``pages``, its ``presentation`` and ``content`` importance, its ``damping``, and
+    ``usual_chars``: the mean length of its own text on those pages.
+    """
     return _rate(_page_nodes(pages))
 
 
@@ -106,6 +110,7 @@ def _rate(nodes: DataFrame) -> DataFrame:
                 "sum(n * ln(n)) FILTER (WHERE is_layout) / sum(n) FILTER (WHERE is_layout)",
                 block_entropy=f"sum({length} * ln(n)) FILTER (WHERE NOT is_layout) / "
                 f"sum({length}) FILTER (WHERE NOT is_layout)",
+                chars=f"sum(IF(is_layout, 0, {length} * n))",
             )
         )
     )
@@ -117,6 +122,7 @@ def _rate(nodes: DataFrame) -> DataFrame:
         "float(layout_entropy / unit) AS presentation",
         "float(1 - coalesce(block_entropy, 0) / unit) AS content",
         f"float(power({ATTENUATION}D, layouts)) AS damping",
+        "float(chars / pages) AS usual_chars",
     )
 
 

@@ -32,6 +32,8 @@ ODD_PAGES = [
     ("http://void.example/2", "", ""),
     ("http://void.example/3", "<nav>Home</nav><div>Buy now</div><article><h1></h1></article>", ""),
     ("http://main.example/", "<header>Site</header><main><header><h1>Title</h1></header><p>Text", "Title\nText"),
+    ("http://untitled.example/", "<div>Buy now</div><main><p>A whole story<div>ends</div></main>Bye", "A whole story\nends"),
+    ("http://blog.example/", "<div class='post has-comments tag-social'><p>Story</div><p class=comment>Hm", "Story"),
     (None, "<p>No address</p>", "No address"),
     ("", "<p>No address</p><p>either</p>", "No address\neither"),
     ("http://deep.example/", "<div>" * 5_000 + "deep down", "deep down"),
@@ -71,6 +73,17 @@ def test_every_page_gives_its_article(request, spark, limits):
     assert all((row.n_chars, row.page, row.kept) == (len(row.text), "mine", "mine") for row in rows)
 
 
+def test_a_brief_story_is_found_where_its_site_usually_has_the_story(spark):
+    draws = random.Random(5)
+    pages = []
+    for number, story_words in enumerate([3, 300, 200, 250]):
+        title, story, reply = (" ".join(prose(draws, count)) for count in (4, story_words, 60))
+        html = f"<div class=x><h1>{title}</h1><p>{story}</div><div class=y><p>{reply}</div>"
+        pages.append((f"http://talk.example/{number}", html, f"{title}\n{story}"))
+    rows = extract_main_text(spark.createDataFrame(pages, PAGES)).collect()
+    assert [row.text for row in rows] == [row.expected for row in rows]
+
+
 def test_importances_follow_from_the_entropies(spark):
     pages = [(f"//Site.example:80/{n}", f"<div>fixed</div><div>{f'<p>text {n}' * n}</div>", None) for n in (1, 2, 3)]
     nodes = site_style_trees(spark.createDataFrame(pages, PAGES)).orderBy("content", "presentation").collect()
