@@ -6,6 +6,7 @@ Each would otherwise cost one Spark job per step of a component's diameter, or d
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -114,16 +115,32 @@ def unions_in_range(rows: pa.Table, width: int) -> pa.Table:
         order = np.argsort(keys)
         at_first, at_stop = np.flatnonzero(asking & (first % 2 == 1)), np.flatnonzero(asking & (stop % 2 == 1))
         whose, span = np.append(at_first, at_stop), np.append(first[at_first], stop[at_stop] - 1)
-        runs = (np.searchsorted(keys[order], (listener_lanes[whose] + span) * len(values) + end[whose]) for end in ends)
-        found = _unions_of_runs(bitmaps[in_play[order]], *runs)
-        heard[at_first] |= found[: len(at_first)]
-        heard[at_stop] |= found[len(at_first) :]
+        runs = [np.searchsorted(keys[order], (listener_lanes[whose] + span) * len(values) + end[whose]) for end in ends]
+        # While few claims send, most spans are silent, and no bitmap is touched for those.
+        filled = np.flatnonzero(runs[0] < runs[1])
+        found = _unions_of_runs(bitmaps[in_play[order]], *(end[filled] for end in runs))
+        sides = [np.searchsorted(filled, len(at_first))]
+        for hearers, unions in zip(np.split(whose[filled], sides), np.split(found, sides)):
+            heard[hearers] |= unions
         spans, first, stop = spans // 2, (first + 1) // 2, stop // 2
     hears = heard.any(axis=1)
     seen = pa.Array.from_buffers(pa.binary(width), hears.sum(), [None, pa.py_buffer(heard[hears].tobytes())])
     return listeners.filter(hears).drop_columns("seen").append_column("seen", seen.cast(pa.binary()))
 
 
+def sums_by_bit(batches: Iterator[pd.DataFrame], rows_at_once: int = 256) -> Iterator[pd.DataFrame]:
+    """For each ``bitmap`` and ``bit`` of a batch, the sums of the other columns over the rows that have ``seen`` it."""
+    for batch in batches:
+        for bitmap, rows in batch.groupby("bitmap"):
+            values = rows.drop(columns=["bitmap", "seen"])
+            seen = np.frombuffer(b"".join(rows["seen"]), np.uint8).reshape(len(rows), -1)
+            cuts = range(rows_at_once, len(rows), rows_at_once)
+            parts = zip(np.split(seen, cuts), np.split(values.to_numpy(float), cuts))
+            sums = sum(np.unpackbits(bits, axis=1, bitorder="little").T @ part for bits, part in parts)
+            used = np.flatnonzero(sums.any(axis=1))
+            yield pd.DataFrame(sums[used], columns=values.columns).assign(bitmap=bitmap, bit=used)
+
+
 def _unions_of_runs(bitmaps: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
     """Any run of rows is covered by two that overlap and whose length is a power of two."""
     unions = np.zeros((len(first), bitmaps.shape[1]), np.uint64)

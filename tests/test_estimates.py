@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from claimweave import Dataset
+from claimweave.operators import landmarks
 from claimweave.operators.landmarks import Accuracy
 from claimweave.plans.common_sql import ADJUSTER, CLAIM, CONTACT, PATTERN
 from claimweave.plans.link_networks import approx_network_reach
@@ -74,6 +75,17 @@ def test_networks_with_too_few_landmarks_are_measured_again_at_every_depth(spark
         assert_same_rows(found, [(root, *figures[:4]) for root, figures in exact.items()])
 
 
+@pytest.mark.parametrize("limits, roots_per_landmark", [("spark", 8), ("tight_limits", 2)])
+def test_loose_networks_end_exact_over_several_bitmaps(request, monkeypatch, spark, folders, limits, roots_per_landmark):
+    """With few landmarks, they are chosen anew before every root gets a bit; with more, it does so at once."""
+    request.getfixturevalue(limits)
+    exact = exact_rule_networks(folders["endless"], 2)
+    monkeypatch.setattr(landmarks, "_BITS_PER_BITMAP", len(exact) // 2)
+    options = {"max_depth": 2, "standard_error": 0, "landmarks": math.ceil(len(exact) / roots_per_landmark)}
+    found = discover_fraud_networks_ondemand(spark, folders["endless"], **options)
+    assert_same_rows(found, [(root, *figures[:4]) for root, figures in exact.items()])
+
+
 def test_rule_networks_from_landmarks_are_within_a_tenth(spark, folders):
     exact = exact_rule_networks(folders["medium"], 2)
     found = rows_of(discover_fraud_networks_ondemand(spark, folders["medium"], max_depth=2, landmarks=2_000))
