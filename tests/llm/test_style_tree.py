@@ -32,7 +32,7 @@ ODD_PAGES = [
     ("http://void.example/2", "", ""),
     ("http://void.example/3", "<nav>Home</nav><div>Buy now</div><article><h1></h1></article>", ""),
     ("http://main.example/", "<header>Site</header><main><header><h1>Title</h1></header><p>Text", "Title\nText"),
-    ("http://untitled.example/", "<div>Buy now</div><main><p>A whole story<div>ends</div></main>Bye", "A whole story\nends"),
+    ("http://untitled.example/", "<div>Buy</div><main><p>A story<div>ends</div></main>Bye", "A story\nends"),
     ("http://blog.example/", "<div class='post has-comments tag-social'><p>Story</div><p class=comment>Hm", "Story"),
     (None, "<p>No address</p>", "No address"),
     ("", "<p>No address</p><p>either</p>", "No address\neither"),
