@@ -76,7 +76,7 @@ def test_networks_with_too_few_landmarks_are_measured_again_at_every_depth(spark
 
 
 @pytest.mark.parametrize("limits, roots_per_landmark", [("spark", 8), ("tight_limits", 2)])
-def test_loose_networks_end_exact_over_several_bitmaps(request, monkeypatch, spark, folders, limits, roots_per_landmark):
+def test_loose_networks_end_exact_in_several_bitmaps(request, monkeypatch, spark, folders, limits, roots_per_landmark):
     """With few landmarks, they are chosen anew before every root gets a bit; with more, it does so at once."""
     request.getfixturevalue(limits)
     exact = exact_rule_networks(folders["endless"], 2)
