@@ -9,8 +9,9 @@ branches its documents by a few of their minwise tokens. At each checked depth,
 
 Branching never thins out a group of near copies, so two trees are run ahead to connect such groups.
 A group that dominates a node is then taken out of it, and compared once with all the outsiders that it
-meets in any tree. Whatever is still crowded at the last depth is compared in full as well. Comparisons
-are cut into tiles of bounded size, use the full sets, and return spanning links, not pairs.
+meets in any tree. Leaves whose documents would be compared very often, such as those still crowded at the
+last depth, are first thinned out by the exact means of :mod:`claimweave.llm.crowds`. Comparisons are cut
+into tiles of bounded size, use the full sets, and return spanning links, not pairs.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,9 +29,10 @@ from claimweave.functions.sql import named
 from claimweave.llm.arrays import odd_constants
 from claimweave.llm.batches import per_text, with_fields
 from claimweave.llm.chosen_paths import descend, link_tiles, signatures, trees_for_recall
+from claimweave.llm.crowds import contested, likeliest_partners, merge_overlapping, prefix_entries
 from claimweave.operators.graph import Graph
 from claimweave.operators.joins import lookup
-from claimweave.operators.stages import Stage, stage, union_all
+from claimweave.operators.stages import Stage, stage, stage_table, union_all
 from claimweave.session import core_count, freeing_shuffles
 
 _SCOUT_TREES = 2
@@ -41,6 +44,13 @@ _MIN_CORE = 4
 _LEFT, _RIGHT, _BOTH = 0, 1, 2
 
 
+class _Meetings(NamedTuple):
+    """Stored ``seats``, and the ``blocks`` (``lefts``, ``rights``) of each meeting that needs several tiles."""
+
+    seats: DataFrame
+    blocks: Stage
+
+
 @dataclass(frozen=True)
 class ChosenPathJoin:
     """Links documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` or more.
@@ -51,7 +61,9 @@ class ChosenPathJoin:
     ``recall`` sets the number of trees. It is the chance of finding a pair in the worst case: right at
     the threshold, and in crowded nodes down to the last of ``depths``. With the defaults, such a pair
     elsewhere is missed less than once in a million times. A side of a tile holds about ``block_shingles``
-    shingles and at most about ``block_documents`` documents; a node with more outsiders is crowded.
+    shingles and at most about ``block_documents`` documents; a node with more outsiders is crowded. The
+    leaves of a document that would go to more than ``max_tiles`` tiles are thinned out first, which
+    changes the work and loses no link.
     """
 
     percent: int = 75
@@ -60,6 +72,7 @@ class ChosenPathJoin:
     depths: tuple[int, ...] = (3, 7, 12)
     block_shingles: int = 400_000
     block_documents: int = 500
+    max_tiles: int = 32
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -104,10 +117,9 @@ class ChosenPathJoin:
         with freeing_shuffles(docs.sparkSession):
             signed = stage(with_fields(texts, signature).drop("text")).frame
             sets, copies = self._different_sets(signed.where("n_shingles > 0 AND doc_id IS NOT NULL"))
-            early = self._compare(self._scout(sets, roots[:_SCOUT_TREES]), texts)
-            known = Graph(early).leaders.select("node AS doc_id", "leader")
-            sets = lookup(sets, known, "doc_id", "left").withColumn("component", F.coalesce("leader", "doc_id"))
-            late = self._compare(self._grow_trees(sets, roots[_SCOUT_TREES:]), texts)
+            early = self._compare(self._arrange(self._scout(sets, roots[:_SCOUT_TREES])), texts)
+            leaves = self._grow_trees(_connected(sets, early), roots[_SCOUT_TREES:])
+            late = self._compare_leaves(leaves, early, texts)
             components = Graph(union_all([copies, early, late])).components()
             return signed.select("doc_id", "n_shingles"), stage(components.selectExpr("node AS doc_id", "component"))
 
@@ -128,8 +140,7 @@ class ChosenPathJoin:
             partial(descend, similarity=self.percent / 100, levels=levels),
             "doc_id BIGINT, weight BIGINT, component BIGINT, node BIGINT",
         )
-        mixed = members.groupBy("node").agg(*named(lowest="min(component)", highest="max(component)"))
-        return stage(lookup(members, stage(mixed.where("lowest < highest").drop("highest")), "node")).frame
+        return contested(members, "node")
 
     def _scout(self, sets: DataFrame, roots: list[int]) -> DataFrame:
         """Seats at which the first member of each node meets the others: linear work that connects most groups."""
@@ -138,19 +149,52 @@ class ChosenPathJoin:
         return members.selectExpr("lowest AS meeting", side, "doc_id", "weight")
 
     def _grow_trees(self, sets: DataFrame, roots: list[int]) -> DataFrame:
-        """Seats at which any two sets meet that reach a leaf together and are not yet connected."""
-        seats = []
+        """The members of the leaves that hold sets which are not yet connected, each with its leaf's census."""
+        leaves, reached = [], None
         growing = sets.withColumn("nodes", F.lit(roots))
         for above, depth in pairwise((0, *self.depths)):
             members = self._open_nodes(growing, depth - above)
+            if reached:
+                reached.release()
             nodes = self._census(members, may_split=depth < self.depths[-1])
             members = lookup(members, nodes, "node")
-            seats.append(_leaf_seats(members.where("NOT crowded")))
+            leaves.append(members.where("NOT crowded"))
             if not nodes.metrics["any_crowded"]:
                 break
-            reached = members.where("crowded").groupBy("doc_id").agg(*named(nodes="collect_set(node)"))
-            growing = lookup(sets, stage(reached), "doc_id")
-        return union_all(seats)
+            reached = stage_table(members.where("crowded").groupBy("doc_id").agg(*named(nodes="collect_set(node)")))
+            growing = lookup(sets, reached, "doc_id")
+        return union_all(leaves)
+
+    def _compare_leaves(self, leaves: DataFrame, known: DataFrame, texts: DataFrame) -> DataFrame:
+        """Links that, with the ``known`` ones, connect any two linked sets that share a leaf."""
+        meetings = self._arrange(_leaf_seats(leaves))
+        seated = lookup(meetings.seats, meetings.blocks, "meeting", "left").groupBy("doc_id")
+        seated = seated.agg(*named(tiles="sum(coalesce(least(lefts, rights), 1))"))
+        busy = stage(seated.where(f"tiles > {self.max_tiles}").select("doc_id"))
+        if not busy.rows:
+            return self._compare(meetings, texts)
+        nodes = stage(lookup(leaves, busy, "doc_id", "left_semi").select("node").distinct())
+        links, thinned = self._thin_out(lookup(leaves, nodes, "node", "left_semi"), known, texts)
+        seats = union_all(map(_leaf_seats, [lookup(leaves, nodes, "node", "left_anti"), thinned]))
+        return links.union(self._compare(self._arrange(seats), texts))
+
+    def _thin_out(self, leaves: DataFrame, known: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The links found by one comparison per set, and the leaves with only the sets that may have more."""
+        before = stage_table(leaves.select("node", "doc_id", "weight", "component"))
+        crowd = stage(before.frame.groupBy("doc_id", "component").agg(*named(weight="max(weight)")))
+        entries = prefix_entries(lookup(texts, crowd, "doc_id", "left_semi"), self.width, self.percent)
+        seats = likeliest_partners(lookup(entries, crowd, "doc_id")).selectExpr(
+            "partner.doc_id AS meeting",
+            f"stack(2, {_LEFT}, partner.doc_id, partner.weight, {_RIGHT}, doc_id, weight) AS (side, doc_id, weight)",
+        )
+        links = self._compare(self._arrange(seats), texts)
+        crowd = stage_table(_connected(crowd.frame, known.union(links)))
+        hopeful = contested(lookup(entries, crowd, "doc_id"), "shingle").select(crowd.frame.columns)
+        left = lookup(before.frame.select("node", "doc_id"), stage(hopeful.distinct()), "doc_id")
+        after = stage_table(left, replaces=[before, crowd])
+        members = contested(merge_overlapping(after.frame, self.block_shingles), "node")
+        after.release()
+        return links, lookup(members, self._census(members, may_split=False), "node")
 
     def _census(self, members: DataFrame, may_split: bool) -> Stage:
         """Each node's ``core`` (its dominant component, if any) and a ``leaf`` name for the set of its outsiders.
@@ -176,8 +220,8 @@ class ChosenPathJoin:
         )
         return stage(described, any_crowded="any(crowded)")
 
-    def _compare(self, seats: DataFrame, texts: DataFrame) -> DataFrame:
-        """Hold the meetings of rows (``meeting``, ``side``, ``doc_id``, ``weight``); returns stored links."""
+    def _arrange(self, seats: DataFrame) -> _Meetings:
+        """Size up the meetings of rows (``meeting``, ``side``, ``doc_id``, ``weight``)."""
         seats = stage(seats.distinct()).frame
         blocks = seats.groupBy("meeting").agg(
             *named(
@@ -185,12 +229,16 @@ class ChosenPathJoin:
                 rights=f"ceil(sum(IF(side = {_LEFT}, 0, weight)) / {self.block_shingles})",
             )
         )
+        return _Meetings(seats, stage(blocks.where("lefts * rights > 1")))
+
+    def _compare(self, meetings: _Meetings, texts: DataFrame) -> DataFrame:
+        """Hold the meetings; returns stored links."""
         tile = f"""CASE side
             WHEN {_LEFT} THEN xxhash64(meeting, own, other)
             WHEN {_RIGHT} THEN xxhash64(meeting, other, own)
             ELSE xxhash64(meeting, least(own, other), greatest(own, other)) END"""
         tiles = stage(
-            lookup(seats, stage(blocks.where("lefts * rights > 1")), "meeting", "left")
+            lookup(meetings.seats, meetings.blocks, "meeting", "left")
             .selectExpr(
                 "*",
                 f"pmod(xxhash64(meeting, doc_id), coalesce(IF(side = {_RIGHT}, rights, lefts), 1)) AS own",
@@ -210,6 +258,12 @@ class ChosenPathJoin:
         return stage(links).frame
 
 
+def _connected(sets: DataFrame, links: DataFrame) -> DataFrame:
+    """Give each ``doc_id`` the ``component`` that these links put it in."""
+    placed = lookup(sets, Graph(links).leaders.select("node AS doc_id", "leader"), "doc_id", "left")
+    return placed.withColumn("component", F.coalesce("leader", "doc_id")).drop("leader")
+
+
 def _leaf_seats(members: DataFrame) -> DataFrame:
     """Outsiders meet the core of their node, and each other."""
     return members.selectExpr(

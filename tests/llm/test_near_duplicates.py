@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from claimweave.llm import chosen_paths
+from claimweave.llm import chosen_paths, crowds
 from claimweave.llm.arrays import odd_constants
 from claimweave.llm.near_duplicates import ChosenPathJoin
 from tests.llm.corpus import awkward, bag, frame, prose, shingle_set
@@ -52,6 +52,51 @@ def test_awkward_rows_when_nothing_may_be_broadcast(spark, tight_limits):
     assert bag(groups.collect()) == bag(brute_force(awkward()))
 
 
+def test_thinning_every_leaf_loses_no_link_among_awkward_rows(spark, tight_limits):
+    rows = awkward() + [(doc_id + 100, text) for doc_id, text in hard_corpus()]
+    groups = ChosenPathJoin(max_tiles=0).groups(frame(spark, rows, clashing=True))
+    assert bag(groups.collect()) == bag(brute_force(rows))
+
+
+def test_a_filled_in_template_costs_each_document_a_few_comparisons(spark, monkeypatch):
+    draws = random.Random(3)
+    template = prose(draws, 104)
+    fillings = [draws.randrange(18, 40) for _ in range(600)] + [1]
+    rows = [(doc_id, " ".join(template + prose(draws, filling))) for doc_id, filling in enumerate(fillings)]
+    seats, compare = [], ChosenPathJoin._compare
+
+    def counting(join, meetings, texts):
+        seats.append(meetings.seats.count())
+        assert meetings.blocks.frame.where("least(lefts, rights) > 1").isEmpty()
+        return compare(join, meetings, texts)
+
+    monkeypatch.setattr(ChosenPathJoin, "_compare", counting)
+    groups = ChosenPathJoin(block_shingles=3_000, block_documents=20).groups(frame(spark, rows))
+    assert bag(groups.collect()) == bag(brute_force(rows))
+    assert sum(seats) < 8 * len(rows)
+
+
+@pytest.mark.parametrize("percent", [40, 75, 100])
+def test_every_linked_pair_shares_a_prefix_entry(spark, percent):
+    draws = random.Random(percent)
+    rows = [(doc_id, " ".join(prose(draws, draws.randrange(14), vocabulary=12))) for doc_id in range(300)]
+    prefixes = {doc_id: set() for doc_id, _ in rows}
+    for entry in crowds.prefix_entries(frame(spark, rows), width=1, percent=percent).collect():
+        prefixes[entry.doc_id].add(entry.shingle)
+    pairs = combinations([(doc_id, shingle_set(text, width=1)) for doc_id, text in rows if text], 2)
+    linked = [(a, b) for (a, first), (b, second) in pairs if 100 * len(first & second) >= percent * len(first | second)]
+    assert linked and all(prefixes[a] & prefixes[b] for a, b in linked)
+
+
+def test_nodes_are_merged_if_they_overlap_widely_but_not_along_a_chain(spark):
+    heap = [(node, doc_id) for node in range(20) for doc_id in range(20) if doc_id != node]
+    chain = [(node, doc_id) for node in range(100, 200) for doc_id in (node, node + 1)]
+    members = spark.createDataFrame(heap + chain, "node BIGINT, doc_id BIGINT")
+    merged = crowds.merge_overlapping(members.selectExpr("*", "1L AS weight", "doc_id AS component"), block_weight=5)
+    assert bag(merged.where("doc_id >= 100").select("node", "doc_id").collect()) == bag(chain)
+    assert [node["count"] for node in merged.where("doc_id < 100").groupBy("node").count().collect()] == [20]
+
+
 def test_one_row_of_each_group_stays_as_it_was(spark):
     rows = [(4, "same text"), (4, "same text"), (4, "other"), (6, "SAME\ttext"), (7, None), (8, "")]
     rows.append((None, "same text"))
