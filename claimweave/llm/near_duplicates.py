@@ -62,8 +62,8 @@ class ChosenPathJoin:
     the threshold, and in crowded nodes down to the last of ``depths``. With the defaults, such a pair
     elsewhere is missed less than once in a million times. A side of a tile holds about ``block_shingles``
     shingles and at most about ``block_documents`` documents; a node with more outsiders is crowded. The
-    leaves of a document that would go to more than ``max_tiles`` tiles are thinned out first, which
-    changes the work and loses no link.
+    leaves of documents that would go to more than ``max_tiles`` tiles are thinned out first, once these
+    would fill that many for every core. That changes the work and loses no link.
     """
 
     percent: int = 75
@@ -169,9 +169,9 @@ class ChosenPathJoin:
         """Links that, with the ``known`` ones, connect any two linked sets that share a leaf."""
         meetings = self._arrange(_leaf_seats(leaves))
         seated = lookup(meetings.seats, meetings.blocks, "meeting", "left").groupBy("doc_id")
-        seated = seated.agg(*named(tiles="sum(coalesce(least(lefts, rights), 1))"))
-        busy = stage(seated.where(f"tiles > {self.max_tiles}").select("doc_id"))
-        if not busy.rows:
+        seated = seated.agg(*named(tiles="sum(coalesce(least(lefts, rights), 1))", weight="max(weight)"))
+        busy = stage(seated.where(f"tiles > {self.max_tiles}"), load="coalesce(sum(double(tiles) * weight), 0)")
+        if busy.metrics["load"] <= self.max_tiles * self.block_shingles * core_count(texts.sparkSession):
             return self._compare(meetings, texts)
         nodes = stage(lookup(leaves, busy, "doc_id", "left_semi").select("node").distinct())
         links, thinned = self._thin_out(lookup(leaves, nodes, "node", "left_semi"), known, texts)
