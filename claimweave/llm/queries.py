@@ -6,13 +6,15 @@ token ids themselves, call the operators.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimweave.llm import context_tree, language, toxicity
 from claimweave.llm.decontamination import find_contamination
 from claimweave.llm.near_duplicates import ChosenPathJoin
+from claimweave.llm.neighbours import nearest_neighbours
 from claimweave.llm.packing import pack_documents
+from claimweave.llm.periodic_runs import collapse_runs, most_repeated
 from claimweave.llm.repeats import remove_repeats
 from claimweave.llm.style_tree import extract_main_text
 from claimweave.llm.tables import Folder, held_out, read_table
@@ -22,6 +24,7 @@ from claimweave.sources.workspace import new_folder
 
 CLASSIFIER_FOLDS = 5
 LANGUAGE_MODEL_FOLDS = 10
+QUERY_EVERY = 20
 
 
 def packed_sequences(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -102,10 +105,34 @@ def benchmark_contamination(spark: SparkSession, folder: Folder) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: Folder) -> DataFrame:
     """How many words each document loses to 13-word runs of earlier documents, with a digest of the words left."""
     cut = remove_repeats(read_table(spark, folder, "documents").select("doc_id", "text"))
-    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_words", "n_removed", _words_digest("text").alias("kept_sha256"))
 
 
 def page_texts(spark: SparkSession, folder: Folder) -> DataFrame:
     """The article of each web page, without what its site puts around it."""
     return extract_main_text(read_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def similar_embeddings(spark: SparkSession, folder: Folder) -> DataFrame:
+    """For every embedding whose id is divisible by 20, the 20 others with the largest inner product."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings.where(f"vec_id % {QUERY_EVERY} = 0"), embeddings)
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs and its most repeated one, with digests of all runs and the words left."""
+    found = collapse_runs(docs.select("doc_id", "text")).withColumn("top", most_repeated("runs"))
+    lines = "transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\\n')"
+    return found.withColumn("collapsed_sha256", _words_digest("collapsed")).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "top.*",
+        "1000 * top.length DIV top.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "collapsed_sha256",
+    )
+
+
+def _words_digest(text: str) -> Column:
+    """The SHA-256 of a text's words, joined by one space."""
+    return F.sha2(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " ")), 256)

@@ -4,6 +4,7 @@
 * ``labels``: doc_id, toxic (0 or 1), for some of the documents
 * ``benchmark``: item_id, text
 * ``pages``: page_id, url, html
+* ``embeddings``: vec_id, embedding
 """
 
 from __future__ import annotations

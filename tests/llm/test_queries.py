@@ -11,6 +11,7 @@ import pytest
 
 from claimweave.llm import queries, queries_sql
 from claimweave.llm.training_order import read_sequences
+from tests.compare import assert_same_rows
 from tests.llm.corpus import bag
 
 
@@ -18,7 +19,7 @@ from tests.llm.corpus import bag
 def database(corpus_folder):
     connection = duckdb.connect()
     connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")
-    for name in ("documents", "benchmark", "labels", "pages"):
+    for name in ("documents", "benchmark", "labels", "pages", "embeddings"):
         connection.read_parquet(f"{corpus_folder}/{name}.parquet").create_view(name)
     return connection
 
@@ -38,6 +39,12 @@ def test_equals_its_statement(spark, corpus_folder, database, job, statement):
     assert bag(result.collect()) == bag(expected.fetchall())
 
 
+def test_similar_embeddings_equal_their_statement(spark, corpus_folder, database):
+    result, expected = queries.similar_embeddings(spark, corpus_folder), database.sql(queries_sql.SIMILAR_EMBEDDINGS)
+    assert result.columns == expected.columns
+    assert_same_rows(result, expected.fetchall())
+
+
 def test_the_context_tree_has_the_stated_baseline_and_compresses_held_out_text(spark, corpus_folder, database):
     scores = queries.language_model_scores(spark, corpus_folder).orderBy("doc_id").toPandas()
     expected = database.sql(queries_sql.UNIGRAM_SCORES).order("doc_id").df()
