@@ -25,5 +25,12 @@ HUB_DEGREE = 1_000
 SLAB_ROWS = 4_000_000
 MAX_SLABS = 4_096
 
+# A sweep that keeps a state for every day takes this many rows in one task.
+SWEEP_ROWS = 20_000
+
+# A bucket of a keyed table holds about this much. Up to LOOKUP_KEYS keys are looked up by a filter that lists them.
+BUCKET_BYTES = 256 << 20
+LOOKUP_KEYS = 1_000
+
 # Above this many rows, a search from a few claims first narrows a table to their surroundings.
 LARGE_TABLE_ROWS = 1_000_000

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimweave import limits
+from claimweave.functions import path_states
 from claimweave.functions.sql import named
-from claimweave.operators.graph import Graph
-from claimweave.operators.joins import fan_out, keep_matching, lookup
+from claimweave.operators.joins import by_keys, fan_out, keep_matching, lookup
 from claimweave.operators.stages import Stage, stage, union_all
 from claimweave.session import task_count
 
@@ -23,7 +23,7 @@ from claimweave.session import task_count
 KeepLevel = Callable[[int, DataFrame], Stage]
 
 _DEPTHS_PER_TASK = 3
-_AFTER_STEP = ("coalesce(dst, node) AS node", "nvl2(dst, depth + 1, depth) AS depth")
+_AFTER_STEP = (f"{path_states.NODE} AS node", f"{path_states.DEPTH} AS depth")
 
 
 def simple_paths(roots: DataFrame, arcs: Stage, max_depth: int) -> DataFrame:
@@ -57,9 +57,7 @@ def simple_paths(roots: DataFrame, arcs: Stage, max_depth: int) -> DataFrame:
 def path_counts(roots: DataFrame, arcs: Stage, max_depth: int) -> DataFrame:
     """How many paths without a repeated node, ``routes``, lead from each ``root`` to a ``node`` in ``depth`` steps.
 
-    No path is listed. Those that can go on to a node are all that end beside it, less those that passed
-    through it. So the paths are also counted by sets of nodes that they pass, ``via``, but only by sets
-    no larger than the steps that are left. Five steps in a clique of n then take n**4 rows, not n**6.
+    No path is listed; see :mod:`claimweave.functions.path_states`.
     """
     level = _at_roots(roots).selectExpr("*", "slice(array(root), 1, 0) AS via", "1L AS routes")
     if arcs.size <= limits.WALK_BROADCAST_BYTES:
@@ -79,17 +77,13 @@ def path_counts(roots: DataFrame, arcs: Stage, max_depth: int) -> DataFrame:
 
 def _counted_step(met: DataFrame, steps_left: int) -> DataFrame:
     """The counts after each row has gone on to its ``dst``, or has stayed if that is null."""
-    rest = "coalesce(array_remove(via, dst), via)"
-    may_note_node = f"dst IS NOT NULL AND node != root AND size(rest) < {steps_left}"
-    still_needed = f"size(via) <= {steps_left} OR array_contains(via, dst)"
     return (
-        met.where(f"IF(dst IS NULL, size(via) = 0, dst != root AND ({still_needed}))")
-        .selectExpr("*", f"{rest} AS rest")
+        met.where(path_states.takes_part(steps_left))
         .selectExpr(
             "root",
             *_AFTER_STEP,
-            "IF(size(rest) < size(via), -routes, routes) AS routes",
-            f"explode(IF({may_note_node}, array(rest, sort_array(array_append(rest, node))), array(rest))) AS via",
+            f"{path_states.ROUTES} AS routes",
+            f"explode({path_states.passed_sets(steps_left)}) AS via",
         )
         .groupBy("root", "node", "depth", "via")
         .agg(*named(routes="sum(routes)"))
@@ -182,10 +176,23 @@ def surroundings(roots: DataFrame, arcs: DataFrame, max_depth: int) -> Stage:
     return near.select("src AS node")
 
 
-def totals_by_depth(roots: DataFrame, graph: Graph, values: DataFrame, max_depth: int) -> DataFrame:
+def arcs_near(roots: DataFrame, keyed_arcs: DataFrame, max_depth: int) -> Stage:
+    """The arcs that a walk of ``max_depth`` from the roots can take, each fetched once from a table keyed by ``src``."""
+    fetched, frontier = [keyed_arcs.where("false")], roots.toDF("src")
+    for _ in range(max_depth):
+        level = stage(by_keys(frontier, "src")(keyed_arcs))
+        if not level.rows:
+            break
+        fetched.append(level.frame)
+        frontier = level.frame.selectExpr("dst AS src").subtract(union_all(fetched).select("src").distinct())
+    return stage(union_all(fetched))
+
+
+def totals_by_depth(roots: DataFrame, arcs: Stage, hubs: Stage, values: DataFrame, max_depth: int) -> DataFrame:
     """Per ``root`` and ``depth``, the sums of ``values`` over the nodes at exactly that distance.
 
-    ``values`` has ``node``, ``members`` (1 for each node) and any further additive columns.
+    ``values`` has ``node``, ``members`` (above 0 for each node) and any further additive columns. ``hubs``
+    has each ``node`` with very many arcs.
 
     Listing what every root reaches is quadratic around a hub. Instead, a root walks only as far as the
     hubs. Roots that meet the same hubs at the same distances have the same ``outlook``, and what lies
@@ -194,19 +201,19 @@ def totals_by_depth(roots: DataFrame, graph: Graph, values: DataFrame, max_depth
     """
     columns = [column for column in values.columns if column != "node"]
     sums = named(**{column: f"sum({column})" for column in columns})
-    if not graph.hubs.rows:
-        return lookup(shortest_depths(roots, graph.arcs, max_depth), values, "node").groupBy("root", "depth").agg(*sums)
+    if not hubs.rows:
+        return lookup(shortest_depths(roots, arcs, max_depth), values, "node").groupBy("root", "depth").agg(*sums)
 
-    up_to_hubs = stage(lookup(graph.arcs.frame, graph.hubs.select("node AS src"), "src", "left_anti"))
+    up_to_hubs = stage(lookup(arcs.frame, hubs.select("node AS src"), "src", "left_anti"))
     own = stage(shortest_depths(roots, up_to_hubs, max_depth, directed=True)).frame
     outlooks = stage(
-        lookup(own, graph.hubs, "node", "left_semi")
+        lookup(own, hubs, "node", "left_semi")
         .groupBy("root")
         .agg(*named(gates="sort_array(collect_list(struct(node AS hub, depth AS gap)))"))
         .selectExpr("*", "unhex(md5(to_json(gates))) AS outlook")
     )
     gates = stage(outlooks.frame.selectExpr("outlook", "inline(gates)").distinct())
-    around = shortest_depths(gates.frame.select("hub").distinct(), graph.arcs, max_depth)
+    around = shortest_depths(gates.frame.select("hub").distinct(), arcs, max_depth)
     beyond = stage(
         fan_out(gates, stage(around.toDF("hub", "node", "onward")), ["hub"])
         .where(f"gap + onward <= {max_depth}")

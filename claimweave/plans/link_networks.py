@@ -175,8 +175,9 @@ def fraud_network_exposure(
     """The true exposure around every fraud claim: a deep search that counts each member once."""
     data = open_dataset(spark, source)
     values = data.claims("claim_amount", "is_fraud").select(*named(node="claim_id", **measures.EXPOSURE))
+    graph = link_graph(data)
     networks = stage(
-        totals_by_depth(fraud_ids(data), link_graph(data), values, max_depth)
+        totals_by_depth(fraud_ids(data), graph.arcs, graph.hubs, values, max_depth)
         .groupBy(*named(root_claim_id="root"))
         .agg(*named(**measures.EXPOSURE_TOTALS, max_depth="max(depth)"))
         .where(f"network_size >= {min_network_size}")
@@ -194,8 +195,9 @@ def investigation_queue(spark: SparkSession, source: Source, max_distance: int =
         .select("claim_id", "claim_amount")
     )
     frauds = fraud_ids(data).selectExpr("claim_id AS node", "1L AS members")
+    graph = link_graph(data)
     near_fraud = (
-        totals_by_depth(candidates.frame.select("claim_id"), link_graph(data), frauds, max_distance)
+        totals_by_depth(candidates.frame.select("claim_id"), graph.arcs, graph.hubs, frauds, max_distance)
         .groupBy(*named(claim_id="root"))
         .agg(*named(fraud_distance="min(depth)", nearby_fraud="sum(members)"))
     )

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimweave.functions.sql import identifier, text
+from claimweave.operators.stages import stage
 from claimweave.session import job_settings, side_by_side
 from claimweave.sources.journal import FUNCTION, TABLE, VIEW, Journal, is_forgetful
+from claimweave.sources.keyed import Keying
 from claimweave.sources.workspace import new_folder
 
 
@@ -48,10 +51,19 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name_of(table))
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Drop the table, whatever its schema was, write it anew and read it back."""
+    def replace(
+        self, table: str, rows: DataFrame, partition_by: str | None = None, keyed_by: str | None = None
+    ) -> DataFrame:
+        """Drop the table, whatever its schema was, write it anew and read it back.
+
+        It may be either partitioned by a column, or keyed by one as :mod:`claimweave.sources.keyed` describes.
+        """
+        if partition_by and keyed_by:
+            raise ValueError("A table is either partitioned or keyed.")
         with job_settings(self.spark):
-            if self._journal:
+            if keyed_by:
+                self._write_keyed(table, rows, keyed_by)
+            elif self._journal:
                 self._write_version(table, rows, partition_by)
             else:
                 rows.write.saveAsTable(self.name_of(table), mode="overwrite", partitionBy=partition_by)
@@ -61,11 +73,15 @@ class Warehouse:
         """Replace several independent tables side by side."""
         side_by_side(self.spark, lambda table: self.replace(table, tables[table]), tables)
 
+    def replace_keyed(self, tables: Mapping[str, tuple[DataFrame, str]]) -> None:
+        """Replace several tables side by side, each given with its key."""
+        side_by_side(self.spark, lambda name: self.replace(name, tables[name][0], keyed_by=tables[name][1]), tables)
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to the table, creating it if need be, and read it back."""
         if not self.spark.catalog.tableExists(self.name_of(table)):
             return self.replace(table, rows)
-        rows.write.saveAsTable(self.name_of(table), mode="append")
+        self.spark.sql(f"INSERT INTO {self.name_of(table)} BY NAME SELECT * FROM {{rows}}", rows=rows)
         return self.read(table)
 
     def alter(self, table: str, change: str) -> None:
@@ -90,6 +106,17 @@ class Warehouse:
             statements = [f"{create} PARTITIONED BY ({identifier(partition_by)})", f"REPAIR TABLE {name}"]
         self._define(TABLE, table, [f"DROP TABLE IF EXISTS {name}", *statements])
 
+    def _write_keyed(self, table: str, rows: DataFrame, key: str) -> None:
+        name, measured = self.name_of(table), stage(rows)
+        keying = Keying.fitting(measured, key)
+        if not self._journal:
+            keying.writer(measured.frame).saveAsTable(name, mode="overwrite")
+            return
+        folder = f"{self._journal.location}/{table}-{uuid.uuid4().hex}"
+        keying.write(measured.frame, folder)
+        create = f"CREATE TABLE {name} ({rows.schema.toDDL()}) USING parquet {keying.clause} LOCATION {text(folder)}"
+        self._define(TABLE, table, [f"DROP TABLE IF EXISTS {name}", create])
+
     def _define(self, kind: str, name: str, statements: list[str], amends: bool = False) -> None:
         for statement in statements:
             self.spark.sql(statement)

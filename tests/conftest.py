@@ -24,6 +24,9 @@ TIGHT_LIMITS = {
     "TASK_BITMAPS": 5,
     "HUB_DEGREE": 8,
     "SLAB_ROWS": 100,
+    "SWEEP_ROWS": 40,
+    "BUCKET_BYTES": 20_000,
+    "LOOKUP_KEYS": 3,
     "LARGE_TABLE_ROWS": 10,
 }
 
