@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 
 from claimweave.functions.sql import named
 from claimweave.operators.contacts import by_circle
-from claimweave.operators.joins import lookup
+from claimweave.operators.joins import by_keys, lookup
 from claimweave.operators.ranking import top_per_group
 from claimweave.operators.stages import stage
+from claimweave.sources.keyed import keyed_copy
+
+_HAS_CONTACT = "address IS NOT NULL OR phone IS NOT NULL"
 
 
 class FraudHistory:
@@ -19,21 +22,20 @@ class FraudHistory:
     """
 
     def __init__(self, frauds: DataFrame, holders: DataFrame):
-        self._holders = holders.where("address IS NOT NULL OR phone IS NOT NULL")
         holder_days = stage(
             frauds.groupBy("policyholder_id", *named(day="claim_date"))
             .agg(*named(frauds="count(*)", fraud_id="min(claim_id)"))
             .selectExpr("*", "day = min(day) OVER (PARTITION BY policyholder_id) AS is_first")
-            .join(self._holders, "policyholder_id")
+            .join(holders.where(_HAS_CONTACT), "policyholder_id")
         ).frame
         entries = _circles_without_self(holder_days)
-        self._timeline = stage(_running_totals(entries).join(_running_latest(entries), ["circle", "day"]))
+        self._timeline = keyed_copy(_running_totals(entries).join(_running_latest(entries), ["circle", "day"]), "circle")
 
     def screen(self, claims: DataFrame) -> DataFrame:
-        """The claims with such fraud: how many claims, of how many policyholders, and the latest one."""
-        asked = _circles_without_self(claims.join(self._holders, "policyholder_id"))
+        """Of claims with their contacts, those with such fraud: how much, by how many, and the latest one."""
+        asked = _circles_without_self(claims.where(_HAS_CONTACT))
         return (
-            lookup(asked, self._timeline, "circle")
+            lookup(asked, by_keys(asked, "circle")(self._timeline), "circle")
             .where("day < claim_date AND (next_day IS NULL OR claim_date <= next_day)")
             .groupBy("claim_id")
             .agg(

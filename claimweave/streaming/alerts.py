@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimweave.functions.sql import named, rows_before
-from claimweave.operators.joins import lookup, narrowing
-from claimweave.operators.stages import stage, union_all
+from claimweave.operators.joins import by_keys, lookup
+from claimweave.operators.stages import stage
 from claimweave.sources.dataset import Source
 from claimweave.streaming.runner import StreamJob, first_arrivals
 
@@ -60,26 +60,27 @@ def stream_alert_claim_match(
 
     A stream-stream join would keep all alerts of one claim in one task's state. Here the claims seen
     and the alerts still waiting for theirs are tables, and the joins with them can split a hot claim.
-    Both are narrowed to the claims of a batch before any shuffle, and an alert waits no longer once its
-    claim has come.
+    Both are keyed by claim, so a batch reads only the buckets of its claims and writes only what it changes.
+    An alert waits no longer once its claim has come.
     """
     job = StreamJob(spark, source, state_dir, files_per_batch)
     alerts, claims = _new_alerts(job), job.new_claims("policyholder_id", "claim_date", "claim_amount")
-    seen_claims = job.append_table("seen_claims", claims.schema.toDDL())
-    waiting_alerts = job.append_table("waiting_alerts", alerts.schema.toDDL())
+    seen_claims = job.upsert_table("seen_claims", claims.schema.toDDL(), ["claim_id"], keyed_by="claim_id")
+    waiting_alerts = job.upsert_table(
+        "waiting_alerts", f"{alerts.schema.toDDL()}, waits BOOLEAN", ["alert_id"], live="waits", keyed_by="claim_id"
+    )
     matches = job.append_table("prompt_alerts", _prompt_alerts(alerts, claims).schema.toDDL())
 
     def match(number: int, batch: DataFrame) -> None:
         new_alerts = batch.where("alert_id IS NOT NULL").select(alerts.columns)
-        new_claims = seen_claims.add(number, batch.where("alert_id IS NULL").select(claims.columns))
-        alerted = narrowing(new_alerts, "claim_id")(seen_claims.read())
-        arrived = stage(new_claims.select("claim_id"))
-        # Each part holds all alerts that are waiting after its batch.
-        waiting = waiting_alerts.read(range(number - 1, number))
-        unmatched = lookup(waiting, arrived, "claim_id", "left_anti"), new_alerts.join(alerted, "claim_id", "left_anti")
-        waiting_alerts.add(number, union_all(unmatched))
-        caught_up = _prompt_alerts(lookup(waiting, arrived, "claim_id", "left_semi"), new_claims)
-        matches.add(number, _prompt_alerts(new_alerts, alerted).union(caught_up))
+        new_claims = batch.where("alert_id IS NULL").select(claims.columns)
+        seen_claims.upsert(number, new_claims)
+        alerted = stage(seen_claims.read(by_keys(new_alerts, "claim_id")))
+        overtaken = stage(waiting_alerts.read(by_keys(new_claims, "claim_id")).drop("waits")).frame
+        # The matches are stored first, so that a batch that comes again has not yet retired any of them.
+        matches.add(number, _prompt_alerts(new_alerts, alerted.frame).union(_prompt_alerts(overtaken, new_claims)))
+        early = lookup(new_alerts, alerted, "claim_id", "left_anti").selectExpr("*", "true AS waits")
+        waiting_alerts.upsert(number, early.unionByName(overtaken.selectExpr("*", "false AS waits")))
 
     job.drain(alerts.unionByName(claims, allowMissingColumns=True), match)
     return matches.read()

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from claimweave.functions import measures, rules
 from claimweave.functions.sql import day_window, holds, named
 from claimweave.operators.contacts import by_contact
-from claimweave.operators.joins import narrowing
+from claimweave.operators.joins import by_keys
 from claimweave.operators.screening import FraudHistory
+from claimweave.operators.stages import stage
 from claimweave.sources.dataset import Source
 from claimweave.streaming.runner import StreamJob, first_arrivals
 
@@ -18,6 +19,7 @@ WATCH_STEP_DAYS = 30
 VELOCITY_DAYS = 30
 VELOCITY_CLAIMS = 3
 
+_SCREENED = "claim_id STRING, policyholder_id STRING, claim_date DATE, address STRING, phone STRING, contact STRING"
 _FLAGS = "claim_id STRING, fraud_matches BIGINT, linked_policyholders BIGINT, latest_fraud_id STRING"
 
 
@@ -143,12 +145,13 @@ def stream_claim_screening(
     """Flag each arriving high-value claim whose policyholder shares a contact with earlier fraud.
 
     Claims are checked against all stored fraud. When fraud arrives late, the claims seen before at its
-    contacts are screened again, and their flags are added or replaced.
+    contacts are screened again, and their flags are added or replaced. Those claims and the history of
+    fraud are keyed by contact, so a batch reads only the buckets of its own contacts.
     """
     job = StreamJob(spark, source, state_dir, files_per_batch)
     holders = job.data.holders("address", "phone")
     high_value = f"claim_amount > {rules.HIGH_VALUE_AMOUNT}"
-    screened = job.append_table("screened_claims", "claim_id STRING, policyholder_id STRING, claim_date DATE")
+    screened = job.upsert_table("screened_claims", _SCREENED, ["claim_id", "contact"], keyed_by="contact")
     flags = job.upsert_table("screening_flags", _FLAGS, ["claim_id"])
 
     @cache
@@ -157,12 +160,11 @@ def stream_claim_screening(
         return FraudHistory(job.data.claims("policyholder_id", "claim_date", "is_fraud").where("is_fraud"), holders)
 
     def screen(number: int, batch: DataFrame) -> None:
-        due = screened.add(number, batch.where(high_value).select("claim_id", "policyholder_id", "claim_date"))
-        if number:
-            fraudsters = narrowing(batch.where("is_fraud"), "policyholder_id")(holders)
-            neighbours = narrowing(by_contact(fraudsters), "contact")(by_contact(holders))
-            due = due.union(narrowing(neighbours, "policyholder_id")(screened.read(range(number))))
-        flags.upsert(number, history().screen(due))
+        arrivals = stage(batch.join(by_keys(batch, "policyholder_id")(holders), "policyholder_id")).frame
+        due = arrivals.where(high_value).select("claim_id", "policyholder_id", "claim_date", "address", "phone")
+        again = screened.read(by_keys(by_contact(arrivals.where("is_fraud")), "contact")).drop("contact")
+        flags.upsert(number, history().screen(stage(due.union(again).distinct()).frame))
+        screened.upsert(number, by_contact(due))
 
     columns = ("policyholder_id", "claim_date", "claim_amount", "is_fraud")
     job.drain(job.new_claims(*columns, where=f"{high_value} OR is_fraud"), screen)

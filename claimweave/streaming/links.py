@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimweave.functions.sql import named
 from claimweave.operators.graph import Graph, both_ways, checked_edges, with_component_sizes
-from claimweave.operators.joins import lookup, narrowing
+from claimweave.operators.joins import by_keys, lookup
 from claimweave.operators.stages import stage
 from claimweave.sources.dataset import Source
 from claimweave.sources.parts import UpsertTable
@@ -16,32 +16,37 @@ from claimweave.streaming.runner import StreamJob
 def stream_ring_upkeep(
     spark: SparkSession, source: Source, state_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Every linked claim with its cluster, merging clusters as soon as a new link connects them."""
+    """Every linked claim with its cluster, merging clusters as soon as a new link connects them.
+
+    The table is kept twice, keyed by claim and by cluster, so a batch reads only the buckets that it touches.
+    """
     job = StreamJob(spark, source, state_dir, files_per_batch)
-    clusters = job.upsert_table(
-        "clusters", "claim_id STRING, cluster_id STRING, cluster_size BIGINT, first_linked_at TIMESTAMP", ["claim_id"]
-    )
+    schema = "claim_id STRING, cluster_id STRING, cluster_size BIGINT, first_linked_at TIMESTAMP"
+    clusters = job.upsert_table("clusters", schema, ["claim_id"], keyed_by="claim_id")
+    members = job.upsert_table("cluster_members", schema, ["claim_id"], keyed_by="cluster_id")
 
     def merge(number: int, batch: DataFrame) -> None:
-        named_here = narrowing(both_ways(batch).selectExpr("src AS claim_id"), "claim_id")
-        links = stage(checked_edges(batch, named_here(job.data.table("claims").select("claim_id")))).frame
-        clusters.upsert(number, _merged_clusters(clusters, links))
+        if number >= clusters.next_version():
+            named_here = by_keys(both_ways(batch).selectExpr("src AS claim_id"), "claim_id")
+            links = stage(checked_edges(batch, named_here(job.data.table("claims").select("claim_id")))).frame
+            clusters.upsert(number, _merged_clusters(clusters, members, links))
+        members.upsert(number, clusters.changes(number))
 
     recorded = job.arriving("claim_relationships").selectExpr("claim_id_1 AS src", "claim_id_2 AS dst", "recorded_at")
     job.drain(recorded, merge)
     return clusters.read()
 
 
-def _merged_clusters(clusters: UpsertTable, links: DataFrame) -> DataFrame:
+def _merged_clusters(clusters: UpsertTable, by_cluster: UpsertTable, links: DataFrame) -> DataFrame:
     """The new rows of all clusters that the links touch.
 
     Old links are not read again: one edge from each end to its cluster's id stands in for them, so
     the graph to solve is as large as the batch.
     """
     ends = both_ways(links).selectExpr("src AS claim_id", "src AS cluster_id", "recorded_at AS first_linked_at")
-    memberships = stage(clusters.read(narrowing(ends, "claim_id"))).frame
+    memberships = stage(clusters.read(by_keys(ends, "claim_id"))).frame
     # Clusters only ever merge, so a claim that was once under a current id is still under it.
-    touched = clusters.read(narrowing(memberships, "cluster_id"))
+    touched = by_cluster.read(by_keys(memberships, "cluster_id"))
     graph = Graph(links.select("src", "dst").union(memberships.select("claim_id", "cluster_id")))
     leaders = graph.leaders.select("node AS cluster_id", "leader")
     members = stage(

@@ -51,8 +51,8 @@ class StreamJob:
     def append_table(self, name: str, schema: str) -> AppendTable:
         return AppendTable(self.spark, f"{self._folder}/{name}", schema)
 
-    def upsert_table(self, name: str, schema: str, keys: list[str]) -> UpsertTable:
-        return UpsertTable(self.spark, f"{self._folder}/{name}", schema, keys)
+    def upsert_table(self, name: str, schema: str, keys: list[str], **options: str) -> UpsertTable:
+        return UpsertTable(self.spark, f"{self._folder}/{name}", schema, keys, **options)
 
     def keep_current(self, name: str, aggregates: DataFrame, keys: list[str]) -> DataFrame:
         """Upsert a streaming aggregate's changed rows into a table, and read that table."""
