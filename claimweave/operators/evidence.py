@@ -14,34 +14,70 @@ from pyspark.sql import DataFrame
 from claimweave.functions import rules
 from claimweave.functions.sql import named
 from claimweave.operators.contacts import ADDRESS_KEY, PHONE_KEY
-from claimweave.operators.joins import fan_out, lookup
+from claimweave.operators.joins import fan_out, keep_matching, lookup
 from claimweave.operators.stages import Stage, stage, union_all
 
 # Any two amounts in one slot are within tolerance of the larger, and none is of one over two slots away.
 _SLOT_WIDTH = -0.95 * math.log(1 - rules.AMOUNT_TOLERANCE)
 _SLOT_REACH = 2
 
+_HOLDER_KEY = "'h' || policyholder_id"
 
-def evidence_edges(claims: Stage, ties: DataFrame, services: DataFrame) -> DataFrame:
-    """Edges (``src``, ``dst``) that connect the claims which links connect.
 
-    ``claims`` has the rule columns with ``address`` and ``phone``. Two are linked if their policyholders
-    are the same, share a contact or are tied, and if they also match by the temporal pattern, by their
-    adjuster or by a provider.
+class Evidence:
+    """The links among some ``claims``, which have the rule columns with ``address`` and ``phone``.
+
+    Two are linked if their policyholders are the same, share a contact or are tied, and if they also match
+    by the temporal pattern, by their adjuster or by a provider.
     """
-    own = f"array({ADDRESS_KEY}, {PHONE_KEY}, IF(coalesce(address, phone) IS NULL, 'h' || policyholder_id, NULL))"
-    pair = "sort_array(array(policyholder_id_1, policyholder_id_2))"
-    tied = stage(ties.selectExpr(f"explode({pair}) AS policyholder_id", f"to_json({pair}) AS circle").distinct())
-    members = stage(
-        claims.frame.selectExpr("*", f"explode({own}) AS circle")
-        .unionByName(fan_out(claims, tied, ["policyholder_id"]))
-        .where("circle IS NOT NULL")
-        .drop("policyholder_id", "address", "phone")
-    )
-    visits = stage(services.selectExpr("claim_id", "'p' || provider_id AS desk", "service_date AS day").distinct())
-    handled = members.frame.selectExpr("claim_id", "circle", "'a' || adjuster_id AS desk", "claim_date AS day")
-    served = fan_out(members.select("claim_id", "circle"), visits, ["claim_id"])
-    return union_all([*_same_desk(handled.unionByName(served).dropna()), *_same_pattern(members.frame)])
+
+    def __init__(self, claims: Stage, ties: DataFrame, services: DataFrame):
+        own = f"array({ADDRESS_KEY}, {PHONE_KEY}, IF(coalesce(address, phone) IS NULL, {_HOLDER_KEY}, NULL))"
+        pair = "sort_array(array(policyholder_id_1, policyholder_id_2))"
+        tied = stage(ties.selectExpr(f"explode({pair}) AS policyholder_id", f"to_json({pair}) AS circle").distinct())
+        members = stage(
+            claims.frame.selectExpr("*", f"explode({own}) AS circle")
+            .unionByName(fan_out(claims, tied, ["policyholder_id"]))
+            .where("circle IS NOT NULL")
+            .drop("policyholder_id", "address", "phone")
+        )
+        visits = stage(services.selectExpr("claim_id", "'p' || provider_id AS desk", "service_date AS day").distinct())
+        handled = members.frame.selectExpr("claim_id", "circle", "'a' || adjuster_id AS desk", "claim_date AS day")
+        served = fan_out(members.select("claim_id", "circle"), visits, ["claim_id"])
+        self._members, self._visits = members.frame, handled.unionByName(served).dropna()
+
+    def edges(self, among: Stage | None = None) -> DataFrame:
+        """Edges (``src``, ``dst``) that connect what the links connect, or just the links ``among`` some claim ids."""
+        places = self._members, self._visits
+        return alike_edges(*(lookup(rows, among, "claim_id", "left_semi") if among else rows for rows in places))
+
+    def possible_partners(self, chosen: Stage) -> DataFrame:
+        """The ids of all claims that are linked to a chosen one, and of a few that just miss; an id may come twice."""
+        at_desk = f"floor(unix_date(day) / {rules.PROVIDER_DAYS}) AS period", "0L AS slot", "0 AS reach"
+        by_pattern = "'t' || claim_type", f"floor(day / {rules.TEMPORAL_DAYS})", "slot", str(_SLOT_REACH)
+        blocks = self._visits.selectExpr("claim_id", "circle", "desk", *at_desk).union(
+            _in_slots(self._members).selectExpr("claim_id", "circle", *by_pattern)
+        )
+        around = (
+            lookup(blocks, chosen, "claim_id", "left_semi")
+            .selectExpr("circle", "desk", "period", "explode(sequence(slot - reach, slot + reach)) AS slot")
+            .selectExpr("circle", "desk", "slot", "explode(sequence(period - 1, period + 1)) AS period")
+        )
+        return lookup(blocks, around.distinct(), around.columns, "left_semi").select("claim_id")
+
+
+def socially_close(claims: DataFrame, chosen: Stage, ties: DataFrame) -> DataFrame:
+    """The ids of the claims whose policyholder is that of a chosen claim, shares a contact with it or is tied to it."""
+    keys = f"explode(array({ADDRESS_KEY}, {PHONE_KEY}, {_HOLDER_KEY})) AS shared"
+    both_ways = "stack(2, policyholder_id_1, policyholder_id_2, policyholder_id_2, policyholder_id_1)"
+    tied = keep_matching(ties.selectExpr(f"{both_ways} AS (policyholder_id, other)"), chosen, "policyholder_id")
+    wanted = stage(chosen.frame.selectExpr(keys).union(tied.selectExpr("'h' || other")).distinct())
+    return lookup(claims.selectExpr("claim_id", keys), wanted, "shared", "left_semi").select("claim_id")
+
+
+def alike_edges(members: DataFrame, visits: DataFrame) -> DataFrame:
+    """Edges that connect, within each ``circle``, the members with one pattern and the visits to one ``desk``."""
+    return union_all([*_same_desk(visits), *_same_pattern(members)])
 
 
 def _same_desk(visits: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -56,9 +92,7 @@ def _same_desk(visits: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _same_pattern(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Two cells hold a matching pair if they share a slot, or if their nearest amounts match."""
     cell = ["circle", "claim_type", "day", "slot"]
-    placed = members.where(rules.COMPARABLE_AMOUNT).selectExpr(
-        "*", "unix_date(claim_date) AS day", f"floor(ln(claim_amount) / {_SLOT_WIDTH}D) AS slot"
-    )
+    placed = _in_slots(members)
     figures = named(dst="min(claim_id)", claims="count(*)", lowest="min(claim_amount)", highest="max(claim_amount)")
     cells = stage(placed.groupBy(cell).agg(*figures))
     period = f"floor(day / {rules.TEMPORAL_DAYS})"
@@ -75,5 +109,10 @@ def _same_pattern(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return _within_cells(placed, cells, cell), matched.selectExpr("l.dst AS src", "r.dst")
 
 
+def _in_slots(members: DataFrame) -> DataFrame:
+    slot = f"floor(ln(claim_amount) / {_SLOT_WIDTH}D) AS slot"
+    return members.where(rules.COMPARABLE_AMOUNT).selectExpr("*", "unix_date(claim_date) AS day", slot)
+
+
 def _within_cells(rows: DataFrame, cells: Stage, cell: list[str]) -> DataFrame:
     return lookup(rows, cells.where("claims > 1"), cell).selectExpr("claim_id AS src", "dst")

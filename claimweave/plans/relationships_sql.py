@@ -1,7 +1,6 @@
 """DuckDB statements of the results of :mod:`claimweave.plans.relationships`."""
 
 from claimweave.plans.common_sql import ADJUSTER, CLAIM, CONTACT, LINKS, MUTUAL_PATTERN, NEIGHBOURS, PATTERN
-from claimweave.plans.quality_sql import MERGE_CLAIM_UPDATES
 
 _SHARED = "coalesce(a.address = b.address, false) AS same_address, coalesce(a.phone = b.phone, false) AS same_phone"
 _STRENGTH = f"CASE WHEN {CONTACT} THEN 0.8 WHEN {ADJUSTER} THEN 0.7 WHEN {MUTUAL_PATTERN} THEN 0.6 ELSE 0 END::DOUBLE"
@@ -33,21 +32,6 @@ SELECT a.claim_id AS claim_id_1, b.claim_id AS claim_id_2,
        {_STRENGTH} AS strength
 FROM valuable a JOIN valuable b ON a.claim_id < b.claim_id WHERE strength > 0"""
 
-REFRESH_CLAIM_RELATIONSHIPS = f"""
-WITH valuable AS (
-    SELECT DISTINCT c.*, address, phone
-    FROM (SELECT *, 'removed' AS change_type FROM claims
-          UNION ALL SELECT * EXCLUDE (last_update_id), 'added' FROM ({MERGE_CLAIM_UPDATES})) c
-    LEFT JOIN policyholders USING (policyholder_id) WHERE claim_amount > 15000
-), related AS (
-    SELECT a.claim_id AS claim_id_1, b.claim_id AS claim_id_2, change_type,
-           unnest(list_where(['policyholder_connection', 'service_provider_connection', 'temporal_pattern'],
-                             [{CONTACT} IS TRUE, {ADJUSTER} IS TRUE, {MUTUAL_PATTERN} IS TRUE])) AS relationship_type
-    FROM valuable a JOIN valuable b USING (change_type) WHERE a.claim_id < b.claim_id
-)
-SELECT claim_id_1, claim_id_2, relationship_type, min(change_type) AS change_type
-FROM related GROUP BY ALL HAVING count(*) = 1"""
-
 STORED_LINK_AUDIT = f"""WITH {CLAIM}, {LINKS}
 SELECT src AS claim_id_1, dst AS claim_id_2, {CONTACT} IS TRUE AS policyholder_connection,
        {MUTUAL_PATTERN} IS TRUE AS temporal_pattern, {ADJUSTER} IS TRUE AS service_provider_connection,

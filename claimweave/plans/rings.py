@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimweave.functions import measures, rules
 from claimweave.functions.sql import named
-from claimweave.operators.evidence import evidence_edges
+from claimweave.operators.evidence import Evidence
 from claimweave.operators.graph import Graph
 from claimweave.operators.joins import lookup
 from claimweave.operators.learning import with_segments
@@ -57,7 +57,7 @@ def discover_rings_from_evidence(spark: SparkSession, source: Source, output: Wa
     data = open_dataset(spark, source)
     holders = data.holders("address", "phone")
     claims = stage(data.claims(*rules.RULE_COLUMNS, "is_fraud").join(holders, "policyholder_id"))
-    graph = Graph(evidence_edges(claims, data.table("holder_ties"), data.table("claim_services")))
+    graph = Graph(Evidence(claims, data.table("holder_ties"), data.table("claim_services")).edges())
     rings = stage(
         _rings(
             lookup(claims.frame, graph.leaders.select("node AS claim_id", "leader"), "claim_id"),

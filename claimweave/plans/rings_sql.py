@@ -30,7 +30,8 @@ SELECT fraud_ring_id, count(*) AS ring_size, {FRAUDS} AS fraud_count,
        fraud_count / ring_size AS fraud_share, fraud_share > 0.5 AS high_risk
 FROM ringed GROUP BY fraud_ring_id"""
 
-DISCOVER_RINGS_FROM_EVIDENCE = f"""WITH RECURSIVE {CLAIM}, {NEIGHBOURS},
+# Table ``ringed``: the claims in rings from evidence.
+EVIDENCE_RINGS = f"""WITH RECURSIVE {CLAIM}, {NEIGHBOURS},
 close (one, other) AS (
     SELECT * FROM (FROM neighbour UNION SELECT policyholder_id, policyholder_id FROM policyholders
                    UNION SELECT policyholder_id_1, policyholder_id_2 FROM holder_ties
@@ -46,7 +47,9 @@ arc AS (
     LEFT JOIN served ON first_id = a.claim_id AND second_id = b.claim_id
     WHERE a.claim_id <> b.claim_id AND a.holder_known AND b.holder_known
       AND ({MUTUAL_PATTERN} OR {ADJUSTER} OR first_id IS NOT NULL)
-), {_RINGED}
+), {_RINGED}"""
+
+DISCOVER_RINGS_FROM_EVIDENCE = f"""{EVIDENCE_RINGS}
 SELECT fraud_ring_id, count(*) AS ring_size, {FRAUDS} AS fraud_count,
        count(DISTINCT policyholder_id) AS policyholder_count, {AMOUNT} AS total_amount,
        2 * fraud_count > ring_size AS high_risk

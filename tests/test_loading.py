@@ -19,7 +19,8 @@ from claimweave.plans import (
     quality,
     quality_sql,
     relationships,
-    relationships_sql,
+    upkeep,
+    upkeep_sql,
 )
 from claimweave.plans.link_networks import fraud_network_nodes
 from claimweave.sources import batches, synthetic
@@ -182,11 +183,11 @@ def test_refreshed_links_equal_a_rebuild_however_the_updates_are_split(spark, fo
     tables, table_dir = samples.awkward(), str(tmp_path / "links")
     early = sorted(tables["claim_updates"], key=lambda update: update["sent_at"])[:60]
     for source in (samples.write_tables(tmp_path / "early", tables | {"claim_updates": early}), folders["awkward"]):
-        changes = relationships.refresh_claim_relationships(spark, source, table_dir=table_dir)
-    assert_matches_statement(changes, source, relationships_sql.REFRESH_CLAIM_RELATIONSHIPS)
+        changes = upkeep.refresh_claim_relationships(spark, source, table_dir=table_dir)
+    assert_matches_statement(changes, source, upkeep_sql.REFRESH_CLAIM_RELATIONSHIPS)
     merged = Dataset.from_folder(spark, source).with_table("claims", quality.merge_claim_updates(spark, source))
     rebuilt = relationships.build_claim_relationships(spark, merged)
-    assert_same_rows(relationships.current_rule_links(spark, table_dir), rows_of(rebuilt))
+    assert_same_rows(upkeep.current_rule_links(spark, table_dir), rows_of(rebuilt))
 
 
 def test_membership_table_keeps_finished_depths_when_it_goes_on(spark, folders, tmp_path):
