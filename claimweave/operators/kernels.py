@@ -6,11 +6,12 @@ Each would otherwise cost one Spark job per step of a component's diameter, or d
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import cloudpickle
 
 # Send this module along with the tasks, so that executors need no copy of the package.
@@ -124,8 +125,7 @@ def unions_in_range(rows: pa.Table, width: int) -> pa.Table:
             heard[hearers] |= unions
         spans, first, stop = spans // 2, (first + 1) // 2, stop // 2
     hears = heard.any(axis=1)
-    seen = pa.Array.from_buffers(pa.binary(width), hears.sum(), [None, pa.py_buffer(heard[hears].tobytes())])
-    return listeners.filter(hears).drop_columns("seen").append_column("seen", seen.cast(pa.binary()))
+    return listeners.filter(hears).drop_columns("seen").append_column("seen", _as_binary(heard[hears]))
 
 
 def sums_by_bit(batches: Iterator[pd.DataFrame], rows_at_once: int = 256) -> Iterator[pd.DataFrame]:
@@ -141,6 +141,55 @@ def sums_by_bit(batches: Iterator[pd.DataFrame], rows_at_once: int = 256) -> Ite
             yield pd.DataFrame(sums[used], columns=values.columns).assign(bitmap=bitmap, bit=used)
 
 
+def sums_of_bits(rows: pd.DataFrame, by_bit: pd.DataFrame, flags: Sequence[str], at_once: int = 128) -> pd.DataFrame:
+    """Add to each row the sums of ``by_bit`` over every ``bit`` that it has ``seen``. The first bits are ``flags``."""
+    values = by_bit.drop(columns=["bit", *rows.columns], errors="ignore")
+    table = np.eye(len(flags) + len(values), len(flags) + values.shape[1])
+    table[by_bit["bit"], len(flags) :] = values.to_numpy()
+    kinds, different = pd.factorize(rows["seen"])
+    bitmaps = np.frombuffer(b"".join(different), np.uint8).reshape(len(different), -1)
+    parts = np.split(bitmaps, range(at_once, len(bitmaps), at_once))
+    sums = np.vstack([np.unpackbits(part, axis=1, count=len(table), bitorder="little") @ table for part in parts])
+    return rows.join(pd.DataFrame(sums[kinds], columns=[*flags, *values.columns]))
+
+
+def sweep_days(events: pa.Table, reach: int) -> pa.Table:
+    """The events whose ``edge`` is not 0, each with the ``state`` of the sweep at its ``turn``.
+
+    That is, for every day within ``reach`` of its own, the highest position ``passed`` so far, as 64-bit integers.
+    """
+    events = events.sort_by("turn")
+    days = events["day"].to_numpy() - events["day"].to_numpy().min()
+    passed = np.zeros((len(events), days.max() + 2 * reach + 1), np.int64)
+    passed[np.arange(len(events)), days + reach] = events["passed"].to_numpy()
+    np.maximum.accumulate(passed, out=passed)
+    asking = np.flatnonzero(events["edge"].to_numpy())
+    states = sliding_window_view(passed, 2 * reach + 1, axis=1)[asking, days[asking]]
+    return events.take(asking).append_column("state", _as_binary(states))
+
+
+def runs_between(before: pa.Array, after: pa.Array) -> pa.Array:
+    """The maximal runs of the positions that a sweep passed from one state to another, and how many those are."""
+    lows, highs = _as_matrix(before, np.int64), _as_matrix(after, np.int64)
+    rows, days = np.nonzero(lows < highs)
+    starts, ends = lows[rows, days] + 1, highs[rows, days]
+    breaks = np.ones(len(rows) + 1, bool)
+    breaks[1:-1] = (rows[1:] != rows[:-1]) | (starts[1:] > ends[:-1] + 1)
+    offsets = np.searchsorted(rows[breaks[:-1]], np.arange(len(lows) + 1)).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(offsets, values) for values in (starts[breaks[:-1]], ends[breaks[1:]])]
+    return pa.StructArray.from_arrays([*lists, (highs - lows).sum(axis=1)], ["range_starts", "range_ends", "reached"])
+
+
+def _as_matrix(values: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
+    """A row for each of one or more binary values of equal length."""
+    return np.frombuffer(b"".join(values.to_numpy(zero_copy_only=False)), kind).reshape(len(values), -1)
+
+
+def _as_binary(matrix: np.ndarray) -> pa.Array:
+    rows = pa.binary(matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(rows, len(matrix), [None, pa.py_buffer(matrix.tobytes())]).cast(pa.binary())
+
+
 def _unions_of_runs(bitmaps: np.ndarray, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
     """Any run of rows is covered by two that overlap and whose length is a power of two."""
     unions = np.zeros((len(first), bitmaps.shape[1]), np.uint64)
