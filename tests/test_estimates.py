@@ -2,12 +2,14 @@
 
 import math
 from bisect import bisect_left, bisect_right
+from datetime import timedelta
 
 import numpy as np
 import pytest
 
 from claimweave import Dataset
 from claimweave.operators import landmarks
+from claimweave.operators.hearing import Hearing
 from claimweave.operators.landmarks import Accuracy
 from claimweave.plans.common_sql import ADJUSTER, CLAIM, CONTACT, PATTERN
 from claimweave.plans.link_networks import approx_network_reach
@@ -23,7 +25,7 @@ from claimweave.plans.rule_networks import (
     ondemand_two_step_networks,
 )
 from claimweave.plans.rule_networks_sql import RULE_STEPS
-from tests import brute
+from tests import brute, samples
 from tests.compare import assert_same_rows, query, rows_of, runs
 
 
@@ -99,6 +101,40 @@ def test_rule_networks_from_landmarks_are_within_a_tenth(spark, folders):
     assert close >= 0.95 * len(found)
 
 
+def core_with_a_tail(folder) -> str:
+    """5,000 like claims, and a chain of 12 that only adjusters connect to them. Fraud is in both."""
+    claims = [samples.linked_claim(f"C{number}", 100.0, number % 2 == 0) for number in range(5_000)]
+    claims[0]["adjuster_id"] = "J1"
+    for number in range(1, 13):
+        later = {"claim_date": samples.FIRST_DAY + timedelta(80 * number), "adjuster_id": "J1"}
+        claims.append(samples.linked_claim(f"tail{number}", 1.0, number == 1) | later)
+    claims = [claim | {"policyholder_id": "H1"} for claim in claims]
+    return samples.write_tables(folder, {"claims": claims, "policyholders": [{"policyholder_id": "H1"}]})
+
+
+def test_a_deep_search_ends_once_all_roots_have_joined_the_core(spark, tmp_path, monkeypatch):
+    listening, spread = [], Hearing.spread
+
+    def counted(*arguments):
+        for step, state in spread(*arguments):
+            listening.append(state.rows)
+            yield step, state
+
+    monkeypatch.setattr(Hearing, "spread", counted)
+    found = rows_of(discover_fraud_networks_ondemand(spark, core_with_a_tail(tmp_path), 10**12, landmarks=2_000))
+    assert listening == [5_012, 12]
+    assert len(found) == 2_501
+    assert all(row[1:4] == pytest.approx((5_012, 500_012, 2_501), rel=0.01) for row in found)
+
+
+def test_the_report_in_sql_is_exact_on_request(spark, folders):
+    session = spark.newSession()
+    found = sql_ondemand_networks(session, folders["awkward"], standard_error=0, landmarks=250)
+    for depth, rows in ((5, found), (1, session.sql("FROM discover_fraud_networks_ondemand(1)"))):
+        exact = exact_rule_networks(folders["awkward"], depth)
+        assert_same_rows(rows, [(root, *figures[:4]) for root, figures in exact.items()])
+
+
 @runs(approx_amount_quantiles, "awkward", "medium")
 def test_quantiles_are_real_amounts_near_their_rank(outcome):
     groups = outcome.input(f"""WITH {CLAIM}
