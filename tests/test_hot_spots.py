@@ -7,7 +7,8 @@ from math import perm
 from pathlib import Path
 from urllib.parse import urlparse
 
-from claimweave.plans import identities, link_networks, rule_networks
+from claimweave import Dataset, Warehouse
+from claimweave.plans import contact_graph, identities, link_networks, procedures, rule_index, rule_networks
 from claimweave.sources.workspace import shared_folder
 from tests import samples
 from tests.compare import assert_same_rows
@@ -21,6 +22,9 @@ def test_paths_in_a_clique_are_counted_without_listing_them(spark, tmp_path):
     to_another = sum(perm(38, between) for between in range(5))
     networks = [(root, 40, 2.0 * (1 + 39 * to_another), 1 + 3 * to_another, 5, ids) for root in ids[:4]]
     assert_same_rows(link_networks.discover_fraud_networks(spark, folder), networks)
+    caller = spark.newSession()
+    procedures.register(caller, folder)
+    assert_same_rows(caller.sql("FROM discover_fraud_networks()"), networks)
     chains = [(start, 40, 2.0 * sum(perm(39, links) for links in range(5)), 4, ids) for start in ids]
     assert_same_rows(link_networks.suspicious_chains(spark, folder), chains)
 
@@ -34,6 +38,37 @@ def test_many_roots_between_two_hubs_share_both(spark, tmp_path):
     assert_same_rows(exposure, [(f"root{n}", 3 * count, 3.0 * count, count, 2) for n in range(count)])
 
 
+def test_a_placeholder_address_of_100_000_policyholders_is_walked_without_pairs(spark, folders):
+    """Every tenth of them shares a phone with one more policyholder, who lives alone."""
+    crowd, outside = 100_000, 10_000
+    people = spark.range(crowd + outside).selectExpr("*", "string(id) AS policyholder_id")
+    contacts = f"IF(id < {crowd}, 'UNKNOWN', string(id)) AS address", f"string(id % {crowd}) AS phone"
+    claims = people.selectExpr("*", "'C' || id AS claim_id", "20000D AS claim_amount", "id = 0 AS is_fraud")
+    data = Dataset.from_folder(spark, folders["empty"]).with_table("claims", claims)
+    output = Warehouse(spark)
+    sizes = contact_graph.build_contact_graph(
+        spark, data.with_table("policyholders", people.selectExpr("*", *contacts)), output=output
+    )
+    everyone = crowd + outside, 1, 20_000.0 * (crowd + outside)
+    assert_same_rows(
+        sizes.groupBy(sizes.columns[1:]).count(),
+        [
+            (crowd - 1, 0, crowd - 1, *everyone, 2, crowd - outside),
+            (crowd - 1, 1, crowd, *everyone, 2, outside),
+            (0, 1, 1, *everyone, 3, outside),
+        ],
+    )
+    assert output.read(contact_graph.ARCS).count() == 2 * (1 + 3 * outside)
+
+
+def test_the_index_of_a_hot_adjuster_and_day_has_one_range_per_claim(spark, folders):
+    count = 60_000
+    facts = "'Auto' AS claim_type", "date'2025-03-01' AS claim_date", "'J1' AS adjuster_id"
+    claims = spark.range(count).selectExpr("string(id) AS claim_id", "1000D + id / 1000 AS claim_amount", *facts)
+    index = rule_index.build_rule_index(spark, Dataset.from_folder(spark, folders["empty"]).with_table("claims", claims))
+    assert_same_rows(index.groupBy(index.columns[3:]).count(), [([1], [count], count - 1, 2 * count)])
+
+
 def test_thousands_of_long_names_at_one_address(spark, tmp_path):
     draws = random.Random(1)
     names = ["".join(draws.choices(string.ascii_lowercase, k=90)) for _ in range(5_000)]
