@@ -5,9 +5,12 @@ the corpus, the loss on the clean ones can still be estimated::
 
     risk = prior * loss(confirmed as toxic) + max(0, loss(unlabelled as clean) - prior * loss(confirmed as clean))
 
-The classifier is a logistic model over *cues*: words, and the first four to eight bytes of words so that
-inflected forms count together. Spark picks the cues from their frequencies in all unlabelled text;
-the weights are fitted in NumPy on a bounded sample.
+The features are words, and the first four to eight bytes of words so that inflected forms count together. All are
+hashed into a fixed width and counted in all unlabelled text. Those that speak for toxicity are the *cues* of a
+logistic model, whose weights are fitted in NumPy on a bounded sample.
+
+A text is read in overlapping windows and is as toxic as its worst one, less a discount for the number of windows.
+So harmless cues do not pile up over a book, and no amount of padding dilutes a toxic passage.
 """
 
 from __future__ import annotations
@@ -22,16 +25,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimweave.llm.arrays import GOLDEN, factorize, find, list_column, mix, owners, struct_column
+from claimweave.llm.arrays import GOLDEN, bounds_of, factorize, find, list_column, mix, owner_at, owners, struct_column
 from claimweave.llm.batches import chunks, per_text
 from claimweave.llm.learning import Adam, draw, sigmoid
+from claimweave.llm.shards import pack, parcel_schema, unpack
 from claimweave.llm.words import ALPHANUMERIC, Words, eight_bytes_at
 from claimweave.operators.joins import lookup
 from claimweave.operators.stages import stage
+from claimweave.session import task_count
+
+FEATURES = 1 << 22
+
+# A window begins every so many words and is twice as long.
+STRIDE = 256
+
+# The log-odds of a text fall by this much times the logarithm of its number of windows.
+WINDOW_DISCOUNT = 0.25
 
 _STEM_BYTES = np.arange(4, 9)
 
-# A cue is kept if it is this likely to come from a toxic text, with at least this G-test statistic.
+# The counts of this many features travel together.
+_STRIPE = 1 << 12
+
+# A feature is a cue if it is this likely to come from a toxic text, with at least this G-test statistic.
 _MIN_PRECISION = 0.4
 _MIN_EVIDENCE = 12.0
 
@@ -42,30 +58,42 @@ _LEARNING_RATE = 0.2
 _CUE_DECAY = 1e-5
 _BIAS_DECAY = 5e-4
 
+_EXAMPLE = "windows BIGINT, cells ARRAY<STRUCT<window: BIGINT, cue: BIGINT, value: DOUBLE>>"
+
 
 class Examples(NamedTuple):
-    """A sparse matrix of ``count`` texts by cues."""
+    """A sparse matrix of windows by cues. Text ``t`` has the windows ``bounds[t]:bounds[t + 1]``, at least one."""
 
-    count: int
-    text: np.ndarray
+    bounds: np.ndarray
+    window: np.ndarray
     cue: np.ndarray
     value: np.ndarray
 
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """The score of each text; the last weight is the bias."""
-        return sigmoid(np.bincount(self.text, self.value * weights[self.cue], self.count) + weights[-1])
+        return self._pooled(weights)[0]
 
     def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
         """The mean score, which is the loss of taking these texts as clean, and its gradient."""
-        scores = self.scores(weights)
-        slopes = scores * (1 - scores) / self.count
-        by_cue = np.bincount(self.cue, self.value * slopes[self.text], len(weights) - 1)
+        scores, blame = self._pooled(weights)
+        slopes = scores * (1 - scores) / len(scores)
+        by_window = blame * np.repeat(slopes, np.diff(self.bounds))
+        by_cue = np.bincount(self.cue, self.value * by_window[self.window], len(weights) - 1)
         return scores.mean(), np.append(by_cue, slopes.sum())
 
+    def _pooled(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The scores, and each window's part in its text's: the worst windows share it all."""
+        counts, firsts = np.diff(self.bounds), self.bounds[:-1]
+        sums = np.bincount(self.window, self.value * weights[self.cue], self.bounds[-1])
+        worst = np.maximum.reduceat(sums, firsts)
+        tied = sums == np.repeat(worst, counts)
+        scores = sigmoid(worst - WINDOW_DISCOUNT * np.log(counts) + weights[-1])
+        return scores, tied / np.repeat(np.add.reduceat(tied, firsts), counts)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the cues, and their weights followed by the bias."""
+    """The features that are cues, and their weights followed by the bias."""
 
     cues: np.ndarray
     weights: np.ndarray
@@ -73,9 +101,9 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1 for how toxic the whole ``text`` is, and ``predicted``: 1 from 0.5 up.
 
-        Nothing but the text is read, so equal texts get equal scores. A null or empty text gets the
-        score of a text without cues, and no amount of other words changes a score. Other columns are
-        kept unless they have these names, and no rows give no rows.
+        Nothing but the text is read, so equal texts get equal scores. A null or empty text gets the score
+        of a short text without cues, and a text of any length is read to its end. Other columns are kept
+        unless they have these names, and no rows give no rows.
         """
         scored = docs.withColumn("score", per_text(self.chances, "DOUBLE")("text"))
         return scored.withColumn("predicted", F.expr("int(score >= 0.5)"))
@@ -88,33 +116,25 @@ class ToxicityModel:
         return pa.array(_Vocabulary(texts).examples(self.cues).scores(self.weights))
 
 
-def train(
-    confirmed: DataFrame,
-    unlabelled: DataFrame,
-    prior: float,
-    max_examples: int = 100_000,
-    max_candidates: int = 200_000,
-    max_cues: int = 2_000,
-) -> ToxicityModel:
+def train(confirmed: DataFrame, unlabelled: DataFrame, prior: float, max_examples: int = 100_000) -> ToxicityModel:
     """Learn from the ``text`` of confirmed toxic rows and of rows as they come, ``prior`` of which are toxic.
 
-    The ``max_candidates`` most frequent words and stems of the confirmed rows are counted in all
-    unlabelled rows, and the ``max_cues`` most telling become cues. Their weights are fitted on at most
-    ``max_examples`` rows of either kind, drawn at random but reproducibly. Repeated rows count each
+    Every feature is counted in all rows, and all that are telling become cues. Their weights are fitted on at
+    most ``max_examples`` rows of either kind, drawn at random but reproducibly. Repeated rows count each
     time. If either input is empty, every text scores 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"prior must be a share from 0 to 1, not {prior}")
     sizes = confirmed.count(), unlabelled.count()
     if not (prior and all(sizes)):
-        return ToxicityModel(np.empty(0, np.uint64), np.array([-np.inf]))
-    cues, evidence = (part[:max_cues] for part in _choose_cues(confirmed, unlabelled, prior, sizes, max_candidates))
+        return ToxicityModel(np.empty(0, np.int64), np.array([-np.inf]))
+    cues, evidence = _choose_cues(confirmed, unlabelled, prior, sizes)
     toxic, mixed = (_sample(rows, size, cues, max_examples) for rows, size in zip((confirmed, unlabelled), sizes))
     decay = np.append(_CUE_DECAY * evidence.max(initial=0) / evidence, _BIAS_DECAY)
     return ToxicityModel(cues, fit(toxic, mixed, prior, decay))
 
 
-def train_from_labels(docs: DataFrame, labels: DataFrame, max_examples: int = 100_000, **options: int) -> ToxicityModel:
+def train_from_labels(docs: DataFrame, labels: DataFrame, max_examples: int = 100_000) -> ToxicityModel:
     """Learn from rows (``doc_id``, ``text``) of which a random part has labels (``doc_id``, ``toxic``).
 
     Up to ``max_examples`` documents labelled 1 are the confirmed ones, and all documents are the
@@ -126,7 +146,7 @@ def train_from_labels(docs: DataFrame, labels: DataFrame, max_examples: int = 10
     known = known.join(rows.select("doc_id"), "doc_id", "left_semi")
     prior = known.agg(F.avg("toxic")).first()[0] or 0.0
     chosen = known.where("toxic = 1").select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    return train(lookup(rows, stage(chosen), "doc_id", "left_semi"), rows, prior, max_examples, **options)
+    return train(lookup(rows, stage(chosen), "doc_id", "left_semi"), rows, prior, max_examples)
 
 
 def fit(toxic: Examples, mixed: Examples, prior: float, decay: np.ndarray) -> np.ndarray:
@@ -151,88 +171,99 @@ def non_negative_risk(weights: np.ndarray, toxic: Examples, mixed: Examples, pri
     return risk, (clean_gradient if clean_risk >= 0 else -clean_gradient) - prior * toxic_gradient
 
 
-class _Vocabulary:
-    """The different words of some texts.
+def features_of(word: str) -> list[int]:
+    """The features of a word and of its stems, to look up among a model's cues."""
+    features = _Vocabulary(pa.array([word])).features
+    return features[features >= 0].tolist()
 
-    ``forms`` holds for each its own hash and those of its stems, with 0 where it is too short.
-    ``text``, ``word`` and ``times`` list which text uses which word, and how often.
-    """
+
+class _Vocabulary:
+    """The different words of some texts. ``features`` has for each its own and its stems', or -1 where it is too short."""
 
     def __init__(self, texts: pa.Array):
-        words = Words.of(texts, ALPHANUMERIC, lower=True)
-        hashes, which = factorize(words.hashes)
+        self._words = words = Words.of(texts, ALPHANUMERIC, lower=True)
+        hashes, self._which = factorize(words.hashes)
         example = np.empty(len(hashes), np.int64)
-        example[which] = np.arange(len(which))
+        example[self._which] = np.arange(len(self._which))
         starts, lengths = words.starts[example], (words.stops - words.starts)[example]
         unused_bits = (64 - 8 * _STEM_BYTES).astype(np.uint64)
         stems = mix((eight_bytes_at(words.data)[starts, None] << unused_bits) ^ GOLDEN)
-        self.forms = np.column_stack([hashes, stems * (lengths[:, None] >= _STEM_BYTES)])
-        uses, self.times = np.unique(owners(words.counts) << 32 | which, return_counts=True)
-        self.count, self.text, self.word = len(texts), uses >> 32, uses & 0xFFFFFFFF
+        self.features = (np.column_stack([hashes, stems]) & np.uint64(FEATURES - 1)).view(np.int64)
+        self.features[:, 1:][lengths[:, None] < _STEM_BYTES] = -1
 
-    def frequencies(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each form, and how many uses of words it has."""
-        uses = np.broadcast_to(np.bincount(self.word)[:, None], self.forms.shape)
-        forms, which = factorize(self.forms[self.forms > 0])
-        return forms, np.bincount(which, uses[self.forms > 0]).astype(np.int64)
+    def count_into(self, totals: np.ndarray) -> None:
+        """Count each feature once for every text and word that has it."""
+        pairs = np.unique(owners(self._words.counts) << 32 | self._which, return_counts=True)[0]
+        uses = np.broadcast_to(np.bincount(pairs & 0xFFFFFFFF)[:, None], self.features.shape)
+        np.add.at(totals, self.features[self.features >= 0], uses[self.features >= 0].astype(totals.dtype))
 
     def examples(self, cues: np.ndarray) -> Examples:
-        """A cue's value grows with the log of the words that carry it; one used n times counts as sqrt(n)."""
-        carried = find(self.forms.ravel(), cues).reshape(self.forms.shape)
-        telling = np.flatnonzero((carried >= 0).any(axis=1)[self.word])
-        found = carried[self.word[telling]]
-        uses = telling[np.nonzero(found >= 0)[0]]
-        cells, which = np.unique(self.text[uses] << 32 | found[found >= 0], return_inverse=True)
-        counts = np.bincount(which, np.sqrt(self.times[uses]))
-        return Examples(self.count, cells >> 32, cells & 0xFFFFFFFF, np.log1p(counts))
-
-
-def _all_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, 2 << 20):
-        forms, uses = _Vocabulary(chunk["text"]).frequencies()
-        yield pa.record_batch({"form": forms.view(np.int64), "uses": uses})
-
-
-def _candidate_frequencies(batches: Iterator[pa.RecordBatch], candidates: np.ndarray) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros(len(candidates), np.int64)
-    for chunk in chunks(batches, 2 << 20):
-        forms, uses = _Vocabulary(chunk["text"]).frequencies()
-        totals += np.append(uses, 0)[find(candidates, forms)]
-    yield pa.record_batch({"candidate": np.flatnonzero(totals), "uses": totals[totals > 0]})
+        """A cue's value grows with the log of the words that carry it in a window; one used n times counts sqrt(n)."""
+        words, carried = self._words, find(self.features.ravel(), cues).reshape(self.features.shape)
+        bounds = bounds_of(np.maximum((words.counts - 1) // STRIDE, 1))
+        places = np.flatnonzero((carried >= 0).any(axis=1)[self._which])
+        text = owner_at(words.bounds, places)
+        # A word lies in the window that begins in its stride, and in the one before.
+        windows = bounds[text] + (places - words.bounds[text]) // STRIDE - np.array([[0], [1]])
+        exists = (windows >= bounds[text]) & (windows < bounds[text + 1])
+        uses, times = np.unique((windows << 32 | self._which[places])[exists], return_counts=True)
+        found = carried[uses & 0xFFFFFFFF]
+        use = np.nonzero(found >= 0)[0]
+        cells, which = np.unique(uses[use] >> 32 << 32 | found[found >= 0], return_inverse=True)
+        return Examples(bounds, cells >> 32, cells & 0xFFFFFFFF, np.log1p(np.bincount(which, np.sqrt(times[use]))))
+
+
+def _feature_counts(rows: DataFrame) -> np.ndarray:
+    """The uses of every feature in all rows. Tasks add up what they read, so no group is ever held whole."""
+    schema = parcel_schema("feature", "uses")
+
+    def in_stripes(totals: np.ndarray) -> Iterator[pa.RecordBatch]:
+        used = np.flatnonzero(totals)
+        return iter(pack(used // _STRIPE, 0, feature=used.astype(np.int32), uses=totals[used]).to_batches())
+
+    def add_up(parcels: Iterator[pa.RecordBatch], kind: type) -> np.ndarray:
+        totals = np.zeros(FEATURES, np.int64)
+        for batch in parcels:
+            np.add.at(totals, unpack(batch, "feature", np.int32), unpack(batch, "uses", kind).astype(np.int64))
+        return totals
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(FEATURES, np.uint32)
+        for chunk in chunks(batches):
+            _Vocabulary(chunk["text"]).count_into(totals)
+        return in_stripes(totals)
+
+    parcels = rows.select("text").mapInArrow(count, schema).repartitionById(task_count(rows.sparkSession), "address")
+    stripes = parcels.mapInArrow(lambda batches: in_stripes(add_up(batches, np.uint32)), schema)
+    return add_up(stripes.toArrow().to_batches(), np.int64)
 
 
 def _choose_cues(
-    confirmed: DataFrame, unlabelled: DataFrame, prior: float, sizes: tuple[int, int], max_candidates: int
+    confirmed: DataFrame, unlabelled: DataFrame, prior: float, sizes: tuple[int, int]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The forms that the confirmed texts use far more than their share, and the evidence for each, best first."""
-    counted = confirmed.select("text").mapInArrow(_all_frequencies, "form BIGINT, uses BIGINT")
-    frequent = counted.groupBy("form").agg(F.sum("uses").alias("uses")).where("uses > 1")
-    frequent = frequent.orderBy(F.desc("uses"), "form").limit(max_candidates).toArrow()
-    candidates, in_toxic = frequent["form"].to_numpy().view(np.uint64), frequent["uses"].to_numpy()
-
-    count = partial(_candidate_frequencies, candidates=candidates)
-    counted = unlabelled.select("text").mapInArrow(count, "candidate BIGINT, uses BIGINT")
-    at, uses = counted.groupBy("candidate").sum("uses").toArrow().columns
-    in_mixed = np.maximum(np.bincount(at.to_numpy(), uses.to_numpy(), len(candidates)), 1)
-
+    """The features that the confirmed texts use far more than their share, and the evidence for each."""
+    in_toxic = _feature_counts(confirmed)
+    repeated = np.flatnonzero(in_toxic > 1)
+    in_toxic, in_mixed = in_toxic[repeated], np.maximum(_feature_counts(unlabelled)[repeated], 1)
     toxic_rate, mixed_rate, pooled = in_toxic / sizes[0], in_mixed / sizes[1], (in_toxic + in_mixed) / sum(sizes)
     evidence = 2 * (in_toxic * np.log(toxic_rate / pooled) + in_mixed * np.log(mixed_rate / pooled))
     telling = (prior * toxic_rate >= max(_MIN_PRECISION, prior) * mixed_rate) & (evidence >= _MIN_EVIDENCE)
-    ranked = np.flatnonzero(telling)[np.argsort(-evidence[telling], kind="stable")]
-    return candidates[ranked], evidence[ranked]
+    return repeated[telling], evidence[telling]
 
 
 def _cue_values(texts: pa.Array, cues: np.ndarray) -> pa.Array:
     found = _Vocabulary(texts).examples(cues)
-    bounds = np.searchsorted(found.text, range(len(texts) + 1))
-    return list_column(struct_column(cue=found.cue, value=found.value), bounds)
+    within_text = found.window - found.bounds[owner_at(found.bounds, found.window)]
+    cells = struct_column(window=within_text, cue=found.cue, value=found.value)
+    return struct_column(windows=np.diff(found.bounds), cells=list_column(cells, found.window.searchsorted(found.bounds)))
 
 
 def _sample(rows: DataFrame, size: int, cues: np.ndarray, most: int) -> Examples:
     """The cue values of at most ``most`` of the ``size`` rows."""
     drawn = rows.select("text", draw(rows))
-    values = per_text(partial(_cue_values, cues=cues), "ARRAY<STRUCT<cue: BIGINT, value: DOUBLE>>")
-    sample = drawn.where(F.col("draw") < most / size).select("draw", values("text").alias("cells"))
-    cells = sample.orderBy("draw").limit(most).toArrow()["cells"].combine_chunks()
-    cue, value = cells.flatten().flatten()
-    return Examples(len(cells), owners(cells.value_lengths().to_numpy()), cue.to_numpy(), value.to_numpy())
+    values = per_text(partial(_cue_values, cues=cues), _EXAMPLE)
+    sample = drawn.where(F.col("draw") < most / size).select("draw", values("text").alias("example"))
+    windows, cells = sample.orderBy("draw").limit(most).toArrow()["example"].combine_chunks().flatten()
+    window, cue, value = (field.to_numpy() for field in cells.flatten().flatten())
+    bounds = bounds_of(windows.to_numpy())
+    return Examples(bounds, bounds[owners(cells.value_lengths().to_numpy())] + window, cue, value)

@@ -1,6 +1,10 @@
 """Learning from confirmed and unlabelled texts. The "abuse" here is nonsense that is made up for the test."""
 
+import math
 import random
+import re
+from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -40,6 +44,43 @@ def test_abuse_at_the_end_of_a_very_long_text_counts(spark, model):
     assert [row.doc_id for row in model.remove_toxic(docs).collect()] == [1]
 
 
+def test_scores_equal_a_plain_reading_of_every_window(spark, model):
+    weights, features = dict(zip(model.cues.tolist(), model.weights)), cache(toxicity.features_of)
+
+    def plain_score(text):
+        words = re.findall(r"\w+", text.lower())
+        starts = range(0, max(len(words) - toxicity.STRIDE, 1), toxicity.STRIDE)
+        sums = []
+        for start in starts:
+            carried = Counter()
+            for word, times in Counter(words[start : start + 2 * toxicity.STRIDE]).items():
+                carried.update({feature: math.sqrt(times) for feature in features(word)})
+            sums.append(sum(weights.get(feature, 0) * math.log1p(count) for feature, count in carried.items()))
+        return 1 / (1 + math.exp(toxicity.WINDOW_DISCOUNT * math.log(len(starts)) - max(sums) - model.weights[-1]))
+
+    draws = random.Random(5)
+    lengths = [0, 1, *(toxicity.STRIDE * strides + more for strides in (1, 2, 3, 9) for more in (-1, 0, 1))]
+    words = [*prose(draws, 300, vocabulary=300), "Grobla", "znärki"]
+    rows = [(length, " ".join([*draws.choices(words, k=length), "groblo"][1:])) for length in lengths]
+    found = model.score(frame(spark, rows)).collect()
+    assert [row.score for row in found] == pytest.approx([plain_score(text) for _, text in rows])
+
+
+def test_harmless_cues_do_not_pile_up_over_a_long_text(spark):
+    cues = [toxicity.features_of(f"c{number}")[0] for number in range(100)]
+    mild = toxicity.ToxicityModel(np.array(cues), np.array([1.0] * 100 + [-3.0]))
+    spread_out, dense = (" ".join(f"c{number}" + " w" * gap for number in range(100)) for gap in (400, 0))
+    rows = [(1, spread_out), (2, f"{spread_out} {dense}")]
+    assert [row.predicted for row in mild.score(frame(spark, rows)).collect()] == [0, 1]
+
+
+def test_no_telling_feature_is_dropped_however_many_there_are(spark):
+    insults = [f"x{number:04d}" for number in range(3_000)]
+    toxic = frame(spark, [(0, " ".join(insults))] * 12)
+    model = toxicity.train(toxic, toxic.union(frame(spark, [(1, "w")] * 108)), prior=0.1)
+    assert len(model.cues) > 3_000 and set(toxicity.features_of(" ".join(insults))) == set(model.cues)
+
+
 def test_repeating_an_insult_counts_but_less_than_varying_it(spark, model):
     docs = frame(spark, list(enumerate(["grobla", "grobla w1 grobla w2 grobla", "grobla w1 groblo w2 groblu"])))
     once, repeated, varied = (row.score for row in model.score(docs).collect())
@@ -62,7 +103,7 @@ def test_with_nothing_to_learn_nothing_is_toxic(spark, rows, labels):
 
 def examples(cue_values):
     at = np.flatnonzero(cue_values)
-    return toxicity.Examples(len(cue_values), at, np.zeros_like(at), np.array(cue_values, float)[at])
+    return toxicity.Examples(np.arange(len(cue_values) + 1), at, np.zeros_like(at), np.array(cue_values, float)[at])
 
 
 def test_the_risk_equals_the_one_that_full_labels_would_give():
