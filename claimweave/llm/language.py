@@ -32,7 +32,6 @@ FILTERS = 32
 WINDOW = 128
 
 _SPAN = WINDOW + max(WIDTHS) - 1
-_EXCERPT_BYTES = 1024
 _BATCH = 32
 _LEARNING_RATE = 0.02
 _LETTER_BYTES = np.array([value > 0x7F and value != FILLER or bytes([value]).isalpha() for value in range(256)])
@@ -125,46 +124,50 @@ class LanguageModel:
 
 
 def train(
-    docs: DataFrame, excerpts_per_language: int = 1_000, max_languages: int = 256, steps: int = 800, seed: int = 0
+    docs: DataFrame, rows_per_language: int = 1_000, max_rows: int = 100_000, steps: int = 800, seed: int = 0
 ) -> LanguageModel:
     """Learn from rows (``text``, ``lang``); those without a language or without a letter are passed over.
 
-    The network is fitted on a bounded sample: for each language, a kilobyte from a random place in
-    each of about ``excerpts_per_language`` rows, drawn at random but reproducibly. All languages weigh
-    the same however rare they are. More than ``max_languages`` of them are an error.
+    The network is fitted on a bounded sample, drawn at random but reproducibly: about ``rows_per_language`` rows
+    of each language, and ``max_rows`` in all. The windows for its ``steps`` are drawn from anywhere in the whole
+    texts of those rows, and only they reach Spark's driver. All languages weigh the same however rare they are.
     """
     labelled = docs.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'").select(
         F.col("lang").cast("string"), F.col("text").cast("binary"), draw(docs, seed)
     )
     sizes = stage(labelled.groupBy("lang").agg(*named(size="count(*)", lowest="min(draw)")))
-    if sizes.rows > max_languages:
-        raise ValueError(f"lang has more than {max_languages} values")
-    first = f"int(pmod(xxhash64(draw), greatest(length(text) - {_EXCERPT_BYTES}, 0) + 1)) + 1"
+    if not sizes.rows:
+        return LanguageModel([], None)
+    rows = max(1, min(rows_per_language, max_rows // sizes.rows))
+    windows = max(rows, steps * _BATCH // sizes.rows)
+    first = f"int(pmod(xxhash64(draw, turn), greatest(length(text) - {_SPAN}, 0) + 1)) + 1"
     sample = (
         lookup(labelled, sizes, "lang")
-        .selectExpr("lang", "(draw - lowest) * size AS place", f"substring(text, {first}, {_EXCERPT_BYTES}) AS text")
-        .where(f"place < {excerpts_per_language}")
+        .selectExpr("*", "(draw - lowest) * size AS place")
+        .where(f"place < {rows}")
+        .selectExpr("*", f"sequence(1, int(ceil({windows} / least(size, {rows})))) AS turns")
+        .selectExpr("lang", "place", f"transform(turns, turn -> substring(text, {first}, {_SPAN})) AS windows")
         .orderBy("place")
-        .limit(excerpts_per_language * sizes.rows)
+        .limit(min(max_rows, rows * sizes.rows))
         .toArrow()
         .sort_by([("lang", "ascending"), ("place", "ascending")])
     )
-    languages = sample["lang"].combine_chunks().dictionary_encode()
-    network = fit(sample["text"], np.bincount(languages.indices.to_numpy()), steps, seed) if len(sample) else None
-    return LanguageModel(languages.dictionary.to_pylist(), network)
+    languages, drawn = sample["lang"].combine_chunks().dictionary_encode(), sample["windows"].combine_chunks()
+    class_sizes = np.bincount(np.repeat(languages.indices.to_numpy(), drawn.value_lengths().to_numpy()))
+    return LanguageModel(languages.dictionary.to_pylist(), fit(drawn.flatten(), class_sizes, steps, seed))
 
 
-def fit(texts: pa.Array | pa.ChunkedArray, class_sizes: np.ndarray, steps: int, seed: int) -> ByteNetwork:
-    """Train on random windows of texts that are sorted by class. Half are cut short, as short texts are."""
+def fit(windows: pa.Array, class_sizes: np.ndarray, steps: int, seed: int) -> ByteNetwork:
+    """Train on windows that are sorted by class. Half are cut short, as short texts are."""
     draws = np.random.default_rng(seed)
-    data, bounds = text_bytes(texts, lower=True)
+    data, bounds = text_bytes(windows, lower=True)
     spans, class_bounds = _spans(data), bounds_of(class_sizes)
     network = ByteNetwork.random(len(class_sizes), draws)
     optimiser = Adam(network.parameters, _LEARNING_RATE, steps)
     for _ in range(steps):
         classes = draws.integers(len(class_sizes), size=_BATCH)
         chosen = draws.integers(class_bounds[classes], class_bounds[classes + 1])
-        lengths = np.minimum(draws.integers(8, 2 * _SPAN, _BATCH).clip(max=_SPAN), np.diff(bounds)[chosen])
+        lengths = np.minimum(draws.integers(8, 2 * _SPAN, _BATCH).clip(max=_SPAN), bounds[chosen + 1] - bounds[chosen])
         starts = draws.integers(bounds[chosen], bounds[chosen + 1] - lengths, endpoint=True)
         optimiser.step(network.gradients(_windows(spans, starts, lengths), classes))
     return network

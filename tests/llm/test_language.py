@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ def model(spark):
     rows = [(speak(draws, lang, draws.randrange(1, 400)), lang) for lang in ["aa"] * 200 + ["bb"] * 20 + ["cc"] * 5]
     rows += [(None, "dd"), ("123", "dd"), ("unlabelled", None), rows[0]]
     docs = spark.createDataFrame(rows, LABELLED).withColumns({"draw": F.lit(1), "bytes": F.lit("clash")})
-    return language.train(docs, excerpts_per_language=50, steps=150)
+    return language.train(docs, rows_per_language=50, steps=150)
 
 
 def test_unseen_texts_of_common_and_rare_languages(spark, model):
@@ -58,9 +59,39 @@ def test_empty_tables(spark, model):
     assert untrained.identify(frame(spark, [(1, "words")])).first().lang_pred == "und"
 
 
-def test_too_many_languages_are_refused(spark):
-    with pytest.raises(ValueError, match="more than 2"):
-        language.train(spark.createDataFrame([("text", name) for name in "abc"], LABELLED), max_languages=2)
+def test_training_reads_all_parts_of_a_long_text(spark):
+    """Each language has one text, whose eight long chapters use different letters."""
+    chapters = {"aa": "abcdefgh", "bb": "nopqrstu"}
+    rows = [(" ".join(letter * 5_000 for letter in letters), lang) for lang, letters in chapters.items()]
+    model = language.train(spark.createDataFrame(rows, LABELLED), steps=60)
+    for lang, letters in chapters.items():
+        assert model.vote(pa.array([letter * 200 for letter in letters])).field("lang_pred").to_pylist() == [lang] * 8
+
+
+def test_any_number_of_languages_shares_the_bounded_sample(spark):
+    rows = [(f"text {number}", f"l{number % 300}") for number in range(3_000)]
+    assert len(language.train(spark.createDataFrame(rows, LABELLED), max_rows=400, steps=2).languages) == 300
+
+
+def test_the_vote_equals_a_plain_convolution_and_ties_go_to_the_first_language():
+    network = language.ByteNetwork.random(3, np.random.default_rng(1))
+    text = speak(random.Random(4), "cc", 25) + " 123 Tak"
+    data, votes = text.encode().lower(), np.zeros(3)
+    span = language.WINDOW + max(language.WIDTHS) - 1
+    for start in range(0, len(data), language.WINDOW):
+        window = data[start : start + span].ljust(span, b"\xff")
+        responses = [
+            [sum(taps[window[at + tap]] for tap, taps in enumerate(bank)) for at in range(language.WINDOW)]
+            for bank in network.filters
+        ]
+        odds = np.exp(np.max(responses, axis=1).clip(0).ravel() @ network.output + network.bias)
+        votes += odds / odds.sum() * sum(0x80 <= byte < 0xFF or bytes([byte]).isalpha() for byte in window)
+    (found,) = language.LanguageModel(list("xyz"), network).vote(pa.array([text])).to_pylist()
+    assert found == {"lang_pred": "xyz"[votes.argmax()], "score": pytest.approx(votes.max() / votes.sum(), rel=1e-5)}
+
+    network.output[:] = 0
+    (tied,) = language.LanguageModel(list("xyz"), network).vote(pa.array([text])).to_pylist()
+    assert tied == {"lang_pred": "x", "score": pytest.approx(1 / 3)}
 
 
 def test_gradients_equal_finite_differences():
