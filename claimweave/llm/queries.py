@@ -16,6 +16,7 @@ from claimweave.llm.neighbours import nearest_neighbours
 from claimweave.llm.packing import pack_documents
 from claimweave.llm.periodic_runs import collapse_runs, most_repeated
 from claimweave.llm.repeats import remove_repeats
+from claimweave.llm.sketches import as_text, fingerprint, likeness
 from claimweave.llm.style_tree import extract_main_text
 from claimweave.llm.tables import Folder, held_out, read_table
 from claimweave.llm.tokens import Vocabulary
@@ -50,6 +51,20 @@ def toxicity_scores(spark: SparkSession, folder: Folder) -> DataFrame:
     return scored.select("doc_id", held_out(CLASSIFIER_FOLDS).alias("held_out"), "score", "predicted")
 
 
+def describe_edits(versions: DataFrame) -> DataFrame:
+    """How like each ``text`` is to its ``edited_text`` by their fingerprints, and for scale to the ``next_text``."""
+    prints = {name: fingerprint(f"{name}_text") for name in ("edited", "next")} | {"own": fingerprint("text")}
+    return versions.withColumns(prints).select(
+        "doc_id",
+        F.char_length("text").cast("bigint").alias("n_chars"),
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+        as_text(F.col("own")).alias("fingerprint"),
+        as_text(F.col("edited")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("edited")).alias("near_edited"),
+        likeness(F.col("own"), F.col("next")).alias("near_next"),
+    )
+
+
 def document_languages(spark: SparkSession, folder: Folder) -> DataFrame:
     """The language of each document, by a network learned from four fifths of them."""
     docs = read_table(spark, folder, "documents")

@@ -4,8 +4,8 @@ A sketch is the sorted array of all shingle hashes that lie in the lowest ``1 /
 Whether a shingle is kept does not depend on the document, so sketches grow with their texts, merge by
 union, and tell how much of a paragraph is in a book as well as how alike two books are.
 
-A text so short that none of its hashes is that low keeps its lowest one instead. That tells short
-texts apart, and :func:`containment` knows to leave it out.
+A short text may have no hash that low. So a *fingerprint* pairs the sketch with a digest of all shingles, which
+tells such texts apart and takes no part in any estimate.
 """
 
 from __future__ import annotations
@@ -17,22 +17,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimweave.llm.arrays import bounds_of, list_column, segment_sums
+from claimweave.llm.arrays import bounds_of, list_column, segment_sums, struct_column
 from claimweave.llm.batches import per_text
 from claimweave.llm.words import Words, as_sets
 from claimweave.operators.joins import lookup
 
 SCALE = 8
 
+_FINGERPRINT = "sketch ARRAY<BIGINT>, digest BIGINT"
 
-def sketch(text: Column | str, scale: int = SCALE, width: int = 5) -> Column:
-    """The sketch of a whole text's shingles of ``width`` words, with A-Z in lower case.
 
-    A text of fewer words is one shingle. One that is null or has no words gets an empty sketch.
+def fingerprint(text: Column | str, scale: int = SCALE, width: int = 5) -> Column:
+    """The ``sketch`` and the ``digest`` of a whole text's shingles of ``width`` words, with A-Z in lower case.
+
+    A text of fewer words is one shingle. One that is null or has no words gets an empty sketch and the digest 0.
     """
     if min(scale, width) < 1:
         raise ValueError("scale and width must be positive")
-    return per_text(partial(_sketches, highest=_highest(scale), width=width), "ARRAY<BIGINT>")(text)
+    return per_text(partial(_fingerprints, highest=_highest(scale), width=width), _FINGERPRINT)(text)
+
+
+def sketch(text: Column | str, scale: int = SCALE, width: int = 5) -> Column:
+    """The sketch of a text's :func:`fingerprint`."""
+    return fingerprint(text, scale, width)["sketch"]
 
 
 def with_sketches(docs: DataFrame, scale: int = SCALE, width: int = 5) -> DataFrame:
@@ -46,55 +53,60 @@ def with_sketches(docs: DataFrame, scale: int = SCALE, width: int = 5) -> DataFr
 
 def coarsen(sketched: Column | str, scale: int) -> Column:
     """The sketch that the same text has at a larger scale."""
-    low = _sampled(sketched, scale)
-    return F.when(F.size(low) > 0, low).otherwise(F.slice(sketched, 1, 1))
+    return F.filter(sketched, lambda value: value <= _highest(scale))
 
 
-def merge(first: Column | str, second: Column | str, scale: int = SCALE) -> Column:
+def merge(first: Column | str, second: Column | str) -> Column:
     """The sketch of the shingles of both texts."""
-    return coarsen(F.sort_array(F.array_union(first, second)), scale)
+    return F.sort_array(F.array_union(first, second))
 
 
 def resemblance(first: Column | str, second: Column | str) -> Column:
-    """An estimate of the Jaccard similarity of two texts' shingles; 1 if neither has any."""
+    """An estimate of the Jaccard similarity of two texts' shingles; null if both are too short to tell."""
     shared = F.size(F.array_intersect(first, second))
-    return F.coalesce(F.try_divide(shared, F.size(first) + F.size(second) - shared), F.lit(1.0))
+    return F.try_divide(shared, F.size(first) + F.size(second) - shared)
+
 
+def likeness(first: Column, second: Column) -> Column:
+    """Of two fingerprints: their :func:`resemblance`, or where that is null, 1 if their digests agree and else 0."""
+    same = (first["digest"] == second["digest"]).cast("double")
+    return F.coalesce(resemblance(first["sketch"], second["sketch"]), same)
 
-def containment(part: Column | str, whole: Column | str, scale: int = SCALE) -> Column:
+
+def containment(part: Column | str, whole: Column | str) -> Column:
     """An estimate of the share of one text's shingles that another has; null if the first is too short to tell."""
-    sample = _sampled(part, scale)
-    return F.try_divide(F.size(F.array_intersect(sample, whole)), F.size(sample))
+    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
 
 
-def containment_in_collection(parts: DataFrame, collection: DataFrame, scale: int = SCALE) -> DataFrame:
+def containment_in_collection(parts: DataFrame, collection: DataFrame) -> DataFrame:
     """The :func:`containment` of each row (``doc_id``, ``sketch``) in the merged ``sketch`` of a collection.
 
     The merged sketch stays a table of hashes, so the collection may be of any size. Rows that share an
     id are merged too. Returns ``doc_id`` and ``containment``.
     """
     merged = collection.select(F.explode("sketch").alias("hash"), F.lit(1).alias("known")).distinct()
-    sampled = parts.select("doc_id", F.explode_outer(_sampled("sketch", scale)).alias("hash")).distinct()
+    sampled = parts.select("doc_id", F.explode_outer("sketch").alias("hash")).distinct()
     share = F.try_divide(F.count("known"), F.count("hash"))
     return lookup(sampled, merged, "hash", "left").groupBy("doc_id").agg(share.alias("containment"))
 
 
-def as_text(sketched: Column | str) -> Column:
-    """A sketch as a string, with 16 hexadecimal digits for each hash."""
-    return F.lower(F.array_join(F.transform(sketched, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
+def as_text(fingerprinted: Column) -> Column:
+    """A fingerprint as a string: its digest, a colon and its sketch, with 16 hexadecimal digits for each number."""
 
+    def digits(value: Column) -> Column:
+        return F.lpad(F.hex(value), 16, "0")
 
-def _highest(scale: int) -> int:
-    return (1 << 63) // scale - 1
+    hashes = F.array_join(F.transform(fingerprinted["sketch"], digits), "")
+    return F.lower(F.concat_ws(":", digits(fingerprinted["digest"]), hashes))
 
 
-def _sampled(sketched: Column | str, scale: int) -> Column:
-    return F.filter(sketched, lambda value: value <= _highest(scale))
+def _highest(scale: int) -> int:
+    return (1 << 63) // scale - 1
 
 
-def _sketches(texts: pa.Array, highest: int, width: int) -> pa.Array:
+def _fingerprints(texts: pa.Array, highest: int, width: int) -> pa.Array:
     hashes, bounds = Words.of(texts, lower=True).shingles(width)
-    hashes, counts = (hashes >> 1).view(np.int64), np.diff(bounds)
-    lowest = np.minimum.reduceat(hashes, bounds[:-1][counts > 0])
-    kept = hashes <= np.repeat(np.maximum(lowest, highest), counts[counts > 0])
-    return list_column(*as_sets(hashes[kept], bounds_of(segment_sums(kept, bounds))))
+    hashes = (hashes >> 1).view(np.int64)
+    kept = hashes <= highest
+    sketches = list_column(*as_sets(hashes[kept], bounds_of(segment_sums(kept, bounds))))
+    return struct_column(sketch=sketches, digest=segment_sums(hashes, bounds))

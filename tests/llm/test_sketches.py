@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimweave.llm import sketches
-from claimweave.llm.sketches import containment, resemblance, sketch
-from tests.llm.corpus import awkward, frame, prose, shingle_set
+from claimweave.llm.queries import describe_edits
+from claimweave.llm.sketches import containment, fingerprint, resemblance, sketch
+from claimweave.llm.succession import with_next_text
+from tests.llm.corpus import awkward, bag, frame, prose, shingle_set
 
 FIRST, SECOND = "first", "second"
 
@@ -24,7 +26,7 @@ def book():
 
 def test_at_full_scale_the_estimates_are_exact(spark, book):
     pairs = [(" ".join(book[:count]), " ".join(book[20:90]).upper()) for count in (3, 30, 60, 200)]
-    rows = sketched(spark, pairs, scale=1).select(resemblance(FIRST, SECOND), containment(FIRST, SECOND, 1)).collect()
+    rows = sketched(spark, pairs, scale=1).select(resemblance(FIRST, SECOND), containment(FIRST, SECOND)).collect()
     sets = [tuple(map(shingle_set, pair)) for pair in pairs]
     assert list(map(tuple, rows)) == [(len(a & b) / len(a | b), len(a & b) / len(a)) for a, b in sets]
 
@@ -56,17 +58,39 @@ def test_containment_in_a_whole_collection(spark, book):
     assert dict(found.collect()) == {1: 1.0, 2: 0.0, 3: None}
 
 
+def test_a_sketch_is_exactly_the_hashes_below_the_threshold(spark, book):
+    texts = [" ".join(book[at : at + 1 + at % 40]) for at in range(200)]
+    shingles = sorted({shingle for text in texts for shingle in shingle_set(text)})
+    alone = frame(spark, [(0, " ".join(shingle)) for shingle in shingles]).select(sketch("text", 1)[0]).collect()
+    hash_of = {shingle: row[0] for shingle, row in zip(shingles, alone)}
+    expected = [sorted(h for h in map(hash_of.get, shingle_set(text)) if h < 2**63 // sketches.SCALE) for text in texts]
+    assert [] in expected
+    assert [row.sketch for row in sketches.with_sketches(frame(spark, list(enumerate(texts)))).collect()] == expected
+
+
 def test_texts_too_short_to_sample_are_still_told_apart(spark):
     pairs = [(None, ""), ("", "word"), ("one", "two"), ("Same words", "same  words")]
-    rows = sketched(spark, pairs, scale=10**9).select(resemblance(FIRST, SECOND), containment(FIRST, SECOND, 10**9))
-    assert list(map(tuple, rows.collect())) == [(1, None), (0, None), (0, None), (1, None)]
+    like = sketches.likeness(fingerprint("a", 10**9), fingerprint("b", 10**9))
+    rows = sketched(spark, pairs, scale=10**9).select(like, resemblance(FIRST, SECOND), containment(FIRST, SECOND))
+    assert list(map(tuple, rows.collect())) == [(1, None, None), (0, None, None), (0, None, None), (1, None, None)]
 
 
 def test_awkward_rows_and_empty_tables(spark):
-    docs = frame(spark, awkward(), clashing=True).withColumn("sketch", F.lit("replaced"))
-    rows = sketches.with_sketches(docs).withColumn("hex", sketches.as_text("sketch")).collect()
+    docs = frame(spark, awkward(), clashing=True).withColumns({"sketch": F.lit("replaced"), "all": fingerprint("text", 1)})
+    rows = sketches.with_sketches(docs, scale=1).withColumn("hex", sketches.as_text(F.col("all"))).collect()
     assert [(row.doc_id, row.text) for row in rows] == awkward()
     for row in rows:
-        assert row.sketch == sorted(set(row.sketch)) and bool(row.sketch) == bool(shingle_set(row.text))
-        assert row.hex == "".join(f"{value:016x}" for value in row.sketch)
+        assert row.sketch == sorted(set(row.sketch)) and len(row.sketch) == len(shingle_set(row.text))
+        assert row.hex == f"{row.all.digest % 2**64:016x}:" + "".join(f"{value:016x}" for value in row.sketch)
     assert sketches.with_sketches(frame(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("rows", [[], [(5, "only")], awkward() + [(2**62 + n, f"t{n}") for n in range(500)]], ids=len)
+def test_each_text_is_compared_with_the_next_by_id(spark, rows):
+    ordered = sorted((doc_id, text or "") for doc_id, text in rows if doc_id is not None)
+    expected = [(*row, following[1]) for row, following in zip(ordered, ordered[1:] + ordered[:1])]
+    expected += [(None, text or "", "") for doc_id, text in rows if doc_id is None]
+    paired = with_next_text(frame(spark, rows, clashing=True))
+    assert bag(paired.collect()) == bag(expected)
+    described = describe_edits(paired.withColumn("edited_text", F.upper("text")).where("doc_id = 4")).collect()
+    assert [(row.n_chars, row.near_edited, row.near_next) for row in described] == [(3, 1, 1)] * (len(rows) > 1)
