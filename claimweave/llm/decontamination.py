@@ -1,8 +1,8 @@
 """Benchmark decontamination with suffix arrays over the training text (Lee et al., 2022).
 
-Every few megabytes of documents form a shard with a suffix array of its own, and every suffix of every
-benchmark item is looked up in every shard by binary search. The corpus is not shuffled: the benchmark
-travels to it, in blocks of bounded size.
+Every few megabytes of documents form a shard with a suffix array of its own, in which the suffixes of all benchmark
+items are looked up by binary search. A suffix is spared that search if the shard has no window with the hash of its
+first one. The corpus is not shuffled: the benchmark travels to it, as broadcast blocks of bounded size.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z in lower case.
 """
@@ -11,16 +11,29 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimweave.llm.arrays import bounds_of, distinct, find, list_column, owner_at, owners, ranges, struct_column
+from claimweave.llm.arrays import (
+    bounds_of,
+    distinct,
+    factorize,
+    find,
+    list_column,
+    owner_at,
+    owners,
+    ranges,
+    struct_column,
+)
 from claimweave.llm.batches import chunks, per_text, unused_name, with_fields
 from claimweave.llm.suffix_array import BREAK, Matches, SuffixArray
-from claimweave.llm.words import ALPHANUMERIC, Words
+from claimweave.llm.words import ALPHANUMERIC, Words, window_hashes
 from claimweave.operators.joins import lookup
 from claimweave.operators.stages import stage, union_all
 
@@ -28,6 +41,12 @@ WINDOW = 13
 SHARD_BYTES = 4 << 20
 BLOCK_BYTES = 4 << 20
 
+# One pass over the corpus serves this much of the benchmark. Every task then holds about 2.5 times as many bytes.
+PASS_BYTES = 128 << 20
+
+# A shard's sieve has a flag for the tags of its windows without their last so many bits.
+_SIEVE_SHIFT = 8
+
 _FINDINGS = "n_words BIGINT, matches ARRAY<STRUCT<start: BIGINT, length: BIGINT>>, item_ids ARRAY<STRING>"
 
 # The number of words in a sorted array of matches that may overlap.
@@ -41,7 +60,12 @@ _WORDS_HIT = """aggregate(
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, min_percent: int = 5, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW,
+    min_percent: int = 5,
+    block_bytes: int = BLOCK_BYTES,
+    pass_bytes: int = PASS_BYTES,
 ) -> DataFrame:
     """Add to rows with a ``text`` what they share, word for word, with items (``item_id``, ``text``).
 
@@ -54,26 +78,23 @@ def find_contamination(
 
     A null or empty text has no words and is clean, as is everything if the benchmark has no words.
     Repeated documents get equal results. Repeated items count once, and an item without an id hits
-    words but is not listed. The benchmark is taken in blocks of about ``block_bytes``, with one pass
-    over the documents for each. Documents and items of any length are searched whole. Other columns are
-    kept unless they have the names above, and no rows give no rows.
+    words but is not listed. The benchmark is sent in blocks of about ``block_bytes``, and the documents are
+    read once for every ``pass_bytes`` of it. Documents and items of any length are searched whole. Other columns
+    are kept unless they have the names above, and no rows give no rows.
     """
     if window < 1:
         raise ValueError("window must be positive")
-    searches = (
-        per_text(partial(_search_shard, block=block, window=window), _FINDINGS, SHARD_BYTES)("text")
-        for block in _blocks(benchmark, block_bytes)
-    )
-    found = with_fields(docs, next(searches))
-    further = [
-        stage(
-            with_fields(docs.select("text"), search)
-            .where("size(matches) > 0")
-            .selectExpr("sha2(text, 256) AS digest", "matches", "item_ids")
-            .distinct()
-        ).frame
-        for search in searches
-    ]
+
+    def searched(rows: DataFrame, blocks: list[Broadcast]) -> DataFrame:
+        search = per_text(partial(_search_shard, blocks=blocks, window=window), _FINDINGS, SHARD_BYTES)
+        return with_fields(rows, search("text"))
+
+    def by_digest(blocks: list[Broadcast]) -> DataFrame:
+        hit = searched(docs.select("text"), blocks).where("size(matches) > 0")
+        return _stored(hit.selectExpr("sha2(text, 256) AS digest", "matches", "item_ids").distinct(), blocks)
+
+    passes = _passes(benchmark, window, block_bytes, pass_bytes)
+    found, further = searched(docs, next(passes)), list(map(by_digest, passes))
     if further:
         found = _with_further_findings(found, union_all(further))
     return found.withColumns(
@@ -91,7 +112,9 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -
     return find_contamination(wrapped, benchmark, **options).where("NOT contaminated").select("row.*")
 
 
-def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def longest_matches(
+    docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES, pass_bytes: int = PASS_BYTES
+) -> DataFrame:
     """For each item, its longest run of words, however short, in any row (``doc_id``, ``text``).
 
     Returns ``item_id`` (as a string), ``length``, and the location: ``doc_id``, ``doc_start`` and
@@ -101,57 +124,113 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BL
     rows = docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "text")
     schema = "item_id STRING, length BIGINT, doc_id BIGINT, doc_start BIGINT, item_start BIGINT"
     per_shard = union_all(
-        stage(rows.mapInArrow(partial(_longest_in_shards, block=block), schema)).frame
-        for block in _blocks(benchmark, block_bytes)
+        _stored(rows.mapInArrow(partial(_longest_in_shards, blocks=blocks), schema), blocks)
+        for blocks in _passes(benchmark, WINDOW, block_bytes, pass_bytes)
     )
     best = per_shard.groupBy("item_id").agg(F.expr("min(struct(-length AS rank, doc_id, doc_start, item_start)) AS b"))
     return best.selectExpr("item_id", "-b.rank AS length", "b.doc_id", "b.doc_start", "b.item_start")
 
 
-class _Block:
-    """Benchmark items as one sequence of symbols, in which item ``i`` begins at ``bounds[i]``."""
-
-    def __init__(self, items: pa.Table):
-        words = Words.of(items["text"], ALPHANUMERIC, lower=True)
-        self.item_ids = items["item_id"].combine_chunks()
-        self._vocabulary = distinct(words.hashes)
-        self.symbols, self.bounds = self.spell(words)
+class _Items(NamedTuple):
+    """Items as the hashes of their words. Item ``i`` begins at ``bounds[i]``, and a zero follows each."""
 
-    def spell(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Texts as symbols, with their bounds. A break follows each, and stands for any word that no item has."""
-        symbols = np.insert(find(words.hashes, self._vocabulary) + 1, words.bounds[1:], BREAK)
-        return symbols, bounds_of(words.counts + 1)
+    ids: pa.Array
+    hashes: np.ndarray
+    bounds: np.ndarray
 
     def shortest_matches(self, window: int) -> np.ndarray:
         """For each suffix, the length from which a match counts."""
-        needed = np.full(len(self.symbols), window)
+        needed = np.full(len(self.hashes), window)
         needed[self.bounds[:-1]] = np.minimum(np.diff(self.bounds) - 1, window)
         return needed
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[_Block]:
-    """The benchmark in one or more blocks, fetched one at a time."""
-    items = benchmark.selectExpr("string(item_id) AS item_id", "text").distinct()
-    stored = stage(items)
+class _Block:
+    """Some benchmark ``items``, with the places of their whole windows sorted by the windows' tags."""
+
+    def __init__(self, rows: pa.Table, window: int):
+        words = Words.of(rows["text"], ALPHANUMERIC, lower=True)
+        hashes, bounds = np.insert(words.hashes, words.bounds[1:], 0), bounds_of(words.counts + 1)
+        self.items = _Items(rows["item_id"].combine_chunks(), hashes, bounds)
+        places = ranges(bounds[:-1], words.window_counts(window))
+        tags = _window_tags(hashes, window)[places]
+        order = np.argsort(tags)
+        self._tags, self._places = tags[order], places[order].astype(np.uint32)
+        self._short_items = bounds[:-1][words.counts < window]
+
+    def in_question(self, shard: _Shard) -> tuple[_Items, np.ndarray]:
+        """The items with suffixes that can have a match in the shard, and for each of their suffixes whether it can."""
+        possible = np.append(self._places[shard.among_windows(self._tags)], self._short_items)
+        ids, hashes, bounds = self.items
+        chosen = distinct(owner_at(bounds, possible))
+        places = ranges(bounds[chosen], np.diff(bounds)[chosen])
+        return _Items(ids.take(chosen), hashes[places], bounds_of(np.diff(bounds)[chosen])), find(places, possible) >= 0
+
+
+class _Shard:
+    """Documents as one sequence of symbols with its suffix array; document ``i`` begins at ``bounds[i]``."""
+
+    def __init__(self, texts: pa.Array, window: int):
+        words = Words.of(texts, ALPHANUMERIC, lower=True)
+        self._vocabulary, codes = factorize(words.hashes)
+        self.bounds = bounds_of(words.counts + 1)
+        self.index = SuffixArray(np.insert(codes + 1, words.bounds[1:], BREAK))
+        self._tags = np.sort(_window_tags(words.hashes, window))
+        self._sieve = np.zeros(1 << 32 - _SIEVE_SHIFT, bool)
+        self._sieve[self._tags >> _SIEVE_SHIFT] = True
+
+    def spell(self, items: _Items) -> np.ndarray:
+        """Items in this shard's symbols. A break stands for any word that the shard lacks."""
+        return find(items.hashes, self._vocabulary) + 1
+
+    def among_windows(self, tags: np.ndarray) -> np.ndarray:
+        """The positions of those sorted tags that a window here has too."""
+        sieved = np.flatnonzero(self._sieve[tags >> _SIEVE_SHIFT])
+        nearest = np.searchsorted(self._tags[:-1], tags[sieved])
+        return sieved[self._tags[nearest] == tags[sieved]]
+
+
+def _window_tags(hashes: np.ndarray, window: int) -> np.ndarray:
+    return window_hashes(hashes, window).astype(np.uint32)
+
+
+def _passes(benchmark: DataFrame, window: int, block_bytes: int, pass_bytes: int) -> Iterator[list[Broadcast]]:
+    """The benchmark's blocks, fetched and broadcast one at a time, in one or more lots of at most ``pass_bytes``."""
+    stored = stage(benchmark.selectExpr("string(item_id) AS item_id", "text").distinct())
     count = stored.size // block_bytes + 1
-    for number in range(count):
-        yield _Block(stored.frame.where(f"pmod(xxhash64(item_id, text), {count}) = {number}").toArrow())
-
-
-def _search_shard(texts: pa.Array, block: _Block, window: int) -> pa.Array:
-    words = Words.of(texts, ALPHANUMERIC, lower=True)
-    symbols, bounds = block.spell(words)
-    index = SuffixArray(symbols)
-    needed = block.shortest_matches(window)
-    matched = np.zeros(len(symbols), np.int64)
+    placed = stored.frame.selectExpr("*", f"pmod(xxhash64(item_id, text), {count}) AS block")
+    for numbers in batched(range(count), max(pass_bytes // block_bytes, 1)):
+        blocks = (_Block(placed.where(f"block = {number}").toArrow(), window) for number in numbers)
+        yield [benchmark.sparkSession.sparkContext.broadcast(block) for block in blocks]
+
+
+def _stored(findings: DataFrame, blocks: list[Broadcast]) -> DataFrame:
+    """Finish a pass over the corpus, and free the memory that its blocks take."""
+    stored = stage(findings).frame
+    for block in blocks:
+        block.destroy()
+    return stored
+
+
+def _search_shard(texts: pa.Array, blocks: list[Broadcast], window: int) -> pa.Array:
+    shard = _Shard(texts, window)
+    index, bounds = shard.index, shard.bounds
+    parts, possible = zip(*(block.value.in_question(shard) for block in blocks))
+    items = _Items(
+        pa.concat_arrays([part.ids for part in parts]),
+        np.concatenate([part.hashes for part in parts]),
+        bounds_of(np.concatenate([np.diff(part.bounds) for part in parts])),
+    )
+    needed = items.shortest_matches(window)
+    matched = np.zeros(bounds[-1], np.int64)
     sightings = [np.empty(0, np.int64)]
-    for found in index.search(block.symbols, thorough=window):
+    for found in index.search(shard.spell(items), np.flatnonzero(np.concatenate(possible)), thorough=window):
         found = found.among(needed[found.suffixes] <= found.length)
         different = found.among(np.unique(found.low, return_index=True)[1])
         matched[index.positions(different)] = found.length
         windows = found.among(needed[found.suffixes] == found.length)
         if len(windows.suffixes):
-            sightings.append(_sightings(index, bounds, block, windows))
+            sightings.append(_sightings(index, bounds, items, windows))
 
     starts = np.flatnonzero(matched)
     reach = np.maximum.accumulate(starts + matched[starts])
@@ -159,13 +238,13 @@ def _search_shard(texts: pa.Array, block: _Block, window: int) -> pa.Array:
     spans = struct_column(start=starts - bounds[owner_at(bounds, starts)], length=matched[starts])
     seen = distinct(np.concatenate(sightings))
     return struct_column(
-        n_words=words.counts,
+        n_words=np.diff(bounds) - 1,
         matches=list_column(spans, np.searchsorted(starts, bounds)),
-        item_ids=list_column(block.item_ids.take(seen & 0xFFFFFFFF), np.searchsorted(seen >> 32, range(len(bounds)))),
+        item_ids=list_column(items.ids.take(seen & 0xFFFFFFFF), np.searchsorted(seen >> 32, range(len(bounds)))),
     )
 
 
-def _sightings(index: SuffixArray, bounds: np.ndarray, block: _Block, windows: Matches) -> np.ndarray:
+def _sightings(index: SuffixArray, bounds: np.ndarray, items: _Items, windows: Matches) -> np.ndarray:
     """``document << 32 | item`` for the documents in which each window occurs.
 
     A window that an item or a document repeats is paired only once.
@@ -173,35 +252,42 @@ def _sightings(index: SuffixArray, bounds: np.ndarray, block: _Block, windows: M
     _, examples, kinds = np.unique(windows.low, return_index=True, return_inverse=True)
     different = windows.among(examples)
     in_docs = distinct(owners(different.high - different.low) << 32 | owner_at(bounds, index.positions(different)))
-    in_items = distinct(kinds << 32 | owner_at(block.bounds, windows.suffixes))
+    in_items = distinct(kinds << 32 | owner_at(items.bounds, windows.suffixes))
     doc_bounds = np.searchsorted(in_docs >> 32, range(len(examples) + 1))
     counts = np.diff(doc_bounds)[in_items >> 32]
     docs = in_docs[ranges(doc_bounds[in_items >> 32], counts)] & 0xFFFFFFFF
     return docs << 32 | np.repeat(in_items & 0xFFFFFFFF, counts)
 
 
-def _longest_in_shards(batches: Iterator[pa.RecordBatch], block: _Block) -> Iterator[pa.RecordBatch]:
+def _longest_in_shards(batches: Iterator[pa.RecordBatch], blocks: list[Broadcast]) -> Iterator[pa.RecordBatch]:
     """Each item's best match in all shards of a partition."""
-    best = np.empty((0, 5), np.int64)
-    for shard in chunks(batches, SHARD_BYTES):
-        shard = shard.sort_by("doc_id")
-        symbols, bounds = block.spell(Words.of(shard["text"], ALPHANUMERIC, lower=True))
-        index = SuffixArray(symbols)
-        length, first = np.zeros((2, len(block.symbols)), np.int64)
-        for found in index.search(block.symbols, thorough=WINDOW):
-            _, examples, kinds = np.unique(found.low, return_index=True, return_inverse=True)
-            different = found.among(examples)
-            firsts = np.minimum.reduceat(index.positions(different), bounds_of(different.high - different.low)[:-1])
-            length[found.suffixes], first[found.suffixes] = found.length, firsts[kinds]
-        suffixes = np.flatnonzero(length)
-        item, doc = owner_at(block.bounds, suffixes), owner_at(bounds, first[suffixes])
-        location = shard["doc_id"].to_numpy()[doc], first[suffixes] - bounds[doc], suffixes - block.bounds[item]
-        best = np.vstack([best, np.column_stack([item, -length[suffixes], *location])])
-        best = best[np.lexsort(best.T[::-1])]
-        best = best[np.unique(best[:, 0], return_index=True)[1]]
-    item, minus_length, *location = best.T.copy()
-    names = ["item_id", "length", "doc_id", "doc_start", "item_start"]
-    yield pa.record_batch([block.item_ids.take(item), -minus_length, *location], names)
+    bests = [np.empty((0, 5), np.int64)] * len(blocks)
+    for docs in chunks(batches, SHARD_BYTES):
+        docs = docs.sort_by("doc_id")
+        shard = _Shard(docs["text"], WINDOW)
+        for number, block in enumerate(blocks):
+            best = np.vstack([bests[number], _located_matches(shard, docs["doc_id"].to_numpy(), block.value.items)])
+            best = best[np.lexsort(best.T[::-1])]
+            bests[number] = best[np.unique(best[:, 0], return_index=True)[1]]
+    for block, best in zip(blocks, bests):
+        item, minus_length, *location = best.T.copy()
+        names = ["item_id", "length", "doc_id", "doc_start", "item_start"]
+        yield pa.record_batch([block.value.items.ids.take(item), -minus_length, *location], names)
+
+
+def _located_matches(shard: _Shard, doc_ids: np.ndarray, items: _Items) -> np.ndarray:
+    """For each suffix that occurs: its item, minus its longest match, and that one's first location."""
+    index, bounds = shard.index, shard.bounds
+    length, first = np.zeros((2, len(items.hashes)), np.int64)
+    for found in index.search(shard.spell(items), np.arange(len(items.hashes)), thorough=WINDOW):
+        _, examples, kinds = np.unique(found.low, return_index=True, return_inverse=True)
+        different = found.among(examples)
+        firsts = np.minimum.reduceat(index.positions(different), bounds_of(different.high - different.low)[:-1])
+        length[found.suffixes], first[found.suffixes] = found.length, firsts[kinds]
+    suffixes = np.flatnonzero(length)
+    item, doc = owner_at(items.bounds, suffixes), owner_at(bounds, first[suffixes])
+    location = doc_ids[doc], first[suffixes] - bounds[doc], suffixes - items.bounds[item]
+    return np.column_stack([item, -length[suffixes], *location])
 
 
 def _with_further_findings(found: DataFrame, further: DataFrame) -> DataFrame:

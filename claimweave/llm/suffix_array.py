@@ -47,13 +47,13 @@ class SuffixArray:
             self.order[tied], heads = suffixes[by_key], run_heads(keys[by_key])
             compared *= 2
 
-    def search(self, patterns: np.ndarray, thorough: int) -> Iterator[Matches]:
-        """Narrow the ranks of every suffix of ``patterns``, a symbol at a time, for as long as any occurs.
+    def search(self, patterns: np.ndarray, suffixes: np.ndarray, thorough: int) -> Iterator[Matches]:
+        """Narrow the ranks of some ascending ``suffixes`` of ``patterns``, a symbol at a time, while any occurs.
 
         Beyond ``thorough`` symbols, a suffix is given up if it occurs only inside the matches of the one
         before it. A long quotation is then followed from its start alone.
         """
-        suffixes = np.flatnonzero(patterns != BREAK)
+        suffixes = suffixes[patterns[suffixes] != BREAK]
         found = Matches(0, suffixes, np.zeros_like(suffixes), np.full_like(suffixes, len(self.order)))
         while len(found.suffixes):
             wanted = patterns[found.suffixes + found.length]

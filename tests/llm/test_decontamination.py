@@ -63,6 +63,24 @@ def test_equals_brute_force_in_one_block_or_many(spark, tangled):
     whole, in_blocks = (find_contamination(docs, benchmark, window=5, block_bytes=size) for size in (1 << 20, 500))
     assert outcome(whole) == bag(brute_force(rows, items, 5))
     assert bag(in_blocks.select(whole.columns).collect()) == bag(whole.collect())
+    in_passes = find_contamination(docs, benchmark, window=5, block_bytes=200, pass_bytes=600)
+    assert bag(in_passes.select(whole.columns).collect()) == bag(whole.collect())
+
+
+def test_a_benchmark_of_many_blocks_takes_one_scan_of_the_documents(spark, tangled, tmp_path):
+    rows, items = tangled
+    frame(spark, rows).write.parquet(f"{tmp_path}/documents")
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = spark.read.parquet(f"{tmp_path}/documents")
+    found = find_contamination(docs.mapInArrow(counted, docs.schema), spark.createDataFrame(items, ITEMS), 5, 5, 150)
+    assert outcome(found) == bag(brute_force(rows, items, 5))
+    assert (reads.value, found._jdf.queryExecution().sparkPlan().toString().count("FileScan")) == (len(rows), 1)
 
 
 def test_each_item_has_its_longest_match_located(spark, tangled):
@@ -77,7 +95,7 @@ def test_each_item_has_its_longest_match_located(spark, tangled):
         )
         expected.append((str(item_id), -shortfall, *place))
     benchmark = spark.createDataFrame([*items, (99, "unheard of")], ITEMS)
-    assert bag(longest_matches(frame(spark, rows[::-1]), benchmark).collect()) == bag(expected)
+    assert bag(longest_matches(frame(spark, rows[::-1]), benchmark, block_bytes=300).collect()) == bag(expected)
 
 
 def test_a_match_never_spans_two_documents_and_the_share_is_inclusive(spark):
