@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
 
@@ -21,7 +22,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|(?<=[A-Za-z])\d{1,2}(?!\d)")
+_LEAVES_PAGE = re.compile(r"""href\s*+=\s*+["']?+(?!#\w)""", re.IGNORECASE)
 # Names such as "has-comments" and "tag-social" tell what an element holds or is about, not what it is.
 _TRAIT = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -32,6 +34,12 @@ _FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog".split())
 _CONTAINERS = frozenset(
     "div section article main ul ol dl table tr td th figure address details summary center".split()
 )
+
+# The kinds of block elements. Lists include tables and figures: the structures within running text.
+BOX, SECTION, LIST, PARAGRAPH, HEADING = range(5)
+_KINDS = {"section": SECTION} | dict.fromkeys("ul ol dl table tr td th figure".split(), LIST)
+_KINDS |= dict.fromkeys(_RUNNING_TEXT, PARAGRAPH) | dict.fromkeys("h1 h2 h3 h4 h5 h6".split(), HEADING)
+
 _BLOCKS = _RUNNING_TEXT | _FURNITURE_TAGS | _CONTAINERS
 _CONTROLS = frozenset("button select svg object canvas audio video".split())
 _WITHOUT_CONTENT = frozenset("html head body area base col embed img input link meta param source track wbr".split())
@@ -46,25 +54,37 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in class names, ids and roles that commonly mark what surrounds an article.
+# Words in class names, ids and roles that mark what surrounds an article, whatever else the name says before them.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination
-    popup promo related replies reply share sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement breadcrumb breadcrumbs comment comments complementary contentinfo footer masthead
+    modal nav navbar navigation newsletter pagination popup sidebar widget""".split()
+)
+# These do so only by themselves or with layout words, as they can also name a topic: "social-history", "share-price".
+_AMBIGUOUS_WORDS = frozenset(
+    "banner consent cookie cookies menu notice promo related replies reply share social sponsor sponsored subscribe".split()
+)
+_LAYOUT_WORDS = frozenset(
+    """area articles bar block body bottom box button buttons container content form icons inline item items left link
+    links list main media page panel posts primary right section signup site slot stories top unit wrap wrapper""".split()
 )
 
 
 class Node(NamedTuple):
-    """An element: its parent's number, its tag with its class words, and its place among siblings so labelled."""
+    """An element: its parent's number, its tag with its class words, and its place among siblings so labelled.
+
+    ``begins`` is the number of blocks before it.
+    """
 
     parent: int
     label: str
     ordinal: int
+    kind: int
     role: int
+    begins: int
 
 
 class Block(NamedTuple):
-    """A stretch of text directly inside a node, and how many of its characters are links."""
+    """A stretch of text directly inside a node, and how many of its characters link to other pages."""
 
     node: int
     text: str
@@ -75,7 +95,7 @@ class Page:
     """The block-level ``nodes`` of a page, parents first with the root at 0, and its text ``blocks`` in order."""
 
     def __init__(self, html: str | None):
-        self.nodes = [Node(-1, "", 0, PLAIN)]
+        self.nodes = [Node(-1, "", 0, BOX, PLAIN, 0)]
         self.blocks: list[Block] = []
         self._siblings: dict[tuple[int, str, int], list[int]] = defaultdict(list)
         self._open = [("", 0)]
@@ -110,7 +130,7 @@ class Page:
         if tag in _BLOCKS:
             self._start_block(tag, attributes)
         elif tag == "a":
-            self._in_link = "href" in attributes.lower()
+            self._in_link = bool(_LEAVES_PAGE.search(attributes))
         elif tag == "br":
             self._pieces.append(" ")
         elif tag == "hr":
@@ -130,7 +150,7 @@ class Page:
         parent = self._open[-1][1]
         alike = self._siblings[parent, label, role]
         if not (alike and tag in _RUNNING_TEXT):
-            self.nodes.append(Node(parent, label, len(alike), role))
+            self.nodes.append(Node(parent, label, len(alike), _KINDS.get(tag, BOX), role, len(self.blocks)))
             alike.append(len(self.nodes) - 1)
         self._open.append((tag, alike[-1]))
         self._open_tags[tag] += 1
@@ -153,13 +173,17 @@ class Page:
         return tag
 
 
+@lru_cache(4096)
 def _describe(tag: str, attributes: str) -> tuple[str, int]:
-    """An element's label and role. Digits and traits are left out of the label, as they vary by page."""
-    label, furniture = tag, tag in _FURNITURE_TAGS
-    if attributes:
-        given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-        names = " ".join(given.get(name, "") for name in ("id", "class", "role"))
-        words = [word.lower() for word in _NAME_WORD.findall(_TRAIT.sub("", names))]
-        hidden = "hidden" in given or given.get("aria-hidden") == "true" or _NOT_SHOWN.search(given.get("style", ""))
-        label, furniture = ".".join([tag, *words]), furniture or hidden or not _FURNITURE_WORDS.isdisjoint(words)
-    return label, FURNITURE if furniture else _ROLES.get(tag, PLAIN)
+    """An element's label and role. Long numbers and traits are left out of the label, as they vary by page."""
+    given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    names = _TRAIT.sub("", " ".join(given.get(name, "") for name in ("id", "class", "role"))).split()
+    names = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
+    hidden = "hidden" in given or given.get("aria-hidden") == "true" or _NOT_SHOWN.search(given.get("style", ""))
+    furniture = tag in _FURNITURE_TAGS or hidden or any(map(_names_furniture, names))
+    return ".".join([tag, *(word for words in names for word in words)]), FURNITURE if furniture else _ROLES.get(tag, PLAIN)
+
+
+def _names_furniture(words: list[str]) -> bool:
+    telling = [word for word in words if word not in _LAYOUT_WORDS and not word.isdigit()]
+    return bool(telling) and (telling[-1] in _FURNITURE_WORDS or {*telling} <= _FURNITURE_WORDS | _AMBIGUOUS_WORDS)

@@ -1,18 +1,38 @@
-"""Which nodes of one page hold its article, given what the site's style tree says about each of them."""
+"""Which nodes of one page hold its article, given what the site's style tree says about each of them.
+
+The tree picks the *main text*: the node that, across the site, holds the most important text in the least uniform
+surroundings. The article is the branch around it. Inside that branch, running text stays, since even a heading
+that every page has belongs to the story. Other branches go as a whole if they are unimportant, or if they stand
+before or after the story in a style of their own, as adverts and comments do.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from claimweave.llm.dom import ARTICLE, FURNITURE, HEADLINE, MAIN
+from claimweave.llm.dom import ARTICLE, BOX, FURNITURE, HEADING, HEADLINE, LIST, MAIN, PARAGRAPH, SECTION
+
+# In the search for the main text, a container with one layout on all pages weighs this much, and one with a new
+# layout on each weighs 1 more. Text in the same container as a headline weighs that many times more again.
+_UNIFORM_WEIGHT = 0.5
+_HEADLINE_WEIGHT = 3
 
 
 class RatedNode(NamedTuple):
-    """A node of a page: its own text's size, and its importances, ``damping`` and usual size in the style tree."""
+    """A node of a page, as :class:`claimweave.llm.dom.Node` describes it, and what the style tree knows of it.
+
+    ``style`` is a hash of its label, ``ends`` the number of blocks up to its last own one, ``chars`` the length of
+    its own text and ``linked`` how much of that is links.
+    """
 
     parent: int
+    kind: int
     role: int
+    styled: int
+    style: int
+    begins: int
+    ends: int
     chars: int
     linked: int
     content: float
@@ -31,20 +51,18 @@ def kept_nodes(nodes: Sequence[RatedNode], threshold: float) -> list[bool]:
     main = tree.main_text()
     if main is None:
         return [False] * len(nodes)
-    floor = threshold * tree.own[main]
-    scope, headline = tree.article_around(main, floor)
-    spine = {*tree.path(main), *tree.path(headline)}
-    composite = tree.composite()
+    story = _Story(tree, main, threshold * tree.own[main])
     alive = [False] * len(nodes)
-    for at in range(scope, len(nodes)):
-        alive[at] = at == scope or alive[nodes[at].parent] and (at in spine or composite[at] >= floor)
-    return [at == headline or alive[at] and tree.own[at] >= floor for at in range(len(nodes))]
+    for at in range(story.branch, len(nodes)):
+        alive[at] = at == story.branch or alive[nodes[at].parent] and story.has_branch(at)
+    return [at == story.headline or alive[at] and story.has_text(at) for at in range(len(nodes))]
 
 
 class _Tree:
     def __init__(self, nodes: Sequence[RatedNode]):
         self.nodes = nodes
         self.chars = self._summed_up([node.chars for node in nodes])
+        self.linked = self._summed_up([node.linked for node in nodes])
         headlines = self._summed_up([node.role == HEADLINE for node in nodes])
         titled = [node.role == ARTICLE and count > 0 for node, count in zip(nodes, headlines)]
         # A form or a "sidebar layout" around the whole story is not furniture, whatever its markup says.
@@ -52,9 +70,8 @@ class _Tree:
             articles > 0 or count > 0 and 2 * chars > self.chars[0]
             for articles, count, chars in zip(self._summed_up(titled), headlines, self.chars)
         ]
-        declared = [node.role == FURNITURE and not held for node, held in zip(nodes, holds_story)]
-        self.furniture = self._handed_down(declared)
-        self.in_titled_article = self._handed_down(titled)
+        self.furniture = self._handed_down([node.role == FURNITURE and not held for node, held in zip(nodes, holds_story)])
+        self._declares_no_story = any(titled) and not any(chars for chars, story in zip(self.chars, titled) if story)
         # The importance of each node's own text: its content importance, less the share that is links.
         self.own = [
             node.content * (1 - node.linked / node.chars) if node.chars and not furniture else 0.0
@@ -73,32 +90,22 @@ class _Tree:
         return importance
 
     def main_text(self) -> int | None:
-        """The node with the most important text; one inside an article with a headline, if there is such.
+        """The node that is worth most, and of equal ones the first; None if the page has no story.
 
         Nodes are measured by how much they hold across the site, so a brief story is not mistaken for
         the long comment or teaser beside it.
         """
-        anywhere = not any(self.in_titled_article)
-        able = [at for at, own in enumerate(self.own) if own > 0 and (anywhere or self.in_titled_article[at])]
-        worth = [(node.role != HEADLINE, own * node.usual_chars) for node, own in zip(self.nodes, self.own)]
-        return max(able, key=worth.__getitem__, default=None)
+        titled = {node.parent for node, own in zip(self.nodes, self.own) if node.role == HEADLINE and own}
 
-    def article_around(self, main: int, floor: float) -> tuple[int, int]:
-        """The branch that is the article, and its headline (-1 if it has none).
+        def worth(at: int) -> tuple[bool, float]:
+            node = self.nodes[at]
+            container = node.parent if node.kind in (PARAGRAPH, HEADING) else at
+            variety = max(self.nodes[container].presentation, self.nodes[max(node.parent, 0)].presentation)
+            beside_headline = _HEADLINE_WEIGHT if container in titled else 1
+            return node.role != HEADLINE, self.own[at] * node.usual_chars * (_UNIFORM_WEIGHT + variety) * beside_headline
 
-        That is the ``article`` element around the main text, or else the smallest branch with both the
-        text and the last headline before it, or else the ``main`` element around the text, or the whole page.
-        """
-        headlines = (
-            at
-            for at in range(main, 0, -1)
-            if self.nodes[at].role == HEADLINE and not self.furniture[at]
-            if self.in_titled_article[at] or self.nodes[at].content >= floor
-        )
-        headline = next(headlines, -1)
-        around = {*self.path(main)}
-        articles, mains = ({at for at in around if self.nodes[at].role == role} for role in (ARTICLE, MAIN))
-        return max(articles or around.intersection(self.path(headline)) or mains or {0}), headline
+        able = [at for at, own in enumerate(self.own) if own > 0 and not self._declares_no_story]
+        return max(able, key=worth, default=None)
 
     def path(self, at: int) -> Iterator[int]:
         """A node and its ancestors."""
@@ -117,3 +124,72 @@ class _Tree:
         for at in range(1, len(inherited)):
             inherited[at] |= inherited[self.nodes[at].parent]
         return inherited
+
+
+class _Story:
+    """The article around a main text: its ``branch``, and its ``headline`` (-1 if it has none)."""
+
+    def __init__(self, tree: _Tree, main: int, floor: float):
+        self._tree, self._nodes, self._floor = tree, tree.nodes, floor
+        self._composite = tree.composite()
+        nodes, way_up = tree.nodes, [*tree.path(main)]
+        articles, mains = ([at for at in way_up if nodes[at].role == role] for role in (ARTICLE, MAIN))
+        headlines = (
+            at
+            for at in range(len(nodes) - 1, 0, -1)
+            if nodes[at].role == HEADLINE and not tree.furniture[at] and nodes[at].begins < nodes[main].ends
+            if nodes[at].content >= floor or articles and at > articles[0]
+        )
+        self.headline = next(headlines, -1)
+        self._spine = {*way_up, *tree.path(self.headline)}
+        self._styles = {nodes[at].style for at in way_up if nodes[at].styled or nodes[at].kind == SECTION}
+        self._openings = {self._opening(at) for at in way_up} - {None}
+        self.branch = articles[0] if articles else self._enclosing(way_up, mains)
+        self._is_declared = nodes[self.branch].role in (ARTICLE, MAIN)
+        self._begins = nodes[self.headline if self.headline >= 0 else self.branch].begins
+        self._ends = max(node.ends for at, node in enumerate(nodes) if node.chars and self._is_styled_like(at, main))
+
+    def has_branch(self, at: int) -> bool:
+        """Whether a branch belongs to the story, given that its parent does."""
+        tree, node = self._tree, self._nodes[at]
+        if at in self._spine or tree.furniture[at]:
+            return at in self._spine
+        if self._is_running(at):
+            return node.kind != LIST or self._nodes[node.parent].kind == LIST or 2 * tree.linked[at] < tree.chars[at]
+        if self._composite[at] < self._floor:
+            return False
+        beside = node.kind == BOX and node.parent in self._spine and not self._begins <= node.begins < self._ends
+        in_style = node.style in self._styles or self._opening(at) in self._openings
+        return not beside or in_style or self._is_declared and not node.styled
+
+    def has_text(self, at: int) -> bool:
+        """Whether the own text of a node in the story stays."""
+        return self._is_running(at) or self._tree.own[at] >= self._floor
+
+    def _is_running(self, at: int) -> bool:
+        node = self._nodes[at]
+        plain = node.kind in (PARAGRAPH, LIST) and not node.styled
+        return (plain or node.kind == HEADING) and node.begins >= self._begins
+
+    def _enclosing(self, way_up: list[int], mains: list[int]) -> int:
+        """The smallest container of the main text, of its headline and of the parts in its style."""
+        nodes = self._nodes
+        parents = {node.parent for node in nodes}
+        with_headline = {*self._tree.path(self.headline)} or {*self._tree.path(mains[0] if mains else way_up[0])}
+        for at in way_up:
+            if at in with_headline and at in parents and nodes[at].kind not in (PARAGRAPH, SECTION):
+                twins = (other for other in nodes if (other.parent, other.style) == (nodes[at].parent, nodes[at].style))
+                if self.headline >= 0 or nodes[at].kind == BOX and not (nodes[at].styled and len([*twins]) > 1):
+                    return at
+        return 0
+
+    def _opening(self, at: int) -> int | None:
+        """The style of the subheading with which a container opens, if it does."""
+        first = self._nodes[at + 1 : at + 2]
+        return next((n.style for n in first if n.parent == at and n.kind == HEADING and n.role != HEADLINE), None)
+
+    def _is_styled_like(self, at: int, other: int) -> bool:
+        """Whether the ways to two nodes differ only in which of several like siblings they take, inside the story."""
+        while at != other and min(at, other) > self.branch and self._nodes[at].style == self._nodes[other].style:
+            at, other = self._nodes[at].parent, self._nodes[other].parent
+        return at == other

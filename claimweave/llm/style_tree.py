@@ -2,20 +2,24 @@
 
 The DOMs of a host's pages are merged: elements that the same path leads to become one node. The tree is
 a table keyed by the hash of host and path, so merging is an aggregation and no host is ever gathered in
-one task. Over the host's ``m`` pages, a node's
+one task. Over the ``m`` pages that have a node, with entropies to the base ``m + 1``, its
 
-* *presentation importance* is the entropy, to base ``m + 1``, of the layouts of its children;
-* *content importance* is 1 less the mean entropy, to the same base, with which its different text
-  blocks are spread over the pages.
+* *presentation importance* is the entropy of the layouts of its children;
+* *content importance* is 1 less the mean entropy with which its text is spread over those pages. That is taken
+  for words, which exposes a menu whose items vary, and for whole blocks, which spares a story told in few
+  different words. The geometric mean of the two counts.
 
-A template looks and reads the same everywhere, so both are low there, and its branches are removed from
-each page. Entropy cannot tell an advert or a comment that differs on every page from the article, and
-knows nothing on a host with one page. So markup that declares such furniture, and link text, also
-count as unimportant; see :mod:`claimweave.llm.pruning`.
+A template looks and reads the same everywhere, so both are low there. :mod:`claimweave.llm.pruning` finds each
+page's article from them, and needs no tag or class name for it. Markup that does declare furniture is believed,
+since entropy cannot tell an advert in mid-story from a paragraph, and knows nothing on a host with one page.
+
+Pages are parsed twice, to rate them and to render them, so that no text has to be stored in between.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -25,42 +29,53 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from claimweave.functions.sql import named
-from claimweave.llm.arrays import bounds_of, list_column, struct_column
-from claimweave.llm.batches import chunk_slices, per_text, unused_name
+from claimweave.llm.arrays import bounds_of, factorize, list_column, mix, struct_column
+from claimweave.llm.batches import chunk_slices, chunks, unused_name
 from claimweave.llm.dom import Page
 from claimweave.llm.pruning import RatedNode, kept_nodes
+from claimweave.llm.shards import bucket_of, in_buckets, pack, parcel_schema, unpack
+from claimweave.llm.words import Words, as_sets
 from claimweave.operators.joins import lookup
-from claimweave.operators.stages import stage
-from claimweave.session import freeing_shuffles
+from claimweave.operators.stages import Stage, stage, stage_table
+from claimweave.session import core_count, freeing_shuffles
 
 # A branch with k layouts takes ATTENUATION ** k of its importance from the text below it.
 ATTENUATION = 0.9
 
-_HOST = r"lower(regexp_extract(url, r'^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)'))"
-_NODE_FIELDS = ("path", "layout", "parent", "role", "chars", "linked")
-_OUTLINE = f"ARRAY<STRUCT<{', '.join(f'{name}: BIGINT' for name in _NODE_FIELDS)}, blocks: ARRAY<BIGINT>>>"
+# The words of this much HTML are counted together before they are sent on, and those of this much share a bucket.
+SHARD_BYTES, BUCKET_BYTES = 4 << 20, 16 << 20
 
-# A block is known by one number: a hash of its text above its length, which is capped to these bits.
-_LENGTH_MASK = 0xFFF
+_HOST = r"lower(regexp_extract(url, r'^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)'))"
+_PAGE_FIELDS = RatedNode._fields[: RatedNode._fields.index("content")]
+_NODE = f"node: BIGINT, layout: BIGINT, {', '.join(f'{name}: INT' for name in _PAGE_FIELDS)}"
+_OUTLINE = f"page BINARY, site STRING, nodes ARRAY<STRUCT<{_NODE}, blocks: ARRAY<STRUCT<value: BIGINT, length: INT>>>>"
+_BLOCKS = pa.list_(pa.struct([("value", pa.int64()), ("length", pa.int32())]))
+_WORD_FIELDS = ("owner", "word", "spread")
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float = 0.5, trees: DataFrame | None = None) -> DataFrame:
     """Add to rows (``url``, ``html``) the article's ``text`` and its length in code points, ``n_chars``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined
-    by line feeds. A branch goes if its importance is below ``threshold`` times that of the main text.
+    by line feeds. A branch goes if its importance is below ``threshold`` times that of the main text. The style
+    trees are built from these pages, unless ``trees`` gives those of an earlier crawl; a node that those lack
+    counts as new and important.
 
     A page that is null, empty or all furniture gets an empty text. A page without a host in its URL is
-    judged by itself. Equal pages of one host count once and get equal texts. Pages of any length or depth
-    are read whole. Other columns are kept unless they have these two names, and no rows give no rows.
+    judged by itself. Equal pages of one host count once and get equal texts. Of two nodes with an equal claim to
+    be the main text, the first wins. Pages and blocks of any length or depth are read whole. Other columns are
+    kept unless they have these two names, and no rows give no rows.
     """
+    unseen = {"content": 1, "presentation": 0, "damping": 1, "usual_chars": "chars"}
+    figures = ", ".join(f"coalesce({name}, {otherwise}) AS {name}" for name, otherwise in unseen.items())
+    in_order = F.expr(f"sort_array(collect_list(struct(place, {', '.join(_PAGE_FIELDS)}, {figures})))")
+    decide = F.arrow_udf(lambda rated_pages: _decide(rated_pages, threshold), "BINARY")
     with freeing_shuffles(pages.sparkSession):
-        nodes = _page_nodes(pages)
-        rated = lookup(nodes.drop("site", "layout", "blocks"), stage(_rate(nodes).drop("site", "pages")), "node")
-        in_order = F.expr(f"sort_array(collect_list(struct(place, {', '.join(RatedNode._fields)})))")
-        decide = F.arrow_udf(lambda rated_pages: _decide(rated_pages, threshold), "BINARY")
-        by_page = rated.groupBy("page").agg(in_order.alias("nodes"))
+        parsed = _Outlines(pages)
+        ratings = stage((parsed.trees() if trees is None else trees).select("node", *unseen))
+        by_page = lookup(parsed.nodes, ratings, "node", "left").groupBy("page").agg(in_order.alias("nodes"))
         decisions = stage(by_page.select("page", decide("nodes").alias("kept")))
+        parsed.stored.release()
     page = unused_name(pages)
     keyed = pages.withColumn(page, _page_key())
     decided = lookup(keyed, decisions.select(f"page AS {page}", f"kept AS {page}_kept"), page, "left")
@@ -74,79 +89,121 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
     It has the node's ``pages``, its ``presentation`` and ``content`` importance, its ``damping``, and
     ``usual_chars``: the mean length of its own text on those pages.
     """
-    return _rate(_page_nodes(pages))
+    return _Outlines(pages).trees()
+
+
+class _Outlines:
+    """All different pages, parsed: the ``nodes`` of each without their text, and parcels of each node's words."""
+
+    def __init__(self, pages: DataFrame):
+        keyed = pages.select(_page_key().alias("page"), *named(host=_HOST), "html")
+        total = pages.selectExpr("coalesce(sum(octet_length(html)), 0)").first()[0]
+        self._buckets = max(core_count(pages.sparkSession), -(-total // BUCKET_BYTES))
+        repeated = stage(keyed.groupBy("page").count().where("count > 1").select("page"))
+        once = lookup(keyed, repeated, "page", "left_semi").dropDuplicates(["page"])
+        different = lookup(keyed, repeated, "page", "left_anti").union(once) if repeated.rows else keyed
+        sited = different.selectExpr("page", "coalesce(nullif(host, ''), hex(page)) AS site", "html AS text")
+        schema = f"{_OUTLINE}, {parcel_schema(*_WORD_FIELDS)}"
+        self.stored: Stage = stage_table(sited.mapInArrow(partial(_parse, buckets=self._buckets), schema))
+        outlines = self.stored.frame.selectExpr("page", "site", "posexplode(nodes) AS (place, outline)")
+        self.nodes = outlines.select("page", "site", "place", "outline.*")
+
+    def trees(self) -> DataFrame:
+        """Count on how many pages each layout, block and word of a node occurs, and turn that into entropies."""
+        layout_and_blocks = "inline(array_prepend(blocks, named_struct('value', layout, 'length', 0)))"
+        merged = (
+            self.nodes.selectExpr("site", "node", layout_and_blocks)
+            .groupBy("site", "node", "value", "length")
+            .agg(*named(n="count(*)"))
+            .groupBy("site", "node")
+            .agg(
+                *named(
+                    pages="sum(IF(length = 0, n, 0))",
+                    layouts="count_if(length = 0 AND value != 0)",
+                    layout_sameness="sum(IF(length = 0, n * ln(n), 0))",
+                    chars="sum(length * n)",
+                    block_entropy="try_divide(sum(length * ln(n)), sum(length))",
+                )
+            )
+        )
+        parcels = self.stored.frame.where("address IS NOT NULL").select("address", *_WORD_FIELDS)
+        sums = in_buckets(parcels, self._buckets, _word_sums, "node BIGINT, uses DOUBLE, sameness DOUBLE")
+        words = sums.groupBy("node").agg(*named(word_entropy="sum(sameness) / sum(uses)"))
+        by_blocks, by_words = (f"(1 - coalesce({unit}_entropy, 0) / ln(pages + 1))" for unit in ("block", "word"))
+        return merged.join(words, "node", "left").selectExpr(
+            "site",
+            "node",
+            "pages",
+            "float((ln(pages) - layout_sameness / pages) / ln(pages + 1)) AS presentation",
+            f"float(sqrt({by_blocks} * {by_words})) AS content",
+            f"float(power({ATTENUATION}D, layouts)) AS damping",
+            "float(chars / pages) AS usual_chars",
+        )
 
 
 def _page_key() -> Column:
     return F.expr(f"unhex(md5(concat(coalesce({_HOST}, ''), ' ', coalesce(html, ''))))")
 
 
-def _page_nodes(pages: DataFrame) -> DataFrame:
-    """The nodes of all different pages, read from stored outlines that hold no text."""
-    outline = per_text(_outlines, _OUTLINE)("html")
-    outlines = pages.select(_page_key().alias("page"), *named(host=_HOST), outline.alias("nodes"))
-    return (
-        stage(outlines.dropDuplicates(["page"]))
-        .frame.selectExpr("page", "coalesce(nullif(host, ''), hex(page)) AS site", "posexplode(nodes) AS (place, node)")
-        .selectExpr("page", "site", "place", "node.*")
-        .withColumn("node", F.xxhash64("site", "path"))
-    )
-
-
-def _rate(nodes: DataFrame) -> DataFrame:
-    """Count on how many pages each layout and each block of a node occurs, and turn that into entropies."""
-    uses = (
-        nodes.selectExpr("site", "node", "place", "posexplode(array_prepend(blocks, layout)) AS (at, value)")
-        .groupBy("site", "node", *named(is_root="place = 0", is_layout="at = 0"), "value")
-        .agg(*named(n="count(*)"))
-    )
-    length = f"(value & {_LENGTH_MASK})"
-    merged = stage(
-        uses.groupBy("site", "node", "is_root").agg(
-            *named(
-                pages="sum(n) FILTER (WHERE is_layout)",
-                layouts="count_if(is_layout AND value != 0)",
-                layout_entropy="ln(sum(n) FILTER (WHERE is_layout)) - "
-                "sum(n * ln(n)) FILTER (WHERE is_layout) / sum(n) FILTER (WHERE is_layout)",
-                block_entropy=f"sum({length} * ln(n)) FILTER (WHERE NOT is_layout) / "
-                f"sum({length}) FILTER (WHERE NOT is_layout)",
-                chars=f"sum(IF(is_layout, 0, {length} * n))",
-            )
-        )
-    )
-    sites = merged.where("is_root").select("site", "ln(pages + 1) AS unit")
-    return lookup(merged.frame, sites, "site").selectExpr(
-        "site",
-        "node",
-        "pages",
-        "float(layout_entropy / unit) AS presentation",
-        "float(1 - coalesce(block_entropy, 0) / unit) AS content",
-        f"float(power({ATTENUATION}D, layouts)) AS damping",
-        "float(chars / pages) AS usual_chars",
-    )
-
-
 def _hash(text: str, seed: int = 0) -> int:
     return xxh3_64_intdigest(text.encode(), seed) >> 1
 
 
-def _outlines(htmls: pa.Array) -> pa.Array:
-    """For each node of each page: :data:`_NODE_FIELDS` and its different blocks. A leaf has the layout 0."""
-    rows, blocks, sizes = [], [], []
-    for page in map(Page, htmls.to_pylist()):
-        paths, children, texts = [0], [[] for _ in page.nodes], [[] for _ in page.nodes]
-        for block in page.blocks:
-            texts[block.node].append(block)
-        for node, own in zip(page.nodes[1:], texts[1:]):
-            paths.append(_hash(node.label, paths[node.parent] + node.ordinal))
-            children[node.parent].append(f"{node.label}*{len(own)}")
-        for node, path, below, own in zip(page.nodes, paths, children, texts):
-            chars, linked = sum(len(block.text) for block in own), sum(block.linked for block in own)
-            rows.append((path, _hash(" ".join(below)) if below else 0, node.parent, node.role, chars, linked))
-            blocks.append({_hash(block.text) & ~_LENGTH_MASK | min(len(block.text), _LENGTH_MASK) for block in own})
-        sizes.append(len(page.nodes))
-    fields = dict(zip(_NODE_FIELDS, np.array(rows, np.int64).T))
-    return list_column(struct_column(**fields, blocks=pa.array(blocks, pa.list_(pa.int64()))), bounds_of(sizes))
+def _parse(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """For each shard, a row per page with its outline, and a row per bucket with a parcel of word counts."""
+    for shard in chunks(batches, SHARD_BYTES):
+        rows, blocks, texts, sizes = [], [], [], []
+        for site, html in zip(shard["site"].to_pylist(), shard["text"].to_pylist()):
+            page = Page(html)
+            sizes.append(len(page.nodes))
+            for fields, own in _outline(page, site):
+                rows.append(fields)
+                blocks.append([(_hash(text), len(text)) for text in set(own)])
+                texts.append(" ".join(own))
+        node, layout, *others = np.array(rows, np.int64).T
+        fields = {name: values.astype(np.int32) for name, values in zip(_PAGE_FIELDS, others)}
+        nodes = struct_column(node=node, layout=layout, **fields, blocks=pa.array(blocks, _BLOCKS))
+        outlines = pa.table({"page": shard["page"], "site": shard["site"], "nodes": list_column(nodes, bounds_of(sizes))})
+        parcels = _word_parcels(node, pa.array(texts, pa.large_string()), buckets)
+        yield from pa.concat_tables([outlines, parcels], promote_options="default").to_batches()
+
+
+def _outline(page: Page, site: str) -> Iterator[tuple[tuple[int, ...], list[str]]]:
+    """For each node: its id, its layout (0 for a leaf) and :data:`_PAGE_FIELDS`, and then its own blocks' texts."""
+    paths, children, owned = [_hash(site)], [[] for _ in page.nodes], [[] for _ in page.nodes]
+    ends, linked = [0] * len(page.nodes), [0] * len(page.nodes)
+    for number, block in enumerate(page.blocks, 1):
+        owned[block.node].append(block.text)
+        ends[block.node] = number
+        linked[block.node] += block.linked
+    for node, own in zip(page.nodes[1:], owned[1:]):
+        paths.append(_hash(node.label, paths[node.parent] + node.ordinal))
+        children[node.parent].append(f"{node.label}*{len(own)}")
+    for node, path, below, own, end, links in zip(page.nodes, paths, children, owned, ends, linked):
+        looks = node.kind, node.role, "." in node.label, _hash(node.label) >> 32
+        extent = node.begins, end, sum(map(len, own)), links
+        yield (path, _hash(" ".join(below)) if below else 0, node.parent, *looks, *extent), own
+
+
+def _word_parcels(nodes: np.ndarray, texts: pa.Array, buckets: int) -> pa.Table:
+    """On how many of these pages each node has each word. Half of a word's hash is its bucket, and half is sent."""
+    words = Words.of(texts, lower=True)
+    hashes, bounds = as_sets(words.hashes, words.bounds)
+    owner = np.repeat(nodes, np.diff(bounds))
+    keys, which = factorize(mix(hashes ^ owner.view(np.uint64)))
+    owners = np.empty(len(keys), np.int64)
+    owners[which] = owner
+    spread = np.bincount(which).astype(np.uint32)
+    return pack(bucket_of(keys, buckets), 0, owner=owners, word=keys.astype(np.uint32), spread=spread)
+
+
+def _word_sums(_bucket: int, parcels: pa.Table) -> pa.Table:
+    """Per node, over its words in this bucket that are on n pages each: the sums of n and of n ln n."""
+    nodes, owner = factorize(unpack(parcels, "owner", np.int64))
+    keys, which = factorize(owner.astype(np.int64) << 32 | unpack(parcels, "word", np.uint32))
+    spread = np.bincount(which, unpack(parcels, "spread", np.uint32))
+    uses, sameness = (np.bincount(keys >> 32, values) for values in (spread, spread * np.log(spread)))
+    return pa.table({"node": nodes, "uses": uses, "sameness": sameness})
 
 
 def _decide(pages: pa.Array, threshold: float) -> pa.Array:

@@ -8,8 +8,10 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from claimweave.llm import queries, queries_sql
+from claimweave.llm.style_tree import extract_main_text, site_style_trees
 from claimweave.llm.training_order import read_sequences
 from tests.compare import assert_same_rows
 from tests.llm.corpus import bag
@@ -80,11 +82,33 @@ def test_pieces_have_the_checksums_of_their_ids(spark, corpus_folder, database,
         assert (stored == ids[piece.doc_id][piece.start :][: piece.length]).all()
 
 
-def test_page_texts_are_the_blocks_of_the_article_elements(spark, corpus_folder, database):
+@pytest.fixture(scope="module")
+def articles(database):
+    """The blocks of each page's article element."""
     expected = []
     for page_id, url, page in database.table("pages").fetchall():
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
         plain = (" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)
         text = "\n".join(filter(None, plain))
         expected.append((page_id, url, text, len(text)))
-    assert bag(queries.page_texts(spark, corpus_folder).collect()) == bag(expected)
+    return expected
+
+
+def test_page_texts_are_the_blocks_of_the_article_elements(spark, corpus_folder, articles):
+    assert bag(queries.page_texts(spark, corpus_folder).collect()) == bag(articles)
+
+
+def test_the_style_trees_find_the_articles_without_help_from_tags_or_class_names(spark, database, articles):
+    def opaque(page):
+        for letter, tag in zip("abcdef", ("nav", "ul", "li", "article", "h1", "footer")):
+            page = page.replace(f"<{tag}>", f"<div class={letter}>").replace(f"</{tag}>", "</div>")
+        return page.replace('class="ad"', "class=g").replace("href=", "name=")
+
+    rows = [(page_id, url, opaque(page)) for page_id, url, page in database.table("pages").fetchall()]
+    pages = spark.createDataFrame(rows, "page_id BIGINT, url STRING, html STRING")
+    trees = site_style_trees(pages)
+    assert bag(extract_main_text(pages, trees=trees).drop("html").collect()) == bag(articles)
+
+    flat = trees.withColumns(dict.fromkeys(("content", "presentation", "damping", "usual_chars"), F.lit(1.0)))
+    blind = extract_main_text(pages, trees=flat).drop("html").collect()
+    assert len(set(map(tuple, blind)) & set(articles)) < len(articles) / 10

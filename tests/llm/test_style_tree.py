@@ -1,7 +1,9 @@
 """Articles are found on made-up sites, whether or not their markup says what is what."""
 
+import math
 import random
 import time
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,7 +27,38 @@ DECLARED = """<!DOCTYPE html><head><title>{title}</title><script>var p = "</p><p
 
 TABLE = """<table><tr><td><a href=a>{teaser}</a><td><h1>{title}</h1>{body}<tr><td>{terms}</table>"""
 
+# Each has parts of the story that look like a template or like furniture, or the other way round, and then its text.
+TRICKY = {
+    "recipes": (
+        "<article><h1>{title}</h1><h2>Ingredients</h2><ul><li>Salt</ul><h2>Method</h2>{body}</article><div>{terms}</div>",
+        "{title}\nIngredients\nSalt\nMethod\n{story}",
+    ),
+    "anchors": ('<article><h1>{title}</h1><h2><a href="#s">{teaser}</a></h2>{body}</article>', "{title}\n{teaser}\n{story}"),
+    "topics": (
+        '<article><h1>{title}</h1>{body}<section id="social-history"><p>{teaser}</section></article>',
+        "{title}\n{story}\n{teaser}",
+    ),
+    "markets": (
+        '<article><h1>{title}</h1>{body}<p>Up <span class="share-price">{teaser}</span> now</article>',
+        "{title}\n{story}\nUp {teaser} now",
+    ),
+    "talk": ('<div class=x><h1>{title}</h1>{body}</div><div class="kommentare"><p>{comment}</div>', "{title}\n{story}"),
+    "talk-beside": (
+        '<main><h1>{title}</h1><div class=x>{body}</div><div class="kommentare"><p>{teaser}</div></main>',
+        "{title}\n{story}",
+    ),
+    "talk-inside": ('<article><h1>{title}</h1>{body}<div class="kommentare"><p>{teaser}</div>', "{title}\n{story}"),
+    "talk-untitled": ('<div class=x>{body}</div><div class="kommentare"><p>{teaser}</div>', "{story}"),
+    "shuffled-menu": ("<div class=x><h1>{title}</h1><div class=y>{menu}</div>{body}</div>", "{title}\n{story}"),
+    "chapters": (
+        "<div class=x><div class=y><p>{teaser}</div><div class=z>{slogan}</div><div class=y>{body}</div></div>",
+        "{teaser}\n{story}",
+    ),
+    "one-block": ("<div class=x><p>{epic}</div><div class=y><p>{comment}<p>{comment}!<p>{comment}?</div>", "{epic}"),
+}
+
 ODD_PAGES = [
+    ("http://tied.example/", "<div class=x><p>first</div><div class=y><p>other</div>", "first"),
     ("http://coded.example/", "<p>A &amp; B&nbsp;&lt;p&gt;\n &#x1F600;", "A & B <p> 😀"),
     ("http://sloppy.example/", "<p><b>bo</b>ld<br>on<p>1 < 2</i>", "bold on\n1 < 2"),
     ("http://void.example/1", None, ""),
@@ -42,7 +75,7 @@ ODD_PAGES = [
 ]
 
 
-def site(host, template, count):
+def site(host, template, count, expected="{title}\n{story}"):
     draws = random.Random(host)
 
     def words(count):
@@ -52,14 +85,17 @@ def site(host, template, count):
     for number in range(count):
         title, paragraphs = words(5), [words(draws.randrange(30, 80)) for _ in range(draws.randrange(1, 6))]
         body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
-        html = template.format(title=title, body=body, teaser=words(6), comment=words(500), **fixed)
-        yield f"https://{host}/{number}?from=http://other.example", html, "\n".join([title, *paragraphs])
+        parts = {"title": title, "body": body, "story": "\n".join(paragraphs), "teaser": words(6), "comment": words(500)}
+        parts |= fixed | {"menu": " ".join(draws.sample(fixed["slogan"].split(), 8)), "epic": words(4_000)}
+        yield f"https://{host}/{number}?from=http://other.example", template.format(**parts), expected.format(**parts)
 
 
 def all_pages():
     opaque = list(site("opaque.example", OPAQUE, 12))
     others = [*site("declared.example", DECLARED, 6), *site("single.example", DECLARED, 1)]
     others += site("old.example", TABLE, 3)
+    for name, (template, expected) in TRICKY.items():
+        others += site(f"{name}.example", template, 30, expected)
     return [*opaque, *[opaque[0]] * 30, *others, *ODD_PAGES]
 
 
@@ -84,13 +120,40 @@ def test_a_brief_story_is_found_where_its_site_usually_has_the_story(spark):
     assert [row.text for row in rows] == [row.expected for row in rows]
 
 
-def test_importances_follow_from_the_entropies(spark):
-    pages = [(f"//Site.example:80/{n}", f"<div>fixed</div><div>{f'<p>text {n}' * n}</div>", None) for n in (1, 2, 3)]
-    nodes = site_style_trees(spark.createDataFrame(pages, PAGES)).orderBy("content", "presentation").collect()
-    spread = pytest.approx(0.7925, abs=1e-4)  # log 3 to base 4
-    assert {(node.site, node.pages) for node in nodes} == {("site.example", 3)}
-    entropies = [(1 - node.content, round(node.presentation, 6)) for node in nodes]
-    assert entropies == [(spread, 0), (0, 0), (0, 0), (0, spread)]
+def plain_tree(htmls):
+    """Each merged node's pages, presentation importance and content importance, by dictionaries."""
+    layouts, blocks, words = (defaultdict(Counter) for _ in range(3))
+    for page in map(Page, htmls):
+        paths = []
+        for node in page.nodes:
+            paths.append((paths[node.parent] if paths else None, node.label, node.ordinal))
+        own = [[block.text for block in page.blocks if block.node == at] for at in range(len(paths))]
+        for at, path in enumerate(paths):
+            layouts[path][tuple((node.label, len(texts)) for node, texts in zip(page.nodes, own) if node.parent == at)] += 1
+            blocks[path].update(set(own[at]))
+            words[path].update(set(" ".join(own[at]).lower().split()))
+    for path, seen in layouts.items():
+        pages = seen.total()
+        weighted = [(n, len(text)) for text, n in blocks[path].items()], [(n, n) for n in words[path].values()]
+        spreads = [sum(w * math.log(n, pages + 1) for n, w in part) / (sum(w for _, w in part) or 1) for part in weighted]
+        presentation = -sum(n / pages * math.log(n / pages, pages + 1) for n in seen.values())
+        yield pages, presentation, math.sqrt((1 - spreads[0]) * (1 - spreads[1]))
+
+
+def test_importances_equal_those_of_a_plainly_merged_tree(spark):
+    pages = [*site("Site.example:80", OPAQUE, 7), *site("site.example", TRICKY["shuffled-menu"][0], 9)]
+    nodes = site_style_trees(spark.createDataFrame(pages + pages[:3], PAGES)).collect()
+    assert {node.site for node in nodes} == {"site.example"}
+    expected = list(plain_tree(html for _, html, _ in pages))
+    for at, name in enumerate(("pages", "presentation", "content")):
+        assert sorted(node[name] for node in nodes) == pytest.approx(sorted(row[at] for row in expected), abs=1e-6)
+
+
+def test_the_trees_of_an_earlier_crawl_clean_a_single_new_page(spark):
+    *earlier, new = site("opaque.example", OPAQUE, 13)
+    trees = site_style_trees(spark.createDataFrame(earlier, PAGES))
+    rows = extract_main_text(spark.createDataFrame([new, ODD_PAGES[1]], PAGES), trees=trees).collect()
+    assert [row.text for row in rows] == [row.expected for row in rows]
 
 
 def test_no_pages_give_no_rows(spark):
