@@ -4,9 +4,10 @@ Documents are joined in the order of their ids and cut into sequences of one len
 permutation sends each sequence to a slot, and each range of slots becomes one file of fixed-stride
 records. A trainer reads the files front to back, and resumes from nothing but a slot number::
 
-    <folder>/tokens/shard=<n>/part-*   records: the ids, little-endian, then one id's width of zeros
-    <folder>/index/                    Parquet: where every piece of every document lies
-    <folder>/layout/                   JSON: a Layout; written last, so it marks a finished folder
+    <folder>/plan.json                                  the Layout, written first, by which a stopped run is known
+    <folder>/tokens/<wave>/<attempt>/shard=<n>/part-*   records: the ids, little-endian, then one id's width of zeros
+    <folder>/index/<attempt>/                           Parquet: where every piece of every document lies
+    <folder>/layout.json                                the Layout, written last, so it marks a finished folder
 """
 
 from __future__ import annotations
@@ -14,18 +15,21 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from claimweave.llm.arrays import binary_column, bounds_of, mix, odd_constants, owners, ranges
+from claimweave.llm.attempts import finished_attempt, write_attempt
 from claimweave.llm.batches import chunks, with_starts
 from claimweave.llm.tokens import Vocabulary
 from claimweave.operators.stages import Stage, stage
 from claimweave.session import freeing_shuffles
+from claimweave.sources.workspace import matching_paths, read_text, write_text
 
 _FEISTEL_STEPS = 8
 _INDEX = ("doc_id", "start", "length", "sequence_id", "offset", "slot", "shard", "byte_offset", "ids_crc32")
@@ -33,7 +37,7 @@ _INDEX = ("doc_id", "start", "length", "sequence_id", "offset", "slot", "shard",
 
 @dataclass(frozen=True)
 class Layout:
-    """What a reader must know about a folder of shards."""
+    """What a reader must know about a folder of shards, and a ``checksum`` of the documents' ids."""
 
     tokens: int
     sequence_length: int
@@ -41,6 +45,8 @@ class Layout:
     id_bytes: int
     pad_id: int
     key: int
+    waves: int
+    checksum: int
 
     @property
     def sequences(self) -> int:
@@ -50,6 +56,10 @@ class Layout:
     def shards(self) -> int:
         return -(-self.sequences // self.shard_sequences)
 
+    @property
+    def wave_shards(self) -> int:
+        return max(1, -(-self.shards // self.waves))
+
     @property
     def stride(self) -> int:
         """Bytes from one record to the next."""
@@ -87,18 +97,20 @@ def write_shards(
     shard_sequences: int = 4096,
     waves: int = 4,
 ) -> DataFrame:
-    """Tokenise rows (``doc_id``, ``text``) and write them, shuffled by ``key``, to a new ``folder``.
+    """Tokenise rows (``doc_id``, ``text``) and write them, shuffled by ``key``, to a ``folder`` of their own.
 
     Returns the index, a row for each piece of a document within a sequence: ``doc_id``, ``start`` (the
     document's ids before it), ``length``, ``sequence_id``, ``offset`` (the sequence's ids before it),
     ``slot``, ``shard``, ``byte_offset`` in that shard's file, and ``ids_crc32`` of the bytes there.
 
     The bytes depend on the rows and the options alone, not on how the input is partitioned. The shards
-    are written in ``waves``, so that only that share of the tokens lies in shuffle files at a time.
+    are written in ``waves``, so that only that share of the tokens lies in shuffle files at a time. A run
+    that was stopped goes on after its last finished wave; other rows or options for that folder are an error.
 
     Every document ends in the end id, which also pads the last sequence; a null or empty text is that
     id alone. Rows without an id come first, rows of one id are ordered by their text's hash, and
-    repeated rows are all written. Other columns are ignored. No rows give a folder without shards.
+    repeated rows are all written. A text of any length runs on through as many sequences as it needs.
+    Other columns are ignored. No rows give a folder without shards.
     """
     if min(sequence_length, shard_sequences, waves) < 1:
         raise ValueError("sequence_length, shard_sequences and waves must be positive")
@@ -106,40 +118,55 @@ def write_shards(
     id_bytes = 2 if vocabulary.largest_id < 1 << 16 else 4
     with freeing_shuffles(spark):
         runs = _token_runs(docs, vocabulary, sequence_length, id_bytes)
-        layout = Layout(runs.metrics["tokens"], sequence_length, shard_sequences, id_bytes, vocabulary.end_id, key)
+        sizes = {"tokens": runs.metrics["tokens"], "sequence_length": sequence_length, "shard_sequences": shard_sequences}
+        origin = {"pad_id": vocabulary.end_id, "key": key, "checksum": runs.metrics["checksum"]}
+        layout = Layout(**sizes, id_bytes=id_bytes, waves=waves, **origin)
+        _record(spark, f"{folder}/plan.json", layout)
         pieces = _placed_pieces(runs.frame, layout)
         index = pieces.withColumn("ids_crc32", F.crc32("ids")).select(*_INDEX)
-        index.write.parquet(f"{folder}/index")
-        per_wave = max(1, -(-layout.shards // waves))
-        for first in range(0, layout.shards, per_wave):
-            _write_range(pieces, layout, first, min(per_wave, layout.shards - first), f"{folder}/tokens")
-    spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(layout)))).write.text(f"{folder}/layout")
-    return spark.read.schema(index.schema).parquet(f"{folder}/index")
+        stored = finished_attempt(spark, f"{folder}/index") or write_attempt(index.write.format("parquet"), f"{folder}/index")
+        for wave, first in enumerate(range(0, layout.shards, layout.wave_shards)):
+            if not finished_attempt(spark, f"{folder}/tokens/{wave}"):
+                write_attempt(_wave_writer(pieces, layout, first), f"{folder}/tokens/{wave}")
+    _record(spark, f"{folder}/layout.json", layout)
+    return spark.read.schema(index.schema).parquet(stored)
 
 
 def read_layout(spark: SparkSession, folder: str) -> Layout:
-    return Layout(**json.loads(spark.read.text(f"{folder}/layout").first().value))
+    return Layout(**json.loads(read_text(spark, f"{folder}/layout.json")))
 
 
 def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     """The sequences in training order, from ``first_slot`` on. For a trainer: it needs no Spark."""
     store, root = fs.FileSystem.from_uri(folder)
 
-    def open_part(name: str) -> pa.NativeFile:
-        listed = store.get_file_info(fs.FileSelector(f"{root}/{name}"))
-        (path,) = (entry.path for entry in listed if entry.base_name.startswith("part-"))
-        return store.open_input_file(path)
+    def listed(path: str, prefix: str = "") -> list[str]:
+        return sorted(entry.path for entry in store.get_file_info(fs.FileSelector(path)) if entry.base_name.startswith(prefix))
+
+    @cache
+    def wave_folder(wave: int) -> str:
+        return next(attempt for attempt in listed(f"{root}/tokens/{wave}") if listed(attempt, "_SUCCESS"))
 
-    with open_part("layout") as file:
+    with store.open_input_file(f"{root}/layout.json") as file:
         layout = Layout(**json.loads(file.read()))
     first_shard, skipped = divmod(min(first_slot, layout.sequences), layout.shard_sequences)
     for shard in range(first_shard, layout.shards):
-        with open_part(f"tokens/shard={shard}") as file:
+        (path,) = listed(f"{wave_folder(shard // layout.wave_shards)}/shard={shard}", "part-")
+        with store.open_input_file(path) as file:
             file.seek(skipped * layout.stride if shard == first_shard else 0)
             while record := file.read(layout.stride):
                 yield np.frombuffer(record, f"<u{layout.id_bytes}", layout.sequence_length)
 
 
+def _record(spark: SparkSession, location: str, layout: Layout) -> None:
+    """Write a layout, unless the same one is there already."""
+    content = json.dumps(asdict(layout))
+    if not matching_paths(spark, location):
+        write_text(spark, location, content)
+    elif read_text(spark, location) != content:
+        raise FileExistsError(f"{location} belongs to shards of other documents or options.")
+
+
 def _token_runs(docs: DataFrame, vocabulary: Vocabulary, longest: int, id_bytes: int) -> Stage:
     """The sorted documents' ids in runs of bounded length, each with its ``place`` in its partition."""
 
@@ -166,7 +193,8 @@ def _token_runs(docs: DataFrame, vocabulary: Vocabulary, longest: int, id_bytes:
         .orderBy("doc_id", F.xxhash64("text"))
         .mapInArrow(cut_into_runs, "doc_id BIGINT, start BIGINT, length BIGINT, place BIGINT, ids BINARY")
     )
-    return stage(runs.withColumn("part", F.spark_partition_id()), tokens="coalesce(sum(length), 0)")
+    totals = {"tokens": "coalesce(sum(length), 0)", "checksum": "coalesce(sum(hash(doc_id, start, ids)), 0)"}
+    return stage(runs.withColumn("part", F.spark_partition_id()), **totals)
 
 
 def _placed_pieces(runs: DataFrame, layout: Layout) -> DataFrame:
@@ -203,14 +231,15 @@ def _placed_pieces(runs: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def _write_range(pieces: DataFrame, layout: Layout, first: int, count: int, folder: str) -> None:
-    """Write ``count`` shards from number ``first`` on, one per task.
+def _wave_writer(pieces: DataFrame, layout: Layout, first: int) -> DataFrameWriter:
+    """Writes a wave's shards from number ``first`` on, one per task.
 
     The text writer passes bytes on unchanged, and commits them on any file system that Spark knows,
     whichever tasks are lost or run twice. It insists on a separator, hence the zeros after a record.
     """
     padding = layout.pad_id.to_bytes(layout.id_bytes, "little").hex()
-    (
+    count = min(layout.wave_shards, layout.shards - first)
+    return (
         pieces.selectExpr("shard", "slot", "offset", "ids", f"int(shard - {first}) AS task")
         .where(f"task BETWEEN 0 AND {count - 1}")
         .repartitionById(count, "task")
@@ -218,8 +247,7 @@ def _write_range(pieces: DataFrame, layout: Layout, first: int, count: int, fold
         .agg(F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset) AS ids"))
         .sortWithinPartitions("shard", "slot")
         .selectExpr("shard", f"string(rpad(ids, {layout.sequence_length * layout.id_bytes}, X'{padding}')) AS value")
-        .write.mode("append")
+        .write.format("text")
         .partitionBy("shard")
-        .option("maxRecordsPerFile", 0)
-        .text(folder, compression="none", lineSep="\0" * layout.id_bytes)
+        .options(maxRecordsPerFile=0, compression="none", lineSep="\0" * layout.id_bytes)
     )

@@ -6,6 +6,8 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from claimweave.llm import training_order
+from claimweave.llm.attempts import write_attempt
 from claimweave.llm.tokens import END_ID, Vocabulary
 from claimweave.llm.training_order import permute, read_layout, read_sequences, write_shards
 from tests.llm.corpus import awkward, bag, frame
@@ -36,7 +38,8 @@ def test_slots_of_a_vast_corpus_need_no_table():
 
 
 def shard_bytes(folder) -> dict[int, bytes]:
-    return {int(path.parent.name.split("=")[1]): path.read_bytes() for path in Path(folder).glob("tokens/*/part-*")}
+    files = Path(folder).glob("tokens/*/*/shard=*/part-*")
+    return {int(path.parent.name.split("=")[1]): path.read_bytes() for path in files}
 
 
 @pytest.fixture(scope="module")
@@ -80,13 +83,32 @@ def test_the_bytes_do_not_depend_on_the_input_layout(spark, vocabulary, written,
     assert shard_bytes(tmp_path / "out") == shard_bytes(written[0])
 
 
+def test_a_run_that_stopped_between_waves_goes_on_from_there(spark, vocabulary, written, tmp_path, monkeypatch):
+    attempts = []
+
+    def stopping_once(writer, folder):
+        attempts.append(Path(folder).name)
+        if len(attempts) == 3:
+            raise InterruptedError
+        return write_attempt(writer, folder)
+
+    monkeypatch.setattr(training_order, "write_attempt", stopping_once)
+    with pytest.raises(InterruptedError):
+        write_shards(frame(spark, awkward()), vocabulary, str(tmp_path), **OPTIONS)
+    with pytest.raises(FileNotFoundError):
+        next(read_sequences(str(tmp_path)))
+    index = write_shards(frame(spark, awkward()), vocabulary, str(tmp_path), **OPTIONS).collect()
+    assert attempts == ["index", "0", "1", "1"]
+    assert (shard_bytes(tmp_path), bag(index)) == (shard_bytes(written[0]), bag(written[1]))
+
+
 def test_large_ids_take_four_bytes(spark, tokenizer_folder, tmp_path):
     write_shards(frame(spark, [(1, None)]), Vocabulary(spark, end_id=70_000), str(tmp_path / "out"), sequence_length=3)
     assert [sequence.tolist() for sequence in read_sequences(str(tmp_path / "out"))] == [[70_000] * 3]
 
 
 def test_a_folder_is_never_written_twice(spark, vocabulary, written):
-    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+    with pytest.raises(FileExistsError, match="other documents"):
         write_shards(frame(spark, [(1, "text")]), vocabulary, written[0])
 
 
