@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where the last is the folder of the corpus tables, and works on all
 that the one before it kept. All but the last return the columns that they were given, further ones
-included. A null text counts as an empty one and is kept to the end; no rows give no rows.
+included. A null text counts as an empty one and is kept to the end; no rows give no rows. Texts of any length
+are read whole. Repeated rows are treated alike and all stay or all go, except that the second stage keeps one.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimweave.functions.sql import identifier
+from claimweave.llm.attempts import finished_attempt, write_attempt
 from claimweave.llm.decontamination import remove_contaminated
 from claimweave.llm.near_duplicates import ChosenPathJoin
 from claimweave.llm.packing import pack_documents
@@ -63,14 +65,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: Folder, output: str | None = None) -> DataFrame:
     """Apply the stages to a folder's documents, and return the packed sequences.
 
-    Each stage is written as Parquet to ``<output>/<name>`` and read from there by the next. Without
-    ``output``, they go to a fresh place in the shared folder.
+    Each stage is written as Parquet under ``<output>/<name>`` and read from there by the next. A run that was
+    stopped goes on after its last finished stage when it is given the same ``output``, so other input needs
+    another. Without ``output``, the stages go to a fresh place in the shared folder.
     """
     output = output or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        with freeing_shuffles(spark):
-            result = apply(spark, docs, sf_dir)
-            result.write.parquet(f"{output}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
+        if finished_stage(spark, output, name) is None:
+            with freeing_shuffles(spark):
+                write_attempt(apply(spark, docs, sf_dir).write.format("parquet"), f"{output}/{name}")
+        docs = finished_stage(spark, output, name)
     return docs
+
+
+def finished_stage(spark: SparkSession, output: str, name: str) -> DataFrame | None:
+    """The rows that a stage of a run has written, or None if it has not finished."""
+    folder = finished_attempt(spark, f"{output}/{name}")
+    return spark.read.parquet(folder) if folder else None
