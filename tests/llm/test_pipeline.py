@@ -21,7 +21,7 @@ def write_corpus(spark, folder, rows, labels, items):
 
 @pytest.fixture(scope="module")
 def stages(spark, tokenizer_folder, tmp_path_factory):
-    """The input, and then the rows that each stage wrote."""
+    """The input, and then the rows that each stage wrote, in a run that is stopped in its fourth stage and resumed."""
     draws, folder = random.Random(5), tmp_path_factory.mktemp("corpus")
     words = {doc_id: prose(draws, 150, vocabulary=400) for doc_id in range(100, 400)}
     for doc_id in words.keys() - CLEAN:
@@ -37,9 +37,16 @@ def stages(spark, tokenizer_folder, tmp_path_factory):
     rows = [(doc_id, " ".join(text)) for doc_id, text in words.items()] + awkward()
     labels = [(doc_id, int(doc_id not in CLEAN)) for doc_id in range(100, 300)]
     write_corpus(spark, folder, rows, labels, [(1, " ".join(question))])
-    corpus_pipeline.run(spark, folder, output=f"{folder}/out")
-    paths = ["documents.parquet", *(f"out/{name}" for name, _ in corpus_pipeline.STAGES)]
-    return [spark.read.parquet(f"{folder}/{path}").collect() for path in paths]
+    real = corpus_pipeline.STAGES
+    failing = [(name, lambda spark, docs, sf_dir: docs.where("raise_error('stopped') IS NULL")) for name, _ in real]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(corpus_pipeline, "STAGES", real[:3] + failing[3:])
+        with pytest.raises(Exception, match="stopped"):
+            corpus_pipeline.run(spark, folder, output=f"{folder}/out")
+        patch.setattr(corpus_pipeline, "STAGES", failing[:3] + real[3:])
+        corpus_pipeline.run(spark, folder, output=f"{folder}/out")
+    written = (corpus_pipeline.finished_stage(spark, f"{folder}/out", name) for name, _ in real)
+    return [rows.collect() for rows in (spark.read.parquet(f"{folder}/documents.parquet"), *written)]
 
 
 def test_each_stage_drops_its_own_cases(stages):
