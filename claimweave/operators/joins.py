@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimweave import limits
-from claimweave.functions.sql import named, text
+from claimweave.functions.sql import named
 from claimweave.operators.stages import Stage, stage, stage_table
 from claimweave.session import task_count
 
@@ -43,15 +43,15 @@ def narrowing(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
 
 
 def by_keys(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-    """Like :func:`narrowing`, for tables keyed by a string or an integer.
+    """Like :func:`narrowing`, for a table that is keyed by that column.
 
     A bounded number of keys is put into the plan as a list, which lets the scan skip all other buckets.
     """
     keys = [value for (value,) in wanted.select(key).dropna().distinct().take(limits.LOOKUP_KEYS + 1)]
     if len(keys) > limits.LOOKUP_KEYS:
         return narrowing(wanted, key)
-    listed = ", ".join(text(value) if isinstance(value, str) else str(value) for value in keys)
-    return lambda rows: rows.where(f"{key} IN ({listed})" if keys else "false")
+    listed = F.col(key).isin(keys) if keys else F.lit(False)
+    return lambda rows: rows.where(listed)
 
 
 def split_by_group_size(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:

@@ -14,13 +14,18 @@ from claimweave.operators.joins import keep_matching, lookup
 from claimweave.operators.stages import Stage, stage
 
 
+def members_with(groups: DataFrame, nodes: Stage) -> DataFrame:
+    """The whole groups that hold any of some nodes."""
+    touched = stage(lookup(groups, nodes, "node", "left_semi").select("group_id").distinct())
+    return lookup(groups, touched, "group_id", "left_semi").select("node", "group_id")
+
+
 def unsettled_nodes(groups: DataFrame, changed: Stage) -> Stage:
     """Each changed ``node`` and each member of a broken group."""
-    broken = stage(lookup(groups, changed, "node", "left_semi").select("group_id").distinct())
-    return stage(lookup(groups, broken, "group_id", "left_semi").select("node").union(changed.frame).distinct())
+    return stage(members_with(groups, changed).select("node").union(changed.frame).distinct())
 
 
-def regroup(groups: DataFrame, unsettled: Stage, edges: DataFrame) -> DataFrame:
+def regroup(groups: DataFrame, unsettled: Stage, edges: DataFrame) -> Stage:
     """The new ``group_id`` of each unsettled ``node``, null if it is now alone, and of all that it is grouped with.
 
     ``edges`` (``src``, ``dst``) must connect whatever the links of the unsettled nodes now connect. They may
@@ -36,4 +41,4 @@ def regroup(groups: DataFrame, unsettled: Stage, edges: DataFrame) -> DataFrame:
     drawn_in = lookup(intact, joined.select("node AS group_id", "leader"), "group_id").select("node", "leader")
     grouped = with_component_sizes(stage(joined.frame.union(drawn_in).distinct()).frame)
     alone = lookup(unsettled.frame, stirred, "node", "left_anti")
-    return grouped.selectExpr("node", "component AS group_id").unionByName(alone, allowMissingColumns=True)
+    return stage(grouped.selectExpr("node", "component AS group_id").unionByName(alone, allowMissingColumns=True))

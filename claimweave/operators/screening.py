@@ -29,7 +29,8 @@ class FraudHistory:
             .join(holders.where(_HAS_CONTACT), "policyholder_id")
         ).frame
         entries = _circles_without_self(holder_days)
-        self._timeline = keyed_copy(_running_totals(entries).join(_running_latest(entries), ["circle", "day"]), "circle")
+        timeline = _running_totals(entries).join(_running_latest(entries), ["circle", "day"])
+        self._timeline = keyed_copy(timeline, "circle")
 
     def screen(self, claims: DataFrame) -> DataFrame:
         """Of claims with their contacts, those with such fraud: how much, by how many, and the latest one."""

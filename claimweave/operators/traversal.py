@@ -177,7 +177,7 @@ def surroundings(roots: DataFrame, arcs: DataFrame, max_depth: int) -> Stage:
 
 
 def arcs_near(roots: DataFrame, keyed_arcs: DataFrame, max_depth: int) -> Stage:
-    """The arcs that a walk of ``max_depth`` from the roots can take, each fetched once from a table keyed by ``src``."""
+    """The arcs that a walk of ``max_depth`` from the roots can take, fetched from a table keyed by ``src``."""
     fetched, frontier = [keyed_arcs.where("false")], roots.toDF("src")
     for _ in range(max_depth):
         level = stage(by_keys(frontier, "src")(keyed_arcs))

@@ -53,11 +53,12 @@ class ContactGraph:
         placed = stage(placed.select(*_MEMBER, "class_id", "junctions", *named(**_MATCHES))).frame
 
         members = placed.where("class_id IS NOT NULL")
+        both_ways = "stack(2, class_id, junction, false, junction, class_id, true) AS (src, dst, enters)"
         arcs = (
             members.selectExpr("class_id", "claim_amount", "explode(junctions) AS junction")
             .groupBy("class_id", "junction")
             .agg(*named(top_amount="max(claim_amount)"))
-            .selectExpr("stack(2, class_id, junction, false, junction, class_id, true) AS (src, dst, enters)", "top_amount")
+            .selectExpr(both_ways, "top_amount")
         )
         output.replace_keyed(
             {
@@ -71,7 +72,7 @@ class ContactGraph:
     def network_sizes(
         self, max_depth: int = DEFAULT_DEPTH, min_amount: float | None = rules.HIGH_VALUE_AMOUNT
     ) -> DataFrame:
-        """Every claim's direct matches, and the size, fraud, money and depth of its network. Classes walk, not claims."""
+        """Every claim's direct matches, and the size, fraud, money and depth of its class's network."""
         followed = holds(f"{max_depth} > 0 AND class_id IS NOT NULL AND {_above('claim_amount', min_amount)}")
         claims = self._store.read(CLAIMS).select("*", *named(is_followed=followed))
         sums = {name: f"sum({share})" for name, share in EXPOSURE.items()}

@@ -52,4 +52,5 @@ def routes_from(store: Warehouse, start_claim_id: str, max_depth: int = 3) -> Da
     arcs = arcs_near(start, store.read(ARCS), max_depth)
     reached = stage(by_keys(start.union(arcs.frame.select("dst")), "claim_id")(claims).distinct())
     paths = simple_paths(start, arcs, max_depth).withColumnRenamed("node", "claim_id")
-    return lookup(paths, reached, "claim_id").selectExpr(*claims.columns, "depth", rules.PATH_TEXT, "root AS root_claim_id")
+    routes = lookup(paths, reached, "claim_id")
+    return routes.selectExpr(*claims.columns, "depth", rules.PATH_TEXT, "root AS root_claim_id")

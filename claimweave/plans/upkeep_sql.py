@@ -2,7 +2,7 @@
 
 from claimweave.plans.common_sql import ADJUSTER, CONTACT, MUTUAL_PATTERN
 from claimweave.plans.quality_sql import MERGE_CLAIM_UPDATES
-from claimweave.plans.rings_sql import EVIDENCE_RINGS
+from claimweave.plans.rings_sql import EVIDENCE_RINGS, FRAUD_RINGS
 
 REFRESH_CLAIM_RELATIONSHIPS = f"""
 WITH valuable AS (
@@ -19,12 +19,17 @@ WITH valuable AS (
 SELECT claim_id_1, claim_id_2, relationship_type, min(change_type) AS change_type
 FROM related GROUP BY ALL HAVING count(*) = 1"""
 
-_RING_MEMBERS = f"{EVIDENCE_RINGS} SELECT claim_id, fraud_ring_id FROM ringed"
 
-REFRESH_FRAUD_RINGS = f"""
+def _rings_before_and_after(members: str) -> str:
+    return f"""
 WITH merged AS ({MERGE_CLAIM_UPDATES})
 SELECT claim_id, earlier.fraud_ring_id AS old_ring_id, later.fraud_ring_id AS new_ring_id
-FROM ({_RING_MEMBERS}) earlier FULL JOIN (WITH claims AS (FROM merged) FROM ({_RING_MEMBERS})) later USING (claim_id)"""
+FROM ({members}) earlier FULL JOIN (WITH claims AS (FROM merged) FROM ({members})) later USING (claim_id)"""
+
+
+REFRESH_FRAUD_RINGS = _rings_before_and_after(f"{EVIDENCE_RINGS} SELECT claim_id, fraud_ring_id FROM ringed")
+
+REFRESH_LINK_RINGS = _rings_before_and_after(FRAUD_RINGS)
 
 FRAUD_RING_EVENTS = f"""
 WITH move AS ({REFRESH_FRAUD_RINGS}),

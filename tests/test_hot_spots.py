@@ -65,7 +65,8 @@ def test_the_index_of_a_hot_adjuster_and_day_has_one_range_per_claim(spark, fold
     count = 60_000
     facts = "'Auto' AS claim_type", "date'2025-03-01' AS claim_date", "'J1' AS adjuster_id"
     claims = spark.range(count).selectExpr("string(id) AS claim_id", "1000D + id / 1000 AS claim_amount", *facts)
-    index = rule_index.build_rule_index(spark, Dataset.from_folder(spark, folders["empty"]).with_table("claims", claims))
+    data = Dataset.from_folder(spark, folders["empty"]).with_table("claims", claims)
+    index = rule_index.build_rule_index(spark, data)
     assert_same_rows(index.groupBy(index.columns[3:]).count(), [([1], [count], count - 1, 2 * count)])
 
 
