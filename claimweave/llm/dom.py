@@ -61,11 +61,13 @@ _FURNITURE_WORDS = frozenset(
 )
 # These do so only by themselves or with layout words, as they can also name a topic: "social-history", "share-price".
 _AMBIGUOUS_WORDS = frozenset(
-    "banner consent cookie cookies menu notice promo related replies reply share social sponsor sponsored subscribe".split()
+    """banner consent cookie cookies menu notice promo related replies reply share social sponsor sponsored
+    subscribe""".split()
 )
 _LAYOUT_WORDS = frozenset(
-    """area articles bar block body bottom box button buttons container content form icons inline item items left link
-    links list main media page panel posts primary right section signup site slot stories top unit wrap wrapper""".split()
+    """area articles bar block body bottom box button buttons container content form icons inline item items left
+    link links list main media page panel posts primary right section signup site slot stories top unit wrap
+    wrapper""".split()
 )
 
 
@@ -181,7 +183,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, int]:
     names = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
     hidden = "hidden" in given or given.get("aria-hidden") == "true" or _NOT_SHOWN.search(given.get("style", ""))
     furniture = tag in _FURNITURE_TAGS or hidden or any(map(_names_furniture, names))
-    return ".".join([tag, *(word for words in names for word in words)]), FURNITURE if furniture else _ROLES.get(tag, PLAIN)
+    label = ".".join([tag, *(word for words in names for word in words)])
+    return label, FURNITURE if furniture else _ROLES.get(tag, PLAIN)
 
 
 def _names_furniture(words: list[str]) -> bool:

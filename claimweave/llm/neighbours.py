@@ -83,7 +83,7 @@ def nearest_neighbours(
 
 
 def _blocks(rows: DataFrame, most: int, stored_as: type) -> Stage:
-    """The vectors that take part, at ``most`` so many to a numbered ``block``; a task's blocks count up in ``place``."""
+    """The usable vectors, at ``most`` so many to a numbered ``block``; a task's blocks count up in ``place``."""
     vectors = rows.where("vec_id IS NOT NULL").selectExpr("bigint(vec_id) AS vec_id", "embedding")
     packed = vectors.mapInArrow(partial(_pack, most=most, stored_as=stored_as), "width INT, ids BINARY, vectors BINARY")
     numbered = packed.selectExpr("*", "monotonically_increasing_id() AS block")

@@ -70,7 +70,8 @@ class _Tree:
             articles > 0 or count > 0 and 2 * chars > self.chars[0]
             for articles, count, chars in zip(self._summed_up(titled), headlines, self.chars)
         ]
-        self.furniture = self._handed_down([node.role == FURNITURE and not held for node, held in zip(nodes, holds_story)])
+        declared = [node.role == FURNITURE and not held for node, held in zip(nodes, holds_story)]
+        self.furniture = self._handed_down(declared)
         self._declares_no_story = any(titled) and not any(chars for chars, story in zip(self.chars, titled) if story)
         # The importance of each node's own text: its content importance, less the share that is links.
         self.own = [
@@ -101,8 +102,8 @@ class _Tree:
             node = self.nodes[at]
             container = node.parent if node.kind in (PARAGRAPH, HEADING) else at
             variety = max(self.nodes[container].presentation, self.nodes[max(node.parent, 0)].presentation)
-            beside_headline = _HEADLINE_WEIGHT if container in titled else 1
-            return node.role != HEADLINE, self.own[at] * node.usual_chars * (_UNIFORM_WEIGHT + variety) * beside_headline
+            weight = (_UNIFORM_WEIGHT + variety) * (_HEADLINE_WEIGHT if container in titled else 1)
+            return node.role != HEADLINE, weight * self.own[at] * node.usual_chars
 
         able = [at for at, own in enumerate(self.own) if own > 0 and not self._declares_no_story]
         return max(able, key=worth, default=None)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimweave.llm import context_tree, language, toxicity
+from claimweave.llm import context_tree, language, toxicity, whitening
 from claimweave.llm.decontamination import find_contamination
 from claimweave.llm.near_duplicates import ChosenPathJoin
 from claimweave.llm.neighbours import nearest_neighbours
@@ -134,8 +134,31 @@ def similar_embeddings(spark: SparkSession, folder: Folder) -> DataFrame:
     return nearest_neighbours(embeddings.where(f"vec_id % {QUERY_EVERY} = 0"), embeddings)
 
 
+def describe_components(vectors: DataFrame) -> DataFrame:
+    """Whiten whole-numbered vectors: a row per vector and leading component, with figures by which to verify them.
+
+    Components without variance have no rows. ``deviation`` is null where it does not fit a bigint.
+    """
+    model = whitening.fit(vectors)
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return (
+        model.transform(vectors)
+        .withColumn("deviation", _deviation(model.moments))
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(model.moments.count).cast("bigint").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, "place").alias("explained"),
+            F.lit(model.identity_error(vectors)).alias("identity_error"),
+        )
+    )
+
+
 def describe_runs(docs: DataFrame) -> DataFrame:
-    """Each document's number of periodic runs and its most repeated one, with digests of all runs and the words left."""
+    """Each document's number of runs and its most repeated one, with digests of all runs and of the words left."""
     found = collapse_runs(docs.select("doc_id", "text")).withColumn("top", most_repeated("runs"))
     lines = "transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\\n')"
     return found.withColumn("collapsed_sha256", _words_digest("collapsed")).selectExpr(
@@ -148,6 +171,17 @@ def describe_runs(docs: DataFrame) -> DataFrame:
     )
 
 
+def _deviation(fitted: whitening.Moments) -> Column:
+    """The sum of (n x - S) ** 2 in bigints. Doubles hold the sums S exactly while all partial sums are below 2**53."""
+    largest_partial_sums = abs(fitted.sums) + (fitted.count * fitted.scatter.diagonal()) ** 0.5
+    if largest_partial_sums.max(initial=0) >= 2**53:
+        return F.lit(None).cast("bigint")
+    sums = F.lit([int(total) for total in fitted.sums]).cast("array<bigint>")
+    count = F.lit(fitted.count).cast("bigint")
+    offsets = F.zip_with("embedding", sums, lambda entry, total: F.try_subtract(F.try_multiply(count, entry), total))
+    return F.aggregate(offsets, F.lit(0).cast("bigint"), lambda so_far, by: F.try_add(so_far, F.try_multiply(by, by)))
+
+
 def _words_digest(text: str) -> Column:
     """The SHA-256 of a text's words, joined by one space."""
     return F.sha2(F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " ")), 256)

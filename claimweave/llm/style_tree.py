@@ -163,7 +163,7 @@ def _parse(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Recor
         node, layout, *others = np.array(rows, np.int64).T
         fields = {name: values.astype(np.int32) for name, values in zip(_PAGE_FIELDS, others)}
         nodes = struct_column(node=node, layout=layout, **fields, blocks=pa.array(blocks, _BLOCKS))
-        outlines = pa.table({"page": shard["page"], "site": shard["site"], "nodes": list_column(nodes, bounds_of(sizes))})
+        outlines = pa.table(shard).drop_columns("text").append_column("nodes", list_column(nodes, bounds_of(sizes)))
         parcels = _word_parcels(node, pa.array(texts, pa.large_string()), buckets)
         yield from pa.concat_tables([outlines, parcels], promote_options="default").to_batches()
 

@@ -178,7 +178,7 @@ def features_of(word: str) -> list[int]:
 
 
 class _Vocabulary:
-    """The different words of some texts. ``features`` has for each its own and its stems', or -1 where it is too short."""
+    """The different words of some texts. ``features`` has each one's own and its stems', -1 for those it lacks."""
 
     def __init__(self, texts: pa.Array):
         self._words = words = Words.of(texts, ALPHANUMERIC, lower=True)
@@ -255,7 +255,8 @@ def _cue_values(texts: pa.Array, cues: np.ndarray) -> pa.Array:
     found = _Vocabulary(texts).examples(cues)
     within_text = found.window - found.bounds[owner_at(found.bounds, found.window)]
     cells = struct_column(window=within_text, cue=found.cue, value=found.value)
-    return struct_column(windows=np.diff(found.bounds), cells=list_column(cells, found.window.searchsorted(found.bounds)))
+    by_text = list_column(cells, np.searchsorted(found.window, found.bounds))
+    return struct_column(windows=np.diff(found.bounds), cells=by_text)
 
 
 def _sample(rows: DataFrame, size: int, cues: np.ndarray, most: int) -> Examples:

@@ -118,18 +118,18 @@ def write_shards(
     id_bytes = 2 if vocabulary.largest_id < 1 << 16 else 4
     with freeing_shuffles(spark):
         runs = _token_runs(docs, vocabulary, sequence_length, id_bytes)
-        sizes = {"tokens": runs.metrics["tokens"], "sequence_length": sequence_length, "shard_sequences": shard_sequences}
-        origin = {"pad_id": vocabulary.end_id, "key": key, "checksum": runs.metrics["checksum"]}
-        layout = Layout(**sizes, id_bytes=id_bytes, waves=waves, **origin)
+        tokens, checksum = runs.metrics["tokens"], runs.metrics["checksum"]
+        layout = Layout(tokens, sequence_length, shard_sequences, id_bytes, vocabulary.end_id, key, waves, checksum)
         _record(spark, f"{folder}/plan.json", layout)
         pieces = _placed_pieces(runs.frame, layout)
         index = pieces.withColumn("ids_crc32", F.crc32("ids")).select(*_INDEX)
-        stored = finished_attempt(spark, f"{folder}/index") or write_attempt(index.write.format("parquet"), f"{folder}/index")
+        if not finished_attempt(spark, f"{folder}/index"):
+            write_attempt(index.write.format("parquet"), f"{folder}/index")
         for wave, first in enumerate(range(0, layout.shards, layout.wave_shards)):
             if not finished_attempt(spark, f"{folder}/tokens/{wave}"):
                 write_attempt(_wave_writer(pieces, layout, first), f"{folder}/tokens/{wave}")
     _record(spark, f"{folder}/layout.json", layout)
-    return spark.read.schema(index.schema).parquet(stored)
+    return spark.read.schema(index.schema).parquet(finished_attempt(spark, f"{folder}/index"))
 
 
 def read_layout(spark: SparkSession, folder: str) -> Layout:
@@ -141,7 +141,8 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     store, root = fs.FileSystem.from_uri(folder)
 
     def listed(path: str, prefix: str = "") -> list[str]:
-        return sorted(entry.path for entry in store.get_file_info(fs.FileSelector(path)) if entry.base_name.startswith(prefix))
+        entries = store.get_file_info(fs.FileSelector(path))
+        return sorted(entry.path for entry in entries if entry.base_name.startswith(prefix))
 
     @cache
     def wave_folder(wave: int) -> str:

@@ -76,7 +76,8 @@ def test_texts_too_short_to_sample_are_still_told_apart(spark):
 
 
 def test_awkward_rows_and_empty_tables(spark):
-    docs = frame(spark, awkward(), clashing=True).withColumns({"sketch": F.lit("replaced"), "all": fingerprint("text", 1)})
+    docs = frame(spark, awkward(), clashing=True).withColumn("sketch", F.lit("replaced"))
+    docs = docs.withColumn("all", fingerprint("text", 1))
     rows = sketches.with_sketches(docs, scale=1).withColumn("hex", sketches.as_text(F.col("all"))).collect()
     assert [(row.doc_id, row.text) for row in rows] == awkward()
     for row in rows:

@@ -30,10 +30,10 @@ TABLE = """<table><tr><td><a href=a>{teaser}</a><td><h1>{title}</h1>{body}<tr><t
 # Each has parts of the story that look like a template or like furniture, or the other way round, and then its text.
 TRICKY = {
     "recipes": (
-        "<article><h1>{title}</h1><h2>Ingredients</h2><ul><li>Salt</ul><h2>Method</h2>{body}</article><div>{terms}</div>",
+        "<article><h1>{title}</h1><h2>Ingredients</h2><ul><li>Salt</ul><h2>Method</h2>{body}</article><div>{terms}",
         "{title}\nIngredients\nSalt\nMethod\n{story}",
     ),
-    "anchors": ('<article><h1>{title}</h1><h2><a href="#s">{teaser}</a></h2>{body}</article>', "{title}\n{teaser}\n{story}"),
+    "anchors": ('<article><h1>{title}</h1><h2><a href="#s">{teaser}</a></h2>{body}', "{title}\n{teaser}\n{story}"),
     "topics": (
         '<article><h1>{title}</h1>{body}<section id="social-history"><p>{teaser}</section></article>',
         "{title}\n{story}\n{teaser}",
@@ -85,8 +85,9 @@ def site(host, template, count, expected="{title}\n{story}"):
     for number in range(count):
         title, paragraphs = words(5), [words(draws.randrange(30, 80)) for _ in range(draws.randrange(1, 6))]
         body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
-        parts = {"title": title, "body": body, "story": "\n".join(paragraphs), "teaser": words(6), "comment": words(500)}
-        parts |= fixed | {"menu": " ".join(draws.sample(fixed["slogan"].split(), 8)), "epic": words(4_000)}
+        parts = {"title": title, "body": body, "story": "\n".join(paragraphs)} | fixed
+        parts |= {"teaser": words(6), "comment": words(500), "epic": words(4_000)}
+        parts["menu"] = " ".join(draws.sample(fixed["slogan"].split(), 8))
         yield f"https://{host}/{number}?from=http://other.example", template.format(**parts), expected.format(**parts)
 
 
@@ -129,13 +130,14 @@ def plain_tree(htmls):
             paths.append((paths[node.parent] if paths else None, node.label, node.ordinal))
         own = [[block.text for block in page.blocks if block.node == at] for at in range(len(paths))]
         for at, path in enumerate(paths):
-            layouts[path][tuple((node.label, len(texts)) for node, texts in zip(page.nodes, own) if node.parent == at)] += 1
+            children = [(node.label, len(texts)) for node, texts in zip(page.nodes, own) if node.parent == at]
+            layouts[path][tuple(children)] += 1
             blocks[path].update(set(own[at]))
             words[path].update(set(" ".join(own[at]).lower().split()))
     for path, seen in layouts.items():
         pages = seen.total()
         weighted = [(n, len(text)) for text, n in blocks[path].items()], [(n, n) for n in words[path].values()]
-        spreads = [sum(w * math.log(n, pages + 1) for n, w in part) / (sum(w for _, w in part) or 1) for part in weighted]
+        spreads = [sum(w * math.log(n, pages + 1) for n, w in by) / (sum(w for _, w in by) or 1) for by in weighted]
         presentation = -sum(n / pages * math.log(n / pages, pages + 1) for n in seen.values())
         yield pages, presentation, math.sqrt((1 - spreads[0]) * (1 - spreads[1]))
 
