@@ -112,7 +112,8 @@ def core_with_a_tail(folder) -> str:
     return samples.write_tables(folder, {"claims": claims, "policyholders": [{"policyholder_id": "H1"}]})
 
 
-def test_a_deep_search_ends_once_all_roots_have_joined_the_core(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("bitmaps", [1, 2])
+def test_a_deep_search_ends_once_all_roots_have_joined_the_core(spark, tmp_path, monkeypatch, bitmaps):
     listening, spread = [], Hearing.spread
 
     def counted(*arguments):
@@ -121,8 +122,9 @@ def test_a_deep_search_ends_once_all_roots_have_joined_the_core(spark, tmp_path,
             yield step, state
 
     monkeypatch.setattr(Hearing, "spread", counted)
+    monkeypatch.setattr(landmarks, "_BITS_PER_BITMAP", 6_000 // bitmaps)
     found = rows_of(discover_fraud_networks_ondemand(spark, core_with_a_tail(tmp_path), 10**12, landmarks=2_000))
-    assert listening == [5_012, 12]
+    assert listening == [5_012 * bitmaps, 12 * bitmaps]
     assert len(found) == 2_501
     assert all(row[1:4] == pytest.approx((5_012, 500_012, 2_501), rel=0.01) for row in found)
 
