@@ -194,6 +194,9 @@ def _word_parcels(nodes: np.ndarray, texts: pa.Array, buckets: int) -> pa.Table:
     owners = np.empty(len(keys), np.int64)
     owners[which] = owner
     spread = np.bincount(which).astype(np.uint32)
+    # In this order, all but the words compress to almost nothing.
+    order = np.lexsort((spread, owners))
+    keys, owners, spread = keys[order], owners[order], spread[order]
     return pack(bucket_of(keys, buckets), 0, owner=owners, word=keys.astype(np.uint32), spread=spread)
 
 
