@@ -21,6 +21,7 @@ from claimweave.sources.workspace import new_folder
 SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 _MIN_BUCKETS, _MAX_BUCKETS = 8, 1 << 16
+_MAX_TASKS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -52,10 +53,14 @@ class Keying:
             self.writer(rows).options(path=folder, **SUCCESS_MARKER).saveAsTable(name)
 
     def read(self, spark: SparkSession, folder: str, schema: str) -> DataFrame:
-        """Read a folder that was written with this layout."""
+        """Read a folder that was written with this layout.
+
+        Spark 4.1 takes a union of bare bucketed scans to be bucketed too, though it does not run it so, and then
+        skips a shuffle that is needed. The coalesce hides the buckets from a union; filters still prune them.
+        """
         with _passing_table(spark) as name:
             spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet {self.clause} LOCATION {text(folder)}")
-            return spark.table(name)
+            return spark.table(name).coalesce(_MAX_TASKS)
 
 
 def keyed_copy(rows: DataFrame, key: str) -> DataFrame:

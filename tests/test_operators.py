@@ -130,9 +130,10 @@ def test_a_failed_part_is_invisible_and_a_finished_one_is_never_written_twice(sp
     assert_same_rows(table.read(), [(0,), (1,)])
 
 
-def test_upserts_replace_all_rows_of_a_key_across_snapshots(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("keyed_by", [None, "key"])
+def test_upserts_replace_all_rows_of_a_key_across_snapshots(spark, tmp_path, monkeypatch, keyed_by):
     monkeypatch.setattr(UpsertTable, "SNAPSHOT_EVERY", 3)
-    table = UpsertTable(spark, str(tmp_path), "version INT, key INT", ["key"])
+    table = UpsertTable(spark, str(tmp_path), "version INT, key INT", ["key"], keyed_by=keyed_by)
     current = {}
     for version, keys in enumerate([(1, 1, 2, 3), (1, 4), (4, 4), (2,), (1, 5)]):
         changes = spark.sql(f"SELECT {version} AS version, explode(array({', '.join(map(str, keys))})) AS key")
