@@ -30,6 +30,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         map={
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            # Spark describes a plan anew after each of its stages, whether or not anybody looks.
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.session.timeZone": "UTC",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
