@@ -1,4 +1,4 @@
-"""Nearest neighbours by inner product, as a block matrix join.
+"""Nearest neighbours by inner product, cosine or Euclidean distance, as a block matrix join.
 
 Vectors are packed into *blocks*, and blocks are dealt out to *panels* of bounded size. A task takes one panel of
 queries and one of candidates, and multiplies their blocks as int8 tiles (:mod:`claimweave.llm.product_tiles`).
@@ -12,7 +12,7 @@ the shuffle files never hold more than one copy of the candidates.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import islice, pairwise
 
@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from claimweave.llm.arrays import binary_column, binary_values, bounds_of, ranges, run_heads
-from claimweave.llm.product_tiles import Block, Nearest
+from claimweave.llm.product_tiles import Block, Closest, Nearest
 from claimweave.llm.shards import dealt
 from claimweave.llm.vectors import matrices_of
 from claimweave.operators.stages import Stage, stage, union_all
 from claimweave.session import core_count, freeing_shuffles, task_count
 
+MEASURES = ("inner_product", "cosine", "distance")
+
 PANEL_BYTES = 32 << 20
 
 # A tile of this many queries by this many candidates stays near the processor's cache.
@@ -46,13 +48,19 @@ Ranking = list[tuple[float, int]]
 
 
 def nearest_neighbours(
-    queries: DataFrame, candidates: DataFrame, k: int = 20, skip_own: bool = True, panel_bytes: int = PANEL_BYTES
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int = 20,
+    skip_own: bool = True,
+    panel_bytes: int = PANEL_BYTES,
+    measure: str = "inner_product",
 ) -> DataFrame:
-    """For each query, the ``k`` candidates with the largest inner product; both are rows (``vec_id``, ``embedding``).
+    """For each query, the ``k`` nearest candidates; both are rows (``vec_id``, ``embedding``).
 
-    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the product of the original vectors in
-    double precision. No neighbour is missed. Ties go to the smaller id, and a query with fewer candidates
-    gets all of them. With ``skip_own``, a query does not find the rows that have its own id.
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, which is the ``measure`` of the original vectors
+    in double precision. Nearest is the largest "inner_product" or "cosine", or the smallest Euclidean "distance".
+    No neighbour is missed. Ties go to the smaller id, and a query with fewer candidates gets all of them.
+    With ``skip_own``, a query does not find the rows that have its own id.
 
     A row takes no part if its id is null, or if its vector is null, empty or zero, holds an entry that is null or
     not finite, or is too large to square. Vectors of any length are read whole, and meet only those of the same
@@ -60,15 +68,19 @@ def nearest_neighbours(
     """
     if min(k, panel_bytes) < 1:
         raise ValueError("k and panel_bytes must be positive")
+    if measure not in MEASURES:
+        raise ValueError(f"measure must be one of {MEASURES}, not {measure!r}")
     spark = queries.sparkSession
     single = all(rows.schema["embedding"].dataType.elementType == FloatType() for rows in (queries, candidates))
-    stored_as = np.float32 if single else np.float64
-    asking, offered = _blocks(queries, QUERY_ROWS, stored_as), _blocks(candidates, CANDIDATE_ROWS, stored_as)
+    stored_as = np.float32 if single and measure != "cosine" else np.float64
+    asking = _blocks(queries, QUERY_ROWS, stored_as, measure)
+    offered = _blocks(candidates, CANDIDATE_ROWS, stored_as, measure)
+    heaps_for = partial(Closest if measure == "distance" else Nearest, k=k, skip_own=skip_own)
     turns = asking.size // panel_bytes + 1
     panels = max(core_count(spark), offered.size // panel_bytes + 1)
 
     def search(key: tuple[pa.Scalar], query_blocks: pa.Table, candidate_blocks: pa.Table) -> pa.Table:
-        return _search_panel(key[0].as_py(), query_blocks, candidate_blocks, stored_as, k, skip_own)
+        return _search_panel(key[0].as_py(), query_blocks, candidate_blocks, stored_as, k, heaps_for)
 
     def neighbours_in(turn: int) -> DataFrame:
         copies = asking.frame.where(f"place % {turns} = {turn}")
@@ -79,40 +91,55 @@ def nearest_neighbours(
 
     with freeing_shuffles(spark):
         earlier = [stage(neighbours_in(turn)).frame for turn in range(turns - 1)]
-    return union_all([*earlier, neighbours_in(turns - 1)])
+    found = union_all([*earlier, neighbours_in(turns - 1)])
+    return found.withColumn("score", F.sqrt(F.abs("score"))) if measure == "distance" else found
 
 
-def _blocks(rows: DataFrame, most: int, stored_as: type) -> Stage:
+def _blocks(rows: DataFrame, most: int, stored_as: type, measure: str) -> Stage:
     """The usable vectors, at ``most`` so many to a numbered ``block``; a task's blocks count up in ``place``."""
     vectors = rows.where("vec_id IS NOT NULL").selectExpr("bigint(vec_id) AS vec_id", "embedding")
-    packed = vectors.mapInArrow(partial(_pack, most=most, stored_as=stored_as), "width INT, ids BINARY, vectors BINARY")
+    pack = partial(_pack, most=most, stored_as=stored_as, measure=measure)
+    packed = vectors.mapInArrow(pack, "width INT, ids BINARY, vectors BINARY")
     numbered = packed.selectExpr("*", "monotonically_increasing_id() AS block")
     return stage(numbered.selectExpr("*", f"(block DIV {2**33}) + block % {2**33} AS place"))
 
 
-def _pack(batches: Iterator[pa.RecordBatch], most: int, stored_as: type) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], most: int, stored_as: type, measure: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, matrix in matrices_of(batch["embedding"]):
-            usable = matrix.any(axis=1) & np.isfinite(np.einsum("ij,ij->i", matrix, matrix))
-            width, count = matrix.shape[1], np.count_nonzero(usable)
+            usable, vectors = _prepared(matrix, measure)
+            count, width = vectors.shape
             per_block = min(most, -(-_BLOCK_BYTES // (width * np.dtype(stored_as).itemsize)))
             cuts = np.append(np.arange(0, count, per_block), count)
             yield pa.record_batch(
                 {
                     "width": np.full(len(cuts) - 1, width, np.int32),
                     "ids": binary_column(batch["vec_id"].to_numpy()[rows[usable]], cuts),
-                    "vectors": binary_column(matrix[usable].astype(stored_as), cuts * width),
+                    "vectors": binary_column(vectors.astype(stored_as), cuts * width),
                 }
             )
 
 
+def _prepared(matrix: np.ndarray, measure: str) -> tuple[np.ndarray, np.ndarray]:
+    """Which vectors take part, and those as they are searched: for the cosine, at unit length."""
+    # A squared distance with its error is up to several times a squared length.
+    largest = np.finfo(np.float64).max / (16 if measure == "distance" else 1)
+    usable = matrix.any(axis=1) & (np.einsum("ij,ij->i", matrix, matrix) <= largest)
+    vectors = matrix[usable]
+    if measure == "cosine":
+        # Scaling by the largest entry first keeps tiny squares from vanishing.
+        vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    return usable, vectors
+
+
 def _unpack(blocks: pa.Table, width: int, stored_as: type) -> tuple[np.ndarray, np.ndarray]:
     vectors = binary_values(blocks["vectors"], stored_as)[0]
     return binary_values(blocks["ids"], np.int64)[0], vectors.reshape(-1, width)
 
 
 def _search_panel(
-    panel: int, queries: pa.Table, candidates: pa.Table, stored_as: type, k: int, skip_own: bool
+    panel: int, queries: pa.Table, candidates: pa.Table, stored_as: type, k: int, heaps_for: Callable[[Block], Nearest]
 ) -> pa.Table:
     """A row of findings for each block of queries."""
     findings = [_findings(0, panel, np.empty(0, np.int64), [])[:0]]
@@ -124,7 +151,7 @@ def _search_panel(
         asking = queries.filter(pc.field("width") == width)
         for at, number in enumerate(asking["block"].to_pylist()):
             block = Block(*_unpack(asking[at : at + 1], width, stored_as))
-            nearest = Nearest(block, k, skip_own)
+            nearest = heaps_for(block)
             for tile in offered:
                 nearest.offer(tile)
             findings.append(_findings(number, panel, block.ids, nearest.ranked()))

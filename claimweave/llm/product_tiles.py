@@ -1,4 +1,4 @@
-"""The largest inner products between blocks of vectors, found from their int8 codes.
+"""The largest inner products, or smallest distances, between blocks of vectors, found from their int8 codes.
 
 A vector is ``step * (code + residue)``, with a whole-numbered code from -127 to 127. By the Cauchy-Schwarz
 inequality, the product of two vectors lies within ::
@@ -12,6 +12,7 @@ others beat it, so rounding to int8 costs time at worst, and never a neighbour.
 from __future__ import annotations
 
 import heapq
+from functools import cached_property
 
 import numpy as np
 
@@ -41,6 +42,11 @@ class Block:
         self.roundoff = self.norms * (vectors.shape[1] + 8) * np.finfo(np.float64).eps
         self.residues = np.linalg.norm(scaled - self.codes, axis=1) + self.roundoff
 
+    @cached_property
+    def squares(self) -> np.ndarray:
+        """The squared length of each vector."""
+        return np.square(self.vectors, dtype=np.float64).sum(axis=1)
+
 
 def bounds(queries: Block, candidates: Block) -> tuple[np.ndarray, np.ndarray]:
     """For every pair, the product that the codes give, and how far the true one can be from it."""
@@ -88,8 +94,9 @@ class Nearest:
             pairs = self._unbeaten(candidates, products, errors)
         return np.divmod(pairs, len(candidates.ids))
 
-    def _unbeaten(self, candidates: Block, estimates: np.ndarray, errors: np.ndarray) -> np.ndarray:
+    def _unbeaten(self, candidates: Block, products: np.ndarray, errors: np.ndarray) -> np.ndarray:
         """The pairs whose upper bound reaches their query's floor. Where many do, the lower bounds raise it first."""
+        estimates, errors = self._score_bounds(candidates, products, errors)
         if self._skip_own:
             shared = np.flatnonzero(np.isin(candidates.ids, self._queries.ids))
             rows, columns = np.nonzero(self._queries.ids[:, None] == candidates.ids[shared])
@@ -104,11 +111,35 @@ class Nearest:
         return np.flatnonzero(alive)
 
     def _scores(self, candidates: Block, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        """Products in doubles, summed from the first entry on, so that equal vectors tie whatever tile they are in."""
+        """Scores in doubles, summed from the first entry on, so that equal vectors tie whatever tile they are in."""
         scores = np.zeros(len(rows))
         at_once = _ENTRIES_AT_ONCE // candidates.vectors.shape[1] + 1
         for first in range(0, len(rows), at_once):
             pairs = slice(first, first + at_once)
-            terms = self._queries.vectors[rows[pairs]].astype(np.float64) * candidates.vectors[columns[pairs]]
+            terms = self._terms(self._queries.vectors[rows[pairs]], candidates.vectors[columns[pairs]])
             scores[pairs] += terms.cumsum(axis=1)[:, -1]
         return scores
+
+    def _score_bounds(self, candidates: Block, products: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Turn estimated products and their errors into those of the scores."""
+        return products, errors
+
+    def _terms(self, queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """What each entry adds to the score of a pair."""
+        return np.multiply(queries, candidates, dtype=np.float64)
+
+
+class Closest(Nearest):
+    """Scores a pair by minus its squared distance.
+
+    That is twice the product less both squared lengths, which gives its bounds. Survivors are scored from the
+    differences of their entries, so near copies lose no digits by cancellation.
+    """
+
+    def _score_bounds(self, candidates: Block, products: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, ...]:
+        squares, doubles = self._queries.squares[:, None] + candidates.squares, np.finfo(np.float64)
+        roundoff = 4 * (candidates.vectors.shape[1] + 8) * doubles.eps * squares + doubles.tiny
+        return 2 * products - squares, 2 * errors + roundoff
+
+    def _terms(self, queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        return -np.square(np.subtract(queries, candidates, dtype=np.float64))

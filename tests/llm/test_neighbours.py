@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimweave.llm import neighbours
 from claimweave.llm.neighbours import nearest_neighbours
-from claimweave.llm.product_tiles import Block, Nearest, bounds
+from claimweave.llm.product_tiles import Block, Closest, Nearest, bounds
 from tests.llm.corpus import bag
 
 
@@ -87,3 +87,41 @@ def test_awkward_rows(spark, skip_own):
 @pytest.mark.parametrize("queries, candidates", [([], []), ([], [(1, [1.0])]), ([(1, [1.0])], []), [[(1, [1.0])]] * 2])
 def test_without_queries_or_candidates_there_are_no_rows(spark, queries, candidates):
     assert nearest_neighbours(vectors(spark, queries), vectors(spark, candidates)).collect() == []
+
+
+@pytest.mark.parametrize("offset, spread", [(0, 1), (1e6, 1), (1, 1e-12), (0, 1e-160), (0, 1e150)])
+def test_the_closest_are_found_however_the_vectors_are_shifted_and_scaled(offset, spread):
+    matrix = offset + spread * np.random.default_rng(3).standard_normal((3_000, 16))
+    closest = Closest(Block(np.arange(20), matrix[:20]), 5, skip_own=False)
+    for ids in np.split(np.arange(3_000), 3):
+        closest.offer(Block(ids, matrix[ids]))
+    squared = np.square(matrix[:20, None] - matrix).cumsum(axis=2)[..., -1]
+    assert closest.ranked() == [sorted(zip(row, range(3_000)))[:5] for row in squared.tolist()]
+    assert spread < 1 or closest.rescored < 0.05 * squared.size
+
+
+@pytest.mark.parametrize("measure", ["cosine", "distance"])
+def test_other_measures_equal_brute_force(spark, measure):
+    def farness(first, second):
+        if measure == "distance":
+            return math.dist(first, second)
+        return -math.sumprod(first, second) / math.hypot(*first) / math.hypot(*second)
+
+    draws = np.random.default_rng(4)
+    matrix = draws.standard_normal((200, 8)) * draws.lognormal(size=(200, 1))
+    rows = list(enumerate(singles(np.vstack([matrix, np.tile(matrix[0], (100, 1))]))))
+    unusable = [(300, None), (301, []), (302, [0.0] * 8), (303, [math.nan] * 8), (304, [0.0]), (None, rows[1][1])]
+    queries, candidates = vectors(spark, rows[::7] + unusable), vectors(spark, rows + unusable)
+    found = sorted(nearest_neighbours(queries, candidates, k=6, measure=measure).collect())
+    expected = [
+        (query_id, rank, vec_id, far if measure == "distance" else -far)
+        for query_id, query in rows[::7]
+        for rank, (far, vec_id) in enumerate(sorted((farness(query, x), at) for at, x in rows if at != query_id)[:6], 1)
+    ]
+    assert [row[:3] for row in found] == [row[:3] for row in expected]
+    assert [row.score for row in found] == pytest.approx([row[3] for row in expected], rel=1e-12)
+
+
+def test_an_unknown_measure_is_refused(spark):
+    with pytest.raises(ValueError, match="measure"):
+        nearest_neighbours(vectors(spark, []), vectors(spark, []), measure="hamming")
