@@ -4,6 +4,8 @@ Every task centres its vectors before it multiplies them, so a large common offs
 tasks' moments are merged in a tree (Chan, Golub and LeVeque, 1979). Only the covariance matrix is decomposed
 on Spark's driver (:mod:`claimweave.llm.eigen`), and only the projection is broadcast. Both depend on the
 width of the vectors, not on their number.
+
+A model keeps its moments. So it can be saved, and later take in new vectors without the earlier ones being read again.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimweave.llm.arrays import bounds_of
@@ -30,6 +32,8 @@ MERGE_BYTES = 16 << 20
 _NOISE_SHARE = 1e-11
 
 _MOMENTS = "count BIGINT, sums BINARY, scatter BINARY"
+_SAVED = """dimension INT, vectors BIGINT, total DOUBLE, scatter ARRAY<DOUBLE>, components ARRAY<DOUBLE>,
+    variances ARRAY<DOUBLE>"""
 
 
 @dataclass(frozen=True)
@@ -67,6 +71,38 @@ class Whitening:
     variances: np.ndarray
     components: np.ndarray
 
+    @classmethod
+    def of(cls, fitted: Moments, components: int) -> Whitening:
+        """Up to so many ``components`` of some moments."""
+        if components < 1:
+            raise ValueError("components must be positive")
+        variances, vectors = leading_eigenpairs(fitted.covariance, components)
+        mean = np.abs(fitted.sums).max(initial=0) / max(fitted.count, 1)
+        real = variances > _NOISE_SHARE * variances.max(initial=0) + (_NOISE_SHARE * mean) ** 2
+        return cls(fitted, variances[real], vectors[:, real])
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """The model that :meth:`save` wrote, to the last bit."""
+        rows = sorted(spark.read.schema(_SAVED).parquet(path).collect())
+        if not rows:
+            return cls.of(_merged([], 0), 1)
+        _, counts, sums, scatter, components, variances = map(np.array, zip(*rows))
+        return cls(Moments(int(counts[0]), sums, scatter), variances[0], components)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as Parquet, a row for each dimension, to a path that does not exist yet."""
+        fitted, variances = self.moments, self.variances.tolist()
+        parts = zip(fitted.sums.tolist(), fitted.scatter.tolist(), self.components.tolist())
+        rows = [(dimension, fitted.count, *part, variances) for dimension, part in enumerate(parts)]
+        spark.createDataFrame(rows, _SAVED).write.parquet(path)
+
+    def updated(self, rows: DataFrame, components: int = 32) -> Whitening:
+        """What :func:`fit` gives, at this model's width, for its vectors and these together; only these are read."""
+        if not self.moments.count:
+            return fit(rows, components, len(self.moments.sums) or None)
+        return Whitening.of(self.moments.merge(moments(rows, len(self.moments.sums))), components)
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the whole variance."""
@@ -108,13 +144,7 @@ def fit(rows: DataFrame, components: int = 32, width: int | None = None) -> Whit
     count each time. Directions without variance give no component, so one vector, or none, gives none at all.
     Where variances tie, the components are some orthonormal basis of their space, the same for all rows.
     """
-    if components < 1:
-        raise ValueError("components must be positive")
-    fitted = moments(rows, _commonest_width(rows) if width is None else width)
-    variances, vectors = leading_eigenpairs(fitted.covariance, components)
-    mean = np.abs(fitted.sums).max(initial=0) / max(fitted.count, 1)
-    real = variances > _NOISE_SHARE * variances.max(initial=0) + (_NOISE_SHARE * mean) ** 2
-    return Whitening(fitted, variances[real], vectors[:, real])
+    return Whitening.of(moments(rows, _commonest_width(rows) if width is None else width), components)
 
 
 def moments(rows: DataFrame, width: int) -> Moments:

@@ -1,6 +1,7 @@
 """Whitening agrees with LAPACK's eigenvectors of the plainly computed covariance. All vectors are made up."""
 
 import math
+from dataclasses import astuple
 
 import numpy as np
 import pytest
@@ -95,3 +96,26 @@ def test_without_variance_there_are_no_components(spark, rows):
     model = whitening.fit(frame)
     assert [row.whitened for row in model.transform(frame).collect()] == [row and [] for row in rows]
     assert (len(model.explained), model.identity_error(frame)) == (0, 0)
+
+
+def test_a_saved_model_takes_in_new_vectors_as_if_all_were_fitted_together(spark, tmp_path):
+    draws = np.random.default_rng(5)
+    earlier = (1e6 + draws.standard_normal((150, 6)) * np.arange(1, 7)).tolist()
+    later = (1e6 + 9 + draws.standard_normal((80, 6))).tolist()
+    first, path = whitening.fit(vectors(spark, earlier), 4), str(tmp_path / "model")
+    first.save(spark, path)
+    loaded = whitening.Whitening.load(spark, path)
+    np.testing.assert_equal(astuple(loaded), astuple(first))
+
+    both = loaded.updated(vectors(spark, [*later, None, [1.0], [math.nan] * 6]), 4)
+    values, directions = np.linalg.eigh(np.cov(earlier + later, rowvar=False, bias=True))
+    assert both.moments.count == 230
+    assert both.variances == pytest.approx(values[:1:-1], rel=1e-8)
+    assert abs(both.components.T @ directions[:, :1:-1]) == pytest.approx(np.eye(4), abs=1e-8)
+
+
+def test_a_model_of_no_vectors_can_be_saved_and_updated(spark, tmp_path):
+    path = str(tmp_path / "model")
+    whitening.fit(vectors(spark, [])).save(spark, path)
+    model = whitening.Whitening.load(spark, path).updated(vectors(spark, [[0.0, 1.0], [4.0, 1.0]]))
+    assert model.variances == pytest.approx([4])
