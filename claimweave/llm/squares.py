@@ -4,10 +4,14 @@ A *square* is the same ``period`` words twice in a row. Whenever an aligned bloc
 complete, it gets a *catcher*. That of a block of ``size`` words compares the block with the text's suffix while
 they lie ``2 * size - 1`` to ``4 * size - 2`` words apart. The first half of every square with such a period holds
 a whole block of that size, so none escapes, and only two catchers of each size are comparing at any time.
+
+A catcher waits under the last two words of its block, so most words wake none. It retires when the block of its size
+four places further on is complete, which leaves a logarithmic number alive.
 """
 
 from __future__ import annotations
 
+from array import array
 from bisect import bisect_left
 from collections.abc import Hashable, Iterable
 from typing import NamedTuple
@@ -15,6 +19,11 @@ from typing import NamedTuple
 # A Mersenne prime and a base for polynomial fingerprints, which compare two stretches in constant time.
 _PRIME, _BASE = 2**61 - 1, 1_000_000_007
 
+# So many words of two stretches are compared directly. Most texts repeat no more, and never need fingerprints.
+_DIRECT_WORDS = 16
+
+_NO_WORD = object()
+
 
 class Run(NamedTuple):
     """A stretch of words with the smallest ``period``, at least two periods long, that no neighbour extends."""
@@ -29,10 +38,9 @@ class SquareCatchers:
 
     def __init__(self):
         self._words: list[Hashable] = []
-        self._prints = [0]
-        self._powers = [1]
-        # Where blocks end, by their last word. All blocks that end at one place share the entry.
-        self._catchers: dict[Hashable, list[int]] = {}
+        self._prints, self._powers = array("q", [0]), array("q", [1])
+        # Where blocks of two words or more end, by their last two. All blocks that end at one place share the entry.
+        self._catchers: dict[tuple[Hashable, Hashable], list[int]] = {}
         # The (start, period) of squares that have begun, by the length of text at which they would be complete.
         self._begun: dict[int, list[tuple[int, int]]] = {}
         # The (start, period) of the runs that reach the last word.
@@ -41,19 +49,30 @@ class SquareCatchers:
 
     def extend(self, more: Iterable[Hashable]) -> SquareCatchers:
         """Append words, one at a time."""
-        words, prints, catchers, begun = self._words, self._prints, self._catchers, self._begun
+        words, catchers, begun = self._words, self._catchers, self._begun
+        before, last = [_NO_WORD, _NO_WORD, *words[-2:]][-2:]
         for length, word in enumerate(more, len(words) + 1):
             words.append(word)
-            prints.append((prints[-1] * _BASE + hash(word)) % _PRIME)
             if self._open:
                 self._advance_runs()
-            if word in catchers:
-                ends = catchers[word] = [end for end in catchers[word] if length - end < 4 * (end & -end) - 1]
-                for end in ends:
-                    self._compare(end)
-                ends.append(length)
-            else:
-                catchers[word] = [length]
+            # The two catchers of single words.
+            if word == last:
+                self._compare(length - 1)
+            if word == before:
+                self._compare(length - 2)
+            ending = before, last = last, word
+            if ending in catchers:
+                for end in catchers[ending]:
+                    if 2 < length - end < 4 * (end & -end) - 1:
+                        self._compare(end)
+            if not length & 1:
+                catchers.setdefault(ending, []).append(length)
+                spent = length - 4 * (length & -length)
+                if spent > 0:
+                    ending = words[spent - 2], words[spent - 1]
+                    waiting = catchers.pop(ending)
+                    if len(waiting) > 1:
+                        catchers[ending] = [end for end in waiting if end != spent]
             if length in begun:
                 self._report_squares(begun.pop(length))
         return self
@@ -98,8 +117,15 @@ class SquareCatchers:
                 self._open.append((start, period))
 
     def _repeats(self, first: int, stop: int, period: int) -> bool:
-        """Whether the words ``first .. stop - 1`` come again ``period`` later, judged by fingerprints."""
-        prints, powers = self._prints, self._powers
+        """Whether the words ``first .. stop - 1`` come again ``period`` later; fingerprints judge long stretches."""
+        words, prints, powers = self._words, self._prints, self._powers
+        tail = max(first, stop - _DIRECT_WORDS)
+        if words[tail:stop] != words[tail + period : stop + period]:
+            return False
+        if tail == first:
+            return True
+        for word in words[len(prints) - 1 : stop + period]:
+            prints.append((prints[-1] * _BASE + hash(word)) % _PRIME)
         while len(powers) <= stop - first:
             powers.append(powers[-1] * _BASE % _PRIME)
         before = (prints[first] - prints[first + period]) * powers[stop - first]

@@ -3,7 +3,7 @@
 import hashlib
 import random
 import time
-from itertools import groupby, product
+from itertools import groupby, pairwise, product
 
 import pytest
 
@@ -70,6 +70,27 @@ def test_hostile_texts_take_no_quadratic_time(words):
     assert time.process_time() - started < 15
 
 
+def test_a_text_may_arrive_in_pieces_of_any_size():
+    draws = random.Random(3)
+    for words in (nested(draws, 3)[:300] for _ in range(40)):
+        catchers, cuts = SquareCatchers(), sorted(draws.choices(range(len(words)), k=20))
+        for first, stop in pairwise([0, *cuts, len(words)]):
+            catchers.extend(words[first:stop])
+        assert catchers.runs() == brute_force(words)
+
+
+def test_one_changed_word_anywhere_breaks_a_long_square():
+    for changed in range(200):
+        words = [*range(100)] * 2
+        words[changed] = "other"
+        assert SquareCatchers().extend(words).runs() == []
+
+
+@pytest.mark.parametrize("words", [range(2**15), "ab" * 2**14], ids=["no repeat", "all repeats"])
+def test_at_most_two_catchers_of_each_size_stay_alive(words):
+    assert sum(map(len, SquareCatchers().extend(words)._catchers.values())) <= 2 * 15
+
+
 def test_collapsing_equals_brute_force(spark):
     draws = random.Random(1)
     rows = [(doc_id, " ".join(nested(draws, 2))) for doc_id in range(100)]
