@@ -6,9 +6,9 @@ mixes that estimate with its child's by how well either explains the training te
 over all prunings of the tree. The weights depend on counts alone, so training is one aggregation.
 
 A *gram* is a byte with its context, packed into one number: the byte highest, the oldest lowest.
-Counts stay in a distributed table. The subtrees below the two latest bytes are weighed in tasks, and
-have at most ``256 ** (depth - 1)`` grams whatever the corpus; only the 65,536 nodes above them
-are brought together.
+Counts stay in a distributed table. Contexts that differ only in their oldest byte form a *subtree*,
+which is weighed in a task and has at most 65,536 grams whatever the corpus and the depth. The levels
+above the subtrees are tables too, and only the 65,536 nodes of depth 1 are brought together.
 
 A word unigram model is counted in the same pass, as a baseline. Words are known by a 63-bit hash,
 stored as a negative key beside the grams.
@@ -43,7 +43,8 @@ from claimweave.llm.arrays import (
 from claimweave.llm.batches import chunk_slices, chunks
 from claimweave.llm.shards import Shards, bucket_of, dealt, group_count, in_buckets, pack, parcel_schema, unpack
 from claimweave.llm.words import FILLER, NOT_SPACE, Words, eight_bytes_at, text_bytes
-from claimweave.operators.stages import stage
+from claimweave.operators.joins import lookup
+from claimweave.operators.stages import Stage, stage
 from claimweave.session import freeing_shuffles
 
 SHARD_BYTES = 8 << 20
@@ -51,8 +52,9 @@ SMOOTHING = 0.1
 
 _CHUNK_BYTES = 1 << 20
 _TALLY_KEYS = 1 << 20
-_SUBTREE_DEPTH = 2
+_LEAST_DEPTH = 2
 _WORD_FLAG = np.uint64(1 << 63)
+_NODES = "node BIGINT, zeros DOUBLE, ones DOUBLE, weighted DOUBLE"
 _SCORES = "doc_id BIGINT, n_bytes BIGINT, bits DOUBLE, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE"
 
 
@@ -87,12 +89,14 @@ class Totals(NamedTuple):
 class ContextTreeModel:
     """Stored ``counts`` (``key``, ``count``), whose subtrees are weighed in ``groups``.
 
+    ``levels`` are the weighed nodes above the subtrees, from the deepest up to depth 2.
     ``top`` holds the nodes of depth 1, at ``decision << 8 | latest byte``.
     """
 
     depth: int
     counts: DataFrame
     groups: int
+    levels: list[Stage]
     top: Nodes
     totals: Totals
 
@@ -114,8 +118,10 @@ class ContextTreeModel:
         requests = shards.apply(partial(_request_keys, depth=depth, buckets=buckets), parcel_schema("key"))
 
         wanted = in_buckets(requests, buckets, _wanted_grams, "key BIGINT").withColumn("count", F.lit(0))
-        lengths = _subtrees(self.counts.unionByName(wanted), depth, max(self.groups, buckets)).applyInArrow(
-            lambda grams: _entries(*_code_lengths(grams, depth, top), buckets), entry_schema
+        groups = max(self.groups, buckets)
+        subtrees = _subtrees(self.counts.unionByName(wanted), depth, groups)
+        lengths = subtrees.cogroup(dealt(self._blends(subtrees), "trees", groups)).applyInArrow(
+            lambda grams, blends: _entries(*_code_lengths(grams, blends, depth, top), buckets), entry_schema
         )
         words = self.counts.where("key < 0").mapInArrow(partial(_word_entries, buckets=buckets), entry_schema)
         answers = dealt(requests, "address", buckets).cogroup(dealt(lengths.union(words), "address", buckets))
@@ -127,6 +133,24 @@ class ContextTreeModel:
             "doc_id", "n_bytes", "bits / n_bytes AS bits_per_byte", "-bits * log10(2) AS score", *scores.columns[3:]
         )
 
+    def _blends(self, subtrees: GroupedData) -> DataFrame:
+        """What the levels make of a chance from each ``root``: ``zero`` or ``one``, by the bit, plus ``rest`` times it.
+
+        Below a node that training never saw, all chances are even, so leaving it out changes nothing.
+        """
+        depth = self.depth
+        roots = subtrees.applyInArrow(lambda grams: _root_keys(grams, depth), "trees INT, root BIGINT")
+        blends = roots.selectExpr("*", "0D AS zero", "0D AS one", "1D AS rest")
+        for steps, level in enumerate(self.levels, 1):
+            above = lookup(blends.withColumn("node", F.shiftright("root", 8 * steps)), level, "node", "left")
+            blends = above.fillna(0).selectExpr(
+                *roots.columns,
+                "zero + share * ((zeros + 0.5D) / (zeros + ones + 1) - zero) AS zero",
+                "one + share * ((ones + 0.5D) / (zeros + ones + 1) - one) AS one",
+                "rest * (1 - share) AS rest",
+            )
+        return blends
+
 
 def train(docs: DataFrame, depth: int = 4, shard_bytes: int = SHARD_BYTES) -> ContextTreeModel:
     """Learn from every ``text``, with A-Z in lower case and contexts of up to ``depth`` bytes (2 to 6).
@@ -134,7 +158,7 @@ def train(docs: DataFrame, depth: int = 4, shard_bytes: int = SHARD_BYTES) -> Co
     Repeated rows count each time, and a null text counts as an empty one. Without rows, the model
     gives every byte eight bits.
     """
-    if not _SUBTREE_DEPTH <= depth <= 6:
+    if not _LEAST_DEPTH <= depth <= 6:
         raise ValueError(f"depth must be from 2 to 6, so that a gram fits one number, not {depth}")
     texts = docs.select("text")
     buckets = group_count(texts, shard_bytes)
@@ -146,14 +170,16 @@ def train(docs: DataFrame, depth: int = 4, shard_bytes: int = SHARD_BYTES) -> Co
             words="coalesce(sum(IF(key < 0, count, 0)), 0)",
             different_words="count_if(key < 0)",
         )
-    roots = _subtrees(counts.frame, depth, buckets).applyInArrow(
-        lambda grams: _subtree_roots(grams, depth), "node BIGINT, zeros DOUBLE, ones DOUBLE, weighted DOUBLE"
-    )
-    node, *sums = roots.groupBy("node").sum("zeros", "ones", "weighted").toArrow().columns
+        parts = _subtrees(counts.frame, depth, buckets).applyInArrow(lambda grams: _subtree_roots(grams, depth), _NODES)
+        levels = []
+        for _ in range(_root_depth(depth) - _LEAST_DEPTH):
+            levels.append(stage(_parents(parts).mapInArrow(_weigh_level, f"{_NODES}, share DOUBLE")))
+            parts = levels[-1].frame
+    node, *sums = _parents(parts).toArrow().columns
     top = Nodes(*(np.bincount(node.to_numpy(), column.to_numpy(), 1 << 16) for column in sums))
     documents, words, different = (counts.metrics[name] for name in ("documents", "words", "different_words"))
     totals = Totals(documents, words + documents, different + (documents > 0))
-    return ContextTreeModel(depth, counts.frame, buckets, top, totals)
+    return ContextTreeModel(depth, counts.frame, buckets, levels, top, totals)
 
 
 class _Keys:
@@ -203,13 +229,39 @@ def _add_tallies(bucket: int, parcels: pa.Table) -> pa.Table:
     return pa.table({"key": keys, "count": counts})
 
 
+def _root_depth(depth: int) -> int:
+    """How many latest bytes the contexts of a subtree share."""
+    return max(depth - 1, _LEAST_DEPTH)
+
+
 def _subtrees(counts: DataFrame, depth: int, groups: int) -> GroupedData:
     """The grams in groups that hold whole subtrees."""
-    latest = f"shiftright(key, {8 * (depth - _SUBTREE_DEPTH)}) & 65535"
+    shared = _root_depth(depth)
+    latest = f"shiftright(key, {8 * (depth - shared)}) & {256**shared - 1}"
     grams = counts.where("key >= 0").selectExpr("*", f"int(pmod(xxhash64({latest}), {groups})) AS trees")
     return dealt(grams, "trees", groups)
 
 
+def _parents(nodes: DataFrame) -> DataFrame:
+    """The nodes one level up, each followed by the fields of :class:`Nodes`."""
+    return nodes.groupBy(F.shiftright("node", 8).alias("node")).sum("zeros", "ones", "weighted")
+
+
+def _weigh_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        nodes = Nodes(*(column.to_numpy() for column in batch.columns[1:]))
+        weighted, share = nodes.weigh()
+        yield pa.record_batch(
+            {"node": batch["node"], "zeros": nodes.zeros, "ones": nodes.ones, "weighted": weighted, "share": share}
+        )
+
+
+def _node_keys(grams: np.ndarray, depth: int, decided: int) -> np.ndarray:
+    """The node that makes each gram's next decision: a 1, the bits that are ``decided``, and the context."""
+    byte, context = grams >> 8 * depth, grams & (1 << 8 * depth) - 1
+    return (byte | 256) >> 8 - decided << 8 * depth | context
+
+
 def _log_gamma(values: np.ndarray) -> np.ndarray:
     different, which = factorize(values)
     return np.array([math.lgamma(value) for value in different.tolist()])[which]
@@ -228,14 +280,13 @@ class _Decision:
     """
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, depth: int, decided: int):
-        byte, context = grams >> 8 * depth, grams & (1 << 8 * depth) - 1
-        self.bits = byte >> 7 - decided & 1
-        self.keys, self.at = np.unique((byte | 256) >> 8 - decided << 8 * depth | context, return_inverse=True)
+        self.bits = grams >> 8 * depth + 7 - decided & 1
+        self.keys, self.at = np.unique(_node_keys(grams, depth, decided), return_inverse=True)
         zeros, ones = np.bincount(self.at, counts * (1 - self.bits)), np.bincount(self.at, counts * self.bits)
         self.weighted = _log_estimate(zeros, ones)
         self.nodes = Nodes(zeros, ones, self.weighted)
         self.chances = self.nodes.estimate(self.at, self.bits)
-        for _ in range(depth - _SUBTREE_DEPTH):
+        if depth > _root_depth(depth):
             self._climb()
 
     def _climb(self) -> None:
@@ -248,25 +299,36 @@ class _Decision:
 
 
 def _subtree_roots(grams: pa.Table, depth: int) -> pa.Table:
-    """What each root adds to the node of depth 1 above it."""
+    """The weighed roots of some subtrees."""
     parts = []
     for decided in range(8):
         roots = _Decision(grams["key"].to_numpy(), grams["count"].to_numpy(), depth, decided)
         zeros, ones, _ = roots.nodes
-        parts.append(pa.table({"node": roots.keys >> 8, "zeros": zeros, "ones": ones, "weighted": roots.weighted}))
+        parts.append(pa.table({"node": roots.keys, "zeros": zeros, "ones": ones, "weighted": roots.weighted}))
     return pa.concat_tables(parts)
 
 
-def _code_lengths(grams: pa.Table, depth: int, top: Nodes) -> tuple[np.ndarray, np.ndarray]:
+def _root_keys(grams: pa.Table, depth: int) -> pa.Table:
+    """The roots that the decisions of a group's grams pass through."""
+    shared = _root_depth(depth)
+    shortened = distinct(grams["key"].to_numpy() >> 8 * (depth - shared))
+    roots = distinct(np.concatenate([_node_keys(shortened, shared, decided) for decided in range(8)]))
+    return pa.table({"trees": pa.repeat(grams["trees"][0], len(roots)), "root": roots})
+
+
+def _code_lengths(grams: pa.Table, blends: pa.Table, depth: int, top: Nodes) -> tuple[np.ndarray, np.ndarray]:
     """The different grams, and the bits that each one's byte costs in its context."""
     keys, counts = _summed(grams["key"].to_numpy(), grams["count"].to_numpy())
     weighted, top_share = top.weigh()
     root = Nodes(*(part.reshape(256, 256).sum(axis=1) for part in (top.zeros, top.ones, weighted)))
-    levels = (top, top_share, 8), (root, root.weigh()[1], 16)
+    context_bits = 8 * _root_depth(depth)
+    levels = (top, top_share, context_bits - 8), (root, root.weigh()[1], context_bits)
+    roots, zero, one, rest = (column.to_numpy() for column in blends.drop_columns("trees").sort_by("root").columns)
     lengths = np.zeros(len(keys))
     for decided in range(8):
         decision = _Decision(keys, counts, depth, decided)
-        chances = decision.chances
+        blend = np.searchsorted(roots, decision.keys)[decision.at]
+        chances = np.where(decision.bits, one[blend], zero[blend]) + rest[blend] * decision.chances
         for nodes, share, shift in levels:
             at = decision.keys[decision.at] >> shift
             chances += share[at] * (nodes.estimate(at, decision.bits) - chances)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 from collections import Counter, defaultdict
 
 import pytest
@@ -46,7 +47,7 @@ def unigram_scores(training, text):
     return len(tokens), sum(token in counts for token in tokens), score
 
 
-@pytest.mark.parametrize("depth", [2, 4, 6])
+@pytest.mark.parametrize("depth", [2, 3, 4, 6])
 def test_equals_the_sequential_algorithm(spark, depth):
     draws = random.Random(depth)
     words = ["The", "thé", "then", "an", "and", "hand", "日本", "\n"]
@@ -63,6 +64,22 @@ def test_equals_the_sequential_algorithm(spark, depth):
         assert row.bits_per_byte == pytest.approx(-row.score / math.log10(2) / (len((text or "").encode()) + 1))
 
 
+@pytest.mark.parametrize("depth", [4, 6])
+def test_a_context_that_every_text_holds_is_spread_over_tasks(spark, tight_limits, depth):
+    draws, signs = random.Random(depth), string.ascii_lowercase + string.digits + string.punctuation
+    texts = ["".join(draws.choices(signs, k=depth - 2)) + "th" + draws.choice(signs) for _ in range(300)]
+    model = context_tree.train(frame(spark, list(enumerate(texts[:250]))), depth, shard_bytes=100)
+    hot = model.counts.where(f"shiftright(key, {8 * (depth - 2)}) & 65535 = {int.from_bytes(b'th', 'little')}")
+    sizes = [row["count"] for row in context_tree._subtrees(hot, depth, model.groups).count().collect()]
+    assert sum(sizes) >= 250 and max(sizes) < 80
+
+    tree = SequentialTree(depth)
+    for text in texts[:250]:
+        tree.code(text, learn=True)
+    rows = model.score(frame(spark, list(enumerate(texts[200:])))).orderBy("doc_id").collect()
+    assert [row.score for row in rows] == pytest.approx([tree.code(text, False) for text in texts[200:]], rel=1e-9)
+
+
 def test_awkward_rows_are_all_scored_whole(spark):
     docs = frame(spark, awkward(), clashing=True)
     rows = context_tree.train(docs).score(docs).collect()
