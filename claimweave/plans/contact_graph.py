@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from claimweave import limits
 from claimweave.functions import measures, rules
 from claimweave.functions.measures import EXPOSURE
+from claimweave.functions.routines import ANY_DEPTH
 from claimweave.functions.sql import holds, named
 from claimweave.operators.joins import by_keys, lookup
 from claimweave.operators.stages import stage
@@ -111,6 +112,35 @@ class ContactGraph:
         reached = lookup(others, classes.where(f"depth <= {max_depth}"), "class_id").select(*_MEMBER, "depth")
         return start.frame.selectExpr(*_MEMBER, "0 AS depth").union(reached)
 
+    def install(self) -> None:
+        """Define :meth:`network_of` as the SQL function ``contact_graph_network``, for all who ``USE`` the schema.
+
+        It outlasts rebuilds of the graph, and a null ``min_amount`` follows all claims. A level of its walk holds
+        each class or junction at most once, so a placeholder address forms no pairs. Recursive SQL cannot look back
+        at earlier levels, though: the walk scans the arcs twice for each of ``max_depth`` steps, needed or not.
+        """
+        claims, members, arcs = map(self._store.name_of, (CLAIMS, MEMBERS, ARCS))
+        start, columns = f"FROM {claims} WHERE claim_id = start_claim_id", ", ".join(_MEMBER)
+        self._store.define_function(
+            "contact_graph_network",
+            f"""(start_claim_id STRING, max_depth INT DEFAULT {DEFAULT_DEPTH},
+                min_amount DOUBLE DEFAULT {rules.HIGH_VALUE_AMOUNT})
+            RETURNS TABLE (claim_id STRING, claim_amount DOUBLE, is_fraud BOOLEAN, depth INT)
+            COMMENT 'Every claim that one claim reaches over shared contacts, at its fewest steps, as of the last build'
+            RETURN WITH RECURSIVE walked (node, hops) {ANY_DEPTH} AS (
+                SELECT class_id, 0L {start} AND max_depth > 0
+                UNION ALL
+                SELECT DISTINCT dst, hops + 1 FROM walked JOIN {arcs} ON src = node
+                WHERE hops < 2L * max_depth AND (NOT enters OR min_amount IS NULL OR top_amount > min_amount)
+            )
+            SELECT {columns}, 0 {start}
+            UNION ALL
+            SELECT {columns}, greatest(int(fewest DIV 2), 1)
+            FROM (SELECT node, min(hops) AS fewest FROM (SELECT * FROM walked LIMIT ALL) GROUP BY node)
+            JOIN {members} ON class_id = node
+            WHERE claim_id != start_claim_id AND (min_amount IS NULL OR claim_amount > min_amount)""",
+        )
+
     def _arcs(self, min_amount: float | None) -> DataFrame:
         """A search leaves any class, but enters only one that has a claim to follow."""
         return self._store.read(ARCS).where(f"NOT enters OR {_above('top_amount', min_amount)}").select("src", "dst")

@@ -24,6 +24,7 @@ RANGES, PAGES = "rule_index", "rule_index_pages"
 PAGE_CLAIMS = 256
 
 _BUILDERS = {rules.PROVIDER_RULE: adjuster_ranges, rules.TEMPORAL_RULE: temporal_ranges}
+_STRENGTH = f"map({', '.join(f'{text(rule)}, {rules.STRENGTHS[rule]}D' for rule in _BUILDERS)})[relationship_type]"
 
 
 def build_rule_index(spark: SparkSession, source: Source, output: Warehouse | None = None) -> DataFrame:
@@ -55,25 +56,56 @@ def expand_rule_index(store: Warehouse, target_claim_id: str | None = None) -> D
     index, pages = store.read(RANGES), store.read(PAGES)
     if target_claim_id is not None:
         index = index.where(F.col("claim_id") == target_claim_id)
-    runs = index.selectExpr("relationship_type", "claim_id", "inline(arrays_zip(range_starts, range_ends))")
-    covered = f"sequence((range_starts - 1) DIV {PAGE_CLAIMS}, (range_ends - 1) DIV {PAGE_CLAIMS})"
-    pieces = runs.selectExpr("*", f"explode({covered}) AS page").selectExpr(
-        "relationship_type",
-        "claim_id",
-        "page",
-        f"int(greatest(range_starts - page * {PAGE_CLAIMS}, 1)) AS first",
-        f"int(least(range_ends - page * {PAGE_CLAIMS}, {PAGE_CLAIMS})) AS last",
-    )
+    pieces = store.spark.sql(_pieces("{index}"), index=index)
     if target_claim_id is not None:
         pages = by_keys(pieces, "page")(pages)
-    strengths = " ".join(f"WHEN {text(rule)} THEN {rules.STRENGTHS[rule]}D" for rule in _BUILDERS)
-    return (
-        pieces.join(pages, ["relationship_type", "page"])
-        .selectExpr(
-            "claim_id",
-            "explode(slice(claim_ids, first, last - first + 1)) AS related_claim_id",
-            "relationship_type",
-            f"CASE relationship_type {strengths} END AS strength",
-        )
-        .where("claim_id != related_claim_id")
+    return store.spark.sql(_pairs("{pieces}", "{pages}"), pieces=pieces, pages=pages)
+
+
+def install_rule_index(store: Warehouse) -> None:
+    """Define two SQL functions beside a built index, for all who ``USE`` its schema. They outlast its rebuilds.
+
+    ``indexed_relationships(target_claim_id)`` lists whom a claim reaches, from its own bucket and one scan of the
+    pages. ``rules_between(from_claim_id, to_claim_id)`` tells by which rules one claim reaches another, from their
+    two buckets and without expanding a range. Both can be called with ``LATERAL`` for each row of a table. A null or
+    unknown claim gives no rows, and no claim reaches itself.
+    """
+    index = store.name_of(RANGES)
+    pieces = _pieces(f"{index} WHERE claim_id = target_claim_id")
+    store.define_function(
+        "indexed_relationships",
+        f"""(target_claim_id STRING)
+        RETURNS TABLE (related_claim_id STRING, relationship_type STRING, strength DOUBLE)
+        COMMENT 'Every claim that one claim reaches by the temporal rule or its adjuster, as of the last build'
+        RETURN SELECT * EXCEPT (claim_id) FROM ({_pairs(f"({pieces})", store.name_of(PAGES))})""",
     )
+    store.define_function(
+        "rules_between",
+        f"""(from_claim_id STRING, to_claim_id STRING)
+        RETURNS TABLE (relationship_type STRING, strength DOUBLE)
+        COMMENT 'Whether one claim reaches another by the temporal rule or its adjuster, as of the last build'
+        RETURN SELECT relationship_type, {_STRENGTH}
+        FROM (SELECT relationship_type, claim_position, range_starts, range_ends
+              FROM {index} WHERE claim_id = from_claim_id)
+        JOIN (SELECT relationship_type, claim_position AS sought FROM {index} WHERE claim_id = to_claim_id)
+        USING (relationship_type)
+        WHERE exists(arrays_zip(range_starts, range_ends), run -> sought BETWEEN run.range_starts AND run.range_ends)
+          AND sought != claim_position""",
+    )
+
+
+def _pieces(index: str) -> str:
+    """The ranges in some rows of the index, cut into the ``first`` and ``last`` place on each ``page``."""
+    return f"""SELECT relationship_type, claim_id, page,
+               int(greatest(range_starts - page * {PAGE_CLAIMS}, 1)) AS first,
+               int(least(range_ends - page * {PAGE_CLAIMS}, {PAGE_CLAIMS})) AS last
+        FROM (SELECT relationship_type, claim_id, inline(arrays_zip(range_starts, range_ends)) FROM {index})
+        LATERAL VIEW explode(sequence((range_starts - 1) DIV {PAGE_CLAIMS}, (range_ends - 1) DIV {PAGE_CLAIMS}))
+            AS page"""
+
+
+def _pairs(pieces: str, pages: str) -> str:
+    return f"""SELECT claim_id, related_claim_id, relationship_type, {_STRENGTH} AS strength
+        FROM {pieces} JOIN {pages} USING (relationship_type, page)
+        LATERAL VIEW explode(slice(claim_ids, first, last - first + 1)) AS related_claim_id
+        WHERE claim_id != related_claim_id"""

@@ -60,6 +60,12 @@ def test_a_placeholder_address_of_100_000_policyholders_is_walked_without_pairs(
     )
     assert output.read(contact_graph.ARCS).count() == 2 * (1 + 3 * outside)
 
+    contact_graph.ContactGraph(output).install()
+    caller = spark.newSession()
+    caller.sql(f"USE {output.schema}")
+    by_depth = caller.sql(f"SELECT depth, count(*) FROM contact_graph_network('C{crowd}') GROUP BY depth")
+    assert_same_rows(by_depth, [(0, 1), (1, 1), (2, crowd - 1), (3, outside - 1)])
+
 
 def test_the_index_of_a_hot_adjuster_and_day_has_one_range_per_claim(spark, folders):
     count = 60_000

@@ -2,6 +2,7 @@
 
 import re
 from contextlib import contextmanager
+from itertools import product
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
@@ -97,9 +98,59 @@ def test_the_rule_index_expands_to_exactly_the_directed_pairs(session, folders):
     assert min(buckets_read(found)) == 1 and len(buckets_read(found)) == 2 and sum(buckets_read(found)) <= 4
 
 
+def caller_of(store: Warehouse):
+    """Another session, which registers nothing and only enters the schema."""
+    caller = store.spark.newSession()
+    caller.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+    caller.sql(f"USE {store.schema}")
+    return caller
+
+
+def test_sql_users_read_the_rule_index_after_a_rebuild(session, folders):
+    store = Warehouse(session)
+    rule_index.build_rule_index(session, folders["empty"], store)
+    rule_index.install_rule_index(store)
+    rule_index.build_rule_index(session, folders["awkward"], store)
+    caller, pairs = caller_of(store), query(folders["awkward"], EXPAND_RULE_INDEX)[1]
+    ids = f"(SELECT claim_id FROM {rule_index.RANGES} UNION VALUES ('gone'), (NULL))"
+    assert_same_rows(caller.sql(f"FROM {ids} AS asked (id), LATERAL indexed_relationships(id)"), pairs)
+
+    related = {pair[:2] for pair in pairs}
+    source, target = min(pair for pair in related if pair[::-1] not in related)
+    listed = caller.sql("FROM indexed_relationships(?)", args=[source])
+    assert_same_rows(listed, [pair[1:] for pair in pairs if pair[0] == source])
+    one_way = caller.sql("FROM rules_between(?, ?)", args=[source, target])
+    assert_same_rows(one_way, [("temporal_pattern", 0.6)])
+    assert min(buckets_read(listed)) == 1 and buckets_read(one_way) == [1, 1]
+
+    some = {source, target, "gone", None, *sorted({pair[0] for pair in pairs})[::5]}
+    caller.createDataFrame(product(some, some), "a STRING, b STRING").createTempView("asked")
+    answers = caller.sql("FROM asked, LATERAL rules_between(a, b)")
+    assert_same_rows(answers, [pair for pair in pairs if some.issuperset(pair[:2])])
+
+
 @pytest.fixture(scope="module")
-def graph(session, folders):
-    return ContactGraph.build(Dataset.from_folder(session, folders["awkward"]), Warehouse(session))
+def graph_store(session):
+    return Warehouse(session)
+
+
+@pytest.fixture(scope="module")
+def graph(session, folders, graph_store):
+    return ContactGraph.build(Dataset.from_folder(session, folders["awkward"]), graph_store)
+
+
+@pytest.mark.parametrize(
+    ("arguments", "max_depth", "followed"),
+    [("", 3, "claim_amount > 15000"), (", 0", 0, "true"), (", min_amount => NULL, max_depth => 2", 2, "true")],
+)
+def test_sql_users_walk_the_stored_graph(folders, graph, graph_store, arguments, max_depth, followed):
+    graph.install()
+    caller, networks = caller_of(graph_store), contact_graph_sql.contact_networks(max_depth, followed)
+    caller.conf.set("spark.sql.cteRecursionRowLimit", "1")
+    rows = query(folders["awkward"], f"{networks} SELECT root, claim_id, claim_amount, is_fraud, depth FROM network")[1]
+    for start in (max(rows, key=lambda row: (row[4], row[0]))[0], "alone", "gone"):
+        found = caller.sql(f"FROM contact_graph_network(:start{arguments})", args={"start": start})
+        assert_same_rows(found, [row[1:] for row in rows if row[0] == start])
 
 
 @pytest.mark.parametrize(("max_depth", "min_amount"), [(0, None), (1, 15_000), (4, None), (7, 700)])
