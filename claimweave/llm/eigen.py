@@ -13,6 +13,7 @@ import numpy as np
 _EPSILON = float(np.finfo(np.float64).eps)
 _BISECTIONS = 64
 _ITERATIONS = 4
+_PANEL = 32
 
 # Eigenvalues closer than this share of the matrix's norm form a cluster, whose vectors are kept orthogonal by hand.
 _CLUSTER_GAP = 1e-3
@@ -92,22 +93,31 @@ class Tridiagonal(NamedTuple):
 def tridiagonalise(matrix: np.ndarray) -> tuple[Tridiagonal, list[np.ndarray]]:
     """A tridiagonal matrix with the same eigenvalues, and the unit normals of the mirrors that lead to it.
 
-    A normal with n entries acts on the last n coordinates.
+    A normal with n entries acts on the last n coordinates. What a panel of mirrors takes from the matrix is held
+    as ``left.T @ right``, and subtracted in one product when the panel ends (Dongarra, Hammarling and Sorensen, 1989).
     """
-    work, normals = matrix.astype(np.float64), []
-    for at in range(len(work) - 2):
-        column, rest = work[at + 1 :, at], work[at + 1 :, at + 1 :]
-        if np.linalg.norm(column[1:]) <= _EPSILON**2 * np.abs(matrix.diagonal()).max():
-            continue
-        image = -np.copysign(np.linalg.norm(column), column[0])
-        normal = np.append(column[0] - image, column[1:])
-        normal /= np.linalg.norm(normal)
-        pulled = 2 * (rest @ normal)
-        pulled -= (normal @ pulled) * normal
-        rest -= np.column_stack([normal, pulled]) @ np.array([pulled, normal])
-        column[0] = image
-        normals.append(normal)
-    return Tridiagonal(work.diagonal().copy(), work.diagonal(-1).copy()), normals
+    rest, diagonal, beside, normals = matrix.astype(np.float64), [], [], []
+    negligible = _EPSILON**2 * np.abs(rest.diagonal()).max(initial=0)
+    while steps := min(_PANEL, len(rest)):
+        left, right = np.zeros((2, 2 * steps, len(rest)))
+        for at in range(steps):
+            row = rest[at, at:] - left[:, at] @ right[:, at:]
+            column, later = row[1:], slice(at + 1, None)
+            diagonal.append(row[0])
+            if np.linalg.norm(column[1:]) <= negligible:
+                beside.extend(column[:1])
+                continue
+            image = -np.copysign(np.linalg.norm(column), column[0])
+            normal = np.append(column[0] - image, column[1:])
+            normal /= np.linalg.norm(normal)
+            pulled = 2 * (rest[later, later] @ normal - (right[:, later] @ normal) @ left[:, later])
+            pulled -= (normal @ pulled) * normal
+            left[2 * at : 2 * at + 2, later] = normal, pulled
+            right[2 * at : 2 * at + 2, later] = pulled, normal
+            beside.append(image)
+            normals.append(normal)
+        rest = rest[steps:, steps:] - left[:, steps:].T @ right[:, steps:]
+    return Tridiagonal(np.array(diagonal), np.array(beside)), normals
 
 
 def leading_eigenpairs(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

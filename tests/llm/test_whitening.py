@@ -55,6 +55,17 @@ def test_leading_eigenpairs(name):
     assert abs(found.T @ found - np.eye(len(values))).max() <= 1e-12
 
 
+@pytest.mark.parametrize("width", [1, 2, 31, 32, 33, 34, 100])
+@pytest.mark.parametrize("block", [7, 100])
+def test_mirrors_keep_the_eigenvalues_across_panels(width, block):
+    """Where the matrix falls into blocks, some columns need no mirror."""
+    entries, blocks = np.random.default_rng(width).normal(size=(width, width)), np.arange(width) // block
+    matrix = (entries + entries.T) * (blocks[:, None] == blocks)
+    (diagonal, beside), _ = tridiagonalise(matrix)
+    reduced = np.diag(diagonal) + np.diag(beside, -1) + np.diag(beside, 1)
+    assert np.linalg.eigvalsh(reduced) == pytest.approx(np.linalg.eigvalsh(matrix), abs=1e-12)
+
+
 def test_sturm_counts_tell_how_many_eigenvalues_lie_below():
     reduced, _ = tridiagonalise(with_spectrum(np.array([1.0, 2, 2, 2, 5, 9])))
     assert reduced.count_below(np.array([0, 1.5, 2.5, 8, 10])).tolist() == [0, 1, 4, 5, 6]
