@@ -16,8 +16,9 @@ from claimweave.functions.sql import day_window, named, rows_before
 from claimweave.operators import kernels
 from claimweave.operators.joins import lookup
 from claimweave.operators.ranking import numbered
+from claimweave.operators.slabs import cuts_between, in_slabs, probing
 from claimweave.operators.stages import stage
-from claimweave.session import task_count
+from claimweave.session import core_count
 
 _REACH = rules.TEMPORAL_DAYS - 1
 _CELL = ["claim_type", "day", "claim_amount"]
@@ -27,6 +28,8 @@ _LANE_DAYS = 120
 _LANE = ["claim_type", "period"]
 _SEEN_FROM = f"explode(sequence(floor((day - {_REACH}) / {_LANE_DAYS}), floor((day + {_REACH}) / {_LANE_DAYS})))"
 
+_TILES_PER_TASK = 8
+
 _RANGES = "range_starts ARRAY<BIGINT>, range_ends ARRAY<BIGINT>, reached BIGINT"
 _RESULT = ("claim_id", "claim_position", "range_starts", "range_ends", "reached - 1 AS related_count")
 
@@ -49,41 +52,50 @@ def adjuster_ranges(claims: DataFrame) -> DataFrame:
 def temporal_ranges(claims: DataFrame) -> DataFrame:
     """For the claims with a finite, positive amount.
 
-    A sweep over a lane by rising amount keeps the last position passed on each day. Its state at the two ends of
-    a claim's tolerance gives that claim's ranges for all days at once. So a claim is shuffled a few times, not
-    once per day, and claims that agree in type, day and amount ask only once.
+    Claims whose tolerance begins in the same slab of a lane and ends in the same slab form a tile. Its task gets the
+    cells of those two slabs, and finds the ranges for all days at once. Only narrow rows are shuffled: the ranges,
+    which are dozens of times larger, come out of the last step.
     """
     comparable = claims.where(rules.COMPARABLE_AMOUNT).withColumn("day", F.unix_date("claim_date"))
     placed = numbered(comparable.select(*_CELL, "claim_id"), [*_CELL, "claim_id"], "claim_position").frame
     cells = stage(placed.groupBy(_CELL).agg(*named(first="min(claim_position)", passed="max(claim_position)"))).frame
+    points = cells.selectExpr(*_CELL, "passed", f"{_SEEN_FROM} AS period")
+    one_in, per_slab = probing(limits.SWEEP_ROWS)
+    probes = points.where(f"pmod(xxhash64(day, claim_amount), {one_in}) = 0")
+    cuts = cuts_between(probes, _LANE, "claim_amount", per_slab)
+    points = in_slabs(points, cuts, slab="claim_amount")
 
     low, high = rules.tolerated_amounts("claim_amount")
-    points = cells.selectExpr(*_CELL, "passed", "claim_amount AS amount", "0 AS edge", f"{_SEEN_FROM} AS period")
-    ends = f"stack(2, {low}, -1, {high}, 1) AS (amount, edge)"
-    probes = cells.selectExpr(*_CELL, "0L AS passed", ends, f"floor(day / {_LANE_DAYS}) AS period")
-    ordered = numbered(points.union(probes), [*_LANE, "amount", "edge", "day", "claim_amount"], "turn")
-    events = ordered.frame.selectExpr("* EXCEPT (amount)", f"turn DIV {limits.SWEEP_ROWS} AS slab")
-
-    schema = f"{probes.select(*_CELL, 'edge').schema.toDDL()}, state BINARY"
-    states = (
-        events.unionByName(_carried_in(events, cells), allowMissingColumns=True)
-        .repartition(task_count(claims.sparkSession), *_LANE, "slab")
-        .groupBy(*_LANE, "slab")
-        .applyInArrow(lambda slab: kernels.sweep_days(slab, _REACH).select([*_CELL, "edge", "state"]), schema)
+    askers = placed.select("*", *named(low=low, high=high, period=f"floor(day / {_LANE_DAYS})"))
+    askers, slabs = in_slabs(askers, cuts, low_slab="low", high_slab="high"), [*_LANE, "low_slab", "high_slab"]
+    sizes = stage(askers.groupBy(slabs).agg(*named(lots=f"count(*) DIV {limits.SWEEP_ROWS} + 1")))
+    lots = sizes.frame.selectExpr(*slabs, "explode(sequence(0L, lots - 1)) AS lot")
+    tiles = stage(lots.withColumn("tile", F.monotonically_increasing_id()))
+    askers = lookup(lookup(askers, sizes, slabs).selectExpr("*", "claim_position % lots AS lot"), tiles, lots.columns)
+    ends = "stack(2, low_slab, -1, high_slab, 1) AS (slab, edge)"
+    wanted = tiles.multiplied(lambda rows: rows.selectExpr("tile", *_LANE, ends), 2)
+    given = lookup(points.unionByName(_carried_in(points, cells)), wanted, [*_LANE, "slab"])
+
+    schema = f"{placed.select('claim_id', 'claim_position').schema.toDDL()}, {_RANGES}"
+    return (
+        askers.selectExpr("tile", "day", "0 AS edge", "claim_id", "claim_position", "low", "high")
+        .unionByName(given.select("tile", "day", "edge", "claim_amount", "passed"), allowMissingColumns=True)
+        .repartition(max(core_count(claims.sparkSession), tiles.rows // _TILES_PER_TASK), "tile")
+        .groupBy("tile")
+        .applyInArrow(lambda tile: kernels.runs_in_reach(tile, _REACH), schema)
+        .selectExpr(*_RESULT)
     )
-    runs = F.arrow_udf(lambda before, after: kernels.runs_between(before, after), _RANGES).asNondeterministic()
-    both_ends = states.groupBy(_CELL).agg(*named(before="min_by(state, edge)", after="max_by(state, edge)"))
-    found = lookup(placed, both_ends.hint("merge"), _CELL).withColumn("runs", runs("before", "after"))
-    return found.select("claim_id", "claim_position", "runs.*").selectExpr(*_RESULT)
 
 
-def _carried_in(events: DataFrame, cells: DataFrame) -> DataFrame:
-    """The state in which each slab of a lane begins, so that a hot type or day is swept by many tasks."""
+def _carried_in(points: DataFrame, cells: DataFrame) -> DataFrame:
+    """For each slab and each day of its lane, a point below all amounts that stands for the earlier slabs."""
     openings = cells.groupBy("claim_type", "day").agg(*named(opening="min(first) - 1"))
-    passed = stage(events.groupBy(*_LANE, "slab", "day").agg(*named(passed="max(passed)"))).frame
+    passed = stage(points.groupBy(*_LANE, "slab", "day").agg(*named(passed="max(passed)"))).frame
+    # A tolerance may begin in the first slab even if no amount lies there.
+    slabs = passed.selectExpr(*_LANE, "explode(array(0, slab)) AS slab").distinct()
     earlier = f"max(passed) {rows_before('claim_type, period, day', 'slab')}"
     return (
-        lookup(passed.select(*_LANE, "slab").distinct(), openings.selectExpr("*", f"{_SEEN_FROM} AS period"), _LANE)
+        lookup(slabs, openings.selectExpr("*", f"{_SEEN_FROM} AS period"), _LANE)
         .join(passed, [*_LANE, "slab", "day"], "left")
-        .selectExpr(*_LANE, "slab", "day", f"greatest(opening, {earlier}) AS passed", "0 AS edge", "0L AS turn")
+        .select(*_LANE, "slab", "day", *named(passed=f"greatest(opening, {earlier})", claim_amount="-1D"))
     )

@@ -14,8 +14,9 @@ from claimweave.functions.sql import named, text
 from claimweave.operators.joins import by_keys
 from claimweave.operators.rule_ranges import adjuster_ranges, temporal_ranges
 from claimweave.operators.stages import stage, union_all
-from claimweave.session import side_by_side
+from claimweave.session import freeing_shuffles, side_by_side
 from claimweave.sources.dataset import Source, open_dataset
+from claimweave.sources.keyed import Keying
 from claimweave.sources.warehouse import Warehouse
 
 RANGES, PAGES = "rule_index", "rule_index_pages"
@@ -23,6 +24,9 @@ RANGES, PAGES = "rule_index", "rule_index_pages"
 # A page names the claims at this many consecutive positions, so a range is expanded by a few lookups.
 PAGE_CLAIMS = 256
 
+# A claim's ranges take up to this many times the bytes of the claim itself.
+_WIDENING = 12
+
 _BUILDERS = {rules.PROVIDER_RULE: adjuster_ranges, rules.TEMPORAL_RULE: temporal_ranges}
 _STRENGTH = f"map({', '.join(f'{text(rule)}, {rules.STRENGTHS[rule]}D' for rule in _BUILDERS)})[relationship_type]"
 
@@ -35,16 +39,18 @@ def build_rule_index(spark: SparkSession, source: Source, output: Warehouse | No
     replace an earlier build, and :func:`expand_rule_index` reads them.
     """
     output = output or Warehouse(spark)
-    claims = stage(open_dataset(spark, source).claims("claim_type", "claim_date", "claim_amount", "adjuster_id")).frame
+    claims = stage(open_dataset(spark, source).claims("claim_type", "claim_date", "claim_amount", "adjuster_id"))
+    keying = Keying.fitting(claims.multiplied(lambda rows: rows, _WIDENING), "claim_id").in_place()
 
     def ranges_of(rule: str) -> DataFrame:
-        return _BUILDERS[rule](claims).selectExpr(f"{text(rule)} AS relationship_type", "*")
+        return _BUILDERS[rule](claims.frame).selectExpr(f"{text(rule)} AS relationship_type", "*")
 
-    index = output.replace(RANGES, union_all(side_by_side(spark, ranges_of, _BUILDERS)), keyed_by="claim_id")
-    pages = index.groupBy("relationship_type", *named(page=f"(claim_position - 1) DIV {PAGE_CLAIMS}"))
     in_order = named(claim_ids="sort_array(collect_list(struct(claim_position, claim_id))).claim_id")
-    output.replace(PAGES, pages.agg(*in_order), keyed_by="page")
-    return index
+    with freeing_shuffles(spark):
+        index = output.replace(RANGES, union_all(side_by_side(spark, ranges_of, _BUILDERS)), keyed_by=keying)
+        pages = index.groupBy("relationship_type", *named(page=f"(claim_position - 1) DIV {PAGE_CLAIMS}"))
+        output.replace(PAGES, pages.agg(*in_order), keyed_by="page")
+    return output.read(RANGES)
 
 
 def expand_rule_index(store: Warehouse, target_claim_id: str | None = None) -> DataFrame:
