@@ -195,3 +195,34 @@ def test_ring_diameters_are_never_too_high_nor_under_half(outcome):
         assert (row.ring_size, row.link_count) == (len(ring), links)
         assert row.average_degree == pytest.approx(2 * links / len(ring))
         assert (diameter if links < len(ring) else diameter / 2) <= row.diameter <= diameter
+
+
+def test_a_deep_search_keeps_bitmaps_only_where_a_root_may_need_them(spark, tmp_path, monkeypatch):
+    """Like claims over 80 days: those at either end take three steps to reach all, and none takes fewer than two."""
+    listening, spread = [], Hearing.spread
+
+    def counted(*arguments):
+        listening.clear()
+        for step, state in spread(*arguments):
+            listening.append(state.rows)
+            yield step, state
+
+    claims = [
+        samples.linked_claim(f"C{number}", 100.0, number < 500)
+        | {"policyholder_id": "H1", "claim_date": samples.FIRST_DAY + timedelta(number % 80)}
+        for number in range(5_000)
+    ]
+    folder = samples.write_tables(tmp_path, {"claims": claims, "policyholders": [{"policyholder_id": "H1"}]})
+    monkeypatch.setattr(Hearing, "spread", counted)
+    monkeypatch.setattr(landmarks, "_SCOUTING_ROWS", 0)
+    found = rows_of(discover_fraud_networks_ondemand(spark, folder, landmarks=2_000))
+    assert listening[0] == 5_000 and max(listening[1:]) < 1_500
+    assert len(found) == 500
+    assert all(row[1:4] == pytest.approx((5_000, 500_000, 500), rel=0.01) for row in found)
+
+
+def test_scouts_cost_no_member_of_the_networks_outside_the_core(spark, folders, monkeypatch):
+    monkeypatch.setattr(landmarks, "_SCOUTING_ROWS", 0)
+    exact = exact_rule_networks(folders["awkward"], 4)
+    found = discover_fraud_networks_ondemand(spark, folders["awkward"], max_depth=4)
+    assert_same_rows(found, [(root, *figures[:4]) for root, figures in exact.items()])
