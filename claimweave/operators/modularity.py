@@ -11,14 +11,21 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
+from claimweave import limits
 from claimweave.functions.sql import named
 from claimweave.operators.graph import both_ways
 from claimweave.operators.joins import lookup
 from claimweave.operators.stages import Stage, stage, stage_table
+from claimweave.sources.keyed import joinable_copy
 
 # In each sweep one node in this many, chosen by hash, sits out, so that neighbours do not swap forever.
 _SHIFTS = 3
 
+# A node weighs its options in one lot for so much of its volume. No arc weighs less than 1, so a hub is split.
+_LOT_VOLUME = 1_000_000
+
+_NODE_BYTES = 48
+
 
 def communities(ties: DataFrame, min_gain: float) -> DataFrame:
     """Each ``node`` of weighted ties (``src``, ``dst``, ``weight``) with its ``community``.
@@ -47,10 +54,16 @@ def _summed(arcs: DataFrame) -> DataFrame:
 
 
 def _level(arcs: DataFrame) -> tuple[Stage, DataFrame]:
-    """Every node alone in a community, with its ``volume`` of weight, and its arcs."""
+    """Every node alone in a community, with its ``volume`` of weight, and its arcs, laid out for all sweeps."""
     volumes = arcs.groupBy(*named(node="src")).agg(*named(volume="sum(weight)"))
     nodes = stage_table(volumes.selectExpr("*", "node AS community"))
-    return nodes, stage(lookup(arcs.withColumnRenamed("src", "node"), nodes.select("node", "volume"), "node")).frame
+    outward = stage(lookup(arcs.withColumnRenamed("src", "node"), nodes.select("node", "volume"), "node"))
+    return nodes, outward.frame if _are_few(nodes) else joinable_copy(outward, "dst")
+
+
+def _are_few(nodes: Stage) -> bool:
+    """Whether the nodes may be broadcast with their communities."""
+    return nodes.rows * _NODE_BYTES <= limits.BROADCAST_BYTES
 
 
 def _move(outward: DataFrame, members: Stage, total: int, min_gain: float) -> tuple[Stage, float]:
@@ -75,22 +88,29 @@ def _choices(outward: DataFrame, members: Stage, total: int, sweep: int) -> Data
     # Of two nodes that would move to each other, only the smaller one does.
     stays_put = f"NOT {moves('community')} OR (community_volume, community) > (volume, node)"
     allowed = f"is_own OR {moves('node')} AND ({stays_put})"
+    volumes = members.frame.groupBy("community").agg(*named(community_volume="sum(volume)"))
+    placed = lookup(members.frame, volumes, "community")
+    ends = placed.selectExpr("node AS dst", "community", "community_volume")
     pulls = (
-        lookup(outward, members.select("node AS dst", "community"), "dst")
-        .selectExpr("node", "volume", "community", "weight", "node = dst AS is_own")
-        .union(members.frame.selectExpr("node", "volume", "community", "0L", "true"))
-        .groupBy("node", "volume", "community")
+        outward.join(ends.hint("broadcast" if _are_few(members) else "shuffle_hash"), "dst")
+        .selectExpr("node", "volume", "community", "community_volume", "weight", "node = dst AS is_own")
+        .union(placed.selectExpr("node", "volume", "community", "community_volume", "0L", "true"))
+        .selectExpr("*", f"pmod(hash(community), volume DIV {_LOT_VOLUME} + 1) AS lot")
+        .repartition("node", "lot")
+        .groupBy("node", "lot", "volume", "community", "community_volume")
         .agg(*named(inside="sum(weight)", weight="sum(IF(is_own, 0, weight))", is_own="bool_or(is_own)"))
+        .selectExpr("*", f"IF({allowed}, {gain} + {tie_break}, NULL) AS appeal")
     )
-    volumes = members.frame.groupBy("community").agg(*named(community_volume="sum(volume)"))
     return (
-        lookup(pulls, volumes, "community")
-        .groupBy("node", "volume")
+        pulls.groupBy("node", "lot", "volume")
         .agg(
             *named(
                 current="max(IF(is_own, community, NULL))",
                 standing=f"max(IF(is_own, bigint(rint(inside - volume * (community_volume / {total}))), NULL))",
-                best=f"max_by(community, IF({allowed}, {gain} + {tie_break}, NULL))",
+                best="max_by(community, appeal)",
+                appeal="max(appeal)",
             )
         )
+        .groupBy("node", "volume")
+        .agg(*named(current="max(current)", standing="max(standing)", best="max_by(best, appeal)"))
     )
