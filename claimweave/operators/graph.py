@@ -6,6 +6,7 @@ from collections.abc import Callable
 from functools import cached_property
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from claimweave import limits
@@ -15,6 +16,9 @@ from claimweave.operators.joins import lookup
 from claimweave.operators.stages import Stage, stage, stage_table
 from claimweave.session import core_count
 
+# Walks from many roots do much work per edge, so their tasks take about this many.
+_WALKED_EDGES = 50_000
+
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Every edge as two arcs, other columns kept; "either end" then is a plain equi-join."""
@@ -96,6 +100,39 @@ class Graph:
             result = result.unionByName(with_joins(large))
         return result
 
+    def by_size(self, rows: DataFrame, node: str) -> tuple[DataFrame, DataFrame | None]:
+        """The rows whose node's component can be walked in a task, with its ``leader``, and the other rows or None.
+
+        Only a component that is too large or holds a hub cannot. A node without edges leads itself.
+        """
+        placed = lookup(rows, self.leaders.select(f"node AS {node}", "leader"), node, "left")
+        placed = placed.selectExpr(*rows.columns, f"coalesce(leader, {node}) AS leader")
+        if not self._unwieldy:
+            return placed, None
+        small, large = (lookup(placed, self._unwieldy, "leader", how) for how in ("left_anti", "left_semi"))
+        return small.select(placed.columns), large.select(rows.columns)
+
+    def walk_in_tasks(self, nodes: DataFrame, walk: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Give ``walk`` bundles of the small components: their edges, and the ``nodes`` that have their ``leader``."""
+        bundles = max(core_count(nodes.sparkSession), self.edges.rows // _WALKED_EDGES)
+        edges, nodes = (
+            rows.selectExpr("* EXCEPT (leader)", f"int(pmod(xxhash64(leader), {bundles})) AS bundle")
+            for rows in (self.by_size(self.edges.frame, "src")[0], nodes)
+        )
+
+        def in_task(rows: pa.Table) -> pa.Table:
+            return walk(rows.filter(rows["src"].is_valid()), rows.filter(rows["src"].is_null()))
+
+        both = edges.unionByName(nodes, allowMissingColumns=True).repartitionById(bundles, "bundle")
+        return both.groupBy("bundle").applyInArrow(lambda rows: in_task(rows), schema)
+
+    @cached_property
+    def _unwieldy(self) -> Stage | None:
+        if not self.hubs.rows:
+            return self._giants
+        with_hubs = lookup(self.leaders.frame, self.hubs, "node", "left_semi").select("leader")
+        return stage((with_hubs.union(self._giants.frame) if self._giants else with_hubs).distinct())
+
     @cached_property
     def _giants(self) -> Stage | None:
         """The leaders of the components that are too large for one task, if there are any."""

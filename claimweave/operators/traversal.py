@@ -2,7 +2,8 @@
 
 ``roots`` is a DataFrame with one column of distinct node ids. Arcs that were measured as small are
 broadcast once, and the whole walk is a single plan. Otherwise each depth is one balanced join whose
-result is checkpointed.
+result is checkpointed. Given a whole graph, only its large components are walked so: the others are
+shuffled once and finished in tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from claimweave import limits
 from claimweave.functions import path_states
 from claimweave.functions.sql import named
+from claimweave.operators import walk_kernels
+from claimweave.operators.graph import Graph
 from claimweave.operators.joins import by_keys, fan_out, keep_matching, lookup
 from claimweave.operators.stages import Stage, stage, union_all
 from claimweave.session import task_count
@@ -188,6 +191,25 @@ def arcs_near(roots: DataFrame, keyed_arcs: DataFrame, max_depth: int) -> Stage:
     return stage(union_all(fetched))
 
 
+def graph_totals_by_depth(roots: DataFrame, graph: Graph, values: DataFrame, max_depth: int) -> DataFrame:
+    """:func:`totals_by_depth` over a whole graph. What a root reaches in a small component is never shuffled."""
+    if graph.arcs.is_small:
+        return totals_by_depth(roots, graph.arcs, graph.hubs, values, max_depth)
+    starts, sums = roots.toDF("node").selectExpr("node", "true AS is_root"), values.drop("node").schema
+    nodes = values.selectExpr("*", "false AS is_root").unionByName(starts, allowMissingColumns=True)
+    (small, large), at_once = graph.by_size(nodes.where("node IS NOT NULL"), "node"), limits.TASK_EDGES
+    totals = graph.walk_in_tasks(
+        small,
+        lambda edges, nodes: walk_kernels.totals_by_depth(edges, nodes, sums.names, max_depth, at_once),
+        f"{roots.toDF('root').schema.toDDL()}, depth INT, {sums.toDDL()}",
+    )
+    if large is None:
+        return totals
+    large, arcs = stage(large).frame, stage(graph.by_size(graph.arcs.frame, "src")[1])
+    roots, values = large.where("is_root").select("node"), large.where("NOT is_root").drop("is_root")
+    return totals.unionByName(totals_by_depth(roots, arcs, graph.hubs, values, max_depth))
+
+
 def totals_by_depth(roots: DataFrame, arcs: Stage, hubs: Stage, values: DataFrame, max_depth: int) -> DataFrame:
     """Per ``root`` and ``depth``, the sums of ``values`` over the nodes at exactly that distance.
 

@@ -18,12 +18,12 @@ from claimweave.operators.propagation import reach_estimates
 from claimweave.operators.ranking import numbered
 from claimweave.operators.stages import Stage, measure, stage
 from claimweave.operators.traversal import (
+    graph_totals_by_depth,
     path_counts,
     path_totals,
     shortest_depths,
     simple_paths,
     surroundings,
-    totals_by_depth,
 )
 from claimweave.plans.investigation import chosen_claim
 from claimweave.sources.dataset import Dataset, Source, open_dataset
@@ -177,7 +177,7 @@ def fraud_network_exposure(
     values = data.claims("claim_amount", "is_fraud").select(*named(node="claim_id", **measures.EXPOSURE))
     graph = link_graph(data)
     networks = stage(
-        totals_by_depth(fraud_ids(data), graph.arcs, graph.hubs, values, max_depth)
+        graph_totals_by_depth(fraud_ids(data), graph, values, max_depth)
         .groupBy(*named(root_claim_id="root"))
         .agg(*named(**measures.EXPOSURE_TOTALS, max_depth="max(depth)"))
         .where(f"network_size >= {min_network_size}")
@@ -197,7 +197,7 @@ def investigation_queue(spark: SparkSession, source: Source, max_distance: int =
     frauds = fraud_ids(data).selectExpr("claim_id AS node", "1L AS members")
     graph = link_graph(data)
     near_fraud = (
-        totals_by_depth(candidates.frame.select("claim_id"), graph.arcs, graph.hubs, frauds, max_distance)
+        graph_totals_by_depth(candidates.frame.select("claim_id"), graph, frauds, max_distance)
         .groupBy(*named(claim_id="root"))
         .agg(*named(fraud_distance="min(depth)", nearby_fraud="sum(members)"))
     )
