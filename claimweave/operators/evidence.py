@@ -1,7 +1,8 @@
 """Links between claims that are both socially close and alike, reduced to few edges with the same components.
 
-Claims are placed in *circles*, within which any two are socially close. Inside a circle they fall into
-cells whose members are all alike; each joins the lowest claim of its cell, and only cells are compared.
+Claims are placed in *circles*, within which any two are socially close. Inside a crowded circle they fall into
+cells whose members are all alike, and each joins the lowest claim of its cell. Elsewhere a claim is a cell by itself.
+A circle's cells are sorted by day, and each is linked to a few of its neighbours there.
 A circle of a million claims thus gives about a million edges, not half a trillion.
 """
 
@@ -11,16 +12,20 @@ import math
 
 from pyspark.sql import DataFrame
 
+from claimweave import limits
 from claimweave.functions import rules
 from claimweave.functions.sql import named
 from claimweave.operators.contacts import ADDRESS_KEY, PHONE_KEY
 from claimweave.operators.joins import fan_out, keep_matching, lookup
 from claimweave.operators.stages import Stage, stage, union_all
+from claimweave.session import task_count
 
 # Any two amounts in one slot are within tolerance of the larger, and none is of one over two slots away.
 _SLOT_WIDTH = -0.95 * math.log(1 - rules.AMOUNT_TOLERANCE)
 _SLOT_REACH = 2
 
+_MEMBERS_PER_TASK = 500_000
+
 _HOLDER_KEY = "'h' || policyholder_id"
 
 
@@ -45,11 +50,15 @@ class Evidence:
         handled = members.frame.selectExpr("claim_id", "circle", "'a' || adjuster_id AS desk", "claim_date AS day")
         served = fan_out(members.select("claim_id", "circle"), visits, ["claim_id"])
         self._members, self._visits = members.frame, handled.unionByName(served).dropna()
+        sizes = members.frame.groupBy(*named(crowd="xxhash64(circle)")).count()
+        self._crowds = stage(sizes.where(f"count > {limits.SMALL_GROUP}").select("crowd"))
+        self._tasks = max(task_count(ties.sparkSession), members.rows // _MEMBERS_PER_TASK)
 
     def edges(self, among: Stage | None = None) -> DataFrame:
         """Edges (``src``, ``dst``) that connect what the links connect, or just the links ``among`` some claim ids."""
         places = self._members, self._visits
-        return alike_edges(*(lookup(rows, among, "claim_id", "left_semi") if among else rows for rows in places))
+        members, visits = (lookup(rows, among, "claim_id", "left_semi") if among else rows for rows in places)
+        return alike_edges(members, visits, self._crowds, self._tasks)
 
     def possible_partners(self, chosen: Stage) -> DataFrame:
         """The ids of all claims that are linked to a chosen one, and of a few that just miss; an id may come twice."""
@@ -75,38 +84,49 @@ def socially_close(claims: DataFrame, chosen: Stage, ties: DataFrame) -> DataFra
     return lookup(claims.selectExpr("claim_id", keys), wanted, "shared", "left_semi").select("claim_id")
 
 
-def alike_edges(members: DataFrame, visits: DataFrame) -> DataFrame:
-    """Edges that connect, within each ``circle``, the members with one pattern and the visits to one ``desk``."""
-    return union_all([*_same_desk(visits), *_same_pattern(members)])
+def alike_edges(members: DataFrame, visits: DataFrame, crowds: Stage, tasks: int) -> DataFrame:
+    """Edges that connect, within each ``circle``, the members with one pattern and the visits to one ``desk``.
+
+    ``crowds`` has the hashes of the circles that are reduced to cells before they go to one of the ``tasks``.
+    """
+    return union_all([*_same_desk(visits, crowds, tasks), *_same_pattern(members, crowds, tasks)])
 
 
-def _same_desk(visits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Along one line of days, it is enough to link each day to the one before it."""
-    cell = ["circle", "desk", "day"]
-    cells = stage(visits.groupBy(cell).agg(*named(dst="min(claim_id)", claims="count(*)")))
-    before = "lag(struct(day, dst)) OVER (PARTITION BY circle, desk ORDER BY day) AS before"
-    chained = cells.frame.selectExpr("*", before).where(f"datediff(day, before.day) < {rules.PROVIDER_DAYS}")
-    return _within_cells(visits, cells, cell), chained.selectExpr("before.dst AS src", "dst")
+def _same_desk(visits: DataFrame, crowds: Stage, tasks: int) -> list[DataFrame]:
+    """Along one line of days, it is enough to link each cell to the one before it."""
+    cells, within = _in_cells(visits, crowds, ["circle", "desk", "day"])
+    before = "lag(struct(day, dst)) OVER (PARTITION BY circle, desk ORDER BY day, dst) AS before"
+    lined_up = cells.repartition(tasks, "circle", "desk").selectExpr("*", before)
+    chained = lined_up.where(f"datediff(day, before.day) < {rules.PROVIDER_DAYS}")
+    return [*within, chained.selectExpr("before.dst AS src", "dst")]
 
 
-def _same_pattern(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Two cells hold a matching pair if they share a slot, or if their nearest amounts match."""
-    cell = ["circle", "claim_type", "day", "slot"]
-    placed = _in_slots(members)
-    figures = named(dst="min(claim_id)", claims="count(*)", lowest="min(claim_amount)", highest="max(claim_amount)")
-    cells = stage(placed.groupBy(cell).agg(*figures))
-    period = f"floor(day / {rules.TEMPORAL_DAYS})"
-    lower = cells.frame.selectExpr("*", f"explode(sequence({period} - 1, {period} + 1)) AS period").selectExpr(
-        "*", f"explode(sequence(slot, slot + {_SLOT_REACH})) AS met"
-    )
-    upper = cells.frame.selectExpr("*", f"{period} AS period", "slot AS met")
+def _same_pattern(members: DataFrame, crowds: Stage, tasks: int) -> list[DataFrame]:
+    """Two cells hold a matching pair if they share a slot, or if their nearest amounts match.
+
+    The cells of a slot are chained by day. So those within reach on one side of a lower cell are connected already,
+    and it need only try the one with the lowest amount.
+    """
+    extremes = {"lowest": ("min", "claim_amount"), "highest": ("max", "claim_amount")}
+    cells, within = _in_cells(_in_slots(members), crowds, ["circle", "claim_type", "day", "slot"], **extremes)
+    reach, by_day = rules.TEMPORAL_DAYS - 1, "OVER (PARTITION BY circle, claim_type ORDER BY day)"
+    by_slot = "OVER (PARTITION BY circle, claim_type, met ORDER BY day {})".format
+    nearest = "min(IF(slot = met, struct(lowest, dst), NULL))"
+    matching = (f"IF({rules.within_tolerance(f'{s}.lowest', 'highest')}, {s}.dst, NULL)" for s in ("earlier", "later"))
+    partners = f"IF(slot = met, array(IF(day - before.day <= {reach}, before.dst, NULL)), array({', '.join(matching)}))"
     matched = (
-        lower.alias("l")
-        .join(upper.alias("r"), ["circle", "claim_type", "period", "met"])
-        .where(f"abs(l.day - r.day) < {rules.TEMPORAL_DAYS}")
-        .where(f"l.slot = r.slot OR {rules.within_tolerance('r.lowest', 'l.highest')}")
+        cells.repartition(tasks, "circle", "claim_type")
+        .selectExpr("*", f"least(day - lag(day) {by_day}, lead(day) {by_day} - day) AS gap")
+        .where(f"gap <= {reach}")
+        .selectExpr("*", f"explode(sequence(slot, slot + {_SLOT_REACH})) AS met")
+        .selectExpr(
+            "*",
+            f"lag(IF(slot = met, struct(day, dst), NULL)) IGNORE NULLS {by_slot('')} AS before",
+            f"{nearest} {by_slot(f'RANGE {reach} PRECEDING')} AS earlier",
+            f"{nearest} {by_slot(f'RANGE BETWEEN CURRENT ROW AND {reach} FOLLOWING')} AS later",
+        )
     )
-    return _within_cells(placed, cells, cell), matched.selectExpr("l.dst AS src", "r.dst")
+    return [*within, matched.selectExpr(f"explode({partners}) AS src", "dst").dropna()]
 
 
 def _in_slots(members: DataFrame) -> DataFrame:
@@ -114,5 +134,17 @@ def _in_slots(members: DataFrame) -> DataFrame:
     return members.where(rules.COMPARABLE_AMOUNT).selectExpr("*", "unix_date(claim_date) AS day", slot)
 
 
-def _within_cells(rows: DataFrame, cells: Stage, cell: list[str]) -> DataFrame:
-    return lookup(rows, cells.where("claims > 1"), cell).selectExpr("claim_id AS src", "dst")
+def _in_cells(
+    rows: DataFrame, crowds: Stage, cell: list[str], **extremes: tuple[str, str]
+) -> tuple[DataFrame, list[DataFrame]]:
+    """The cells, each with its lowest claim ``dst`` and the named extremes of a column, and the edges within them."""
+    extremes["dst"] = "min", "claim_id"
+    alone = named(**{name: column for name, (_, column) in extremes.items()})
+    if not crowds.rows:
+        return rows.select(*cell, *alone), []
+    keyed = rows.selectExpr("*", "xxhash64(circle) AS crowd")
+    sparse, crowded = (lookup(keyed, crowds, "crowd", how) for how in ("left_anti", "left_semi"))
+    figures = named(**{name: f"{pick}({column})" for name, (pick, column) in extremes.items()}, claims="count(*)")
+    cells = stage(crowded.groupBy(cell).agg(*figures))
+    within = lookup(crowded, cells.where("claims > 1"), cell).selectExpr("claim_id AS src", "dst")
+    return sparse.select(*cell, *alone).unionByName(cells.frame.drop("claims")), [within]
