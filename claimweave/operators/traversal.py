@@ -78,6 +78,32 @@ def path_counts(roots: DataFrame, arcs: Stage, max_depth: int) -> DataFrame:
     return union_all([*finished, level]).drop("via")
 
 
+def graph_path_counts(roots: DataFrame, graph: Graph, max_depth: int) -> DataFrame:
+    """:func:`path_counts` over a whole graph, except that a row may stand for shorter paths to its node as well.
+
+    Small components are finished in tasks. The other roots, and those with too many paths for a task, are counted.
+    """
+    if graph.arcs.is_small:
+        return path_counts(roots, graph.arcs, max_depth)
+    starts = roots.toDF("node").dropna().selectExpr("node", "true AS is_root")
+    (small, large), at_once = graph.by_size(starts, "node"), limits.TASK_EDGES
+    kind = starts.schema["node"].dataType.simpleString()
+    walked = graph.walk_in_tasks(
+        small,
+        lambda edges, nodes: walk_kernels.path_ends(edges, nodes, max_depth, at_once),
+        f"root {kind}, node {kind}, depth INT, routes BIGINT",
+    )
+    ends = stage(walked, left_over="count_if(node IS NULL)")
+    if large is None and not ends.metrics["left_over"]:
+        return ends.frame
+    others = ends.frame.where("node IS NULL").selectExpr("root AS node")
+    others = stage(others if large is None else others.union(large.select("node")))
+    leaders = stage(lookup(graph.leaders.frame, others, "node", "left_semi"))
+    placed = lookup(graph.arcs.frame, graph.leaders.select("node AS src", "leader"), "src")
+    arcs = stage(keep_matching(placed, leaders, "leader").select("src", "dst"))
+    return ends.frame.dropna().unionByName(path_counts(others.frame, arcs, max_depth))
+
+
 def _counted_step(met: DataFrame, steps_left: int) -> DataFrame:
     """The counts after each row has gone on to its ``dst``, or has stayed if that is null."""
     return (

@@ -71,3 +71,38 @@ def totals_by_depth(edges: pa.Table, nodes: pa.Table, columns: list[str], max_de
         found.append(totals(fresh, depth + 1))
         pending.append((depth + 1, level, fresh))
     return pa.concat_tables(found).combine_chunks()
+
+
+def path_ends(edges: pa.Table, nodes: pa.Table, max_depth: int, at_once: int) -> pa.Table:
+    """Per ``root`` and end ``node``, how many ``routes`` without a repeated node there are and their most ``depth``.
+
+    Roots that hold more than ``at_once`` paths together start again in two halves. One that does so alone gets a
+    single row without a node, to have its paths counted by other means.
+    """
+    bundle = _Bundle(edges, nodes)
+    count = len(bundle.names)
+
+    def ends_by_depth(roots: np.ndarray) -> list[np.ndarray] | None:
+        paths, ends = roots[:, None], [roots * (count + 1)]
+        while len(ends) <= max_depth and len(paths):
+            if sum(map(len, ends)) + bundle.degree[paths[:, -1]].sum() > at_once:
+                return None
+            whose, heads = bundle.step(paths[:, -1])
+            paths = np.column_stack([paths[whose], heads])
+            paths = paths[(paths[:, :-1] != paths[:, -1:]).all(axis=1)]
+            ends.append(paths[:, 0] * count + paths[:, -1])
+        return ends
+
+    found, pending = [], [bundle.listed[bundle.is_root]]
+    while pending:
+        roots = pending.pop()
+        ends = ends_by_depth(roots)
+        if ends is None and len(roots) > 1:
+            pending += np.array_split(roots, 2)
+            continue
+        levels = ends or [roots * (count + 1)]
+        pairs, deepest, routes = np.unique(np.concatenate(levels)[::-1], return_index=True, return_counts=True)
+        depths = np.repeat(np.arange(len(levels), dtype="i4"), [*map(len, levels)])[::-1][deepest]
+        tips = bundle.names.take(pairs % count) if ends else pa.nulls(1, bundle.names.type)
+        found.append(pa.table(dict(root=bundle.names.take(pairs // count), node=tips, depth=depths, routes=routes)))
+    return pa.concat_tables(found).combine_chunks()

@@ -18,6 +18,7 @@ from claimweave.operators.propagation import reach_estimates
 from claimweave.operators.ranking import numbered
 from claimweave.operators.stages import Stage, measure, stage
 from claimweave.operators.traversal import (
+    graph_path_counts,
     graph_totals_by_depth,
     path_counts,
     path_totals,
@@ -62,7 +63,7 @@ def discover_fraud_networks(
 ) -> DataFrame:
     """The network around every fraud claim: its members, and its money and fraud counted per path."""
     data = open_dataset(spark, source)
-    paths = path_counts(fraud_ids(data), link_graph(data).arcs, max_depth)
+    paths = graph_path_counts(fraud_ids(data), link_graph(data), max_depth)
     return (
         path_totals(paths, data.claims("claim_amount", "is_fraud"))
         .where(f"size >= {min_network_size}")

@@ -27,3 +27,23 @@ def test_exposure_shuffles_no_pairs_of_root_and_member(spark, star, monkeypatch)
         found = rows_of(link_networks.fraud_network_exposure(spark, star))
     assert_same_rows(found, [(root, 300, 600.0, 300, 1 if root == IDS[0] else 2) for root in IDS])
     assert 0 < shuffled.bytes < 300_000
+
+
+def test_paths_in_small_components_are_not_shuffled_again_at_each_depth(spark, star):
+    with shuffle_meter(spark) as shallow:
+        rows_of(link_networks.discover_fraud_networks(spark, star, max_depth=2))
+    with shuffle_meter(spark) as deep:
+        found = rows_of(link_networks.discover_fraud_networks(spark, star))
+    assert_same_rows(found, [(root, 300, 600.0, 300, 1 if root == IDS[0] else 2, IDS) for root in IDS])
+    assert 0 < deep.bytes < 1.2 * shallow.bytes
+
+
+def test_a_root_with_too_many_paths_for_a_task_has_them_all_counted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(limits, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(limits, "TASK_EDGES", 100)
+    cliques = IDS[:6], IDS[6:9]
+    claims = [samples.linked_claim(claim_id, 1.0, claim_id == ids[0]) for ids in cliques for claim_id in ids]
+    links = samples.links_between((a, b) for ids in cliques for a in ids for b in ids)
+    folder = samples.write_tables(tmp_path, {"claims": claims, "claim_relationships": links})
+    expected = [(IDS[0], 6, 326.0, 1, 5, cliques[0]), (IDS[6], 3, 5.0, 1, 2, cliques[1])]
+    assert_same_rows(link_networks.discover_fraud_networks(spark, folder), expected)
