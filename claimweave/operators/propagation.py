@@ -10,12 +10,16 @@ from claimweave.functions.sql import named
 from claimweave.operators.graph import Graph
 from claimweave.operators.joins import lookup
 from claimweave.operators.stages import stage, union_all
+from claimweave.session import core_count
 
 _PASSES_PER_CHECKPOINT = 5
 
 # 2**11 HyperLogLog registers give a standard error of 2.3%; small sets are counted exactly.
 _SKETCH_BITS = 11
 
+# A task that passes sketches within its components holds about this many arcs, for this many passes at a time.
+_ARCS_PER_TASK, _PASSES_PER_TASK = 50_000, 10
+
 
 def seeded_rank(graph: Graph, seeds: DataFrame, damping: float, passes: int) -> DataFrame:
     """Personalised PageRank: each ``node`` with its ``score``, restarting at (``node``, ``seed``)."""
@@ -34,10 +38,34 @@ def reach_estimates(graph: Graph, depths: Sequence[int]) -> DataFrame:
     """Each ``node`` and given ``depth`` with ``reach``, about how many nodes lie that near.
 
     Nodes pass on fixed-size sketches instead of member lists (HyperANF), so a step costs the same
-    whether neighbourhoods hold ten nodes or ten million.
+    whether neighbourhoods hold ten nodes or ten million. Only in large components are sketches shuffled.
     """
-    nodes = graph.degrees.selectExpr("node AS src")
-    arcs = stage(graph.arcs.frame.union(nodes.select("src", "src"))).frame
+    small, large = graph.by_size(graph.arcs.frame, "src")
+    within = _reach_in_partitions(small, graph.arcs.rows, depths)
+    return within if large is None else within.unionByName(_reach_by_joins(graph, large, depths))
+
+
+def _reach_in_partitions(arcs: DataFrame, arc_count: int, depths: Sequence[int]) -> DataFrame:
+    """A component stays in one partition and each node carries its neighbours, so a pass needs no join or shuffle."""
+    tasks = max(core_count(arcs.sparkSession), arc_count // _ARCS_PER_TASK)
+    own = named(around="collect_list(dst)", sketch=f"hll_sketch_agg(src, {_SKETCH_BITS})", reaches="array(1L)")
+    nodes = arcs.repartition(tasks, "leader").groupBy("leader", *named(node="src")).agg(*own)
+    for depth in range(max(depths)):
+        if depth and depth % _PASSES_PER_TASK == 0:
+            nodes = stage(nodes).frame.repartition(tasks, "leader")
+        nodes = (
+            nodes.selectExpr("*", "explode(array_append(around, node)) AS hearer")
+            .selectExpr("leader", "hearer", "sketch", "IF(hearer = node, struct(around, reaches), NULL) AS own")
+            .groupBy("leader", *named(node="hearer"))
+            .agg(*named(sketch="hll_union_agg(sketch)", own="first(own, true)"))
+            .selectExpr("* EXCEPT (own)", "own.around", "own.reaches || array(hll_sketch_estimate(sketch)) AS reaches")
+        )
+    wanted = ", ".join(map(str, depths))
+    return nodes.selectExpr("node", "posexplode(reaches) AS (depth, reach)").where(f"depth IN ({wanted})")
+
+
+def _reach_by_joins(graph: Graph, arcs: DataFrame, depths: Sequence[int]) -> DataFrame:
+    arcs = stage(arcs.union(arcs.select("src").distinct().select("src", "src"))).frame
     receiver = named(src="dst")
     sketches = arcs.groupBy(*receiver).agg(*named(sketch=f"hll_sketch_agg(src, {_SKETCH_BITS})"))
     estimates = []
