@@ -1,8 +1,9 @@
 """Links between claims that are both socially close and alike, reduced to few edges with the same components.
 
-Claims are placed in *circles*, within which any two are socially close. Inside a crowded circle they fall into
-cells whose members are all alike, and each joins the lowest claim of its cell. Elsewhere a claim is a cell by itself.
-A circle's cells are sorted by day, and each is linked to a few of its neighbours there.
+Claims are placed in *circles*, within which any two are socially close: a contact that several policyholders use,
+a tie, or else the policyholder alone. A circle has a *desk* for each adjuster, provider and claim type. At the desks of
+a crowded circle, claims fall into cells whose members are all alike, and each joins the lowest claim of its cell.
+Elsewhere a claim is a cell by itself. A desk's cells are sorted by day, and each is linked to a few of its neighbours.
 A circle of a million claims thus gives about a million edges, not half a trillion.
 """
 
@@ -15,18 +16,19 @@ from pyspark.sql import DataFrame
 from claimweave import limits
 from claimweave.functions import rules
 from claimweave.functions.sql import named
-from claimweave.operators.contacts import ADDRESS_KEY, PHONE_KEY
-from claimweave.operators.joins import fan_out, keep_matching, lookup
-from claimweave.operators.stages import Stage, stage, union_all
+from claimweave.operators.contacts import ADDRESS_KEY, PHONE_KEY, by_contact
+from claimweave.operators.joins import fan_out, lookup
+from claimweave.operators.sieves import Sieve
+from claimweave.operators.stages import Stage, stage
 from claimweave.session import task_count
 
 # Any two amounts in one slot are within tolerance of the larger, and none is of one over two slots away.
 _SLOT_WIDTH = -0.95 * math.log(1 - rules.AMOUNT_TOLERANCE)
 _SLOT_REACH = 2
 
-_MEMBERS_PER_TASK = 500_000
+_MEMBERS_PER_TASK = 250_000
 
-_HOLDER_KEY = "'h' || policyholder_id"
+_HOLDER_KEY = "concat('h', policyholder_id)"
 
 
 class Evidence:
@@ -37,88 +39,123 @@ class Evidence:
     """
 
     def __init__(self, claims: Stage, ties: DataFrame, services: DataFrame):
-        own = f"array({ADDRESS_KEY}, {PHONE_KEY}, IF(coalesce(address, phone) IS NULL, {_HOLDER_KEY}, NULL))"
-        pair = "sort_array(array(policyholder_id_1, policyholder_id_2))"
-        tied = stage(ties.selectExpr(f"explode({pair}) AS policyholder_id", f"to_json({pair}) AS circle").distinct())
-        members = stage(
-            claims.frame.selectExpr("*", f"explode({own}) AS circle")
-            .unionByName(fan_out(claims, tied, ["policyholder_id"]))
-            .where("circle IS NOT NULL")
-            .drop("policyholder_id", "address", "phone")
-        )
-        visits = stage(services.selectExpr("claim_id", "'p' || provider_id AS desk", "service_date AS day").distinct())
-        handled = members.frame.selectExpr("claim_id", "circle", "'a' || adjuster_id AS desk", "claim_date AS day")
-        served = fan_out(members.select("claim_id", "circle"), visits, ["claim_id"])
-        self._members, self._visits = members.frame, handled.unionByName(served).dropna()
-        sizes = members.frame.groupBy(*named(crowd="xxhash64(circle)")).count()
+        filed = stage(_with_circles(claims.frame))
+        visits = services.selectExpr("claim_id", "'p' || provider_id AS desk", "unix_date(service_date) AS day")
+        served = lookup(visits.dropna(), filed.select("claim_id", "policyholder_id", "circles"), "claim_id")
+        visited = stage(served.distinct())
+        both = filed.frame.unionByName(visited.frame, allowMissingColumns=True)
+        records = Stage(both, filed.rows + visited.rows, filed.size + visited.size, filed.partitions)
+        by_ties = stage(_in_ties(records, ties))
+        by_contacts = both.selectExpr("*", "explode(circles) AS circle").select(by_ties.frame.columns)
+        self._members = by_contacts.union(by_ties.frame)
+        sizes = self._members.where("is_claim").groupBy(*named(crowd="xxhash64(circle)")).count()
         self._crowds = stage(sizes.where(f"count > {limits.SMALL_GROUP}").select("crowd"))
-        self._tasks = max(task_count(ties.sparkSession), members.rows // _MEMBERS_PER_TASK)
-
-    def edges(self, among: Stage | None = None) -> DataFrame:
-        """Edges (``src``, ``dst``) that connect what the links connect, or just the links ``among`` some claim ids."""
-        places = self._members, self._visits
-        members, visits = (lookup(rows, among, "claim_id", "left_semi") if among else rows for rows in places)
-        return alike_edges(members, visits, self._crowds, self._tasks)
-
-    def possible_partners(self, chosen: Stage) -> DataFrame:
-        """The ids of all claims that are linked to a chosen one, and of a few that just miss; an id may come twice."""
-        at_desk = f"floor(unix_date(day) / {rules.PROVIDER_DAYS}) AS period", "0L AS slot", "0 AS reach"
-        by_pattern = "'t' || claim_type", f"floor(day / {rules.TEMPORAL_DAYS})", "slot", str(_SLOT_REACH)
-        blocks = self._visits.selectExpr("claim_id", "circle", "desk", *at_desk).union(
-            _in_slots(self._members).selectExpr("claim_id", "circle", *by_pattern)
-        )
-        around = (
-            lookup(blocks, chosen, "claim_id", "left_semi")
-            .selectExpr("circle", "desk", "period", "explode(sequence(slot - reach, slot + reach)) AS slot")
-            .selectExpr("circle", "desk", "slot", "explode(sequence(period - 1, period + 1)) AS period")
-        )
-        return lookup(blocks, around.distinct(), around.columns, "left_semi").select("claim_id")
+        self._tasks = max(task_count(ties.sparkSession), (records.rows + by_ties.rows) // _MEMBERS_PER_TASK)
+
+    def edges(self) -> DataFrame:
+        """Edges (``src``, ``dst``) that connect what the links connect."""
+        return alike_edges(self._members, self._crowds, self._tasks)
+
+    def edges_of(self, chosen: Sieve, among: Sieve) -> DataFrame:
+        """The same for the links of the ``chosen`` claim ids, the links ``among`` some others, and a few near those."""
+        places = _at_desks(self._members)
+        block = f"xxhash64(circle, desk, floor(day / {_days('amount')}) + {{}})".format
+        blocks = stage(chosen.passing(places, "claim_id").select(*named(block=block(0))))
+        marked = Sieve.of(blocks).marking(places, follows=block(-1), meets=block(0), precedes=block(1))
+        wanted = among.marking(marked, is_among="claim_id").where("follows OR meets OR precedes OR is_among")
+        return alike_edges(_as_members(wanted), self._crowds, self._tasks)
 
 
 def socially_close(claims: DataFrame, chosen: Stage, ties: DataFrame) -> DataFrame:
-    """The ids of the claims whose policyholder is that of a chosen claim, shares a contact with it or is tied to it."""
-    keys = f"explode(array({ADDRESS_KEY}, {PHONE_KEY}, {_HOLDER_KEY})) AS shared"
+    """Add ``is_close``, which holds for the claims that are socially close to a chosen one, and for a few others."""
+    keys = {"by_address": ADDRESS_KEY, "by_phone": PHONE_KEY, "by_holder": _HOLDER_KEY}
     both_ways = "stack(2, policyholder_id_1, policyholder_id_2, policyholder_id_2, policyholder_id_1)"
-    tied = keep_matching(ties.selectExpr(f"{both_ways} AS (policyholder_id, other)"), chosen, "policyholder_id")
-    wanted = stage(chosen.frame.selectExpr(keys).union(tied.selectExpr("'h' || other")).distinct())
-    return lookup(claims.selectExpr("claim_id", keys), wanted, "shared", "left_semi").select("claim_id")
+    arcs = ties.selectExpr(f"{both_ways} AS (holder, other)")
+    tied = stage(Sieve.of(chosen.select("policyholder_id")).passing(arcs, "holder"))
+    own = chosen.frame.selectExpr(f"explode(array({', '.join(keys.values())})) AS shared")
+    wanted = Sieve(own.union(tied.frame.selectExpr("'h' || other")), len(keys) * chosen.rows + tied.rows)
+    return wanted.marking(claims, **keys).selectExpr(*claims.columns, f"{' OR '.join(keys)} AS is_close")
 
 
-def alike_edges(members: DataFrame, visits: DataFrame, crowds: Stage, tasks: int) -> DataFrame:
-    """Edges that connect, within each ``circle``, the members with one pattern and the visits to one ``desk``.
+def alike_edges(members: DataFrame, crowds: Stage, tasks: int) -> DataFrame:
+    """Edges that connect the members of a ``circle`` that match at their ``desk`` or at their ``type_desk``.
 
-    ``crowds`` has the hashes of the circles that are reduced to cells before they go to one of the ``tasks``.
+    ``crowds`` has the hashes of the circles that are reduced to cells, and spread over the ``tasks`` by desk.
     """
-    return union_all([*_same_desk(visits, crowds, tasks), *_same_pattern(members, crowds, tasks)])
+    alone = "circle", "desk", "type_desk", "day", "amount", "claim_id"
+    if not crowds.rows:
+        return _between_cells(members.selectExpr(*alone, "double(NULL) AS highest", "int(NULL) AS share"), tasks)
+    marked, cell = Sieve.of(crowds).marking(members, is_crowded="xxhash64(circle)"), ["circle", "desk", "day", "slot"]
+    crowded = _at_desks(marked.where("is_crowded"))
+    figures = named(amount="min(amount)", highest="max(amount)", dst="min(claim_id)", claims="count(*)")
+    cells = stage(crowded.groupBy(cell).agg(*figures))
+    within = lookup(crowded, cells.where("claims > 1"), cell).selectExpr("claim_id AS src", "dst")
+    reduced = _as_members(cells.frame).selectExpr("*", "dst AS claim_id", "hash(desk) AS share")
+    sparse = marked.where("NOT is_crowded").select(*alone)
+    both = sparse.unionByName(reduced.select(*alone, "highest", "share"), allowMissingColumns=True)
+    return within.union(_between_cells(both, tasks))
+
+
+def _with_circles(claims: DataFrame) -> DataFrame:
+    """What the rules look at, and a claim's ``circles`` apart from ties. A contact of one policyholder is none."""
+    users = by_contact(claims).groupBy(*named(contact="xxhash64(contact)"))
+    shared = users.agg(*named(is_shared="min(policyholder_id) != max(policyholder_id)")).where("is_shared")
+    sieve = Sieve.of(stage(shared.select("contact")))
+    circles = f"IF(by_address, {ADDRESS_KEY}, IF(by_phone, NULL, {_HOLDER_KEY})), IF(by_phone, {PHONE_KEY}, NULL)"
+    return sieve.marking(claims, by_address=f"xxhash64({ADDRESS_KEY})", by_phone=f"xxhash64({PHONE_KEY})").selectExpr(
+        "claim_id",
+        "policyholder_id",
+        f"array_compact(array({circles})) AS circles",
+        "'a' || adjuster_id AS desk",
+        "unix_date(claim_date) AS day",
+        f"IF({rules.COMPARABLE_AMOUNT}, 't' || claim_type, NULL) AS type_desk",
+        "double(claim_amount) AS amount",
+        "true AS is_claim",
+    )
 
 
-def _same_desk(visits: DataFrame, crowds: Stage, tasks: int) -> list[DataFrame]:
-    """Along one line of days, it is enough to link each cell to the one before it."""
-    cells, within = _in_cells(visits, crowds, ["circle", "desk", "day"])
-    before = "lag(struct(day, dst)) OVER (PARTITION BY circle, desk ORDER BY day, dst) AS before"
-    lined_up = cells.repartition(tasks, "circle", "desk").selectExpr("*", before)
-    chained = lined_up.where(f"datediff(day, before.day) < {rules.PROVIDER_DAYS}")
-    return [*within, chained.selectExpr("before.dst AS src", "dst")]
+def _in_ties(records: Stage, ties: DataFrame) -> DataFrame:
+    """Each claim and each service once for every tie of its policyholder, which is its ``circle``."""
+    pair = "sort_array(array(policyholder_id_1, policyholder_id_2))"
+    tied = stage(ties.selectExpr(f"explode({pair}) AS policyholder_id", f"to_json({pair}) AS circle").distinct())
+    if not tied.is_small:
+        sieve = Sieve.of(tied.select("policyholder_id"))
+        records = records.multiplied(lambda rows: sieve.passing(rows, "policyholder_id"), 1)
+    narrow = records.select("* EXCEPT (circles)")
+    return fan_out(narrow, tied, ["policyholder_id"]).drop("policyholder_id")
 
 
-def _same_pattern(members: DataFrame, crowds: Stage, tasks: int) -> list[DataFrame]:
-    """Two cells hold a matching pair if they share a slot, or if their nearest amounts match.
+def _at_desks(members: DataFrame) -> DataFrame:
+    """Each member at its adjuster's or provider's ``desk``, and with ``amount`` and ``slot`` at that of its type."""
+    desks = "stack(2, desk, double(NULL), type_desk, amount) AS (desk, amount)"
+    places = members.selectExpr("* EXCEPT (desk, type_desk, amount)", desks).dropna(subset=["claim_id", "desk", "day"])
+    return places.selectExpr("*", f"coalesce(floor(ln(amount) / {_SLOT_WIDTH}D), 0) AS slot")
+
+
+def _as_members(places: DataFrame) -> DataFrame:
+    """Each place as a member that has only that one desk."""
+    desks = named(desk="IF(amount IS NULL, desk, NULL)", type_desk="IF(amount IS NULL, NULL, desk)")
+    return places.select(*places.drop("desk", "slot").columns, *desks)
+
+
+def _between_cells(cells: DataFrame, tasks: int) -> DataFrame:
+    """Two cells within reach hold a matching pair if they share a slot, or if their nearest amounts match.
 
     The cells of a slot are chained by day. So those within reach on one side of a lower cell are connected already,
-    and it need only try the one with the lowest amount.
+    and it need only try the one with the lowest amount. A desk without amounts has a single slot.
     """
-    extremes = {"lowest": ("min", "claim_amount"), "highest": ("max", "claim_amount")}
-    cells, within = _in_cells(_in_slots(members), crowds, ["circle", "claim_type", "day", "slot"], **extremes)
-    reach, by_day = rules.TEMPORAL_DAYS - 1, "OVER (PARTITION BY circle, claim_type ORDER BY day)"
-    by_slot = "OVER (PARTITION BY circle, claim_type, met ORDER BY day {})".format
+    days, reach = _days("lowest"), rules.TEMPORAL_DAYS - 1
+    by_day = "OVER (PARTITION BY circle, share, desk ORDER BY day)"
+    by_slot = "OVER (PARTITION BY circle, share, desk, met ORDER BY day {})".format
     nearest = "min(IF(slot = met, struct(lowest, dst), NULL))"
     matching = (f"IF({rules.within_tolerance(f'{s}.lowest', 'highest')}, {s}.dst, NULL)" for s in ("earlier", "later"))
-    partners = f"IF(slot = met, array(IF(day - before.day <= {reach}, before.dst, NULL)), array({', '.join(matching)}))"
+    partners = f"IF(slot = met, array(IF(day - before.day < {days}, before.dst, NULL)), array({', '.join(matching)}))"
     matched = (
-        cells.repartition(tasks, "circle", "claim_type")
+        _at_desks(cells.repartition(tasks, "circle", "share"))
+        .selectExpr("* EXCEPT (highest)", "amount AS lowest", "coalesce(highest, amount) AS highest", "claim_id AS dst")
         .selectExpr("*", f"least(day - lag(day) {by_day}, lead(day) {by_day} - day) AS gap")
-        .where(f"gap <= {reach}")
-        .selectExpr("*", f"explode(sequence(slot, slot + {_SLOT_REACH})) AS met")
+        .where(f"gap < {days}")
+        .selectExpr("*", f"explode(sequence(slot, slot + IF(lowest IS NULL, 0, {_SLOT_REACH}))) AS met")
         .selectExpr(
             "*",
             f"lag(IF(slot = met, struct(day, dst), NULL)) IGNORE NULLS {by_slot('')} AS before",
@@ -126,25 +163,9 @@ def _same_pattern(members: DataFrame, crowds: Stage, tasks: int) -> list[DataFra
             f"{nearest} {by_slot(f'RANGE BETWEEN CURRENT ROW AND {reach} FOLLOWING')} AS later",
         )
     )
-    return [*within, matched.selectExpr(f"explode({partners}) AS src", "dst").dropna()]
-
+    return matched.selectExpr(f"explode({partners}) AS src", "dst").dropna()
 
-def _in_slots(members: DataFrame) -> DataFrame:
-    slot = f"floor(ln(claim_amount) / {_SLOT_WIDTH}D) AS slot"
-    return members.where(rules.COMPARABLE_AMOUNT).selectExpr("*", "unix_date(claim_date) AS day", slot)
 
-
-def _in_cells(
-    rows: DataFrame, crowds: Stage, cell: list[str], **extremes: tuple[str, str]
-) -> tuple[DataFrame, list[DataFrame]]:
-    """The cells, each with its lowest claim ``dst`` and the named extremes of a column, and the edges within them."""
-    extremes["dst"] = "min", "claim_id"
-    alone = named(**{name: column for name, (_, column) in extremes.items()})
-    if not crowds.rows:
-        return rows.select(*cell, *alone), []
-    keyed = rows.selectExpr("*", "xxhash64(circle) AS crowd")
-    sparse, crowded = (lookup(keyed, crowds, "crowd", how) for how in ("left_anti", "left_semi"))
-    figures = named(**{name: f"{pick}({column})" for name, (pick, column) in extremes.items()}, claims="count(*)")
-    cells = stage(crowded.groupBy(cell).agg(*figures))
-    within = lookup(crowded, cells.where("claims > 1"), cell).selectExpr("claim_id AS src", "dst")
-    return sparse.select(*cell, *alone).unionByName(cells.frame.drop("claims")), [within]
+def _days(amount: str) -> str:
+    """Claims match at a desk if they are under so many days apart."""
+    return f"IF({amount} IS NULL, {rules.PROVIDER_DAYS}, {rules.TEMPORAL_DAYS})"
