@@ -30,22 +30,34 @@ _MEMBERS_PER_TASK = 250_000
 
 _HOLDER_KEY = "concat('h', policyholder_id)"
 
+_VISITS = "ARRAY<STRUCT<desk: STRING, day: INT>>"
+LISTS = f"visits {_VISITS}, services BIGINT, tie_circles ARRAY<STRING>, ties BIGINT"
+_NO_LISTS = dict(visits=f"NULL::{_VISITS}", services="0L", tie_circles="NULL::ARRAY<STRING>", ties="0L")
+
 
 class Evidence:
     """The links among some ``claims``, which have the rule columns with ``address`` and ``phone``.
 
     Two are linked if their policyholders are the same, share a contact or are tied, and if they also match
     by the temporal pattern, by their adjuster or by a provider.
+
+    The claims may also have the columns of ``LISTS``: their :func:`visits_of` and their policyholder's
+    :func:`circles_of`. Then only those that have a number in ``services`` or ``ties`` instead are joined to that table.
     """
 
     def __init__(self, claims: Stage, ties: DataFrame, services: DataFrame):
-        filed = stage(_with_circles(claims.frame))
-        visits = services.selectExpr("claim_id", "'p' || provider_id AS desk", "unix_date(service_date) AS day")
-        served = lookup(visits.dropna(), filed.select("claim_id", "policyholder_id", "circles"), "claim_id")
-        visited = stage(served.distinct())
-        both = filed.frame.unionByName(visited.frame, allowMissingColumns=True)
+        has_lists = "visits" in claims.frame.columns
+
+        def unlisted(rows: Stage, table: str) -> Stage:
+            return stage(rows.frame.dropna(subset=table)) if has_lists else rows
+
+        filed = stage(_with_circles(claims.frame if has_lists else claims.frame.select("*", *named(**_NO_LISTS))))
+        owner = "claim_id", "policyholder_id", "circles", "ties"
+        served = lookup(visits_of(services), unlisted(filed, "services").select(*owner), "claim_id")
+        visited = stage(served.distinct().unionByName(filed.frame.selectExpr(*owner, "inline(visits)")))
+        both = filed.frame.drop("visits", "services").unionByName(visited.frame, allowMissingColumns=True)
         records = Stage(both, filed.rows + visited.rows, filed.size + visited.size, filed.partitions)
-        by_ties = stage(_in_ties(records, ties))
+        by_ties = stage(_in_ties(unlisted(records, "ties"), ties))
         by_contacts = both.selectExpr("*", "explode(circles) AS circle").select(by_ties.frame.columns)
         self._members = by_contacts.union(by_ties.frame)
         sizes = self._members.where("is_claim").groupBy(*named(crowd="xxhash64(circle)")).count()
@@ -66,6 +78,17 @@ class Evidence:
         return alike_edges(_as_members(wanted), self._crowds, self._tasks)
 
 
+def visits_of(services: DataFrame) -> DataFrame:
+    """The ``desk`` and ``day`` at which each service puts its claim."""
+    return services.selectExpr("claim_id", "'p' || provider_id AS desk", "unix_date(service_date) AS day").dropna()
+
+
+def circles_of(ties: DataFrame) -> DataFrame:
+    """Each tie as a ``circle`` of both its policyholders."""
+    pair = "sort_array(array(policyholder_id_1, policyholder_id_2))"
+    return ties.selectExpr(f"explode({pair}) AS policyholder_id", f"to_json({pair}) AS circle")
+
+
 def socially_close(claims: DataFrame, chosen: Stage, ties: DataFrame) -> DataFrame:
     """Add ``is_close``, which holds for the claims that are socially close to a chosen one, and for a few others."""
     keys = {"by_address": ADDRESS_KEY, "by_phone": PHONE_KEY, "by_holder": _HOLDER_KEY}
@@ -97,31 +120,34 @@ def alike_edges(members: DataFrame, crowds: Stage, tasks: int) -> DataFrame:
 
 
 def _with_circles(claims: DataFrame) -> DataFrame:
-    """What the rules look at, and a claim's ``circles`` apart from ties. A contact of one policyholder is none."""
+    """What the rules look at, and the ``circles`` but for unlisted ties. A contact of one policyholder is none."""
     users = by_contact(claims).groupBy(*named(contact="xxhash64(contact)"))
     shared = users.agg(*named(is_shared="min(policyholder_id) != max(policyholder_id)")).where("is_shared")
     sieve = Sieve.of(stage(shared.select("contact")))
-    circles = f"IF(by_address, {ADDRESS_KEY}, IF(by_phone, NULL, {_HOLDER_KEY})), IF(by_phone, {PHONE_KEY}, NULL)"
+    alone = f"IF(by_phone OR tie_circles IS NOT NULL, NULL, {_HOLDER_KEY})"
+    circles = f"IF(by_address, {ADDRESS_KEY}, {alone}), IF(by_phone, {PHONE_KEY}, NULL)"
     return sieve.marking(claims, by_address=f"xxhash64({ADDRESS_KEY})", by_phone=f"xxhash64({PHONE_KEY})").selectExpr(
         "claim_id",
         "policyholder_id",
-        f"array_compact(array({circles})) AS circles",
+        f"concat(array_compact(array({circles})), coalesce(tie_circles, array())) AS circles",
         "'a' || adjuster_id AS desk",
         "unix_date(claim_date) AS day",
         f"IF({rules.COMPARABLE_AMOUNT}, 't' || claim_type, NULL) AS type_desk",
         "double(claim_amount) AS amount",
         "true AS is_claim",
+        "visits",
+        "services",
+        "ties",
     )
 
 
 def _in_ties(records: Stage, ties: DataFrame) -> DataFrame:
     """Each claim and each service once for every tie of its policyholder, which is its ``circle``."""
-    pair = "sort_array(array(policyholder_id_1, policyholder_id_2))"
-    tied = stage(ties.selectExpr(f"explode({pair}) AS policyholder_id", f"to_json({pair}) AS circle").distinct())
-    if not tied.is_small:
+    tied = stage(circles_of(ties).distinct())
+    if not (tied.is_small or records.is_small):
         sieve = Sieve.of(tied.select("policyholder_id"))
         records = records.multiplied(lambda rows: sieve.passing(rows, "policyholder_id"), 1)
-    narrow = records.select("* EXCEPT (circles)")
+    narrow = records.select("* EXCEPT (circles, ties)")
     return fan_out(narrow, tied, ["policyholder_id"]).drop("policyholder_id")
 
 
